@@ -1,32 +1,40 @@
 """Each job's expected result as plain DuckDB SQL, which the tests hold the Spark jobs against.
 
 A package's `sql` folder has one file per job. The files favour the obvious over the fast: they expand every
-day and compare every pair. One may select from another by its name.
+day and compare every pair. One may select from another by its name. A file that reads from `$1` and `$2` is
+a template, which others use as `FROM name(first, second)`.
 """
 
 import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
-_RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_RELATION = re.compile(r"\b(FROM|JOIN) (\w+)(?:\(([\w, ]+)\))?")
 
 
-def spec_names() -> list[str]:
-    """The names that have a SQL file."""
-    return list(_FILES)
+def has_spec(name: str) -> bool:
+    """Whether there is a SQL file of that name."""
+    return name in _FILES
 
 
 def spec_sql(name: str) -> str:
     """One statement over the input tables that gives the result of `name`."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        query = _FILES[part].read_text(encoding="utf-8")
-        for relation in _RELATION.findall(query):
-            if relation in _FILES and relation not in parts:
-                include(relation)
-        parts[part] = query
+    def include(relation: str, *inputs: str) -> str:
+        if relation not in _FILES:
+            return relation
+        alias = "__".join([relation, *inputs])
+        if alias not in parts:
+            template = _FILES[relation].read_text(encoding="utf-8")
+            query = re.sub(r"\$(\d)", lambda slot: inputs[int(slot[1]) - 1], template)
+            parts[alias] = _RELATION.sub(resolve, query)
+        return alias
+
+    def resolve(use: re.Match) -> str:
+        keyword, relation, inputs = use.groups("")
+        return f"{keyword} {include(relation, *inputs.replace(',', ' ').split())}" if relation in _FILES else use[0]
 
     include(name)
-    definitions = ",\n".join(f"{part} AS (\n{query})" for part, query in parts.items())
+    definitions = ",\n".join(f"{alias} AS (\n{query})" for alias, query in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
