@@ -9,7 +9,11 @@ AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 WHOLE = "decimal(38,0)"
 
+CENT = Decimal("0.01")
+
 _LARGEST_WHOLE = Decimal("9" * 38)
+# Well above the relative error of a handful of operations on doubles.
+_DOUBLE_ERROR = 1e-14
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -43,8 +47,17 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def share(amount: Column, numerator: Column, denominator: Column) -> Column:
     """`amount * numerator / denominator`, taken exactly and rounded once to cents, half away from zero.
 
-    Null if the denominator is zero, the result does not fit an amount, or the product passes 38 digits.
+    Null if the denominator is zero or the result does not fit an amount. Doubles settle all but the shares that
+    are huge or lie within their error of half a cent; only those pay for 38-digit arithmetic.
     """
+    estimate = F.try_divide(amount.cast("double") * numerator.cast("double") * 100, denominator.cast("double"))
+    beyond_doubt = F.abs(estimate - F.rint(estimate)) + F.abs(estimate) * _DOUBLE_ERROR < 0.5
+    nearest_cent = (F.rint(estimate).cast("bigint").cast("decimal(15,0)") * F.lit(CENT)).cast(AMOUNT)
+    return F.when(beyond_doubt, nearest_cent).otherwise(_decimal_share(amount, numerator, denominator))
+
+
+def _decimal_share(amount: Column, numerator: Column, denominator: Column) -> Column:
+    """`share` in decimals alone; null if `amount * numerator` reaches 10^34."""
     # Spark rounds a quotient of 38-digit decimals at the sixth place. Counting in units of 10,000 puts the cent
     # there; rounding the quotient a second time would be a cent off just below each half.
     in_ten_thousands = (amount * F.lit(Decimal("0.0001"))).cast("decimal(18,6)")
@@ -62,4 +75,4 @@ def floored_share(amount: Column, numerator: Column, denominator: Column) -> tup
     divisor = cents(F.when(denominator != 0, F.abs(denominator)))
     loss = F.pmod(product, divisor)
     whole_cents = F.try_divide(product - loss, divisor).cast(WHOLE)
-    return (whole_cents * F.lit(Decimal("0.01"))).cast(TOTAL), loss
+    return (whole_cents * F.lit(CENT)).cast(TOTAL), loss

@@ -25,13 +25,18 @@ def internal_rate(flows: Column) -> Column:
     """
     youngest, oldest = (F.try_element_at(flows, F.lit(position))["years"] for position in (1, -1))
 
+    def compounded(trial: Column) -> Column:
+        def add(so_far: Column, flow: Column) -> Column:
+            return so_far + flow["amount"] * F.pow(trial["growth"], flow["years"] - trial["shift"])
+
+        return F.aggregate(flows, F.lit(0.0), add)
+
     def sign_at(rate: Column) -> Column:
         # Only the sign matters, so all terms may be scaled alike to keep those of mistyped years within range.
         shift = F.when(rate > 0, F.greatest(oldest - _SAFE_YEARS, F.lit(0.0))).otherwise(youngest)
-        compounded = F.aggregate(
-            flows, F.lit(0.0), lambda so_far, flow: so_far + flow["amount"] * F.pow(1 + rate, flow["years"] - shift)
-        )
-        return F.signum(compounded)
+        # Passing the trial through a one-element array works it out once instead of once per flow.
+        trial = F.struct((1 + rate).alias("growth"), shift.alias("shift"))
+        return F.signum(F.transform(F.array(trial), compounded)[0])
 
     def halve(search: Column, _: Column) -> Column:
         rate = search["rate"] + search["step"] * sign_at(search["rate"])

@@ -16,7 +16,7 @@ from stakebook.models.fund_nav import FUND, named
 from stakebook.models.ownership import capped_ownership, owned_part
 from stakebook.models.valuations import HOLDING
 from stakebook.operators.allocation import allocate_pro_rata
-from stakebook.operators.joins import join_periods
+from stakebook.operators.joins import fan_out_join, join_periods
 from stakebook.operators.timelines import expand_days, is_latest
 from stakebook.settings import DEFAULTS, Settings
 
@@ -38,7 +38,9 @@ def with_ownership_in_force(
     rows: DataFrame, periods: DataFrame, settings: Settings = DEFAULTS, how: str = "inner"
 ) -> DataFrame:
     """Join each row to the one ownership period of its fund that is in force on its `nav_date`."""
-    return join_periods(rows, periods, FUND, "nav_date", "first_day", "in_force_through", settings.calendar_end, how)
+    # What is in force on the calendar's last day stays so.
+    day = F.when(F.col("nav_date") > settings.calendar_end, settings.calendar_end).otherwise(F.col("nav_date"))
+    return join_periods(rows, periods, FUND, day, "first_day", "in_force_through", how)
 
 
 def is_current_company() -> Column:
@@ -46,17 +48,22 @@ def is_current_company() -> Column:
     return is_latest(HOLDING, "nav_date").alias("is_current_company")
 
 
-def fact_company_nav_owned(valuations: DataFrame, periods: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def fact_company_nav_owned(
+    valuations: DataFrame, periods: DataFrame, settings: Settings = DEFAULTS, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Company NAV by ownership: each valuation once for every ownership day of its fund up to its own date.
 
     The days of one ownership period give equal rows. Each is worked out once, and repeated after the last
-    shuffle. `reports.company_nav.company_nav_asof` has one row per valuation instead.
+    shuffle. The work is spread by each fund's number of valuations; `sized_by` may offer the staged company
+    events, which are cheaper to count. `reports.company_nav.company_nav_asof` has one row per valuation instead.
     """
+    rows_per_fund = (valuations if sized_by is None else sized_by).groupBy(F.upper("fund_name").alias("fund_name"))
+    span = periods.groupBy(*FUND).agg((F.datediff(F.max("last_day"), F.min("first_day")) + 1).alias("days"))
+    expected = rows_per_fund.count().join(span, FUND).withColumn("output_rows", F.col("count") * F.col("days"))
+
     # A holding's latest valuation has a partner whenever an earlier one has, so it can be flagged before the join.
     flagged = _by_nav_date(valuations).select("*", is_current_company())
-    pairs = join_periods(flagged, periods, FUND, "nav_date", "first_day", None, settings.calendar_end)
-    rows = pairs.select(
-        *(or_unknown(key).alias(name) for name, key in _dimension_keys(settings).items()),
+    rows = fan_out_join(flagged, periods, FUND, F.col("first_day") <= F.col("nav_date"), expected).select(
         *_NATURAL_KEYS,
         capped_ownership().alias("ownership_pct"),
         "valuation_amount",
@@ -64,19 +71,16 @@ def fact_company_nav_owned(valuations: DataFrame, periods: DataFrame, settings:
         "is_current_company",
         (F.datediff(F.least("last_day", "nav_date"), "first_day") + 1).alias("_days"),
     )
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_days")))).drop("_days", "_copy")
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("_days")))
+    return _with_keys(rows, settings).withColumn("_copy", copies).drop("_days", "_copy")
 
 
 def fact_company_nav_scaled(valuations: DataFrame, fund_nav: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Company NAV by scaling, on the days that have both a company report and a fund NAV change point."""
-    return scaled_holdings(valuations, fund_nav).select(
-        *(or_unknown(key).alias(name) for name, key in _dimension_keys(settings).items()),
-        *_NATURAL_KEYS,
-        "scale_to_fund",
-        "valuation_amount",
-        "company_nav",
-        is_current_company(),
+    rows = scaled_holdings(valuations, fund_nav).select(
+        *_NATURAL_KEYS, "scale_to_fund", "valuation_amount", "company_nav", is_current_company()
     )
+    return _with_keys(rows, settings)
 
 
 def fact_company_nav_compared(
@@ -87,8 +91,7 @@ def fact_company_nav_compared(
     This fact is for finding faults: ownership is not capped, and keys without a member stay null.
     """
     reports = expand_days(periods, "first_day", "last_day", "nav_date").join(_nav_points(fund_nav), REPORT, "left")
-    return _scale(valuations, reports).select(
-        *(key.alias(name) for name, key in _dimension_keys(settings).items()),
+    rows = _scale(valuations, reports).select(
         *_NATURAL_KEYS,
         "ownership_pct",
         "valuation_amount",
@@ -97,6 +100,7 @@ def fact_company_nav_compared(
         F.col("company_nav").alias("company_nav_m2"),
         is_current_company(),
     )
+    return _with_keys(rows, settings, unknown_member=False)
 
 
 def _by_nav_date(valuations: DataFrame) -> DataFrame:
@@ -112,9 +116,11 @@ def _scale(valuations: DataFrame, reports: DataFrame) -> DataFrame:
     return shares.withColumnsRenamed({"scale": "scale_to_fund", "allocated": "company_nav"})
 
 
-def _dimension_keys(settings: Settings) -> dict[str, Column]:
-    return {
+def _with_keys(rows: DataFrame, settings: Settings, unknown_member: bool = True) -> DataFrame:
+    """Put the three dimension keys in front. They are wide, so this comes after the last shuffle."""
+    keys = {
         "fund_key": surrogate_key("fund_name"),
         "company_key": surrogate_key("company_id"),
         "nav_date_key": date_key("nav_date", settings),
     }
+    return rows.select(*((or_unknown(key) if unknown_member else key).alias(name) for name, key in keys.items()), "*")

@@ -79,6 +79,11 @@ def named(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("fund_name").isNotNull())
 
 
+def anchored(rows: DataFrame) -> DataFrame:
+    """The rows that have a valuation in force."""
+    return rows.where(F.col("valuation_date_anchor").isNotNull())
+
+
 def valuation_windows(days: DataFrame) -> DataFrame:
     """Each named fund's winning valuations; one stands until the day before its `next_valuation_date`."""
     valued = named(days).where(F.col("valuation").isNotNull())
@@ -98,7 +103,7 @@ def net_flows(days: DataFrame) -> DataFrame:
 
 
 def with_anchor(days: DataFrame) -> DataFrame:
-    """Give each day from a fund's first valuation on the valuation in force, and the `next_day` with an event."""
+    """Give each day the valuation in force, null before the fund's first, and the `next_day` with an event."""
     valuation = F.struct(
         F.col("day").alias("valuation_date_anchor"), F.col("valuation.amount").alias("valuation_amount")
     )
@@ -106,7 +111,7 @@ def with_anchor(days: DataFrame) -> DataFrame:
         "_anchor": carry_forward(F.when(F.col("valuation").isNotNull(), valuation), FUND, "day"),
         "next_day": F.lead("day").over(timeline(FUND, "day")),
     }
-    return days.withColumns(context).where(F.col("_anchor").isNotNull()).select("*", "_anchor.*").drop("_anchor")
+    return days.withColumns(context).select("*", "_anchor.*").drop("_anchor")
 
 
 def roll_forward(days: DataFrame, flows_from: date | None = None, policy: NavPolicy = PUBLISHED_POLICY) -> DataFrame:
@@ -129,15 +134,8 @@ def nav_periods(days: DataFrame, start: date, end: date) -> DataFrame:
 
     A valuation from before `start` carries in, but flows from before it do not.
     """
-    periods = roll_forward(days, flows_from=start).select(
-        "fund_name",
-        F.greatest("day", F.lit(start)).alias("first_day"),
-        F.least(F.date_sub("next_day", 1), F.lit(end)).alias("last_day"),
-        "valuation_date_anchor",
-        "valuation_amount",
-        "flows_cum_from_anchor",
-        "nav",
-    )
+    bounds = {"first_day": F.greatest("day", F.lit(start)), "last_day": F.least(F.date_sub("next_day", 1), F.lit(end))}
+    periods = anchored(roll_forward(days, flows_from=start)).withColumns(bounds)
     return periods.where(F.col("first_day") <= F.col("last_day"))
 
 

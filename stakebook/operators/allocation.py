@@ -1,12 +1,11 @@
 """Spreading an amount over parts in proportion to their weights."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.functions.money import TOTAL, cents, floored_share, ratio, share
+from stakebook.functions.money import CENT, TOTAL, cents, floored_share, ratio, share
 from stakebook.operators.joins import attach
 from stakebook.operators.ranking import Order, number_rows
 
@@ -34,6 +33,6 @@ def settle_cents(shares: DataFrame, keys: Sequence[str], weight: str, amount: st
     floored = shares.dropna(subset=[weight, "scale"]).withColumns({"allocated": floor, "_loss": loss})
     queued = number_rows(floored, keys, [F.desc("_loss"), *tie_break], "_place", _handed_out=F.col("allocated"))
     got_extra_cent = F.col("_place") <= cents(F.col(amount) - F.col("_handed_out"))
-    settled = F.col("allocated") + F.when(got_extra_cent, Decimal("0.01")).otherwise(Decimal("0.00"))
+    settled = F.col("allocated") + F.when(got_extra_cent, CENT).otherwise(0)
     outcome = {"allocated": settled.cast(TOTAL), "got_extra_cent": got_extra_cent}
     return queued.withColumns(outcome).drop("_loss", "_place", "_handed_out")

@@ -1,11 +1,14 @@
 """Joins that hold up when one key has most of the rows."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# `fan_out_join` salts this many keys at most, which bounds what it broadcasts. Any key beyond them makes less
+# than one part in that many of the output, and is joined just the same, unsalted.
+MAX_SALTED_KEYS = 10_000
+
 
 def attach(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -30,23 +33,41 @@ def flag_exists(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: st
 
 
 def join_periods(
+    rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: Column, first: str, last: str, how: str = "inner"
+) -> DataFrame:
+    """Join each row to the periods of its key that hold its `day`, from `first` through `last`.
+
+    The year is part of the join key: a row is never tried against the periods of other years, and one key's
+    rows are spread over its years.
+    """
+    by_year = periods.withColumn("_year", F.explode(F.sequence(F.year(first), F.year(last))))
+    holds_day = day.between(F.col(first), F.col(last))
+    return attach(rows.withColumn("_year", F.year(day)), by_year, [*keys, "_year"], how, holds_day).drop("_year")
+
+
+def fan_out_join(
     rows: DataFrame,
-    periods: DataFrame,
+    other: DataFrame,
     keys: Sequence[str],
-    day: str,
-    first: str,
-    last: str | None,
-    horizon: date,
-    how: str = "inner",
+    where: Column,
+    expected: DataFrame,
+    rows_per_salt: int = 1_000_000,
 ) -> DataFrame:
-    """Join each row to the periods of its key that hold its `day`, from `first` through `last`.
+    """An inner join whose output dwarfs its input. `expected` estimates the `output_rows` of each key.
 
-    Without `last` no period ends, so a row meets its key's whole history so far. Periods end by `horizon`, and
-    later days count as that day. The year is part of the join key: a row is never tried against periods of
-    other years, and one key's rows are spread over its years.
+    Adaptive execution sizes tasks by their input, and would leave a prolific key to a few of them. Here such
+    a key's rows are dealt out over salts in proportion to its output, and its partners copied to each salt.
     """
-    last_day = F.col(last) if last else F.lit(horizon)
-    probe = F.when(F.col(day) > horizon, horizon).otherwise(F.col(day))
-    by_year = periods.withColumn("_year", F.explode(F.sequence(F.year(first), F.year(last_day))))
-    probes = rows.withColumn("_year", F.year(probe))
-    return attach(probes, by_year, [*keys, "_year"], how, probe.between(F.col(first), last_day)).drop("_year")
+    needed = F.least(F.ceil(F.col("output_rows") / rows_per_salt), F.lit(16 * shuffle_partitions(rows)))
+    prolific = expected.where(F.col("output_rows") > rows_per_salt).orderBy(F.desc("output_rows"), *keys)
+    salted_keys = F.broadcast(prolific.limit(MAX_SALTED_KEYS).select(*keys, needed.alias("_salts")))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = attach(rows, salted_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = attach(other, salted_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], where=where).drop("_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

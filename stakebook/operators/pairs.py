@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.operators.joins import attach
+from stakebook.operators.joins import attach, shuffle_partitions
 
 
 def shared_group_pairs(members: DataFrame, group: str, member: str, block_size: int = 500) -> DataFrame:
@@ -23,7 +23,6 @@ def shared_group_pairs(members: DataFrame, group: str, member: str, block_size:
 
     # The join's output dwarfs its input, so the number of tasks is fixed rather than fitted to the input's size.
     tile = [group, "_low", "_high"]
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = left.repartition(tasks, *tile).join(right, tile)
+    met = left.repartition(shuffle_partitions(members), *tile).join(right, tile)
     once = met.where((F.col("_low") != F.col("_high")) | (F.col("_a") < F.col("_b")))
     return once.select(group, F.least("_a", "_b").alias("smaller"), F.greatest("_a", "_b").alias("greater"))

@@ -49,7 +49,7 @@ COMPANY_FACTS: dict[str, Callable[[Book], DataFrame]] = {
         book.valuations, book.fund_nav, book.settings
     ),
     "fact_company_nav_owned": lambda book: company_nav.fact_company_nav_owned(
-        book.valuations, book.ownership_periods, book.settings
+        book.valuations, book.ownership_periods, book.settings, sized_by=book.company_events
     ),
     "fact_company_nav_compared": lambda book: company_nav.fact_company_nav_compared(
         book.valuations, book.ownership_periods, book.fund_nav, book.settings

@@ -63,7 +63,8 @@ def company_nav_month_end(valuations: DataFrame, days: DataFrame, settings: Sett
     report = ["fund_name", "report_date"]
     lines = valuations.withColumnRenamed("valuation_date", "report_date")
     totals = lines.groupBy(*report).agg(F.sum("valuation_amount").alias("report_total"))
-    month_ends = asof_join(nav_at_period_ends(days, MONTH, settings), totals, FUND, "nav_date", "report_date")
+    navs = nav_at_period_ends(days, MONTH, settings).select("fund_name", "nav_date", "nav")
+    month_ends = asof_join(navs, totals, FUND, "nav_date", "report_date")
     company_nav = share(F.col("valuation_amount"), F.col("nav"), F.col("report_total"))
     return attach(lines, month_ends.where(F.col("report_date").isNotNull()), report).select(
         *HOLDING, "nav_date", "report_date", "valuation_amount", company_nav.alias("company_nav")

@@ -1,6 +1,6 @@
 """Fund NAV as people ask for it: today, day by day, by quarter, and across the portfolio."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.functions.dates import QUARTER, quarter_end
@@ -9,6 +9,7 @@ from stakebook.models.book import Book
 from stakebook.models.fund_nav import (
     FUND,
     NavPolicy,
+    anchored,
     combine_days,
     fund_days,
     named,
@@ -44,9 +45,8 @@ def fund_nav_daily(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def nav_at_period_ends(days: DataFrame, months: int, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each fund's `nav` on the last day, `nav_date`, of every month or quarter, without making the days between."""
-    ends = expand_period_ends(nav_to_date(days, settings), "first_day", "last_day", "nav_date", months)
-    return ends.select("fund_name", "nav_date", "nav")
+    """Each fund's NAV on the last day, `nav_date`, of every month or quarter, without making the days between."""
+    return expand_period_ends(nav_to_date(days, settings), "first_day", "last_day", "nav_date", months)
 
 
 def nav_on_run_date(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,20 +64,22 @@ def fund_nav_current(funds: DataFrame, days: DataFrame, settings: Settings = DEF
 
 def fund_nav_on_transaction_dates(events: DataFrame, policy: NavPolicy = DOCUMENTED_POLICY) -> DataFrame:
     """NAV under `policy` on each day with a valuation or a flow, inside the calendar or not."""
-    rolled = roll_forward(named(fund_days(events, policy)), policy=policy)
+    rolled = anchored(roll_forward(named(fund_days(events, policy)), policy=policy))
     return rolled.select("fund_name", F.col("day").alias("nav_date"), "valuation_date_anchor", "nav")
 
 
 def nav_bridge(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each quarter's change in a fund's NAV, split into calls, distributions and the rest, which is revaluation."""
-    closing = nav_at_period_ends(days, QUARTER, settings).withColumnRenamed("nav_date", "quarter_end")
-    opened = closing.withColumn("opening_nav", F.lag("nav", default=0).over(timeline(FUND, "quarter_end")))
-    quarters = named(days).groupBy("fund_name", quarter_end("day").alias("quarter_end"))
-    flows = quarters.agg(F.sum("called").alias("called"), F.sum("distributed").alias("distributed"))
-    called, distributed = or_zero("called"), or_zero("distributed")
-    return opened.join(flows, ["fund_name", "quarter_end"], "left").select(
+    quarter_so_far = Window.partitionBy("fund_name", quarter_end("day")).orderBy("day")
+    to_date = {f"{flow}_in_quarter": F.sum(flow).over(quarter_so_far) for flow in ("called", "distributed")}
+    closing = nav_at_period_ends(days.withColumns(to_date), QUARTER, settings)
+
+    # A quarter closes with the figures of the latest event, whose flows are the quarter's if it lies within it.
+    in_quarter = quarter_end("day") == F.col("nav_date")
+    called, distributed = (or_zero(F.when(in_quarter, F.col(flow))) for flow in to_date)
+    return closing.withColumn("opening_nav", F.lag("nav", default=0).over(timeline(FUND, "nav_date"))).select(
         "fund_name",
-        "quarter_end",
+        F.col("nav_date").alias("quarter_end"),
         "opening_nav",
         called.alias("called"),
         distributed.alias("distributed"),

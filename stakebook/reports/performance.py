@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.dates import quarter_end
-from stakebook.functions.money import TOTAL, or_zero, ratio, total
+from stakebook.functions.money import TOTAL, ratio, total
 from stakebook.functions.rates import cash_flow, internal_rate
 from stakebook.models.book import Book
 from stakebook.models.calendar import calendar_days
-from stakebook.models.fund_nav import FUND, named, net_flows, with_anchor
+from stakebook.models.fund_nav import FUND, anchored, named, net_flows, roll_forward, with_anchor
 from stakebook.models.staging import CALL, COMMITMENT, DISTRIBUTION, with_matching_keys
 from stakebook.operators.ranking import rank_descending, with_median
 from stakebook.operators.timelines import so_far, timeline
@@ -68,7 +68,7 @@ def fund_period_returns(days: DataFrame) -> DataFrame:
     The gain is set against the opening value plus each flow, weighted by the part of the period that it was in.
     """
     start = F.col("valuation_date_anchor")
-    stretches = with_anchor(named(days)).groupBy(
+    stretches = anchored(with_anchor(named(days))).groupBy(
         "fund_name", start.alias("start_date"), F.col("valuation_amount").alias("start_value")
     )
     flows = stretches.agg(
@@ -99,18 +99,18 @@ def fund_irr(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     A fund's flows are gathered into an array after they are netted, so it has at most one entry per day.
     """
-    age = F.datediff(F.lit(settings.run_date), "flow_date")
-    funds = net_flows(days).where(age >= 0).groupBy(*FUND)
+    age = F.datediff(F.lit(settings.run_date), "day")
+    funds = roll_forward(named(days), settings.calendar_start).where(age >= 0).groupBy(*FUND)
     flows = funds.agg(
-        F.count("*").alias("flow_days"),
+        F.count_if(F.col("flow_count") > 0).alias("flow_days"),
+        F.max_by("nav", "day").alias("nav"),
         F.sort_array(F.collect_list(F.when(age > 0, cash_flow(age, -F.col("net_flow"))))).alias("earlier"),
-        F.sum(F.when(age == 0, F.col("net_flow"))).alias("paid_today"),
+        total(F.when(age == 0, F.col("net_flow"))).alias("paid_today"),
     )
-    valued = flows.join(nav_on_run_date(days, settings).where(F.col("nav").isNotNull()), FUND)
-    today = cash_flow(F.lit(0), F.col("nav") - or_zero("paid_today"))
+    today = cash_flow(F.lit(0), F.col("nav") - F.col("paid_today"))
     cash_flows = F.filter(F.array_prepend("earlier", today), lambda flow: flow["amount"] != 0)
-    dated = valued.withColumn("cash_flows", cash_flows)
-    return dated.select("fund_name", "flow_days", "nav", internal_rate(F.col("cash_flows")).alias("irr"))
+    solvable = flows.where(F.col("nav").isNotNull() & (F.col("flow_days") > 0)).withColumn("cash_flows", cash_flows)
+    return solvable.select("fund_name", "flow_days", "nav", internal_rate(F.col("cash_flows")).alias("irr"))
 
 
 def fund_market_sensitivity(period_returns: DataFrame, min_periods: int = 6) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.money import total
 from stakebook.models.book import Book
 from stakebook.models.company_nav import REPORT, scaled_holdings
-from stakebook.models.fund_nav import FUND, combine_days, fact_fund_nav, fund_days, moves_nav, named
+from stakebook.models.fund_nav import FUND, anchored, combine_days, fact_fund_nav, fund_days, moves_nav, named
 from stakebook.models.staging import stage, with_matching_keys
 from stakebook.models.valuations import HOLDING, company_valuations
 from stakebook.operators.joins import attach
@@ -46,7 +46,7 @@ class CurrentFundNav(StreamJob):
         self._positions.upsert(self._position(combine_days(open_days, new_days)), label)
 
     def read(self) -> DataFrame:
-        return self._positions.read().where(F.col("valuation_date_anchor").isNotNull()).drop("open_days")
+        return anchored(self._positions.read()).drop("open_days")
 
     def _days(self, events: DataFrame) -> DataFrame:
         return named(fund_days(events)).where(F.col("day") <= self._settings.run_date)
@@ -54,8 +54,8 @@ class CurrentFundNav(StreamJob):
     def _position(self, days: DataFrame) -> DataFrame:
         day = F.col("day")
         anchor = F.max(F.when(F.col("valuation").isNotNull(), day))
-        anchored = days.withColumn("anchor", anchor.over(Window.partitionBy(*FUND)))
-        funds = anchored.where(F.col("anchor").isNull() | (day >= F.col("anchor"))).groupBy(*FUND)
+        dated = days.withColumn("anchor", anchor.over(Window.partitionBy(*FUND)))
+        funds = dated.where(F.col("anchor").isNull() | (day >= F.col("anchor"))).groupBy(*FUND)
         amount = F.max("valuation.amount")
         flows = total(F.when(day >= self._settings.calendar_start, F.col("net_flow")))
         return funds.agg(
