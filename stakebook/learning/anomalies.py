@@ -87,7 +87,7 @@ def _moves(valuations: DataFrame) -> DataFrame:
     compared with instead, and only the wrong amount stands out.
     """
     in_order = timeline(HOLDING, "valuation_date")
-    level = F.asinh("valuation_amount")
+    level = F.signum("valuation_amount") * F.log1p(F.abs("valuation_amount"))
     point = F.struct(F.col("valuation_date").alias("date"), level.alias("level"))
     neighbours = F.array_compact(F.array(*(F.lag(point, offset).over(in_order) for offset in (1, 2, -1, -2))))
     nearest, second = F.get("neighbours", 0), F.get("neighbours", 1)

@@ -19,6 +19,7 @@ REGIONS = ["North", "South", "N/A", None]
 
 QUARTER_ENDS = [f"{day}/{year}" for year in range(2020, 2025) for day in ("31/03", "30/6", "30/09", "31/12")]
 OTHER_DAYS = ["1/1/2020", "2/1/2020", "29/02/2020", " 15/07/2021 ", "1/4/2022", "25/12/2022", "30/11/2024", "30/06/2025"]
+REPORT_DAYS = QUARTER_ENDS[:7] + QUARTER_ENDS[-2:] + OTHER_DAYS
 FAR_DAYS = ["01/01/0001", "10/10/1582", "30/06/2019", "31/12/2019", "31/12/2035", "1/1/2036", "31/12/9999"]
 BAD_DAYS = ["31/02/2022", "29/02/2100", "1/1/0000", "2021-03-31", "1/1/21", "31/03/2021\n", "001/1/2021", "", None]
 
@@ -110,7 +111,7 @@ class _Maker:
             "fund_name": fund,
             "company_id": company,
             "company_name": self.mostly([self.own(company, names)], ["", None, self.own(company, names[::-1])]),
-            **self.transaction(self.mostly(["Valuation"], ["VALUATION ", "Fee", None]), QUARTER_ENDS[:9] + OTHER_DAYS),
+            **self.transaction(self.mostly(["Valuation"], ["VALUATION ", "Fee", None]), REPORT_DAYS),
             **self.places(company),
         }
 

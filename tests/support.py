@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakebook.sources.tables import SCHEMAS, table_path
 from stakebook.specs import spec_sql
@@ -71,6 +72,22 @@ def assert_same_rows(actual: list[dict], wanted: list[dict]) -> None:
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
+def edit_distance(first: str, second: str) -> int:
+    """The least number of code points to insert, delete or replace."""
+    above = list(range(len(second) + 1))
+    for line, one in enumerate(first, 1):
+        row = [line]
+        for column, other in enumerate(second):
+            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (one != other)))
+        above = row
+    return above[-1]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but computing them fails in the executors."""
+    return rows.where(F.raise_error(F.concat(F.lit("cut off"), F.left(rows.columns[0], F.lit(0)))).isNull())
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running the query."""
     rows.collect()
