@@ -73,6 +73,8 @@ def floored_share(amount: Column, numerator: Column, denominator: Column) -> tup
     signed_numerator = F.when(denominator < 0, -numerator).otherwise(numerator)
     product = F.try_multiply(cents(amount), cents(signed_numerator))
     divisor = cents(F.when(denominator != 0, F.abs(denominator)))
-    loss = F.pmod(product, divisor)
-    whole_cents = F.try_divide(product - loss, divisor).cast(WHOLE)
-    return (whole_cents * F.lit(CENT)).cast(TOTAL), loss
+    # The quotient is rounded at its sixth place, so its floor can be one too high, which a negative rest shows.
+    quotient = F.floor(F.try_divide(product, divisor))
+    rest = product - quotient * divisor
+    overshot = (rest < 0).cast("int")
+    return ((quotient - overshot) * F.lit(CENT)).cast(TOTAL), rest + overshot * divisor

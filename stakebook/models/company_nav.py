@@ -16,7 +16,7 @@ from stakebook.models.fund_nav import FUND, named
 from stakebook.models.ownership import capped_ownership, owned_part
 from stakebook.models.valuations import HOLDING
 from stakebook.operators.allocation import allocate_pro_rata
-from stakebook.operators.joins import fan_out_join, join_periods
+from stakebook.operators.joins import join_periods, salted_join
 from stakebook.operators.timelines import expand_days, is_latest
 from stakebook.settings import DEFAULTS, Settings
 
@@ -34,6 +34,15 @@ def scaled_holdings(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
     return _scale(valuations, _nav_points(fund_nav))
 
 
+def allocated_where(holdings: DataFrame, condition: Column) -> DataFrame:
+    """The `scaled_holdings` that have a `company_nav` and meet `condition`.
+
+    The two are one predicate, so that it stays above the allocation. Pushed into the valuations, it would make
+    them differ from those behind the totals, and Spark would parse the extract twice instead of sharing it.
+    """
+    return holdings.where(F.when(condition, F.col("company_nav")).isNotNull())
+
+
 def with_ownership_in_force(
     rows: DataFrame, periods: DataFrame, settings: Settings = DEFAULTS, how: str = "inner"
 ) -> DataFrame:
@@ -63,7 +72,7 @@ def fact_company_nav_owned(
 
     # A holding's latest valuation has a partner whenever an earlier one has, so it can be flagged before the join.
     flagged = _by_nav_date(valuations).select("*", is_current_company())
-    rows = fan_out_join(flagged, periods, FUND, F.col("first_day") <= F.col("nav_date"), expected).select(
+    rows = salted_join(flagged, periods, FUND, expected, F.col("first_day") <= F.col("nav_date")).select(
         *_NATURAL_KEYS,
         capped_ownership().alias("ownership_pct"),
         "valuation_amount",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.functions.money import CENT, TOTAL, cents, floored_share, ratio, share
-from stakebook.operators.joins import attach
+from stakebook.operators.joins import attach, salted_join
 from stakebook.operators.ranking import Order, number_rows
 
 
@@ -17,10 +17,10 @@ def allocate_pro_rata(parts: DataFrame, wholes: DataFrame, keys: Sequence[str],
     the share rounded to cents. The last two are null where the weights add up to zero. Totals are aggregated
     and joined back, because a window would put all parts of a group into one task.
     """
-    totals = parts.groupBy(*keys).agg(F.sum(weight).alias("total_weight"))
+    totals = parts.groupBy(*keys).agg(F.sum(weight).alias("total_weight"), F.count("*").alias("output_rows"))
     groups = attach(totals, wholes, keys).withColumn("scale", ratio(F.col(amount), F.col("total_weight")))
     allocated = share(F.col(weight), F.col(amount), F.col("total_weight"))
-    return attach(parts, groups, keys).withColumn("allocated", allocated)
+    return salted_join(parts, groups.drop("output_rows"), keys, totals).withColumn("allocated", allocated)
 
 
 def settle_cents(shares: DataFrame, keys: Sequence[str], weight: str, amount: str, tie_break: Order) -> DataFrame:

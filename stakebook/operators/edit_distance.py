@@ -46,10 +46,9 @@ def _candidates(left: DataFrame, right: DataFrame, text: str, max_edits: int, lo
     settled = []
     while True:
         entries = materialize(_take_out_a_segment(entries, max_edits))
-        crowded = _crowded_buckets(entries, max_edits, crowding)
+        crowded = materialize(_crowded_buckets(entries, max_edits, crowding))
         if crowded.isEmpty():
             break
-        crowded = materialize(crowded)
         settled.append(attach(entries, crowded, ["bucket"], "anti"))
         entries = attach(entries, crowded, ["bucket"], "semi")
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# `fan_out_join` salts this many keys at most, which bounds what it broadcasts. Any key beyond them makes less
+# `salted_join` salts this many keys at most, which bounds what it broadcasts. Any key beyond them makes less
 # than one part in that many of the output, and is joined just the same, unsalted.
 MAX_SALTED_KEYS = 10_000
+ROWS_PER_SALT = 20_000
 
 
 def attach(
@@ -17,7 +18,8 @@ def attach(
 
     Adaptive execution broadcasts `other` if it turns out small, and otherwise splits a hot key over many tasks.
     It only splits when both sides are shuffled for the join itself, which a side that was just aggregated by
-    the same keys is not. Null-safe equality has join keys of its own, and so always gets that shuffle.
+    the same keys is not. Null-safe equality has join keys of its own, and so gets that shuffle, unless a side
+    comes straight from another `attach` on the same keys. Use `salted_join` then.
     """
     aliases = {key: f"_other_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -45,21 +47,22 @@ def join_periods(
     return attach(rows.withColumn("_year", F.year(day)), by_year, [*keys, "_year"], how, holds_day).drop("_year")
 
 
-def fan_out_join(
+def salted_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
-    where: Column,
     expected: DataFrame,
-    rows_per_salt: int = 1_000_000,
+    where: Column | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An inner join whose output dwarfs its input. `expected` estimates the `output_rows` of each key.
+    """An inner `attach` that is spread by its output. `expected` estimates the `output_rows` of each key.
 
     Adaptive execution sizes tasks by their input, and would leave a prolific key to a few of them. Here such
     a key's rows are dealt out over salts in proportion to its output, and its partners copied to each salt.
     """
     needed = F.least(F.ceil(F.col("output_rows") / rows_per_salt), F.lit(16 * shuffle_partitions(rows)))
-    prolific = expected.where(F.col("output_rows") > rows_per_salt).orderBy(F.desc("output_rows"), *keys)
+    # Ordering by all columns settles ties, and lets Spark reuse an aggregate that `expected` shares with `other`.
+    prolific = expected.where(F.col("output_rows") > rows_per_salt).orderBy(F.desc("output_rows"), *expected.columns)
     salted_keys = F.broadcast(prolific.limit(MAX_SALTED_KEYS).select(*keys, needed.alias("_salts")))
 
     salts = F.coalesce("_salts", F.lit(1))

@@ -57,9 +57,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_day:
     """
     carried = [column for column in right.columns if column not in keys]
     asking = left.select(*keys, F.col(left_day).alias("_day"), F.struct(*left.columns).alias("_left"))
-    known = right.where(F.col(right_day).isNotNull()).select(
-        *keys, F.col(right_day).alias("_day"), F.struct(*carried).alias("_right")
-    )
+    dated_row = F.when(F.col(right_day).isNotNull(), F.struct(*carried))
+    known = right.select(*keys, F.col(right_day).alias("_day"), dated_row.alias("_right"))
     right_first = (
         Window.partitionBy(*keys)
         .orderBy("_day", F.col("_left").isNotNull())

@@ -13,8 +13,9 @@ from stakebook.models.book import Book
 from stakebook.models.staging import STAGED_SQL
 from stakebook.operators.joins import attach
 from stakebook.session import side_by_side
-from stakebook.sources.csv_files import content_digest, judge_files, judge_lines
+from stakebook.sources.csv_files import content_digest, is_accepted, judge_lines
 from stakebook.sources.tables import read_table
+from stakebook.storage.files import materialize
 from stakebook.storage.targets import OPERATIONS
 from stakebook.storage.warehouse import Warehouse
 
@@ -73,26 +74,20 @@ def count_bad_values(bad_rows: DataFrame, required: Sequence[str], dataset: str)
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each delivery's status, its accepted and rejected records, and the first delivery that it repeats."""
-    deliveries = judge_files(files).select(
-        "file_id",
-        "file_name",
-        "status",
-        F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint").alias("record_count"),
-        "extract_kind",
-        F.when(F.col("csv_text") != "", content_digest()).alias("digest"),
-    )
-    originals = deliveries.groupBy("extract_kind", "digest").agg(F.min("file_id").alias("original"))
-    accepted = judge_lines(files).groupBy("file_id").agg(F.count_if(F.col("problem").isNull()).alias("accepted"))
+    lines = judge_lines(files.withColumn("digest", F.when(F.col("csv_text") != "", content_digest())), "file_name", "digest")
+    by_file = lines.groupBy("file_id", "file_name", "status", "extract_kind", "digest")
+    records, loaded = F.count_if(F.col("record_number") > 0), F.count_if(is_accepted())
+    deliveries = materialize(by_file.agg(records.alias("record_count"), loaded.alias("loaded_count")))
 
-    loaded = F.coalesce("accepted", F.lit(0))
+    originals = deliveries.groupBy("extract_kind", "digest").agg(F.min("file_id").alias("original"))
     is_repeat = F.col("digest").isNotNull() & (F.col("original") < F.col("file_id"))
-    return attach(deliveries.join(accepted, "file_id", "left"), originals, ["extract_kind", "digest"]).select(
+    return attach(deliveries, originals, ["extract_kind", "digest"]).select(
         "file_id",
         "file_name",
         "status",
         "record_count",
-        loaded.alias("loaded_count"),
-        (F.col("record_count") - loaded).alias("rejected_count"),
+        "loaded_count",
+        (F.col("record_count") - F.col("loaded_count")).alias("rejected_count"),
         F.when(is_repeat, F.col("original")).alias("repeat_of"),
     )
 

@@ -11,7 +11,7 @@ from stakebook.models.fund_nav import FUND
 from stakebook.models.ownership import capped_ownership, owned_part
 from stakebook.models.valuations import HIGHEST_AMOUNT, HOLDING, LOWEST_INDEX, valuation_winners
 from stakebook.operators.allocation import settle_cents
-from stakebook.operators.joins import attach
+from stakebook.operators.joins import salted_join
 from stakebook.operators.ranking import number_lines
 from stakebook.operators.timelines import asof_join
 from stakebook.reports.fund_nav import nav_at_period_ends
@@ -61,12 +61,13 @@ def company_nav_to_the_cent(scaled_holdings: DataFrame) -> DataFrame:
 def company_nav_month_end(valuations: DataFrame, days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month-end fund NAV, allocated over the companies in the fund's latest report, however old."""
     report = ["fund_name", "report_date"]
-    lines = valuations.withColumnRenamed("valuation_date", "report_date")
-    totals = lines.groupBy(*report).agg(F.sum("valuation_amount").alias("report_total"))
+    lines = valuations.withColumnRenamed("valuation_date", "report_date").drop("company_name")
+    totals = lines.groupBy(*report).agg(F.sum("valuation_amount").alias("report_total"), F.count("*").alias("lines"))
     navs = nav_at_period_ends(days, MONTH, settings).select("fund_name", "nav_date", "nav")
     month_ends = asof_join(navs, totals, FUND, "nav_date", "report_date")
+    expected = month_ends.groupBy(*report).agg(F.sum("lines").alias("output_rows"))
     company_nav = share(F.col("valuation_amount"), F.col("nav"), F.col("report_total"))
-    return attach(lines, month_ends.where(F.col("report_date").isNotNull()), report).select(
+    return salted_join(lines, month_ends.where(F.col("report_date").isNotNull()), report, expected).select(
         *HOLDING, "nav_date", "report_date", "valuation_amount", company_nav.alias("company_nav")
     )
 

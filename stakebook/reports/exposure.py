@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.dates import quarter_end
 from stakebook.functions.money import TOTAL, ratio
 from stakebook.models.book import Book
-from stakebook.models.company_nav import REPORT
+from stakebook.models.company_nav import REPORT, allocated_where
 from stakebook.models.fund_nav import named
 from stakebook.models.valuations import HOLDING, RESIDUAL_ID
 from stakebook.operators.joins import attach
@@ -14,6 +14,7 @@ from stakebook.operators.pairs import shared_group_pairs
 from stakebook.operators.ranking import keep_first, rank_descending
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import CLASSIFICATION
+from stakebook.storage.files import materialize
 
 # The levels of the exposure report, and the attributes that each one is broken down by.
 LEVELS = {"total": (), "region": ("region",), "country": ("region", "country"), "sector": ("sector",)}
@@ -22,7 +23,7 @@ LEVELS = {"total": (), "region": ("region",), "country": ("region", "country"),
 def exposure_rollup(scaled_holdings: DataFrame, companies: DataFrame) -> DataFrame:
     """Exposure at each quarter end on all `LEVELS`, with the funds and companies behind it and its share."""
     line = ["nav_date", "level", "region", "country", "sector"]
-    held = scaled_holdings.where(F.col("company_nav").isNotNull() & (F.col("nav_date") == quarter_end("nav_date")))
+    held = allocated_where(scaled_holdings, F.col("nav_date") == quarter_end("nav_date"))
     held = attach(held, companies.select("company_id", *CLASSIFICATION), ["company_id"], "left")
 
     # A company lies in one cell, so its figures add up across cells. A fund spans cells, and is counted per line.
@@ -43,7 +44,7 @@ def exposure_rollup(scaled_holdings: DataFrame, companies: DataFrame) -> DataFra
 
 def company_exposure(scaled_holdings: DataFrame, companies: DataFrame) -> DataFrame:
     """The exposure to each company on each NAV date across all its funds, ranked among that date's companies."""
-    held = scaled_holdings.dropna(subset=["company_id", "company_nav"])
+    held = allocated_where(scaled_holdings, F.col("company_id").isNotNull())
     exposures = held.groupBy("company_id", "nav_date").agg(
         F.count("*").alias("fund_count"),
         F.sum("company_nav").cast(TOTAL).alias("exposure"),
@@ -58,7 +59,7 @@ def company_exposure(scaled_holdings: DataFrame, companies: DataFrame) -> DataFr
 def top_holdings(scaled_holdings: DataFrame, count: int = 5) -> DataFrame:
     """The `count` largest companies of each report, with their weights in the fund's NAV."""
     order = [F.desc("company_nav"), F.asc("company_id")]
-    held = scaled_holdings.where(F.col("company_nav").isNotNull() & (F.col("company_id") != RESIDUAL_ID))
+    held = allocated_where(scaled_holdings, F.col("company_id") != RESIDUAL_ID)
     down_to_here = Window.partitionBy(*REPORT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return keep_first(held, REPORT, order, count, "holding_rank").select(
         *REPORT,
@@ -73,7 +74,7 @@ def top_holdings(scaled_holdings: DataFrame, count: int = 5) -> DataFrame:
 
 def fund_overlap(valuations: DataFrame) -> DataFrame:
     """Each two funds that have held the same companies, and those companies' share of both portfolios together."""
-    holdings = named(valuations).where(F.col("company_id") != RESIDUAL_ID).select(*HOLDING).distinct()
+    holdings = materialize(named(valuations).where(F.col("company_id") != RESIDUAL_ID).select(*HOLDING).distinct())
     sizes = holdings.groupBy("fund_name").count()
     pairs = shared_group_pairs(holdings, "company_id", "fund_name")
     shared = pairs.groupBy(F.col("smaller").alias("fund_a"), F.col("greater").alias("fund_b")).count()

@@ -16,7 +16,7 @@ from stakebook.operators.allocation import allocate_pro_rata, settle_cents
 from stakebook.operators.components import connected_components
 from stakebook.operators.dimensions import lookup_key, with_literal_row
 from stakebook.operators.edit_distance import edit_distance_join, similar_texts
-from stakebook.operators.joins import attach, fan_out_join, flag_exists, join_periods
+from stakebook.operators.joins import attach, flag_exists, join_periods, salted_join
 from stakebook.operators.pairs import shared_group_pairs
 from tests.support import edit_distance, final_plan, frame, tuples
 
@@ -94,11 +94,11 @@ def test_join_periods_across_years(cluster):
     assert tuples(joined) == [(k, d, lo, hi) for k, d in probes for p, lo, hi in periods if k == p and d and lo <= d <= hi]
 
 
-def test_fan_out_join_is_whole_and_even(cluster):
+def test_salted_join_is_whole_and_even(cluster):
     rows = cluster.range(900).select(F.when(F.col("id") < 300, 0).otherwise(F.col("id")).alias("k"), "id")
     other = cluster.range(900).select(F.when(F.col("id") < 400, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("n"))
     expected = frame(cluster, "k bigint, output_rows bigint", [(0, 120_000), (500, 1)])
-    joined = fan_out_join(rows, other, ["k"], F.col("n") >= F.col("id"), expected, rows_per_salt=1000)
+    joined = salted_join(rows, other, ["k"], expected, F.col("n") >= F.col("id"), rows_per_salt=1000)
 
     found = joined.select("id", "n", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in found) == tuples(rows.join(other, "k").where("n >= id"), "id", "n")
