@@ -9,15 +9,15 @@ move that one witness confirms ranks far below one that all of them contradict.
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.dates import QUARTER, period_number
 from stakebook.functions.statistics import stable_sum
 from stakebook.models.book import Book
-from stakebook.models.valuations import HOLDING, RESIDUAL_ID, VALUATION_KEY
+from stakebook.models.valuations import HOLDING, VALUATION_KEY, real_holdings
 from stakebook.operators.joins import attach
-from stakebook.operators.timelines import timeline
+from stakebook.operators.timelines import timeline, whole_timeline
 from stakebook.reports.performance import fund_period_returns
 from stakebook.storage.files import materialize
 
@@ -41,7 +41,7 @@ def valuation_anomaly_scores(valuations: DataFrame, companies: DataFrame, period
     Residual lines and incomplete rows are left out. The only valuation of a holding has no score.
     """
     move = F.col("move")
-    moves = materialize(_moves(valuations.where(F.col("company_id") != RESIDUAL_ID)))
+    moves = materialize(_moves(real_holdings(valuations)))
     fund_moves = period_returns.select(
         "fund_name",
         F.col("start_date").alias("compared_date"),
@@ -56,8 +56,7 @@ def valuation_anomaly_scores(valuations: DataFrame, companies: DataFrame, period
     holders_mean = F.try_divide(F.col("sum") - learned * move, F.col("count") - learned)
 
     def in_other_quarters(value: Column) -> Column:
-        whole_holding = timeline(HOLDING, "valuation_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.sum(learned * value).over(whole_holding) - learned * value
+        return F.sum(learned * value).over(whole_timeline(HOLDING, "valuation_date")) - learned * value
 
     quarters = in_other_quarters(F.lit(1)) + PRIOR_WEIGHT
     own_spread = F.sqrt((in_other_quarters(excess * excess) + PRIOR_WEIGHT * spread * spread) / quarters)
@@ -104,7 +103,7 @@ def _moves(valuations: DataFrame) -> DataFrame:
 
 
 def _norms(moves: DataFrame, companies: DataFrame) -> DataFrame:
-    """For each company and pair of dates, the `count` and `sum` of its holders' plausible moves, and its sector's norms."""
+    """Per company and pair of dates: the `count` and `sum` of its holders' plausible moves, and its sector's norms."""
     plausible = F.when(F.abs("move") <= JUMP, F.col("move"))
     by_company = moves.groupBy(*_SAME_MOVE).agg(
         F.count(plausible).alias("count"),

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.dates import QUARTER, period_number, quarter_end
 from stakebook.functions.statistics import stable_sum
 from stakebook.models.book import Book
-from stakebook.models.fund_nav import named
-from stakebook.models.valuations import HOLDING, RESIDUAL_ID, VALUATION_KEY
+from stakebook.models.valuations import HOLDING, VALUATION_KEY, real_holdings
 from stakebook.operators.timelines import so_far, timeline
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.storage.files import materialize
@@ -44,7 +43,7 @@ def forecast_company_valuations(valuations: DataFrame, cutoff: date) -> DataFram
     `actual_amount` is what was reported for that quarter end, if anything.
     """
     day, amount = F.col("valuation_date"), F.col("valuation_amount")
-    held = named(valuations).where(F.col("company_id") != RESIDUAL_ID).select(*VALUATION_KEY, amount)
+    held = real_holdings(valuations).select(*VALUATION_KEY, amount)
     held = materialize(held.where(day <= quarter_end(F.lit(cutoff + timedelta(days=1)))))
     history = _with_features(held.where((day <= cutoff) & (amount > 0)))
 

@@ -44,9 +44,8 @@ def sector_profiles(valuations: DataFrame, companies: DataFrame, max_sectors: in
     else:
         place = F.pmod(F.xxhash64("sector"), F.lit(width))
     places = counts.groupBy("fund_name", place.cast("int").alias("place")).agg(F.sum("count").alias("count"))
-    funds = places.groupBy(*FUND).agg(
-        F.sum("count").alias("company_count"), F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("mix")
-    )
+    mix = F.map_from_entries(F.collect_list(F.struct("place", "count")))
+    funds = places.groupBy(*FUND).agg(F.sum("count").alias("company_count"), mix.alias("mix"))
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
         lambda n: F.coalesce(F.try_element_at("mix", n), F.lit(0)) / F.col("company_count"),

@@ -22,6 +22,8 @@ TEST_KEY_DIGITS = ("0", "1", "2")
 SMOOTHING = 4.0
 
 _COMPANY = ["company_id"]
+# Votes are whole numbers of this fraction of a log-odds unit, so that their sum does not depend on row order.
+_VOTE_UNIT = 1e6
 
 
 def impute_company_sector(companies: DataFrame, events: DataFrame) -> DataFrame:
@@ -37,10 +39,11 @@ def impute_company_sector(companies: DataFrame, events: DataFrame) -> DataFrame:
     # A clue only speaks for the sectors that it was seen with. Of all others the commonest scores highest, so
     # it is the only further candidate that a company needs.
     sightings = attach(clues, train, _COMPANY).groupBy("clue", "sector").count()
-    lift = F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))).alias("lift")
-    votes = attach(clues, attach(sightings, priors, ["sector"]).select("clue", "sector", lift), ["clue"]).drop("clue")
-    fallback = labels.select("company_id", F.lit(commonest).cast("string").alias("sector"), F.lit(0.0).alias("lift"))
-    lifts = votes.unionByName(fallback).groupBy("company_id", "sector").agg(stable_sum(F.col("lift")).alias("lift"))
+    vote = (F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))) * _VOTE_UNIT).cast("bigint").alias("vote")
+    votes = attach(clues, attach(sightings, priors, ["sector"]).select("clue", "sector", vote), ["clue"]).drop("clue")
+    fallback = labels.select("company_id", F.lit(commonest).cast("string").alias("sector"), F.lit(0).alias("vote"))
+    candidates = votes.unionByName(fallback).groupBy("company_id", "sector")
+    lifts = candidates.agg((F.sum("vote") / _VOTE_UNIT).alias("lift"))
     return labels.join(_most_likely(attach(lifts, priors, ["sector"])), _COMPANY, "left")
 
 

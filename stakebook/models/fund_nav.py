@@ -63,8 +63,8 @@ def fund_days(events: DataFrame, policy: NavPolicy = PUBLISHED_POLICY) -> DataFr
             total(F.when(kind == CALL, called)).alias("called"),
             total(F.when(kind == DISTRIBUTION, distributed)).alias("distributed"),
             F.count_if(kind != VALUATION).alias("flow_count"),
+            total(F.when(kind == CALL, called).when(kind == DISTRIBUTION, distributed)).alias("net_flow"),
         )
-        .withColumn("net_flow", F.col("called") + F.col("distributed"))
     )
 
 

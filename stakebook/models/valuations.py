@@ -44,3 +44,8 @@ def company_valuations_sql(events: str, policy: str = LOWEST_INDEX) -> str:
 def company_valuations(events: DataFrame, policy: str = LOWEST_INDEX) -> DataFrame:
     """The valuation that counts for each fund, company and day. A null in these three is a value of its own."""
     return events.sparkSession.sql(company_valuations_sql("{events}", policy), events=events)
+
+
+def real_holdings(valuations: DataFrame) -> DataFrame:
+    """The valuations that name a fund and an actual company."""
+    return valuations.where(F.col("fund_name").isNotNull() & (F.col("company_id") != RESIDUAL_ID))

@@ -37,7 +37,9 @@ def similar_texts(rows: DataFrame, text: str, max_edits: int, crowding: int = CO
     return _verified(ordered, max_edits)
 
 
-def _candidates(left: DataFrame, right: DataFrame, text: str, max_edits: int, longer_by: int, crowding: int) -> DataFrame:
+def _candidates(
+    left: DataFrame, right: DataFrame, text: str, max_edits: int, longer_by: int, crowding: int
+) -> DataFrame:
     """Pairs that include all matches in which the right text is at most `longer_by` longer than the left."""
     length = F.length(text)
     partner_lengths = F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)), length + longer_by))

@@ -16,10 +16,11 @@ def shared_group_pairs(members: DataFrame, group: str, member: str, block_size:
     blocks = sizes.select(group, F.ceil(F.col("count") / block_size).alias("_blocks"))
     placed = attach(members, blocks, [group]).withColumn("_block", F.pmod(F.xxhash64(member), "_blocks"))
 
-    own_or_later = F.explode(F.sequence("_block", F.col("_blocks") - 1))
-    own_or_earlier = F.explode(F.sequence(F.lit(0), "_block"))
-    left = placed.select(group, F.col(member).alias("_a"), F.col("_block").alias("_low"), own_or_later.alias("_high"))
-    right = placed.select(group, F.col(member).alias("_b"), own_or_earlier.alias("_low"), F.col("_block").alias("_high"))
+    block = F.col("_block")
+    own_or_later = F.explode(F.sequence(block, F.col("_blocks") - 1))
+    own_or_earlier = F.explode(F.sequence(F.lit(0), block))
+    left = placed.select(group, F.col(member).alias("_a"), block.alias("_low"), own_or_later.alias("_high"))
+    right = placed.select(group, F.col(member).alias("_b"), own_or_earlier.alias("_low"), block.alias("_high"))
 
     # The join's output dwarfs its input, so the number of tasks is fixed rather than fitted to the input's size.
     tile = [group, "_low", "_high"]

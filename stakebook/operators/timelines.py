@@ -23,6 +23,11 @@ def so_far(keys: Sequence[str], day: str) -> WindowSpec:
     return timeline(keys, day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole_timeline(keys: Sequence[str], day: str) -> WindowSpec:
+    """The window over all of a key's rows, taken in date order."""
+    return timeline(keys, day).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def carry_forward(value: Column | str, keys: Sequence[str], day: str) -> Column:
     """The key's latest non-null value on or before the row's day."""
     return F.last(value, ignorenulls=True).over(so_far(keys, day))

@@ -1,8 +1,9 @@
 """Jobs that run the declared checks of one layer, store the results and warn about failures."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from stakebook.models.staging import fund_events_checked
 from stakebook.plans.layers import GOLD_TABLES
 from stakebook.quality.checks import Suite, evaluate, report
 from stakebook.quality.suites import DIMENSION_CHECKS, FACT_CHECKS, RAW_CHECKS, SILVER_CHECKS
+from stakebook.session import side_by_side
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import read_table
 from stakebook.storage.targets import OPERATIONS
@@ -19,7 +21,9 @@ from stakebook.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def check(warehouse: Warehouse, table: str, suite: Suite, datasets: Mapping[str, DataFrame], label: str = "") -> DataFrame:
+def check(
+    warehouse: Warehouse, table: str, suite: Suite, datasets: Mapping[str, DataFrame], label: str = ""
+) -> DataFrame:
     """Evaluate `suite`, publish its results as `table` and report the failures."""
     results = warehouse.publish_table(OPERATIONS, table, evaluate(suite, datasets), label)
     report(results)
@@ -55,8 +59,7 @@ def run_checks_dimensions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Check that the keys of the three dimensions are filled and unique."""
-    book = Book.open(spark, data_dir, settings)
-    datasets = {model: GOLD_TABLES[model](book) for model in DIMENSION_CHECKS}
+    datasets = _gold_tables(Book.open(spark, data_dir, settings), DIMENSION_CHECKS)
     return check(warehouse or Warehouse.sandbox(spark), "checks_dimensions", DIMENSION_CHECKS, datasets)
 
 
@@ -67,5 +70,9 @@ def run_checks_facts(
     # Date keys do not depend on holidays, so the list is not read.
     book = Book.open(spark, data_dir, replace(settings, include_holidays=False))
     book.keep("valuations", "ownership_periods", "fund_nav")
-    datasets = {model: rows_of(book) for model, rows_of in GOLD_TABLES.items()}
+    datasets = _gold_tables(book, GOLD_TABLES)
     return check(warehouse or Warehouse.sandbox(spark), "checks_facts", FACT_CHECKS, datasets)
+
+
+def _gold_tables(book: Book, models: Collection[str]) -> dict[str, DataFrame]:
+    return dict(zip(models, side_by_side(book.spark, *(partial(GOLD_TABLES[model], book) for model in models))))

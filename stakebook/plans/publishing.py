@@ -155,6 +155,8 @@ def _view(spark: SparkSession, data_dir: str, model: str, settings: Settings, wa
     return publish_view(warehouse, model, settings)
 
 
-def _table(spark: SparkSession, data_dir: str, model: str, settings: Settings, warehouse: Warehouse | None) -> DataFrame:
+def _table(
+    spark: SparkSession, data_dir: str, model: str, settings: Settings, warehouse: Warehouse | None
+) -> DataFrame:
     rows = GOLD_TABLES[model](Book.open(spark, data_dir, settings))
     return (warehouse or Warehouse.sandbox(spark)).publish_table(GOLD, model, rows)

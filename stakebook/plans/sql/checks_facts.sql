@@ -47,7 +47,8 @@ SELECT dataset, column_name, check_name, 'warn' AS severity, failures FROM (VALU
     ('fact_company_nav_compared', 'fund_key', 'relationships',
         (SELECT count(*) FROM fact_company_nav_compared WHERE fund_key NOT IN (SELECT fund_key FROM dim_funds))),
     ('fact_company_nav_compared', 'company_key', 'relationships',
-        (SELECT count(*) FROM fact_company_nav_compared WHERE company_key NOT IN (SELECT company_key FROM dim_company))),
+        (SELECT count(*) FROM fact_company_nav_compared
+         WHERE company_key NOT IN (SELECT company_key FROM dim_company))),
     ('fact_company_nav_compared', 'nav_date_key', 'relationships',
         (SELECT count(*) FROM fact_company_nav_compared WHERE nav_date_key NOT IN (SELECT date_key FROM dim_date))),
     ('fact_company_nav_compared', 'company_nav_m1', 'not_null',

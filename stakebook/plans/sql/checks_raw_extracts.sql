@@ -8,7 +8,8 @@ SELECT dataset, column_name, check_name, 'warn' AS severity, failures FROM (VALU
     ('fund_extract', 'transaction_amount', 'not_null',
         (SELECT count(*) - count(transaction_amount) FROM fund_extract)),
     ('fund_extract', 'transaction_type', 'accepted_values',
-        (SELECT count(*) FROM fund_extract WHERE transaction_type NOT IN ('Commitment', 'Valuation', 'Call', 'Distribution'))),
+        (SELECT count(*) FROM fund_extract
+         WHERE transaction_type NOT IN ('Commitment', 'Valuation', 'Call', 'Distribution'))),
     ('fund_extract', 'fund_size', 'parses',
         (SELECT count(*) - count(fund_size) FROM stage_fund_events)),
     ('fund_extract', 'transaction_index', 'parses',

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.money import TOTAL, cents, ratio
 from stakebook.models.book import Book
 from stakebook.models.fund_nav import named, valuation_rank
-from stakebook.models.staging import CALL, DISTRIBUTION, VALUATION, with_matching_keys
+from stakebook.models.staging import CALL, COMMITMENT, DISTRIBUTION, VALUATION, with_matching_keys
 from stakebook.settings import DEFAULTS, Settings
 
 
@@ -44,7 +44,8 @@ def competing_fund_valuations(events: DataFrame) -> DataFrame:
     """The days on which a fund has several valuations, and how far the chosen one lies below the highest."""
     index, amount = F.col("transaction_index"), F.col("transaction_amount")
     valuations = named(with_matching_keys(events)).where(F.col("transaction_type") == VALUATION)
-    candidates = valuations.groupBy("fund_name", F.col("transaction_date").alias("valuation_date"), index, amount).count()
+    valuation_date = F.col("transaction_date").alias("valuation_date")
+    candidates = valuations.groupBy("fund_name", valuation_date, index, amount).count()
 
     # The winner has the highest amount under the best index. It has that index to itself if it occurs once and
     # also comes first when the amounts are taken in reverse.
@@ -67,6 +68,18 @@ def competing_fund_valuations(events: DataFrame) -> DataFrame:
     return contested.withColumns(verdict).drop("winner", "rival_amount")
 
 
+def repeated_cash_flows(events: DataFrame) -> DataFrame:
+    """The commitments, calls and distributions that were delivered more than once, and what the copies add.
+
+    Valuations are deduplicated but these are summed, so every copy moves ownership or NAV.
+    """
+    event = ["fund_name", "transaction_type", "transaction_date", "transaction_amount"]
+    summed = with_matching_keys(events).where(F.col("transaction_type").isin(COMMITMENT, CALL, DISTRIBUTION))
+    counted = summed.groupBy(*event, "transaction_index").agg(F.count("*").alias("copies"))
+    excess = (F.col("transaction_amount") * (F.col("copies") - 1)).cast(TOTAL)
+    return counted.where(F.col("copies") > 1).dropna(subset=event).withColumn("excess_amount", excess)
+
+
 def fund_freshness(fund_events: DataFrame, company_events: DataFrame, run_date: date) -> DataFrame:
     """How recent each fund's valuations, flows and company reports are, and how many rows lie in the future."""
     kind, day, of_fund = F.col("transaction_type"), F.col("transaction_date"), F.col("of_fund")
@@ -104,6 +117,11 @@ def run_competing_fund_valuations(spark: SparkSession, data_dir: str) -> DataFra
     return competing_fund_valuations(Book.open(spark, data_dir).fund_events)
 
 
+def run_repeated_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the commitments and cash flows that may have been counted twice."""
+    return repeated_cash_flows(Book.open(spark, data_dir).fund_events)
+
+
 def run_fund_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how up to date each fund's data is on the run date."""
     book = Book.open(spark, data_dir)

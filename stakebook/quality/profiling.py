@@ -74,7 +74,8 @@ def count_bad_values(bad_rows: DataFrame, required: Sequence[str], dataset: str)
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each delivery's status, its accepted and rejected records, and the first delivery that it repeats."""
-    lines = judge_lines(files.withColumn("digest", F.when(F.col("csv_text") != "", content_digest())), "file_name", "digest")
+    digest = F.when(F.col("csv_text") != "", content_digest())
+    lines = judge_lines(files.withColumn("digest", digest), "file_name", "digest")
     by_file = lines.groupBy("file_id", "file_name", "status", "extract_kind", "digest")
     records, loaded = F.count_if(F.col("record_number") > 0), F.count_if(is_accepted())
     deliveries = materialize(by_file.agg(records.alias("record_count"), loaded.alias("loaded_count")))

@@ -7,8 +7,8 @@ from stakebook.functions.dates import quarter_end
 from stakebook.functions.money import TOTAL, ratio
 from stakebook.models.book import Book
 from stakebook.models.company_nav import REPORT, allocated_where
-from stakebook.models.fund_nav import named
-from stakebook.models.valuations import HOLDING, RESIDUAL_ID
+from stakebook.models.fund_nav import FUND
+from stakebook.models.valuations import HOLDING, RESIDUAL_ID, real_holdings
 from stakebook.operators.joins import attach
 from stakebook.operators.pairs import shared_group_pairs
 from stakebook.operators.ranking import keep_first, rank_descending
@@ -74,7 +74,7 @@ def top_holdings(scaled_holdings: DataFrame, count: int = 5) -> DataFrame:
 
 def fund_overlap(valuations: DataFrame) -> DataFrame:
     """Each two funds that have held the same companies, and those companies' share of both portfolios together."""
-    holdings = materialize(named(valuations).where(F.col("company_id") != RESIDUAL_ID).select(*HOLDING).distinct())
+    holdings = materialize(real_holdings(valuations).select(*HOLDING).distinct())
     sizes = holdings.groupBy("fund_name").count()
     pairs = shared_group_pairs(holdings, "company_id", "fund_name")
     shared = pairs.groupBy(F.col("smaller").alias("fund_a"), F.col("greater").alias("fund_b")).count()
@@ -85,6 +85,41 @@ def fund_overlap(valuations: DataFrame) -> DataFrame:
     return shared.withColumn("overlap", F.col("shared_companies") / together)
 
 
+def fund_concentration(valuations: DataFrame) -> DataFrame:
+    """How much of each report's positive company value lies in few companies.
+
+    `effective_companies` is the number of equal holdings that would be as concentrated: the inverse of the
+    Herfindahl index.
+    """
+    amount = F.col("valuation_amount")
+    held = real_holdings(valuations).where(F.col("valuation_date").isNotNull() & (amount > 0))
+    return held.groupBy("fund_name", "valuation_date").agg(
+        F.count("*").alias("company_count"),
+        F.sum(amount).cast(TOTAL).alias("total_valuation"),
+        ratio(F.max(amount), F.sum(amount)).alias("largest_weight"),
+        (F.pow(F.sum(amount), 2) / F.sum(F.pow(amount, 2))).alias("effective_companies"),
+    )
+
+
+def holding_lifecycles(valuations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each holding's first, last and highest valuation up to the run date, and whether its fund still reports it."""
+    day, amount = F.col("valuation_date"), F.col("valuation_amount")
+    valued = real_holdings(valuations).where((day <= settings.run_date) & amount.isNotNull())
+    holdings = materialize(
+        valued.groupBy(*HOLDING).agg(
+            F.min(day).alias("first_valued"),
+            F.max(day).alias("last_valued"),
+            F.count("*").alias("valuation_count"),
+            F.min_by(amount, day).alias("first_amount"),
+            F.max_by(amount, day).alias("last_amount"),
+            F.max(amount).alias("peak_amount"),
+        )
+    )
+    last_reports = holdings.groupBy(*FUND).agg(F.max("last_valued").alias("last_report"))
+    still_held = F.col("last_valued") == F.col("last_report")
+    return attach(holdings, last_reports, FUND).withColumn("still_held", still_held).drop("last_report")
+
+
 def _lines_of_cell() -> Column:
     """Generator: the report line on each level that a row's region, country and sector count towards."""
 
@@ -112,6 +147,16 @@ def run_top_holdings(spark: SparkSession, data_dir: str, settings: Settings = DE
     return top_holdings(Book.open(spark, data_dir, settings).scaled_holdings)
 
 
+def run_fund_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how concentrated each fund's portfolio is on each report date."""
+    return fund_concentration(Book.open(spark, data_dir).valuations)
+
+
+def run_holding_lifecycles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow each holding from its first valuation to its exit or the run date."""
+    return holding_lifecycles(Book.open(spark, data_dir).valuations, settings)
+
+
 def run_fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the funds whose portfolios overlap."""
     return fund_overlap(Book.open(spark, data_dir).valuations)

@@ -59,13 +59,10 @@ def standardize_geography(members: Mapping[str, DataFrame], spellings: DataFrame
 
     A member keeps what it reported if its country is 'missing', 'unlisted' or 'ambiguous' rather than 'mapped'.
     """
-    reported = reduce(
-        DataFrame.unionByName,
-        (
-            rows.select(F.lit(entity).alias("entity"), F.col(ENTITIES[entity].natural).alias("entity_id"), "country", "region")
-            for entity, rows in members.items()
-        ),
+    listings = (
+        rows.select(F.lit(entity), ENTITIES[entity].natural, "country", "region") for entity, rows in members.items()
     )
+    reported = reduce(DataFrame.union, listings).toDF("entity", "entity_id", "reported_country", "reported_region")
     standards = spellings.groupBy(natural_key("spelling").alias("spelling")).agg(
         F.max("country").alias("standard_country"),
         F.max("region").alias("standard_region"),
@@ -78,11 +75,11 @@ def standardize_geography(members: Mapping[str, DataFrame], spellings: DataFrame
         .otherwise("mapped")
     )
     places = (
-        F.when(status == "mapped", F.col(f"standard_{place}")).otherwise(F.col(place)).alias(place)
+        F.when(status == "mapped", F.col(f"standard_{place}")).otherwise(F.col(f"reported_{place}")).alias(place)
         for place in ("country", "region")
     )
-    matched = attach(reported.withColumn("spelling", natural_key("country")), standards, ["spelling"], "left")
-    return matched.select("entity", "entity_id", F.col("country").alias("reported_country"), *places, status.alias("status"))
+    matched = attach(reported.withColumn("spelling", natural_key("reported_country")), standards, ["spelling"], "left")
+    return matched.select("entity", "entity_id", "reported_country", *places, status.alias("status"))
 
 
 def register_reconciliation(funds: DataFrame, register: DataFrame) -> DataFrame:
@@ -90,11 +87,12 @@ def register_reconciliation(funds: DataFrame, register: DataFrame) -> DataFrame:
     entry = F.struct("fund_id", F.col("fund_size").cast(WHOLE).alias("size"), "sector")
     names = register.groupBy(natural_key("fund_name").alias("fund_name"))
     listed = names.agg(F.count("*").alias("entries"), F.min(entry).alias("entry")).dropna(subset=FUND)
-    agree = F.col("entry.size").eqNullSafe(F.col("fund_size_latest")) & F.col("entry.sector").eqNullSafe(F.col("sector"))
+    same_size = F.col("entry.size").eqNullSafe(F.col("fund_size_latest"))
+    same_sector = F.col("entry.sector").eqNullSafe(F.col("sector"))
     status = (
         F.when(F.col("entries").isNull(), "extract_only")
         .when(F.col("fund_key").isNull(), "register_only")
-        .when(agree, "same")
+        .when(same_size & same_sector, "same")
         .otherwise("differs")
     )
     return funds.join(listed, FUND, "full").select(
@@ -112,7 +110,8 @@ def register_reconciliation(funds: DataFrame, register: DataFrame) -> DataFrame:
 def dimension_listing(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The members of the dimension of each of the `ENTITIES`, numbered in their published order."""
     members = (
-        rows.select(F.lit(entity), ENTITIES[entity].key, ENTITIES[entity].natural) for entity, rows in dimensions.items()
+        rows.select(F.lit(entity), ENTITIES[entity].key, ENTITIES[entity].natural)
+        for entity, rows in dimensions.items()
     )
     listed = reduce(DataFrame.union, members).toDF("entity", "member_key", "natural_key")
     return number_rows(listed, ["entity"], published_order("member_key", "natural_key"), "line_number")
@@ -149,4 +148,5 @@ def run_register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def run_dimension_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fund and company dimensions in order, the unknown member first."""
     book = Book.open(spark, data_dir)
-    return dimension_listing({"fund": DIM_FUNDS.build(book.fund_events), "company": DIM_COMPANY.build(book.company_events)})
+    dimensions = {"fund": DIM_FUNDS.build(book.fund_events), "company": DIM_COMPANY.build(book.company_events)}
+    return dimension_listing(dimensions)

@@ -94,6 +94,17 @@ def fund_period_returns(days: DataFrame) -> DataFrame:
     )
 
 
+def fund_annual_returns(period_returns: DataFrame) -> DataFrame:
+    """Each fund's time-weighted return over the periods that end in a year; null if one of them has no return."""
+    linked = F.product(1 + F.col("period_return")) - 1
+    return period_returns.groupBy("fund_name", F.year("end_date").alias("year")).agg(
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
+        F.count("*").alias("periods"),
+        F.when(F.count("period_return") == F.count("*"), linked).alias("time_weighted_return"),
+    )
+
+
 def fund_irr(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each fund's internal rate of return: the yearly rate at which its flows grow into its NAV on the run date.
 
@@ -160,6 +171,11 @@ def run_fund_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund_period_returns(Book.open(spark, data_dir).fund_days)
 
 
+def run_fund_annual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each fund's period returns into one return per year."""
+    return fund_annual_returns(run_fund_period_returns(spark, data_dir))
+
+
 def run_fund_irr(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Solve each fund's internal rate of return."""
     return fund_irr(Book.open(spark, data_dir).fund_days, settings)

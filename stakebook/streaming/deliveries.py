@@ -125,4 +125,5 @@ def run_stream_feed_health(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 def run_stream_company_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the company feed, and return the reports in which each fund delivered its valuations."""
-    return ReportDeliveries(warehouse or Warehouse.sandbox(spark)).catch_up(stream_table(spark, data_dir, "company_feed"))
+    job = ReportDeliveries(warehouse or Warehouse.sandbox(spark))
+    return job.catch_up(stream_table(spark, data_dir, "company_feed"))

@@ -17,7 +17,9 @@ from stakebook.storage.warehouse import Warehouse
 from stakebook.streaming.job import StreamJob
 
 
-def enrich_events(messages: DataFrame, register: DataFrame, funds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def enrich_events(
+    messages: DataFrame, register: DataFrame, funds: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stage raw fund messages and add their dimension keys and what the register knows of their `fund_id`.
 
     The register's name takes precedence over the name in the message.
@@ -44,7 +46,9 @@ class EventEnrichment(StreamJob):
 
     name = "enriched_fund_events"
 
-    def __init__(self, warehouse: Warehouse, register: DataFrame, funds: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, warehouse: Warehouse, register: DataFrame, funds: DataFrame, settings: Settings = DEFAULTS
+    ) -> None:
         super().__init__(warehouse)
         self._register = register
         # Stored, so that the dimension is not derived again for every batch.

@@ -11,19 +11,20 @@ from stakebook.sources.tables import COMPANY_COLUMNS, FUND_COLUMNS
 
 SHARED_FUNDS = ["Alder I", "ALDER I ", " alder i", "Alder II", "Birch, L.P.", 'Cédar "B"', "Dahlia", "Elm", "Fir\t"]
 ODD_FUNDS = ["Unknown", "\N{DECIDUOUS TREE} Fund", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "Gum " * 300, "", " ", None]
-ORPHAN_FUNDS = ["Alder III", "Alder X", "Cedar \"B\"", "Fir", "El", "Zinnia", "Gum " * 299 + "Gun", "Late One"]
+ORPHAN_FUNDS = ["Alder III", "Alder X", 'Cedar "B"', "Fir", "El", "Zinnia", "Gum " * 299 + "Gun", "Late One"]
 COMPANY_IDS = ["0", "0", " 0 ", "9", "10", "11", "12", "13", "14", "px-1", "PX-1", "unknown", "_UNKNOWN", "", None]
+NAMES = [stem + ending for stem in ("Acme", "acmé", "Bolt", "X", "Crane Co") for ending in ("", "s", " 1", " 22")]
 SECTORS = ["Mining", "mining", "Retail", "Éco", "N/A", "", None]
 COUNTRIES = ["Arden", "arden ", "ARD", "Bree", "Twin", "Nowhere", "n/a", None]
 REGIONS = ["North", "South", "N/A", None]
 
 QUARTER_ENDS = [f"{day}/{year}" for year in range(2020, 2025) for day in ("31/03", "30/6", "30/09", "31/12")]
-OTHER_DAYS = ["1/1/2020", "2/1/2020", "29/02/2020", " 15/07/2021 ", "1/4/2022", "25/12/2022", "30/11/2024", "30/06/2025"]
+OTHER_DAYS = ["1/1/2020", "2/1/2020", "29/02/2020", " 15/07/2021 ", "1/4/2022", "25/12/2022", "30/11/2024", "30/6/2025"]
 REPORT_DAYS = QUARTER_ENDS[:7] + QUARTER_ENDS[-2:] + OTHER_DAYS
 FAR_DAYS = ["01/01/0001", "10/10/1582", "30/06/2019", "31/12/2019", "31/12/2035", "1/1/2036", "31/12/9999"]
 BAD_DAYS = ["31/02/2022", "29/02/2100", "1/1/0000", "2021-03-31", "1/1/21", "31/03/2021\n", "001/1/2021", "", None]
 
-AMOUNTS = ["100", "100", "300", "-100", "0", " 1,000.00 ", "33.33", "0.01", "0.005", "-0.005", "+7", "1 2,5.125", "5,000"]
+AMOUNTS = ["100", "100", "300", "-100", "0", " 1,000.00 ", "33.33", "0.01", "0.005", "-0.005", "+7", "1 2,5.125", "500"]
 BAD_AMOUNTS = ["1e3", "(12.00)", "NaN", "1.", ".5", "--1", "\N{ARABIC-INDIC DIGIT THREE}", "12\n", "1" * 22, "", None]
 HUGE_AMOUNTS = ["9999999999999999.99", "9999999999999999.995", "-1234567890123456.78"]
 INDEXES = ["1", "1", "1", "2", "10", "0", "-1", "1.000034", "1.0000004", "first", None]
@@ -105,12 +106,11 @@ class _Maker:
     def company_row(self, late: bool = False) -> dict:
         rare_id = f"R{self.random.randrange(90 if late else 60)}"
         company = self.pick([*COMPANY_IDS, rare_id, rare_id])
-        names = [f"{stem}{ending}" for stem in ("Acme", "acmé", "Bolt", "X", "Crane Co") for ending in ("", "s", " 1", " 22")]
         fund = self.mostly(SHARED_FUNDS, ODD_FUNDS, ORPHAN_FUNDS, [f"Small {number}" for number in range(40)])
         return {
             "fund_name": fund,
             "company_id": company,
-            "company_name": self.mostly([self.own(company, names)], ["", None, self.own(company, names[::-1])]),
+            "company_name": self.mostly([self.own(company, NAMES)], ["", None, self.own(company, NAMES[::-1])]),
             **self.transaction(self.mostly(["Valuation"], ["VALUATION ", "Fee", None]), REPORT_DAYS),
             **self.places(company),
         }
@@ -130,7 +130,8 @@ class _Maker:
     def files(self) -> list[dict]:
         texts = [(kind, self.csv_text(kind)) for kind in ["fund", "company"] * 12]
         texts += [*texts[:3], texts[0], ("company", texts[0][1]), ("Fund", texts[0][1]), ("other", None)]
-        texts += [("fund", text) for text in [None, None, "", "", "\n\r\n", "\N{BYTE ORDER MARK}", ",".join(FUND_COLUMNS)]]
+        hollow = [None, None, "", "", "\n\r\n", "\N{BYTE ORDER MARK}", ",".join(FUND_COLUMNS)]
+        texts += [("fund", text) for text in hollow]
         return [
             {
                 "file_id": 100 - number,
@@ -143,13 +144,14 @@ class _Maker:
         ]
 
     def csv_text(self, kind: str) -> str:
-        columns, row, tail = (FUND_COLUMNS, self.fund_row, "") if kind == "fund" else (COMPANY_COLUMNS, self.company_row, ",,")
+        layouts = {"fund": (FUND_COLUMNS, self.fund_row, ""), "company": (COMPANY_COLUMNS, self.company_row, ",,")}
+        columns, row, tail = layouts[kind]
         header = ",".join(self.mostly([name], [f" {name} ", f'" {name}"']) for name in columns) + tail
         lines = [self.mostly([header], [header + ",", header.upper(), '"' + header, "\n" + header])]
         for _ in range(self.random.randrange(60)):
             values = row()
             line = ",".join(self.csv_field(values[name] or "") for name in columns) + tail
-            damaged = ["", " ", line[:-9], line + ",", line + "x", line + '"', '"a"b' + line, 'a"b' + line, ' ' + line]
+            damaged = ["", " ", line[:-9], line + ",", line + "x", line + '"', '"a"b' + line, 'a"b' + line, " " + line]
             lines.append(self.mostly([line], damaged))
         start, end = self.pick(["", "\N{BYTE ORDER MARK}"]), self.pick(["", "\n", "\r\n", "\r"])
         return start + self.pick(["\n", "\r\n"]).join(lines) + end

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -35,12 +36,14 @@ def test_a_failed_build_resumes_to_the_same_warehouse(spark, warehouse, data_dir
 
     resumed = build()
     published = resumed.run()
-    assert {model for model, run in resumed.built_in_run.items() if run == 2} == {"fact_company_nav_scaled", "dim_company"}
+    rebuilt = {model for model, run in resumed.built_in_run.items() if run == 2}
+    assert rebuilt == {"fact_company_nav_scaled", "dim_company"}
     for model in (*VIEWS, *GOLD_TABLES):
         name = warehouse.name(AREAS[model], model)
         assert spark.catalog.getTable(name).tableType == ("VIEW" if model in VIEWS else "EXTERNAL")
         assert_same_rows(records(spark.table(name)), expected(model, data_dir))
-    assert_same_rows(records(published[CHECK_RESULTS]), [row for spec in CHECK_SPECS for row in expected(spec, data_dir)])
+    all_checks = [row for spec in CHECK_SPECS for row in expected(spec, data_dir)]
+    assert_same_rows(records(published[CHECK_RESULTS]), all_checks)
 
     before = stored_files(warehouse)
     assert build().run().keys() == published.keys()
@@ -91,4 +94,4 @@ def test_rows_with_bad_values_are_quarantined(spark, warehouse, tmp_path):
 
 def test_the_statement_reads_back_in_order(cluster, data_dirs):
     lines = records(run_company_nav_statement(cluster, data_dirs["awkward"]))
-    assert lines == sorted(expected("company_nav_statement", data_dirs["awkward"]), key=lambda line: line["line_number"])
+    assert lines == sorted(expected("company_nav_statement", data_dirs["awkward"]), key=itemgetter("line_number"))

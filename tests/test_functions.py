@@ -34,7 +34,8 @@ DATES = {
     "10/10/1582": date(1582, 10, 10),
     "30/12/2011": date(2011, 12, 30),
     "01/01/0001": date(1, 1, 1),
-    **dict.fromkeys(["29/02/1900", "31/04/2021", "0/1/2021", "1/13/2021", "1/1/0000", "1/1/21", "2021-01-01", "", None]),
+    **dict.fromkeys(["29/02/1900", "31/04/2021", "0/1/2021", "1/13/2021", "1/1/0000"]),
+    **dict.fromkeys(["1/1/21", "2021-01-01", "", None]),
 }
 
 

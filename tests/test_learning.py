@@ -55,7 +55,7 @@ def test_test_sectors_and_partitioning_do_not_sway_the_predictions(cluster, book
     held_out = F.md5(F.upper("company_id")).rlike("^[012]")
     other.company_events = other.company_events.withColumn("sector", F.when(held_out, "?").otherwise(F.col("sector")))
     first, second = (
-        tuples(impute_company_sector(each.companies, each.company_events), "company_id", "predicted_sector", "confidence")
+        tuples(impute_company_sector(each.companies, each.company_events).drop("split", "known_sector"))
         for each in (book, other)
     )
     assert first == second
@@ -92,7 +92,8 @@ def test_peer_groups_are_settled(spark, data_dirs, data):
         counts[row["fund_name"]][row["sector"]] = row["companies"]
     sectors = sorted({sector for mix in counts.values() for sector in mix})
     rows = records(JOBS["fund_peer_groups"](spark, data_dirs[data]))
-    assert {row["fund_name"]: row["company_count"] for row in rows} == {fund: mix.total() for fund, mix in counts.items()}
+    sizes = sorted((row["fund_name"], row["company_count"]) for row in rows)
+    assert sizes == sorted((fund, mix.total()) for fund, mix in counts.items())
 
     profiles = [tuple(counts[row["fund_name"]][sector] / row["company_count"] for sector in sectors) for row in rows]
     groups = [row["peer_group"] for row in rows]
@@ -135,11 +136,13 @@ def test_planted_errors_stand_out_and_their_neighbours_do_not(spark, data_dirs):
             wrong = draw.choice(quarters) if draw.random() < 0.2 and company not in "01" else None
             planted |= {(fund, company, wrong)} if wrong else set()
             factor = draw.choice([1000, 0.001, 3, -1, 0])
-            rows += [(fund, company, day, round(value * (factor if day == wrong else 1))) for day, value in zip(quarters, path)]
+            for day, value in zip(quarters, path):
+                rows.append((fund, company, day, round(value * factor if day == wrong else value)))
 
     schema = "fund_name string, company_id string, valuation_date date, valuation_amount decimal(18,2)"
     nothing = Book.open(spark, data_dirs["empty"])
-    scores = valuation_anomaly_scores(frame(spark, schema, rows), nothing.companies, fund_period_returns(nothing.fund_days))
+    no_returns = fund_period_returns(nothing.fund_days)
+    scores = valuation_anomaly_scores(frame(spark, schema, rows), nothing.companies, no_returns)
     assert set(tuples(scores.where("is_suspect"), "fund_name", "company_id", "valuation_date")) == planted
 
 

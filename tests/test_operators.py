@@ -91,12 +91,13 @@ def test_join_periods_across_years(cluster):
         "lo",
         "hi",
     )
-    assert tuples(joined) == [(k, d, lo, hi) for k, d in probes for p, lo, hi in periods if k == p and d and lo <= d <= hi]
+    wanted = [(k, d, lo, hi) for k, d in probes for p, lo, hi in periods if k == p and d and lo <= d <= hi]
+    assert tuples(joined) == wanted
 
 
 def test_salted_join_is_whole_and_even(cluster):
-    rows = cluster.range(900).select(F.when(F.col("id") < 300, 0).otherwise(F.col("id")).alias("k"), "id")
-    other = cluster.range(900).select(F.when(F.col("id") < 400, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("n"))
+    rows = cluster.range(900).selectExpr("if(id < 300, 0, id) AS k", "id")
+    other = cluster.range(900).selectExpr("if(id < 400, 0, id) AS k", "id AS n")
     expected = frame(cluster, "k bigint, output_rows bigint", [(0, 120_000), (500, 1)])
     joined = salted_join(rows, other, ["k"], expected, F.col("n") >= F.col("id"), rows_per_salt=1000)
 
@@ -118,7 +119,8 @@ def test_asof_join_takes_the_same_day_and_keeps_null_values(spark):
 
 
 def test_versions_treat_null_as_a_value_and_count_a_return(spark):
-    days = frame(spark, "k int, day date, v string", [(1, day(n), v) for n, v in enumerate([None, None, "x", "x", None])])
+    values = [None, None, "x", "x", None]
+    days = frame(spark, "k int, day date, v string", [(1, day(n), value) for n, value in enumerate(values)])
     assert tuples(timelines.versions(days, ["k"], "day", ["v"])) == [
         (1, 1, None, day(0), day(2)),
         (1, 2, "x", day(2), day(4)),
@@ -136,7 +138,8 @@ def test_expanding_periods(spark):
 def test_settled_cents_add_up_in_a_group_that_spans_slices(cluster, scores):
     parts = scores_frame(cluster, scores).withColumn("value", F.col("value").cast("decimal(18,2)"))
     amounts = {"hot": Decimal("1000.01"), "a": Decimal("-0.07"), None: Decimal("0.00")}
-    shares = allocate_pro_rata(parts, frame(cluster, "grp string, pot decimal(38,2)", amounts.items()), ["grp"], "value", "pot")
+    wholes = frame(cluster, "grp string, pot decimal(38,2)", amounts.items())
+    shares = allocate_pro_rata(parts, wholes, ["grp"], "value", "pot")
     settled = settle_cents(shares, ["grp"], "value", "pot", ["id"])
     assert dict(settled.groupBy("grp").sum("allocated").collect()) == amounts
     for row in settled.collect():
@@ -156,7 +159,8 @@ def test_connected_components_of_a_long_chain_and_a_hub(spark, shuffled):
         random.Random(1).shuffle(chain)
     edges = [*pairwise(chain), *((1500, spoke) for spoke in range(1000, 1200)), (7000, 7000), (5, None)]
     roots = connected_components(frame(spark, "a int, b int", edges), "a", "b")
-    assert tuples(roots) == [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1200), 1500]]
+    around_hub = [*range(1001, 1200), 1500]
+    assert tuples(roots) == [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in around_hub]
 
 
 @pytest.fixture(scope="module")

@@ -115,7 +115,8 @@ def test_comparison_keeps_ownership_days_only(book):
 
 def test_competing_company_rows(book):
     assert tuples(duplicate_company_names(book.source("company_extract"))) == [("1", 2)]
-    assert ("Anvil Ltd", 9000) in tuples(company_valuations(book.company_events, HIGHEST_AMOUNT), "company_name", "valuation_amount")
+    highest = company_valuations(book.company_events, HIGHEST_AMOUNT)
+    assert ("Anvil Ltd", 9000) in tuples(highest, "company_name", "valuation_amount")
     assert ("Anvil Ltd",) not in tuples(book.valuations, "company_name")
 
 
@@ -133,7 +134,8 @@ def test_calendar_with_a_fiscal_year_from_february(spark):
     days = {row.date: row for row in calendar_days(spark, settings, holidays).collect()}
 
     thursday = days[date(2021, 1, 28)]
-    assert (thursday.fiscal_year, thursday.fiscal_quarter, thursday.fiscal_year_end_date) == (2020, 4, date(2021, 1, 31))
+    assert (thursday.fiscal_year, thursday.fiscal_quarter) == (2020, 4)
+    assert thursday.fiscal_year_end_date == date(2021, 1, 31)
     assert (thursday.business_day_of_month, thursday.business_day_seq) == (28, 20)
     assert thursday.is_last_business_day_of_month
     assert sorted(day.month for day, row in days.items() if row.is_fiscal_quarter_end) == [1, 4, 7, 10]
@@ -153,6 +155,6 @@ def test_the_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys
     main(["list"])
     assert "fund_nav_daily" in capsys.readouterr().out
 
-    output = str(tmp_path / "navs")
-    main(["run", "fund_nav_daily", "--data", str(data_root / "sf0.001"), "--run-date", "2022-05-05", "--output", output])
+    data_dir, output = str(data_root / "sf0.001"), str(tmp_path / "navs")
+    main(["run", "fund_nav_daily", "--data", data_dir, "--run-date", "2022-05-05", "--output", output])
     assert spark.read.parquet(output).agg({"nav_date": "max"}).first()[0] == date(2022, 5, 5)
