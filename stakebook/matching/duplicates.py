@@ -7,7 +7,7 @@ from stakebook.models.book import Book
 from stakebook.operators.components import connected_components
 from stakebook.operators.edit_distance import similar_texts
 from stakebook.operators.joins import attach
-from stakebook.operators.pairs import shared_group_pairs
+from stakebook.operators.pairs import linked_group_pairs, shared_group_pairs
 from stakebook.storage.files import materialize
 
 
@@ -33,15 +33,14 @@ def similar_company_names(companies: DataFrame, max_edits: int = 2) -> DataFrame
     Distinct names are matched first and only then expanded to their ids.
     """
     names = materialize(companies.select("company_id", F.upper("company_name").alias("name")).dropna())
-    namesakes = shared_group_pairs(names, "name", "company_id").select("smaller", "greater", "name", "name", F.lit(0))
-
-    near = similar_texts(names.select("name").distinct(), "name", max_edits)
-    for side in ("left", "right"):
-        bearers = names.select(F.col("name").alias(side), F.struct("company_id", "name").alias(f"{side}_company"))
-        near = attach(near, bearers, [side])
-    a, b = F.least("left_company", "right_company"), F.greatest("left_company", "right_company")
-    near = near.select(a["company_id"], b["company_id"], a["name"], b["name"], "edit_distance")
-    return namesakes.union(near).toDF("company_id_a", "company_id_b", "name_a", "name_b", "edit_distance")
+    namesakes = shared_group_pairs(names, "name", "company_id").withColumn("edit_distance", F.lit(0))
+    near_names = similar_texts(names.select("name").distinct(), "name", max_edits)
+    pairs = namesakes.unionByName(linked_group_pairs(names, "name", "company_id", near_names))
+
+    both = [F.struct(F.col(f"{side}_member").alias("id"), F.col(side).alias("name")) for side in ("left", "right")]
+    a, b = F.least(*both), F.greatest(*both)
+    in_id_order = pairs.select(a["id"], b["id"], a["name"], b["name"], "edit_distance")
+    return in_id_order.toDF("company_id_a", "company_id_b", "name_a", "name_b", "edit_distance")
 
 
 def run_company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

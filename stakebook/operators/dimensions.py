@@ -20,8 +20,8 @@ def conform(rows: DataFrame, natural: str, attributes: Sequence[str]) -> DataFra
 
 def with_literal_row(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """`rows` and one more that holds `values`, with typed nulls in its other columns."""
-    literals = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in rows.schema]
-    return rows.sparkSession.range(1, numPartitions=1).select(*literals).unionByName(rows)
+    literals = (F.lit(value).alias(column) for column, value in values.items())
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(*literals), allowMissingColumns=True)
 
 
 def regular_members(dimension: DataFrame, key: str) -> DataFrame:

@@ -22,9 +22,9 @@ def attach(
     comes straight from another `attach` on the same keys. Use `salted_join` then.
     """
     aliases = {key: f"_other_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     if where is not None:
-        condition.append(where)
+        condition &= where
     return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

@@ -1,29 +1,52 @@
-"""Pairs of members that share a group, for jobs whose result is those pairs."""
+"""Pairs of members of groups, for jobs whose result is those pairs.
+
+A large group is cut into blocks, and each two blocks meet under a join key of their own, so that no task has
+to pair up a whole group. Membership rows must be distinct.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.operators.joins import attach, shuffle_partitions
+from stakebook.storage.files import materialize
+
+BLOCK_SIZE = 500
+
+
+def shared_group_pairs(members: DataFrame, group: str, member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A `left_member` and a greater `right_member` once for each group that they share."""
+    shared = _blocks(members, group, block_size).where(F.col("count") > 1)
+    links = shared.select(group, group, "blocks", "blocks").toDF("left", "right", "_left_blocks", "_right_blocks")
+    return _pair_up(members, group, member, links).where(F.col("left_member") < F.col("right_member"))
+
+
+def linked_group_pairs(
+    members: DataFrame, group: str, member: str, links: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each link between a `left` and a `right` group, once for every `left_member` and `right_member` of them."""
+    blocks = _blocks(members, group, block_size).select(group, "blocks")
+    for side in ("left", "right"):
+        links = attach(links, blocks.toDF(side, f"_{side}_blocks"), [side])
+    return _pair_up(members, group, member, materialize(links))
+
 
+def _blocks(members: DataFrame, group: str, block_size: int) -> DataFrame:
+    return members.groupBy(group).count().withColumn("blocks", F.ceil(F.col("count") / block_size))
 
-def shared_group_pairs(members: DataFrame, group: str, member: str, block_size: int = 500) -> DataFrame:
-    """One row with `group`, `smaller` and `greater` for each two members of a group. Input rows must be distinct.
 
-    Groups of one are dropped first. A large group is cut into blocks of about `block_size` members, and each
-    two blocks meet under a join key of their own, so that no task has to pair up a whole group.
-    """
-    sizes = members.groupBy(group).count().where(F.col("count") > 1)
-    blocks = sizes.select(group, F.ceil(F.col("count") / block_size).alias("_blocks"))
-    placed = attach(members, blocks, [group]).withColumn("_block", F.pmod(F.xxhash64(member), "_blocks"))
+def _pair_up(members: DataFrame, group: str, member: str, links: DataFrame) -> DataFrame:
+    tile = ["left", "right", "_left_block", "_right_block"]
 
-    block = F.col("_block")
-    own_or_later = F.explode(F.sequence(block, F.col("_blocks") - 1))
-    own_or_earlier = F.explode(F.sequence(F.lit(0), block))
-    left = placed.select(group, F.col(member).alias("_a"), block.alias("_low"), own_or_later.alias("_high"))
-    right = placed.select(group, F.col(member).alias("_b"), own_or_earlier.alias("_low"), block.alias("_high"))
+    def sent_to_tiles(own: str, opposite: str) -> DataFrame:
+        linked = attach(members.select(group, member).toDF(own, f"{own}_member"), links, [own])
+        return (
+            linked.withColumn(f"_{own}_block", F.pmod(F.xxhash64(f"{own}_member"), f"_{own}_blocks"))
+            .withColumn(f"_{opposite}_block", F.explode(F.sequence(F.lit(0), F.col(f"_{opposite}_blocks") - 1)))
+            .drop("_left_blocks", "_right_blocks")
+        )
 
     # The join's output dwarfs its input, so the number of tasks is fixed rather than fitted to the input's size.
-    tile = [group, "_low", "_high"]
-    met = left.repartition(shuffle_partitions(members), *tile).join(right, tile)
-    once = met.where((F.col("_low") != F.col("_high")) | (F.col("_a") < F.col("_b")))
-    return once.select(group, F.least("_a", "_b").alias("smaller"), F.greatest("_a", "_b").alias("greater"))
+    tasks = shuffle_partitions(members)
+    left = sent_to_tiles("left", "right").repartition(tasks, *tile)
+    right = sent_to_tiles("right", "left").select(*tile, "right_member").repartition(tasks, *tile)
+    return left.join(right, tile).drop("_left_block", "_right_block")

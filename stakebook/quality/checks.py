@@ -24,7 +24,7 @@ class Check:
     """A rule on some columns. Make one with the functions below.
 
     The rows for which the SQL predicate `suspects` holds fail, unless the check goes on to clear them: because
-    their values occur only once (`distinct`), or are found in the same columns of the dataset `parent`.
+    their values occur only once (`distinct`), or are found in `parent_column` of the dataset `parent`.
     """
 
     name: str

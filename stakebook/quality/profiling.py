@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.dates import quarter_end
 from stakebook.functions.money import AMOUNT
-from stakebook.functions.parsing import text_sql
+from stakebook.functions.parsing import string_literal, text_sql
 from stakebook.models.book import Book
 from stakebook.models.staging import STAGED_SQL
 from stakebook.operators.joins import attach
@@ -37,23 +37,22 @@ _EXACT_AS_DOUBLE = 10**13
 
 def profile_columns(raw: DataFrame, dataset: str) -> DataFrame:
     """One row per text column: its null, blank and padded values, greatest length and estimated cardinality."""
-
-    def profile(name: str) -> Column:
-        value = F.col(name)
-        blank = F.trim(value) == ""
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(dataset).alias("dataset"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(blank).alias("blank_count"),
-            F.count_if((value.startswith(" ") | value.endswith(" ")) & ~blank).alias("padded_count"),
-            F.max(F.length(value)).alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
-        )
-
-    return raw.agg(F.array(*map(profile, raw.columns)).alias("profiles")).select(F.inline("profiles"))
+    profiles = ", ".join(
+        f"""struct(
+            {string_literal(column)} AS column_name,
+            count(*) AS row_count,
+            count_if(`{column}` IS NULL) AS null_count,
+            count_if(trim(`{column}`) = '') AS blank_count,
+            count_if(trim(`{column}`) NOT IN ('', `{column}`)) AS padded_count,
+            max(length(`{column}`)) AS max_length,
+            hll_sketch_estimate(
+                hll_sketch_agg(xxhash64(`{column}`), {_SKETCH_BITS}) FILTER (WHERE `{column}` IS NOT NULL)
+            ) AS distinct_values
+        )"""
+        for column in raw.columns
+    )
+    profiled = raw.selectExpr(f"array({profiles}) AS profiles")
+    return profiled.select(F.lit(dataset).alias("dataset"), F.inline("profiles"))
 
 
 def rows_with_bad_values(raw: DataFrame, required: Sequence[str]) -> DataFrame:

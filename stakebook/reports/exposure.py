@@ -77,8 +77,7 @@ def fund_overlap(valuations: DataFrame) -> DataFrame:
     holdings = materialize(real_holdings(valuations).select(*HOLDING).distinct())
     sizes = holdings.groupBy("fund_name").count()
     pairs = shared_group_pairs(holdings, "company_id", "fund_name")
-    shared = pairs.groupBy(F.col("smaller").alias("fund_a"), F.col("greater").alias("fund_b")).count()
-    shared = shared.withColumnRenamed("count", "shared_companies")
+    shared = pairs.groupBy("left_member", "right_member").count().toDF("fund_a", "fund_b", "shared_companies")
     for side in "ab":
         shared = attach(shared, sizes.toDF(f"fund_{side}", f"companies_{side}"), [f"fund_{side}"])
     together = F.col("companies_a") + F.col("companies_b") - F.col("shared_companies")

@@ -19,6 +19,12 @@ def has_spec(name: str) -> bool:
 
 def spec_sql(name: str) -> str:
     """One statement over the input tables that gives the result of `name`."""
+    definitions = ",\n".join(f"{alias} AS (\n{query})" for alias, query in spec_parts(name).items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def spec_parts(name: str) -> dict[str, str]:
+    """The query of `name`, preceded by all those that it selects from, each under its name."""
     parts: dict[str, str] = {}
 
     def include(relation: str, *inputs: str) -> str:
@@ -36,5 +42,4 @@ def spec_sql(name: str) -> str:
         return f"{keyword} {include(relation, *inputs.replace(',', ' ').split())}" if relation in _FILES else use[0]
 
     include(name)
-    definitions = ",\n".join(f"{alias} AS (\n{query})" for alias, query in parts.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    return parts

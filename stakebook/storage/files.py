@@ -3,11 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for `path`."""
@@ -46,16 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to a new scratch folder and read them back.
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size. The scratch folder,
-    which is made here, is removed when the application ends.
+    which is made here, is removed when the application or the surrounding `scratch_scope` ends.
     """
     spark = rows.sparkSession
     scratch = f"{shared_folder(spark)}/stakebook-scratch-{uuid.uuid4().hex}"
     rows.write.parquet(scratch)
     file_system, location = _locate(spark, scratch)
-    file_system.deleteOnExit(location)
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(scratch)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread has made within it."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while the block writes them to several places. Lost blocks are recomputed."""

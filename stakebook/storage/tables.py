@@ -86,9 +86,9 @@ class StoredTable:
         if len(self._current()) > MAX_UPSERTS:
             self.compact()
 
-    def compact(self) -> None:
-        """Fold all changes into one full copy."""
-        self.replace(self.read())
+    def compact(self, *order: str) -> None:
+        """Fold all changes into one full copy, sorted by `order` if readers filter on such columns."""
+        self.replace(self.read().orderBy(*order) if order else self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not show in the result."""

@@ -27,8 +27,8 @@ class OwnershipAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, history: DataFrame) -> None:
         super().__init__(warehouse)
         self._commitments = self.message_log()
-        self._watched = warehouse.table(OPERATIONS, f"{self.name}_funds")
-        self._alerts = warehouse.table(OPERATIONS, self.name, keys=FUND)
+        self._watched = self.table(OPERATIONS, "funds")
+        self._alerts = self.table(OPERATIONS, keys=FUND)
         if not self._watched.exists():
             self._watched.replace(_opening_positions(history))
 

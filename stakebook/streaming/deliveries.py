@@ -31,7 +31,7 @@ class FeedHealth(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._messages = self.message_log(MESSAGE_OF_EITHER_FEED)
-        self._days = warehouse.table(OPERATIONS, self.name, keys=_FEED_DAY)
+        self._days = self.table(OPERATIONS, keys=_FEED_DAY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         received_date = F.to_date("received_at").alias("received_date")
@@ -93,7 +93,7 @@ class ReportDeliveries(StreamJob):
         super().__init__(warehouse)
         self._gap = gap
         self._messages = self.message_log()
-        self._reports = warehouse.table(OPERATIONS, self.name, keys=_REPORT_KEY)
+        self._reports = self.table(OPERATIONS, keys=_REPORT_KEY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         valuations = named(with_matching_keys(stage(batch))).where(F.col("transaction_type") == VALUATION)

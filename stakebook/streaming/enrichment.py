@@ -54,7 +54,7 @@ class EventEnrichment(StreamJob):
         # Stored, so that the dimension is not derived again for every batch.
         self._funds = materialize(funds.select("fund_name", "fund_key"))
         self._settings = settings
-        self._events = warehouse.table(SILVER, self.name)
+        self._events = self.table(SILVER)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         unseen = MessageLog(self._events).unseen(batch)

@@ -26,9 +26,9 @@ class InboxLoader(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.events = {layout.kind: warehouse.table(BRONZE, f"{self.name}_{layout.kind}_events") for layout in LAYOUTS}
-        self.rejected = warehouse.table(OPERATIONS, f"{self.name}_rejected_lines")
-        self._taken = warehouse.table(OPERATIONS, f"{self.name}_files")
+        self.events = {layout.kind: self.table(BRONZE, f"{layout.kind}_events") for layout in LAYOUTS}
+        self.rejected = self.table(OPERATIONS, "rejected_lines")
+        self._taken = self.table(OPERATIONS, "files")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         contents = batch.groupBy("extract_kind", F.coalesce(content_digest(), F.lit("")).alias("digest"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakebook.sources.tables import stream_table
+from stakebook.storage.files import scratch_scope
 from stakebook.storage.messages import MessageLog
-from stakebook.storage.targets import OPERATIONS
+from stakebook.storage.tables import StoredTable
+from stakebook.storage.targets import OPERATIONS, Area
 from stakebook.storage.warehouse import Warehouse
 
 # Each feed numbers its own messages.
@@ -35,6 +37,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -48,7 +51,7 @@ class StreamJob(ABC):
         """Follow `stream` at an interval such as '1 minute', or without one until it has nothing more."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            stream.writeStream.foreachBatch(self._apply_numbered)
             .option("checkpointLocation", self.warehouse.path(OPERATIONS, f"{self.name}_progress"))
             .trigger(**trigger)
             .start()
@@ -64,6 +67,20 @@ class StreamJob(ABC):
             self.apply(self.warehouse.spark.createDataFrame([], stream.schema), "empty")
             return self.read()
 
+    def compact(self) -> None:
+        """Fold the many small writes of a long run into one per table. Call it while the stream is stopped."""
+        for table in filter(StoredTable.exists, self._tables):
+            table.compact(*(column for column in table.read().columns if column == "received_at"))
+
+    def table(self, area: Area, suffix: str = "", keys: Sequence[str] = ()) -> StoredTable:
+        """One of the job's own tables, named after it."""
+        self._tables.append(self.warehouse.table(area, f"{self.name}_{suffix}" if suffix else self.name, keys))
+        return self._tables[-1]
+
     def message_log(self, identity: Sequence[str] = ("event_id",)) -> MessageLog:
         """The job's own record of the messages that it has taken."""
-        return MessageLog(self.warehouse.table(OPERATIONS, f"{self.name}_messages"), identity)
+        return MessageLog(self.table(OPERATIONS, "messages"), identity)
+
+    def _apply_numbered(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(batch, f"batch-{number}")

@@ -35,7 +35,7 @@ class CurrentFundNav(StreamJob):
         super().__init__(warehouse)
         self._settings = settings
         self._messages = self.message_log()
-        self._positions = warehouse.table(GOLD, self.name, keys=FUND)
+        self._positions = self.table(GOLD, keys=FUND)
         if not self._positions.exists():
             self._positions.replace(self._position(self._days(history)))
 
@@ -80,7 +80,7 @@ class ScaledCompanyNav(StreamJob):
         super().__init__(warehouse)
         self._settings = settings
         self._messages = self.message_log(MESSAGE_OF_EITHER_FEED)
-        self._allocations = warehouse.table(GOLD, self.name, keys=REPORT)
+        self._allocations = self.table(GOLD, keys=REPORT)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         day = F.col("transaction_date")

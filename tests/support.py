@@ -1,7 +1,9 @@
 """Building small input tables, and comparing results."""
 
 import math
+import threading
 from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import duckdb
@@ -11,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.sources.tables import SCHEMAS, table_path
-from stakebook.specs import spec_sql
+from stakebook.specs import spec_parts
+
+_DATABASE_LOCK = threading.Lock()
 
 
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
@@ -43,15 +47,31 @@ def write_tables(data_dir: Path, tables: Mapping[str, Iterable[Mapping | Sequenc
 
 
 def expected(spec: str, data_dir: Path | str) -> list[dict]:
-    """The result of one of the SQL specifications over the input tables in `data_dir`."""
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(table_path(str(data_dir), table))
-            if path.exists():
-                database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        result = database.sql(spec_sql(spec))
-        columns = result.columns
-        return [dict(zip(columns, row)) for row in result.fetchall()]
+    """The result of one of the SQL specifications over the input tables in `data_dir`.
+
+    Specifications share most of their parts, so each part is computed once for a given set of files.
+    """
+    with _DATABASE_LOCK:
+        database = _database_over(str(data_dir), frozenset(Path(data_dir).rglob("*.parquet")))
+        for name, query in spec_parts(spec).items():
+            database.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {query}")
+        return fetch(database, f"FROM {spec}")
+
+
+def open_database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory database with a view of each input table in `data_dir`."""
+    database = duckdb.connect()
+    for table in SCHEMAS:
+        path = Path(table_path(data_dir, table))
+        if path.exists():
+            database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return database
+
+
+def fetch(database: duckdb.DuckDBPyConnection, query: str) -> list[dict]:
+    result = database.sql(query)
+    columns = result.columns
+    return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -94,6 +114,11 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@lru_cache(maxsize=8)
+def _database_over(data_dir: str, files: frozenset[Path]) -> duckdb.DuckDBPyConnection:
+    return open_database(data_dir)
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list[tuple]:
         return [(value is not None, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]

@@ -17,7 +17,7 @@ from stakebook.operators.components import connected_components
 from stakebook.operators.dimensions import lookup_key, with_literal_row
 from stakebook.operators.edit_distance import edit_distance_join, similar_texts
 from stakebook.operators.joins import attach, flag_exists, join_periods, salted_join
-from stakebook.operators.pairs import shared_group_pairs
+from stakebook.operators.pairs import linked_group_pairs, shared_group_pairs
 from tests.support import edit_distance, final_plan, frame, tuples
 
 
@@ -149,7 +149,16 @@ def test_settled_cents_add_up_in_a_group_that_spans_slices(cluster, scores):
 def test_shared_group_pairs_in_blocks(cluster, scores):
     pairs = shared_group_pairs(scores_frame(cluster, scores[:150]), "grp", "id", block_size=7)
     wanted = [(a[0], a[1], b[1]) for a, b in combinations(scores[:150], 2) if a[0] == b[0] and a[0]]
-    assert tuples(pairs) == sorted(wanted)
+    assert tuples(pairs, "left", "left_member", "right_member") == sorted(wanted)
+
+
+def test_pairs_between_two_large_groups_are_made_by_many_tasks(spark, scores):
+    links = frame(spark, "one string, other string", [("hot", "a"), ("b", "absent")]).toDF("left", "right")
+    pairs = linked_group_pairs(scores_frame(spark, scores), "grp", "id", links, block_size=10)
+    found = pairs.select("left_member", "right_member", F.spark_partition_id()).collect()
+    wanted = [(one[1], other[1]) for one in scores for other in scores if (one[0], other[0]) == ("hot", "a")]
+    assert sorted(row[:2] for row in found) == wanted
+    assert max(Counter(row[2] for row in found).values()) < 0.3 * len(found)
 
 
 @pytest.mark.parametrize("shuffled", [False, True])

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from stakebook.storage import tables
-from stakebook.storage.files import materialize, shared_folder
+from stakebook.storage.files import materialize, scratch_scope, shared_folder
 from stakebook.storage.tables import StoredTable
 from stakebook.storage.targets import GOLD, OPERATIONS, SEEDS, SILVER, Target
 from stakebook.storage.warehouse import Warehouse
@@ -99,3 +99,15 @@ def test_publishing_replaces_a_table_under_its_name_and_views_follow(spark, tmp_
 def test_scratch_data_goes_to_the_shared_folder(spark, rows):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     assert all(str(folder) in file for file in materialize(rows(("a", 1))).inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_data_only(rows):
+    def on_disk(stored):
+        return all(Path(file.removeprefix("file:")).exists() for file in stored.inputFiles())
+
+    before = materialize(rows(("a", 1)))
+    with scratch_scope():
+        within = materialize(before)
+        assert on_disk(within)
+    after = materialize(before)
+    assert [on_disk(stored) for stored in (before, within, after)] == [True, False, True]

@@ -1,5 +1,7 @@
 """Streams give the result of all their messages, through disorder, redeliveries and stops."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,9 +9,10 @@ from stakebook.jobs import JOBS
 from stakebook.sources.csv_files import FUND_LAYOUT, read_inbox
 from stakebook.sources.tables import FUND_COLUMNS, table_path
 from stakebook.storage.tables import StoredTable
+from stakebook.streaming.deliveries import ReportDeliveries
 from stakebook.streaming.inbox import InboxLoader
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, deliver, expected, records, tuples, write_tables
+from tests.support import assert_same_rows, deliver, expected, frame, records, tuples, write_tables
 
 STREAMED = ["fund_feed", "company_feed", "extract_files"]
 
@@ -41,6 +44,24 @@ def test_three_deliveries_and_a_stop_in_the_second(spark, warehouse, tmp_path, m
         assert_same_rows(records(JOBS[job](spark, data_dir, warehouse=warehouse)), expected(job, data_dir))
 
 
+def test_a_late_message_joins_two_reports_also_after_compaction(spark, warehouse):
+    def at(minutes):
+        return datetime(2025, 4, 1) + timedelta(minutes=minutes)
+
+    def batch(*minutes):
+        valuation = {"fund_name": "Oak", "company_id": "1", "transaction_type": "Valuation"}
+        return frame(spark, "company_feed", [valuation | {"event_id": n, "received_at": at(n)} for n in minutes])
+
+    job = ReportDeliveries(warehouse)
+    job.apply(batch(0, 60, 200), "first")
+    assert job.read().count() == 3
+
+    job.compact()
+    job.apply(batch(30, 60), "second")
+    reports = tuples(job.read(), "first_received", "last_received", "message_count", "company_count")
+    assert reports == [(at(0), at(60), 3, 1), (at(200), at(200), 1, 1)]
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / table_path(".", "company_feed")).mkdir()
     assert JOBS["stream_company_reports"](spark, str(tmp_path)).isEmpty()
