@@ -9,7 +9,7 @@ from stakebook.sources.csv_files import (
     FUND_LAYOUT,
     Layout,
     accepted_records,
-    judge_lines,
+    parse_lines,
     rejected_lines,
 )
 from stakebook.sources.tables import read_table
@@ -20,7 +20,7 @@ from stakebook.storage.warehouse import Warehouse
 
 def load_files(warehouse: Warehouse, files: DataFrame, layout: Layout) -> DataFrame:
     """Replace a seed table with the accepted records of its kind of file, and quarantine the rest."""
-    with cached(judge_lines(files.where(F.col("extract_kind") == layout.kind))) as lines:
+    with cached(parse_lines(files.where(F.col("extract_kind") == layout.kind))) as lines:
         seed, _ = side_by_side(
             warehouse.spark,
             lambda: warehouse.publish_table(SEEDS, layout.table, accepted_records(lines, layout)),

@@ -46,7 +46,7 @@ class Check:
 
     @property
     def row_by_row(self) -> bool:
-        """Whether a row can be judged without looking at others."""
+        """Whether a row can be checked without looking at others."""
         return not self.distinct and self.parent is None
 
 
@@ -118,7 +118,7 @@ def evaluate(suite: Suite, datasets: Mapping[str, DataFrame]) -> DataFrame:
 def evaluate_by(rows: DataFrame, checks: Sequence[Check], group: str) -> DataFrame:
     """Run row-by-row checks on each `group` separately, giving its `rows_checked` and `failures` per check."""
     if not all(check.row_by_row for check in checks):
-        raise ValueError("only checks that judge a row by itself can be run per group")
+        raise ValueError("only checks that look at one row at a time can be run per group")
     results = (
         F.struct(
             F.lit(check.column_name).alias("column_name"),

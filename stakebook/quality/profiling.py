@@ -13,7 +13,7 @@ from stakebook.models.book import Book
 from stakebook.models.staging import STAGED_SQL
 from stakebook.operators.joins import attach
 from stakebook.session import side_by_side
-from stakebook.sources.csv_files import content_digest, is_accepted, judge_lines
+from stakebook.sources.csv_files import content_digest, is_accepted, parse_lines
 from stakebook.sources.tables import read_table
 from stakebook.storage.files import materialize
 from stakebook.storage.targets import OPERATIONS
@@ -74,7 +74,7 @@ def count_bad_values(bad_rows: DataFrame, required: Sequence[str], dataset: str)
 def audit_files(files: DataFrame) -> DataFrame:
     """Each delivery's status, its accepted and rejected records, and the first delivery that it repeats."""
     digest = F.when(F.col("csv_text") != "", content_digest())
-    lines = judge_lines(files.withColumn("digest", digest), "file_name", "digest")
+    lines = parse_lines(files.withColumn("digest", digest), "file_name", "digest")
     by_file = lines.groupBy("file_id", "file_name", "status", "extract_kind", "digest")
     records, loaded = F.count_if(F.col("record_number") > 0), F.count_if(is_accepted())
     deliveries = materialize(by_file.agg(records.alias("record_count"), loaded.alias("loaded_count")))

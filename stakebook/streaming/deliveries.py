@@ -36,13 +36,13 @@ class FeedHealth(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         received_date = F.to_date("received_at").alias("received_date")
         required = ("fund_name", "transaction_type", "transaction_date", "transaction_amount")
-        judged = stage(batch).select(
+        flagged = stage(batch).select(
             *MESSAGE_OF_EITHER_FEED,
             "received_at",
             F.greatest(*map(F.isnull, required)).alias("unusable"),
             (F.datediff(received_date, "transaction_date") > BACKDATED_DAYS).alias("backdated"),
         )
-        fresh = self._messages.admit(judged, label).groupBy("feed", received_date)
+        fresh = self._messages.admit(flagged, label).groupBy("feed", received_date)
         counts = fresh.agg(
             F.count("*").alias("messages"),
             F.count_if("unusable").alias("unusable"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.money import TOTAL
 from stakebook.models.staging import stage
 from stakebook.session import side_by_side
-from stakebook.sources.csv_files import LAYOUTS, accepted_records, content_digest, judge_lines, rejected_lines
+from stakebook.sources.csv_files import LAYOUTS, accepted_records, content_digest, parse_lines, rejected_lines
 from stakebook.sources.tables import stream_table
 from stakebook.storage.files import cached
 from stakebook.storage.targets import BRONZE, OPERATIONS
@@ -37,7 +37,7 @@ class InboxLoader(StreamJob):
             firsts = firsts.join(self._taken.read(), ["extract_kind", "digest"], "anti")
         new_files = batch.join(self._taken.append(firsts, label), "file_id", "semi")
 
-        with cached(judge_lines(new_files)) as lines:
+        with cached(parse_lines(new_files)) as lines:
             outputs = {self.events[layout.kind]: stage(accepted_records(lines, layout)) for layout in LAYOUTS}
             outputs[self.rejected] = rejected_lines(lines)
             side_by_side(batch.sparkSession, *(partial(table.append, rows, label) for table, rows in outputs.items()))

@@ -82,5 +82,7 @@ class StreamJob(ABC):
         return MessageLog(self.table(OPERATIONS, "messages"), identity)
 
     def _apply_numbered(self, batch: DataFrame, number: int) -> None:
+        # A stream that has lost its checkpoint counts from zero again, but under a new id.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            self.apply(batch, f"batch-{number}")
+            self.apply(batch, f"{stream_id}-{number}")

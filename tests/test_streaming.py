@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from stakebook.jobs import JOBS
 from stakebook.sources.csv_files import FUND_LAYOUT, read_inbox
-from stakebook.sources.tables import FUND_COLUMNS, table_path
+from stakebook.sources.tables import FUND_COLUMNS, stream_table, table_path
 from stakebook.storage.tables import StoredTable
 from stakebook.streaming.deliveries import ReportDeliveries
 from stakebook.streaming.inbox import InboxLoader
@@ -62,6 +62,17 @@ def test_a_late_message_joins_two_reports_also_after_compaction(spark, warehouse
     assert reports == [(at(0), at(60), 3, 1), (at(200), at(200), 1, 1)]
 
 
+def test_a_stream_that_starts_over_loses_and_repeats_nothing(spark, warehouse, tmp_path):
+    messages = awkward_tables(seed=2)["company_feed"]
+    job = ReportDeliveries(warehouse)
+    for part in range(2):
+        deliver(tmp_path, "company_feed", messages[part::2])
+        # The tables stay, while the progress is looked for in a new place.
+        job.name = f"attempt_{part}"
+        reports = job.catch_up(stream_table(spark, str(tmp_path), "company_feed"))
+    assert_same_rows(records(reports), expected("stream_company_reports", tmp_path))
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / table_path(".", "company_feed")).mkdir()
     assert JOBS["stream_company_reports"](spark, str(tmp_path)).isEmpty()
