@@ -1 +1 @@
-"""Scalar expressions. All of them are Spark built-ins and stay inside generated code."""
+"""Scalar expressions. All of them are made of Spark built-ins and run in the JVM."""

@@ -13,12 +13,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakebook.functions.text import few_edits
 from stakebook.operators.joins import attach
 from stakebook.storage.files import materialize
 
 # A bucket is split further if comparing it would take more than this many comparisons per text in it.
 COMPARISONS_PER_TEXT = 100
 
+# Up to this length, Spark's own edit distance is the quickest way to weed out candidates.
+_SHORT_TEXT = 200
+
 
 def edit_distance_join(
     left: DataFrame, right: DataFrame, text: str, max_edits: int, crowding: int = COMPARISONS_PER_TEXT
@@ -108,5 +112,6 @@ def _crowded_buckets(entries: DataFrame, max_edits: int, crowding: int) -> DataF
 
 
 def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
-    distance = F.levenshtein("left", "right", threshold=max_edits)
-    return candidates.where(distance >= 0).distinct().withColumn("edit_distance", distance)
+    likely = (F.length("left") > _SHORT_TEXT) | (F.levenshtein("left", "right", threshold=max_edits) >= 0)
+    distance = F.min(few_edits(F.col("left"), F.col("right"), max_edits)).alias("edit_distance")
+    return candidates.where(likely).groupBy("left", "right").agg(distance).where(F.col("edit_distance").isNotNull())

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakebook.functions.dates import QUARTER
+from stakebook.functions.text import few_edits
 from stakebook.operators import ranking, timelines
 from stakebook.operators.allocation import allocate_pro_rata, settle_cents
 from stakebook.operators.components import connected_components
@@ -198,3 +199,17 @@ def test_edit_distance_join_misses_nothing(spark, texts, max_edits, crowding):
     sides = (frame(spark, "t string", zip(side)) for side in (left, right))
     distances = [(a, b, edit_distance(a, b)) for a in left for b in right]
     assert tuples(edit_distance_join(*sides, "t", max_edits, crowding)) == [p for p in distances if p[2] <= max_edits]
+
+
+@pytest.mark.parametrize("max_edits", [0, 2])
+def test_few_edits_agrees_with_the_full_table(spark, texts, max_edits):
+    pairs = frame(spark, "a string, b string", [(a, b) for a in texts[::2] for b in texts[::3]])
+    for a, b, found in pairs.select("*", few_edits(F.col("a"), F.col("b"), max_edits)).collect():
+        distance = edit_distance(a, b)
+        assert found == (distance if distance <= max_edits else None)
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    body = "parallel vehicle " * 10_000
+    found = similar_texts(frame(spark, "t string", zip([body, f"x{body}y", f"x{body}yzz"])), "t", 2)
+    assert tuples(found) == [(body, f"x{body}y", 2), (f"x{body}y", f"x{body}yzz", 2)]
