@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.functions.money import CENT, TOTAL, cents, floored_share, ratio, share
-from stakebook.operators.joins import attach, salted_join
+from stakebook.operators.joins import attach, is_small, salted_join
 from stakebook.operators.ranking import Order, number_rows
 
 
@@ -19,6 +19,9 @@ def allocate_pro_rata(parts: DataFrame, wholes: DataFrame, keys: Sequence[str],
     """
     totals = parts.groupBy(*keys).agg(F.sum(weight).alias("total_weight"), F.count("*").alias("output_rows"))
     groups = attach(totals, wholes, keys).withColumn("scale", ratio(F.col(amount), F.col("total_weight")))
+    if is_small(parts):
+        # There are no more groups than parts. Spark cannot tell that from a join, and would broadcast the parts.
+        groups = F.broadcast(groups)
     allocated = share(F.col(weight), F.col(amount), F.col("total_weight"))
     return salted_join(parts, groups.drop("output_rows"), keys, totals).withColumn("allocated", allocated)
 

@@ -61,7 +61,7 @@ def salted_join(
     a key's rows are dealt out over salts in proportion to its output, and its partners copied to each salt.
     Small inputs, such as a micro-batch, are spared the extra stages.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return attach(rows, other, keys, where=where)
 
     needed = F.least(F.ceil(F.col("output_rows") / rows_per_salt), F.lit(16 * shuffle_partitions(rows)))
@@ -80,7 +80,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark expects `rows` to lie within its broadcast threshold. PySpark has no public way to ask."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

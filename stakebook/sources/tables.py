@@ -4,6 +4,9 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+FILES_PER_BATCH = 1000
 
 TRANSACTION = ("transaction_type", "transaction_index", "transaction_date", "transaction_amount")
 CLASSIFICATION = ("sector", "country", "region")
@@ -44,12 +47,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for arriving files. Left to itself, Spark would skip one that is dated a week before the others."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its files: those that are there, then those that arrive."""
     # Spark streams from a folder or a pattern. A pattern that matches just this path also serves a single file.
     literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     pattern = table_path(literal_dir, f"{{{table}}}")
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(pattern)
 
 
 def once_per_message(feed: DataFrame) -> DataFrame:

@@ -90,23 +90,30 @@ class StoredTable:
         """Fold all changes into one full copy, sorted by `order` if readers filter on such columns."""
         self.replace(self.read().orderBy(*order) if order else self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not show in the result."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or its rows for `only` these keys. Later changes do not show in the result.
+
+        The keys are picked out before the upserts are laid over, so a small batch never shuffles the whole table.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else attach(rows, only.select(*self.keys), self.keys, "semi")
+
         current = self._current()
         if not current:
             raise FileNotFoundError(f"no finished table in {self.path}")
         base = [change for change in current if change.kind != _UPSERT]
         upserts = [self._scan([c]).withColumn("_number", F.lit(c.number)) for c in current if c.kind == _UPSERT]
         if not upserts:
-            return self._scan(base).drop(_REMOVED)
+            return wanted(self._scan(base)).drop(_REMOVED)
 
-        changed = reduce(DataFrame.unionByName, upserts)
+        changed = wanted(reduce(DataFrame.unionByName, upserts))
         newest = changed.groupBy(*self.keys).agg(F.max("_number").alias("_number"))
         if len(upserts) > 1:
             changed = attach(changed, newest, [*self.keys, "_number"], "semi")
         rows = changed.where(F.col(_REMOVED).isNull()).drop("_number")
         if base:
-            rows = attach(self._scan(base), newest, self.keys, "anti").unionByName(rows)
+            rows = attach(wanted(self._scan(base)), newest, self.keys, "anti").unionByName(rows)
         return rows.drop(_REMOVED)
 
     def _current(self) -> list[Change]:

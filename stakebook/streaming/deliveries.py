@@ -51,7 +51,7 @@ class FeedHealth(StreamJob):
         deliveries = batch.groupBy("feed", received_date).agg(F.count("*").alias("deliveries"))
         days = deliveries.join(counts, _FEED_DAY, "left").fillna(0)
         if self._days.exists():
-            earlier = self._days.read().join(deliveries, _FEED_DAY, "semi")
+            earlier = self._days.read(only=deliveries)
             sums = (F.sum(figure).alias(figure) for figure in days.drop(*_FEED_DAY).columns)
             days = days.unionByName(earlier).groupBy(*_FEED_DAY).agg(*sums)
         self._days.upsert(days, label)

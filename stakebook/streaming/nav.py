@@ -42,7 +42,7 @@ class CurrentFundNav(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         events = stage(batch).select("event_id", "received_at", "fund_name", *TRANSACTION)
         new_days = self._days(self._messages.admit(events, label))
-        open_days = self._positions.read().join(new_days, FUND, "semi").select("fund_name", F.inline("open_days"))
+        open_days = self._positions.read(only=new_days).select("fund_name", F.inline("open_days"))
         self._positions.upsert(self._position(combine_days(open_days, new_days)), label)
 
     def read(self) -> DataFrame:

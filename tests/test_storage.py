@@ -25,6 +25,7 @@ def test_upserts_replace_whole_keys_and_can_remove_them(spark, tmp_path, rows):
     table.upsert(rows(("b", 9)), replacing=rows(("b", 0), ("c", 0), ("d", 0)))
 
     assert tuples(StoredTable(spark, str(tmp_path), keys=["k"]).read()) == [(None, 7), ("a", 6), ("b", 9)]
+    assert tuples(table.read(only=rows((None, 0), (None, 0), ("c", 0)))) == [(None, 7)]
     assert before.count() == 5
 
 

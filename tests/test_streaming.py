@@ -1,5 +1,6 @@
 """Streams give the result of all their messages, through disorder, redeliveries and stops."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -78,7 +79,7 @@ def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     assert JOBS["stream_company_reports"](spark, str(tmp_path)).isEmpty()
 
 
-def test_csv_files_are_picked_up_as_they_land(spark, warehouse, tmp_path):
+def test_csv_files_are_picked_up_as_they_land_whatever_their_date(spark, warehouse, tmp_path):
     text = ",".join(FUND_COLUMNS) + "\nOak,10,Call,1,1/1/2021,5,,,\ncut off"
     loader = InboxLoader(warehouse)
     query = loader.start(read_inbox(spark, str(tmp_path), FUND_LAYOUT, streaming=True), every="100 milliseconds")
@@ -86,6 +87,8 @@ def test_csv_files_are_picked_up_as_they_land(spark, warehouse, tmp_path):
         for name, content in {"first.csv": text, "again.csv": text, "other.csv": text.replace(",5,", ",7,")}.items():
             # Spark ignores hidden files, so the file appears whole.
             (tmp_path / ".landing").write_text(content)
+            if name == "other.csv":
+                os.utime(tmp_path / ".landing", (0, 0))
             (tmp_path / ".landing").rename(tmp_path / name)
             query.processAllAvailable()
     finally:
