@@ -1,8 +1,7 @@
 """Folders on the cluster's shared file system, and intermediate results kept in them."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +9,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -34,32 +34,48 @@ def finished_writes(spark: SparkSession, path: str) -> list[str]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stakebook-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to a new scratch folder and read them back.
+    """The folder that `spark.checkpoint.dir` names or, where that is unset, one in Spark's warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/stakebook-checkpoints"
 
-    This cuts the lineage, survives the loss of executors and tells Spark the true size. The scratch folder,
-    which is made here, is removed when the application or the surrounding `scratch_scope` ends.
-    """
-    spark = rows.sparkSession
-    scratch = f"{shared_folder(spark)}/stakebook-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(scratch)
-    file_system, location = _locate(spark, scratch)
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new shared folder, which is removed when the application or the surrounding `scratch_scope` ends."""
+    path = absolute(spark, f"{shared_folder(spark)}/stakebook-scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     if scope := _SCRATCH_SCOPE.get():
         scope.callback(file_system.delete, location, True)
     else:
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    return path
+
+
+def write_and_reread(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write `rows` to the new Parquet folder `path`, free the shuffle files that took, and read them back."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Write `rows` to a new scratch folder and read them back.
+
+    This cuts the lineage, survives the loss of executors and tells Spark the true size.
+    """
+    return write_and_reread(rows, f"{scratch_folder(rows.sparkSession)}/rows", compression)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the scratch folders that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return write_and_reread(build(), f"{folder}/rows")
 
 
 @contextmanager

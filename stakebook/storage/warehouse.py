@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from stakebook.functions.parsing import string_literal
-from stakebook.storage.files import absolute, shared_folder
+from stakebook.storage.files import absolute, scratch_folder
 from stakebook.storage.tables import StoredTable
 from stakebook.storage.targets import DEV, Area, Target
 
@@ -29,9 +29,8 @@ class Warehouse:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, target: Target = DEV) -> Self:
-        """A new, empty warehouse in the shared checkpoint folder, which can clash with no other."""
-        name = f"sandbox_{uuid.uuid4().hex[:12]}"
-        return cls(spark, f"{shared_folder(spark)}/stakebook-{name}", target, prefix=name)
+        """A new, empty warehouse in a scratch folder. It clashes with no other and ends with the application."""
+        return cls(spark, scratch_folder(spark), target, prefix=f"sandbox_{uuid.uuid4().hex[:12]}")
 
     def name(self, area: Area, model: str) -> str:
         """The name to use for a model in SQL."""
