@@ -1,14 +1,22 @@
 """The corpus jobs. Each applies one operator, with its production settings, to a whole table in `data_dir`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.llm.corpus import read_corpus_table
 from stakebook.llm.exact_dedup import exact_duplicates
 from stakebook.llm.mixing import Mixture, cycling_weights
+from stakebook.llm.neighbours import nearest_neighbours
 from stakebook.llm.packing import cut_pieces, pack_pieces
+from stakebook.llm.pii import Detector
+from stakebook.llm.pii_candidates import KINDS
+from stakebook.llm.pii_examples import made_up_examples
+from stakebook.llm.simhash import near_duplicates
+from stakebook.llm.substring_dedup import remove_repeats
+from stakebook.llm.subword_model import SubwordModel
 from stakebook.llm.token_store import read_token_store, write_token_store
 from stakebook.llm.tokenizing import Vocabulary
+from stakebook.llm.toxicity import THRESHOLD, toxicity_score, train_toxicity
 from stakebook.llm.warc import normalize_archives, page_id_of, read_records, write_archives
 from stakebook.settings import Settings
 from stakebook.storage.files import scratch_folder, scratch_scope
@@ -26,6 +34,16 @@ def source_mixture(docs: DataFrame) -> Mixture:
     return Mixture(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
+def held_out() -> Column:
+    """Whether a document is in the third whose labels are kept back to test the toxicity model on."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> SubwordModel:
+    """The model for `docs`, from the labels that are not held out."""
+    return train_toxicity(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
+
+
 def run_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to a token store, and account for each one as it is read back."""
     store = scratch_folder(spark)
@@ -33,6 +51,53 @@ def run_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, store).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def run_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding, with the recall that was measured for the search."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    search = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+    return search.neighbours.withColumns({"window": F.lit(search.window), "sample_recall": F.lit(search.recall)})
+
+
+def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity_score(toxicity_model(docs, data_dir))
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data as kind:start:end, with counts and a digest of the base ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    found = Detector.fit(made_up_examples(spark)).find(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *(F.expr(f"size(filter(base, span -> span.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the group of near copies that it belongs to."""
+    groups = near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is cut as a repeated passage, and a digest of what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def run_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), corpus_vocabulary())
