@@ -68,7 +68,7 @@ class Detector:
         scored = candidates(docs).select("*", once)
         scored = scored.select(*ROW, "kind", "start", "end", "base", probability.alias("probability"))
 
-        threshold = F.element_at(F.lit([self.thresholds[kind] for kind in KINDS]), _kind_number().cast("int"))
+        threshold = F.try_element_at(F.lit([self.thresholds[kind] for kind in KINDS]), _kind_number().cast("int"))
         judged = scored.withColumn("selected", F.col("base") | (F.col("probability") >= threshold))
         outer_first = Window.partitionBy(*ROW).orderBy("start", F.desc("end"), F.desc("base"), F.desc("probability"), "kind")
         covered_to = F.max(F.when(F.col("selected"), F.col("end"))).over(outer_first.rowsBetween(Window.unboundedPreceding, -1))

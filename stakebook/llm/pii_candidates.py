@@ -79,7 +79,7 @@ def candidates(docs: DataFrame) -> DataFrame:
         for number, each in enumerate(GENERATORS)
     ]
     rows = keyed_texts_of(docs).withColumn("row", F.monotonically_increasing_id())
-    matched = _unnested(rows, F.filter(F.array(*matches), lambda found: F.size(found.value) > 0), *ROW, "text")
+    matched = rows.select("*", F.inline_outer(F.filter(F.array(*matches), lambda found: F.size(found.value) > 0)))
 
     # No function gives the positions of matches, but they follow from the lengths of the gaps between them.
     splits = (F.when(generator == number, F.split(text, each.pattern)) for number, each in enumerate(GENERATORS))
@@ -91,20 +91,20 @@ def candidates(docs: DataFrame) -> DataFrame:
         left(gaps[i + 1], {_CONTEXT}) AS after,
         i AS nth
     ))"""
-    spans = _unnested(gaps, F.expr(around), *ROW, "generator")
+    spans = gaps.select(*ROW, "generator", F.inline_outer(F.expr(around)))
     end = F.sum("advance").over(Window.partitionBy(*ROW, "generator").orderBy("nth"))
     located = spans.repartition(*DOCUMENT).select(
         *ROW,
         "generator",
-        F.lit([each.kind for each in GENERATORS])[generator].alias("kind"),
+        F.get(F.lit([each.kind for each in GENERATORS]), generator).alias("kind"),
         (end - F.length("value")).alias("start"),
         end.alias("end"),
         "value",
         "before",
         "after",
     )
-    checked = located.withColumn("well_formed", _well_formed())
-    return checked.withColumn("base", F.lit([each.base for each in GENERATORS])[generator] & F.col("well_formed"))
+    from_base = F.get(F.lit([each.base for each in GENERATORS]), generator)
+    return located.withColumn("well_formed", _well_formed()).withColumn("base", from_base & F.col("well_formed"))
 
 
 def features() -> dict[str, Column]:
@@ -136,11 +136,6 @@ def features() -> dict[str, Column]:
     return {name: F.coalesce(feature.cast("int"), F.lit(0)) for name, feature in described.items()}
 
 
-def _unnested(rows: DataFrame, structs: Column, *columns: str) -> DataFrame:
-    """`columns` with the fields of each of the `structs`, or with nulls if there is none."""
-    return rows.select(*columns, F.explode_outer(structs).alias("item")).select(*columns, "item.*")
-
-
 def _digits() -> Column:
     return F.regexp_replace("value", "[^0-9]+", "")
 
