@@ -119,12 +119,12 @@ def _with_open(phrases: DataFrame, proven: DataFrame, min_bytes: int) -> DataFra
 def _edge_spans(texts: DataFrame, phrases: DataFrame, min_bytes: int, part_size: int) -> DataFrame:
     """The repeated windows of the open phrases. Any occurrence of the same phrase may hold the other copy."""
     needed = attach(phrases, phrases.where("open").select("rank").distinct(), ["rank"], "semi")
-    occurrence = F.struct("rank", "copies", "open", "start", "end", "first", "last")
+    parts = F.ceil(F.col("copies") / part_size).alias("parts")
+    occurrence = F.struct("rank", parts, "open", "start", "end", "first", "last")
     by_document = needed.groupBy(*DOCUMENT).agg(F.collect_list(occurrence).alias("occurrences"))
-    context = """concat(
-        substring(text, o.first + 1, o.start - o.first), substring(text, o.end + 1, o.last + {0} - o.end)
-    )""".format(min_bytes)
-    cut = f"struct(o.rank, ceil(o.copies / {part_size}) AS parts, o.open, o.first, o.last, {context} AS context)"
+    before = "substring(text, o.first + 1, o.start - o.first)"
+    after = f"substring(text, o.end + 1, o.last + {min_bytes} - o.end)"
+    cut = f"struct(o.rank, o.parts, o.open, o.start, o.first, o.last, concat({before}, {after}) AS context)"
     contexts = attach(texts, by_document.hint("shuffle_hash"), DOCUMENT).selectExpr(
         *DOCUMENT, f"inline(transform(occurrences, o -> {cut}))"
     )
