@@ -39,7 +39,7 @@ class GolayCode:
 
     def nearby(self, words: np.ndarray) -> np.ndarray:
         """A row of six indices per word, which need not be distinct."""
-        return (words >> _CHECK_BITS)[:, None] ^ self._steps[_syndrome(words)]
+        return self.nearest(words)[:, None] ^ self._steps[_syndrome(words)]
 
     def keys(self, fingerprints: np.ndarray, probing: bool) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a fingerprint and a key: about 11 to be filed under or, if `probing`, about 60 to look under.
