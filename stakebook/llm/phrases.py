@@ -8,7 +8,7 @@ See Kempa and Kociumaka, "String Synchronizing Sets" (2019).
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby, repeat
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -63,7 +63,7 @@ def cut_phrases(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 def compare_windows(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the equal windows among occurrences of a phrase, which arrive together by `rank` and `part`.
 
-    An occurrence brings its `context`, the bytes of its windows without the phrase itself. The `FINDINGS` are the
+    An occurrence brings its `context`, the bytes of its windows with a mark for the phrase. The `FINDINGS` are the
     repeated `spans` of the occurrences that are `open`. If a phrase is dealt over several `parts`, each part also
     passes on its distinct `windows`, in as many shares, to be compared with those of the other parts.
     """
@@ -105,14 +105,12 @@ def _phrase_table(text: bytes, min_bytes: int) -> np.ndarray:
 def _compare_part(rank: int, parts: int, occurrences: Iterable[dict], min_bytes: int) -> Iterator[dict]:
     alike = defaultdict(list)
     for row in occurrences:
-        alike[row["context"], row["start"] - row["first"], row["last"] - row["first"] + 1].append(row)
+        alike[row["context"], row["last"] - row["first"] + 1].append(row)
 
     digest, seen, digested = xxhash.xxh3_128_digest, Counter(), []
-    for (context, before, count), rows in alike.items():
+    for (context, count), rows in alike.items():
         width = len(context) - count + 1
-        # The seed is the phrase's place in the window, without which different windows would look the same.
-        places = chain(range(before, 0, -1), repeat(0))
-        windows = [digest(context[start : start + width], place) for start, place in zip(range(count), places)]
+        windows = [digest(context[start : start + width]) for start in range(count)]
         seen.update(windows * min(len(rows), 2))
         if waiting := [row for row in rows if row["open"]]:
             digested.append((windows, waiting))

@@ -124,7 +124,9 @@ def _edge_spans(texts: DataFrame, phrases: DataFrame, min_bytes: int, part_size:
     by_document = needed.groupBy(*DOCUMENT).agg(F.collect_list(occurrence).alias("occurrences"))
     before = "substring(text, o.first + 1, o.start - o.first)"
     after = f"substring(text, o.end + 1, o.last + {min_bytes} - o.end)"
-    cut = f"struct(o.rank, o.parts, o.open, o.start, o.first, o.last, concat({before}, {after}) AS context)"
+    # The phrase is the same in all occurrences, so a byte that UTF-8 never uses stands in for it.
+    phrase = "if(o.start < o.end, X'FF', X'')"
+    cut = f"struct(o.rank, o.parts, o.open, o.first, o.last, concat({before}, {phrase}, {after}) AS context)"
     contexts = attach(texts, by_document.hint("shuffle_hash"), DOCUMENT).selectExpr(
         *DOCUMENT, f"inline(transform(occurrences, o -> {cut}))"
     )
