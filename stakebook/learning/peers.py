@@ -1,13 +1,12 @@
 """Peer groups of funds: k-means on the sector mix of the companies that they have held.
 
-MLlib's k-means draws its starting points per partition, so its groups change with the size of the cluster.
-Here they come from a sample that is chosen by hash, and each pass is one aggregate over the stored profiles.
+Profiles and centres are sparse rows that meet in a join on the sector, so there may be any number of sectors.
+MLlib's k-means draws its starting points per partition, and its groups change with the size of the cluster.
+Here they are drawn from all funds by hash, and all sums are of whole numbers.
 """
 
-import json
-import logging
+from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,120 +18,92 @@ from stakebook.models.valuations import HOLDING
 from stakebook.operators.joins import attach
 from stakebook.storage.files import materialize
 
-logger = logging.getLogger(__name__)
-
 # The grouping is final once no more than this share of the funds is nearer to another group than to its own.
 UNSETTLED_SHARE = 0.03
-MAX_PASSES = 100
-# This bounds the size of the model. More sectors than that have to share the places of a profile, by hash.
-MAX_SECTORS = 4096
 
-_SAMPLE_PROFILES = 500
-_SAMPLE_PASSES = 30
+# Squared distances, which are at most 2, are counted in these units.
+_UNITS = 1e18
 
 
-def sector_profiles(valuations: DataFrame, companies: DataFrame, max_sectors: int = MAX_SECTORS) -> DataFrame:
-    """Each fund's `company_count` of companies with a sector, and its `profile`: every sector's share of them."""
+def sector_profiles(valuations: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row per fund and sector, with the fund's `company_count` of companies with a sector and that one's `share`."""
     classified = companies.where(F.col("sector") != NOT_APPLICABLE).select("company_id", "sector")
     holdings = attach(named(valuations).select(*HOLDING).distinct(), classified, ["company_id"])
     counts = materialize(holdings.groupBy("fund_name", "sector").count())
-
-    sectors = sorted(row.sector for row in counts.select("sector").distinct().take(max_sectors + 1))
-    width = max(min(len(sectors), max_sectors), 1)
-    if 0 < len(sectors) <= max_sectors:
-        place = F.array_position(F.lit(sectors), F.col("sector")) - 1
-    else:
-        place = F.pmod(F.xxhash64("sector"), F.lit(width))
-    places = counts.groupBy("fund_name", place.cast("int").alias("place")).agg(F.sum("count").alias("count"))
-    mix = F.map_from_entries(F.collect_list(F.struct("place", "count")))
-    funds = places.groupBy(*FUND).agg(F.sum("count").alias("company_count"), mix.alias("mix"))
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda n: F.coalesce(F.try_element_at("mix", n), F.lit(0)) / F.col("company_count"),
-    )
-    return funds.select("fund_name", "company_count", profile.alias("profile"))
+    sized = attach(counts, counts.groupBy(*FUND).agg(F.sum("count").alias("company_count")), FUND)
+    return sized.withColumn("share", F.col("count") / F.col("company_count")).drop("count")
 
 
 def fund_peer_groups(profiles: DataFrame, groups: int = 8) -> DataFrame:
-    """Each fund's `peer_group`, and the `distance` from its profile to the mean profile of that group."""
+    """Each fund's `peer_group`, and the `distance` from its profile to the mean profile of that group.
+
+    There are fewer groups only if there are fewer distinct profiles. Each of Lloyd's passes lowers the sum of squared
+    distances, so the grouping always settles.
+    """
     profiles = materialize(profiles)
-    centres, means = _settle(profiles, _starting_centres(profiles, groups))
-    group = _nearest(centres)
-    distance = F.sqrt(F.get(_squared_distances(means), group))
-    return profiles.select("fund_name", "company_count", group.alias("peer_group"), distance.alias("distance"))
-
-
-def _starting_centres(profiles: DataFrame, groups: int) -> np.ndarray:
-    """k-means++ and some refinement on a small sample of distinct profiles, to save passes over all funds."""
-    sample = profiles.groupBy("profile").count().orderBy(F.xxhash64("profile"), "profile").take(_SAMPLE_PROFILES)
-    points, weights = np.array([row.profile for row in sample]), np.array([row["count"] for row in sample], float)
-    if len(points) <= groups:
-        return points
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
-
-    random = np.random.default_rng(0)
-    centres = points[:1]
-    while len(centres) < groups:
-        odds = weights * squared_distances(centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-    for _ in range(_SAMPLE_PASSES):
-        nearest = squared_distances(centres).argmin(axis=1)
-        for group in np.unique(nearest):
-            centres[group] = np.average(points[nearest == group], axis=0, weights=weights[nearest == group])
-    return centres
-
-
-def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes. Returns the centres that define the final groups, and those groups' true means."""
-    if not len(centres):
-        return centres, centres
-    means, _ = _group_means(profiles, centres, centres)
-    for _ in range(MAX_PASSES):
-        empty = np.isnan(means[:, 0])
-        if empty.any():
-            centres = centres.copy()
-            centres[empty.argmax()] = _farthest_profile(profiles, centres)
-            means, _ = _group_means(profiles, centres, centres)
-            continue
-        next_means, unsettled = _group_means(profiles, means, centres)
-        if unsettled <= UNSETTLED_SHARE:
-            return centres, means
-        centres, means = means, next_means
-    logger.warning("the peer groups have not settled after %d passes", MAX_PASSES)
-    return centres, np.nan_to_num(means)
-
-
-def _group_means(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean profile around each centre, NaN if it has no fund, and the share of funds that changed group."""
-    group = _nearest(centres)
-    grouped = profiles.select("profile", group.alias("group"), (group != _nearest(earlier)).alias("moved"))
-    cells = grouped.select("group", "moved", F.posexplode("profile").alias("place", "share")).groupBy("group", "place")
-    summary = cells.agg(stable_sum(F.col("share"), digits=18), F.count("*"), F.count_if("moved")).collect()
-
-    means, all_funds, all_moved = np.full(centres.shape, np.nan), 0, 0
-    for number, place, shares, funds, moved in summary:
-        means[number, place] = shares / funds
-        all_funds, all_moved = all_funds + funds, all_moved + moved
-    return means, all_moved / all_funds
-
-
-def _farthest_profile(profiles: DataFrame, centres: np.ndarray) -> list[float]:
-    return profiles.agg(F.max(F.struct(F.array_min(_squared_distances(centres)), "profile"))["profile"]).first()[0]
-
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-
-    return F.transform(F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>"), squared_distance)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    numbered = F.transform(_squared_distances(centres), lambda distance, n: F.struct(distance, n.alias("group")))
-    return F.array_min(numbered)["group"]
+    seeds = _seed_funds(profiles, groups)
+    members, regrouped = profiles.select(*FUND, _group_of(seeds).alias("peer_group")).dropna().distinct(), False
+    own, least = F.get("squares", "peer_group"), F.array_min("squares")
+    nearest = (F.array_position("squares", least) - 1).cast("int")
+    while True:
+        measured = materialize(_squared_distances(profiles, members, groups).join(members, FUND, "left"))
+        farthest = F.max(F.struct(least, "fund_name"))["fund_name"]
+        unsettled, used, outlier = measured.agg(F.avg((own > least).cast("int")), F.collect_set(nearest), farthest).first()
+        if not seeds or regrouped and unsettled <= UNSETTLED_SHARE:
+            return measured.select("fund_name", "company_count", "peer_group", F.sqrt(own / _UNITS).alias("distance"))
+        # A group that has lost all its funds starts again from the fund that is served worst.
+        empty = set(seeds.values()) - set(used)
+        restarted = _group_of({outlier: min(empty)} if empty else {})
+        members, regrouped = measured.select(*FUND, F.coalesce(restarted, nearest).alias("peer_group")), not empty
+
+
+def _seed_funds(profiles: DataFrame, groups: int) -> dict[str, int]:
+    """k-means++: each group starts from a fund that is drawn in proportion to its squared distance from the others."""
+    seeds = {}
+    while len(seeds) < groups:
+        members = profiles.select(*FUND, _group_of(seeds).alias("peer_group")).dropna().distinct()
+        odds = F.array_min("squares") if seeds else F.lit(1)
+        # Every fund draws an exponential waiting time at the rate of its odds, and the shortest wins.
+        uniform = (F.shiftrightunsigned(F.xxhash64("fund_name", F.lit(len(seeds))), 11) + 1) / 2.0**53
+        candidates = _squared_distances(profiles, members, groups).where(odds > 0)
+        drawn = candidates.agg(F.min(F.struct(-F.log(uniform) / odds, "fund_name"))["fund_name"]).first()[0]
+        if drawn is None:
+            break
+        seeds[drawn] = len(seeds)
+    return seeds
+
+
+def _group_of(funds: Mapping[str, int]) -> Column:
+    chosen = (F.when(F.col("fund_name") == fund, group) for fund, group in funds.items())
+    return F.coalesce(*chosen, F.lit(None).cast("int"))
+
+
+def _squared_distances(profiles: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+    """Each fund's `squares`: its squared distance to the mean profile of each group, null for one without `members`.
+
+    That is the centre's squared length, corrected in the sectors that the fund has. The terms are whole numbers, so
+    they cancel exactly where a fund lies on a centre.
+    """
+    sizes = dict(members.groupBy("peer_group").count().collect())
+
+    def squared(value: Column) -> Column:
+        return (value * value * _UNITS).cast("bigint")
+
+    def centre(group: int) -> Column:
+        return F.coalesce(f"centre_{group}", F.lit(0.0))
+
+    def mean_share(group: int) -> Column:
+        shares = stable_sum(F.when(F.col("peer_group") == group, F.col("share")), digits=18)
+        return (shares / sizes.get(group, 1)).alias(f"centre_{group}")
+
+    centres = materialize(attach(profiles, members, FUND).groupBy("sector").agg(*map(mean_share, range(groups))))
+    lengths = centres.agg(*(F.sum(squared(F.col(f"centre_{group}"))) for group in range(groups))).first()
+    squares = (
+        F.lit(length).cast("bigint") + F.sum(squared(F.col("share") - centre(group)) - squared(centre(group)))
+        for group, length in enumerate(lengths)
+    )
+    by_fund = attach(profiles, centres, ["sector"], "left").groupBy("fund_name", "company_count")
+    return by_fund.agg(F.array(*squares).alias("squares"))
 
 
 def run_fund_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
