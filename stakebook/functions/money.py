@@ -48,21 +48,31 @@ def share(amount: Column, numerator: Column, denominator: Column) -> Column:
     """`amount * numerator / denominator`, taken exactly and rounded once to cents, half away from zero.
 
     Null if the denominator is zero or the result does not fit an amount. Doubles settle all but the shares that
-    are huge or lie within their error of half a cent; only those pay for 38-digit arithmetic.
+    are huge or lie within their error of half a cent; only those pay for a long division.
     """
     estimate = F.try_divide(amount.cast("double") * numerator.cast("double") * 100, denominator.cast("double"))
     beyond_doubt = F.abs(estimate - F.rint(estimate)) + F.abs(estimate) * _DOUBLE_ERROR < 0.5
     nearest_cent = (F.rint(estimate).cast("bigint").cast("decimal(15,0)") * F.lit(CENT)).cast(AMOUNT)
-    return F.when(beyond_doubt, nearest_cent).otherwise(_decimal_share(amount, numerator, denominator))
+    may_fit = F.abs(estimate) < 2e18
+    return F.when(beyond_doubt, nearest_cent).when(may_fit, _long_division(amount, numerator, denominator))
 
 
-def _decimal_share(amount: Column, numerator: Column, denominator: Column) -> Column:
-    """`share` in decimals alone; null if `amount * numerator` reaches 10^34."""
-    # Spark rounds a quotient of 38-digit decimals at the sixth place. Counting in units of 10,000 puts the cent
-    # there; rounding the quotient a second time would be a cent off just below each half.
-    in_ten_thousands = (amount * F.lit(Decimal("0.0001"))).cast("decimal(18,6)")
-    rounded = F.try_divide(F.try_multiply(in_ten_thousands, cents(numerator)), cents(denominator))
-    return (rounded.try_cast("decimal(18,6)") * 10_000).cast(AMOUNT)
+def _long_division(amount: Column, numerator: Column, denominator: Column) -> Column:
+    """`share` digit by digit of the amount, so that the product, which may exceed 38 digits, is never formed."""
+    factor, divisor = (F.try_multiply(F.abs(part), F.lit(100)).cast(WHOLE) for part in (numerator, denominator))
+
+    def with_digit(so_far: Column, digit: Column) -> Column:
+        dividend = F.try_add(F.try_multiply(so_far["rest"], F.lit(10)), F.try_multiply(factor, digit.cast("int")))
+        quotient = so_far["quotient"] * 10 + F.call_function("div", dividend, divisor)
+        return F.struct(quotient.alias("quotient"), (dividend % divisor).alias("rest"))
+
+    def rounded(result: Column) -> Column:
+        return result["quotient"] + (result["rest"] >= divisor - result["rest"]).cast("bigint")
+
+    digits = F.regexp_extract_all(amount.cast(TOTAL).cast("string"), F.lit("[0-9]"), 0)
+    nothing = F.expr(f"struct(0L AS quotient, CAST(0 AS {WHOLE}) AS rest)")
+    sign = (F.signum(amount) * F.signum(numerator) * F.signum(denominator)).cast("int")
+    return (F.aggregate(digits, nothing, with_digit, rounded) * sign * F.lit(CENT)).try_cast(AMOUNT)
 
 
 def floored_share(amount: Column, numerator: Column, denominator: Column) -> tuple[Column, Column]:

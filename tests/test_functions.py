@@ -110,6 +110,12 @@ def test_shares_of_nothing_are_null_and_of_a_vast_fund_zero(spark):
     assert tuples(rows.select(money.share(amount, amount, F.col("size")))) == [(None,), (None,), (0,)]
 
 
+def test_a_share_fits_even_if_its_product_does_not(spark):
+    cases = [(9 * 10**15, 2 * 10**18, 4 * 10**18), (Decimal("-9999999999999999.99"), 10**30 + 1, 2 * 10**30 + 2)]
+    rows = frame(spark, f"a {money.AMOUNT}, n {money.TOTAL}, d {money.TOTAL}", (map(Decimal, case) for case in cases))
+    assert tuples(rows.select(money.share(*map(F.col, "and")))) == [(-5 * 10**15,), (45 * 10**14,)]
+
+
 def test_equal_fractions_give_the_same_ratio(spark):
     rows = frame(spark, "n decimal(38,2), d decimal(38,2)", [(Decimal("0.3"), Decimal("0.1")), (3, 1), (1, 0)])
     assert tuples(rows.select(money.ratio(F.col("n"), F.col("d")))) == [(None,), (3.0,), (3.0,)]
