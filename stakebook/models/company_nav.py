@@ -17,7 +17,7 @@ from stakebook.models.ownership import capped_ownership, owned_part
 from stakebook.models.valuations import HOLDING
 from stakebook.operators.allocation import allocate_pro_rata
 from stakebook.operators.joins import join_periods, salted_join
-from stakebook.operators.timelines import expand_days, is_latest
+from stakebook.operators.timelines import is_latest
 from stakebook.settings import DEFAULTS, Settings
 
 # A fund's valuations of one day are its report.
@@ -31,7 +31,7 @@ def scaled_holdings(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
 
     Adds `fund_nav`, the report's `total_weight`, `scale_to_fund` and `company_nav`.
     """
-    return _scale(valuations, _nav_points(fund_nav))
+    return _scale(_by_nav_date(valuations), _nav_points(fund_nav))
 
 
 def allocated_where(holdings: DataFrame, condition: Column) -> DataFrame:
@@ -99,8 +99,9 @@ def fact_company_nav_compared(
 
     This fact is for finding faults: ownership is not capped, and keys without a member stay null.
     """
-    reports = expand_days(periods, "first_day", "last_day", "nav_date").join(_nav_points(fund_nav), REPORT, "left")
-    rows = _scale(valuations, reports).select(
+    # A report lies within a period whole or not at all, so only those that stay need their totals.
+    covered = join_periods(_by_nav_date(valuations), periods, FUND, F.col("nav_date"), "first_day", "last_day")
+    rows = _scale(covered, _nav_points(fund_nav), keep_unmatched=True).select(
         *_NATURAL_KEYS,
         "ownership_pct",
         "valuation_amount",
@@ -120,8 +121,8 @@ def _nav_points(fund_nav: DataFrame) -> DataFrame:
     return named(fund_nav).select(*REPORT, F.col("nav").alias("fund_nav"))
 
 
-def _scale(valuations: DataFrame, reports: DataFrame) -> DataFrame:
-    shares = allocate_pro_rata(_by_nav_date(valuations), reports, REPORT, "valuation_amount", "fund_nav")
+def _scale(lines: DataFrame, nav_points: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    shares = allocate_pro_rata(lines, nav_points, REPORT, "valuation_amount", "fund_nav", keep_unmatched)
     return shares.withColumnsRenamed({"scale": "scale_to_fund", "allocated": "company_nav"})
 
 

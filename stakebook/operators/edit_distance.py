@@ -5,7 +5,8 @@ place (Li et al., "Pass-Join", 2011). So only texts that share such a segment ne
 
 Names have common parts, like "PARTNERS III, L.P.", that very many of them share. A crowded bucket is neither
 compared pair by pair nor cut short. The shared segment is taken out of its texts, whose remainders must still
-be within k edits, and these are bucketed again, until the buckets are small or nothing is left to cut.
+be within k edits, and these are bucketed again, until the buckets are small or nothing is left to cut. In that
+last case all its texts are close to each other, and they are paired in tiles.
 """
 
 from functools import reduce
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.text import few_edits
 from stakebook.operators.joins import attach
+from stakebook.operators.pairs import linked_group_pairs
 from stakebook.storage.files import materialize
 
 # A bucket is split further if comparing it would take more than this many comparisons per text in it.
 COMPARISONS_PER_TEXT = 100
 
-# Up to this length, Spark's own edit distance is the quickest way to weed out candidates.
+# Up to this length, Spark's own edit distance is the quickest.
 _SHORT_TEXT = 200
 
 
@@ -49,19 +51,28 @@ def _candidates(
     partner_lengths = F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)), length + longer_by))
     entries = _entries(left, text, True, partner_lengths).unionByName(_entries(right, text, False, length))
 
-    settled = []
-    while True:
+    small, tiled, divisible = [], [], True
+    while divisible:
         entries = materialize(_take_out_a_segment(entries, max_edits))
         crowded = materialize(_crowded_buckets(entries, max_edits, crowding))
-        if crowded.isEmpty():
-            break
-        settled.append(attach(entries, crowded, ["bucket"], "anti"))
-        entries = attach(entries, crowded, ["bucket"], "semi")
+        divisible, stuck = crowded.agg(F.count_if("divisible"), F.count_if(~F.col("divisible"))).first()
+        small.append(attach(entries, crowded, ["bucket"], "anti"))
+        if stuck:
+            tiled.append(_in_tiles(entries, crowded.where("NOT divisible")))
+        entries = attach(entries, crowded.where("divisible"), ["bucket"], "semi")
 
-    entries = reduce(DataFrame.unionByName, settled, entries)
+    entries = reduce(DataFrame.unionByName, small)
     lefts = entries.where(F.col("is_left")).select("bucket", F.col("text").alias("left"))
     rights = entries.where(~F.col("is_left")).select("bucket", F.col("text").alias("right"))
-    return lefts.join(rights, "bucket").drop("bucket")
+    return reduce(DataFrame.unionByName, tiled, lefts.join(rights, "bucket").drop("bucket"))
+
+
+def _in_tiles(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """All pairs of a left and a right text in these buckets, spread over tasks."""
+    sides = attach(entries, buckets, ["bucket"], "semi").select(F.xxhash64("bucket", "is_left").alias("side"), "text")
+    links = buckets.selectExpr("xxhash64(bucket, true) AS left", "xxhash64(bucket, false) AS right")
+    pairs = linked_group_pairs(sides.distinct(), "side", "text", links)
+    return pairs.selectExpr("left_member AS left", "right_member AS right")
 
 
 def _entries(rows: DataFrame, text: str, is_left: bool, right_length: Column) -> DataFrame:
@@ -106,12 +117,17 @@ def _take_out_a_segment(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _crowded_buckets(entries: DataFrame, max_edits: int, crowding: int) -> DataFrame:
     lefts, rights = F.count_if("is_left").cast("double"), F.count_if(~F.col("is_left"))
-    divisible = entries.where(F.col("right_length") > max_edits)
-    sizes = divisible.groupBy("bucket").agg((lefts * rights > crowding * (lefts + rights)).alias("crowded"))
-    return sizes.where("crowded").select("bucket")
+    sizes = entries.groupBy("bucket").agg(
+        (lefts * rights > crowding * (lefts + rights)).alias("crowded"),
+        (F.min("right_length") > max_edits).alias("divisible"),
+    )
+    return sizes.where("crowded").drop("crowded")
 
 
 def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
-    likely = (F.length("left") > _SHORT_TEXT) | (F.levenshtein("left", "right", threshold=max_edits) >= 0)
-    distance = F.min(few_edits(F.col("left"), F.col("right"), max_edits)).alias("edit_distance")
-    return candidates.where(likely).groupBy("left", "right").agg(distance).where(F.col("edit_distance").isNotNull())
+    left, right = F.col("left"), F.col("right")
+    distance = F.when(F.length(left) > _SHORT_TEXT, few_edits(left, right, max_edits))
+    distance = distance.otherwise(F.levenshtein(left, right, threshold=max_edits))
+    # A generator keeps Spark from computing the distance once for the filter and again for the result.
+    measured = candidates.distinct().select(left, right, F.explode_outer(F.array(distance)).alias("edit_distance"))
+    return measured.where(F.col("edit_distance") >= 0)

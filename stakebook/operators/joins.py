@@ -59,11 +59,7 @@ def salted_join(
 
     Adaptive execution sizes tasks by their input, and would leave a prolific key to a few of them. Here such
     a key's rows are dealt out over salts in proportion to its output, and its partners copied to each salt.
-    Small inputs, such as a micro-batch, are spared the extra stages.
     """
-    if is_small(rows):
-        return attach(rows, other, keys, where=where)
-
     needed = F.least(F.ceil(F.col("output_rows") / rows_per_salt), F.lit(16 * shuffle_partitions(rows)))
     # Ordering by all columns settles ties, and lets Spark reuse an aggregate that `expected` shares with `other`.
     prolific = expected.where(F.col("output_rows") > rows_per_salt).orderBy(F.desc("output_rows"), *expected.columns)
@@ -78,9 +74,3 @@ def salted_join(
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark expects `rows` to lie within its broadcast threshold. PySpark has no public way to ask."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -17,7 +17,11 @@ def shared_group_pairs(members: DataFrame, group: str, member: str, block_size:
     """A `left_member` and a greater `right_member` once for each group that they share."""
     shared = _blocks(members, group, block_size).where(F.col("count") > 1)
     links = shared.select(group, group, "blocks", "blocks").toDF("left", "right", "_left_blocks", "_right_blocks")
-    return _pair_up(members, group, member, links).where(F.col("left_member") < F.col("right_member"))
+    left, right = F.col("left_member"), F.col("right_member")
+    # Two different blocks meet only once, so their pairs are put in order instead of being filtered.
+    once = (F.col("_left_block") < F.col("_right_block")) | (left < right)
+    pairs = _pair_up(members.dropna(subset=member), group, member, links, triangular=True).where(once)
+    return pairs.select("left", "right", F.least(left, right).alias("left_member"), F.greatest(left, right).alias("right_member"))
 
 
 def linked_group_pairs(
@@ -27,21 +31,23 @@ def linked_group_pairs(
     blocks = _blocks(members, group, block_size).select(group, "blocks")
     for side in ("left", "right"):
         links = attach(links, blocks.toDF(side, f"_{side}_blocks"), [side])
-    return _pair_up(members, group, member, materialize(links))
+    return _pair_up(members, group, member, materialize(links)).drop("_left_block", "_right_block")
 
 
 def _blocks(members: DataFrame, group: str, block_size: int) -> DataFrame:
     return members.groupBy(group).count().withColumn("blocks", F.ceil(F.col("count") / block_size))
 
 
-def _pair_up(members: DataFrame, group: str, member: str, links: DataFrame) -> DataFrame:
+def _pair_up(members: DataFrame, group: str, member: str, links: DataFrame, triangular: bool = False) -> DataFrame:
     tile = ["left", "right", "_left_block", "_right_block"]
 
     def sent_to_tiles(own: str, opposite: str) -> DataFrame:
         linked = attach(members.select(group, member).toDF(own, f"{own}_member"), links, [own])
+        first = F.col("_left_block") if triangular and own == "left" else F.lit(0)
+        last = F.col("_right_block") if triangular and own == "right" else F.col(f"_{opposite}_blocks") - 1
         return (
             linked.withColumn(f"_{own}_block", F.pmod(F.xxhash64(f"{own}_member"), f"_{own}_blocks"))
-            .withColumn(f"_{opposite}_block", F.explode(F.sequence(F.lit(0), F.col(f"_{opposite}_blocks") - 1)))
+            .withColumn(f"_{opposite}_block", F.explode(F.sequence(first, last)))
             .drop("_left_blocks", "_right_blocks")
         )
 
@@ -49,4 +55,4 @@ def _pair_up(members: DataFrame, group: str, member: str, links: DataFrame) -> D
     tasks = shuffle_partitions(members)
     left = sent_to_tiles("left", "right").repartition(tasks, *tile)
     right = sent_to_tiles("right", "left").select(*tile, "right_member").repartition(tasks, *tile)
-    return left.join(right, tile).drop("_left_block", "_right_block")
+    return left.join(right, tile)
