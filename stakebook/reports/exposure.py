@@ -7,7 +7,7 @@ from stakebook.functions.dates import quarter_end
 from stakebook.functions.money import TOTAL, ratio
 from stakebook.models.book import Book
 from stakebook.models.company_nav import REPORT, allocated_where
-from stakebook.models.fund_nav import FUND
+from stakebook.models.fund_nav import FUND, named
 from stakebook.models.valuations import HOLDING, RESIDUAL_ID, real_holdings
 from stakebook.operators.joins import attach
 from stakebook.operators.pairs import shared_group_pairs
@@ -101,22 +101,27 @@ def fund_concentration(valuations: DataFrame) -> DataFrame:
 
 
 def holding_lifecycles(valuations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each holding's first, last and highest valuation up to the run date, and whether its fund still reports it."""
+    """Each holding's first, last and highest valuation up to the run date, and whether its fund still reports it.
+
+    Any dated line shows that a holding, or a report, exists: also one without an amount, and also the residual line.
+    """
     day, amount = F.col("valuation_date"), F.col("valuation_amount")
-    valued = real_holdings(valuations).where((day <= settings.run_date) & amount.isNotNull())
+    valued_on = F.when(amount.isNotNull(), day)
+    lines = named(valuations).where(day <= settings.run_date).groupBy(*HOLDING)
     holdings = materialize(
-        valued.groupBy(*HOLDING).agg(
-            F.min(day).alias("first_valued"),
-            F.max(day).alias("last_valued"),
-            F.count("*").alias("valuation_count"),
-            F.min_by(amount, day).alias("first_amount"),
-            F.max_by(amount, day).alias("last_amount"),
+        lines.agg(
+            F.min(valued_on).alias("first_valued"),
+            F.max(valued_on).alias("last_valued"),
+            F.count(amount).alias("valuation_count"),
+            F.min_by(amount, valued_on).alias("first_amount"),
+            F.max_by(amount, valued_on).alias("last_amount"),
             F.max(amount).alias("peak_amount"),
+            F.max(day).alias("last_reported"),
         )
     )
-    last_reports = holdings.groupBy(*FUND).agg(F.max("last_valued").alias("last_report"))
-    still_held = F.col("last_valued") == F.col("last_report")
-    return attach(holdings, last_reports, FUND).withColumn("still_held", still_held).drop("last_report")
+    last_reports = holdings.groupBy(*FUND).agg(F.max("last_reported").alias("last_report"))
+    still_held = F.col("last_reported") == F.col("last_report")
+    return attach(real_holdings(holdings), last_reports, FUND).withColumn("still_held", still_held).drop("last_report")
 
 
 def _lines_of_cell() -> Column:

@@ -94,14 +94,26 @@ def fund_period_returns(days: DataFrame) -> DataFrame:
     )
 
 
-def fund_annual_returns(period_returns: DataFrame) -> DataFrame:
-    """Each fund's time-weighted return over the periods that end in a year; null if one of them has no return."""
-    linked = F.product(1 + F.col("period_return")) - 1
-    return period_returns.groupBy("fund_name", F.year("end_date").alias("year")).agg(
-        F.min("start_date").alias("start_date"),
-        F.max("end_date").alias("end_date"),
+def fund_annual_returns(period_returns: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each fund's time-weighted return per calendar year, from the periods that have ended by the run date.
+
+    A period that crosses a year's end is taken to grow at an even rate, and gives each year its days' worth. The return
+    runs from `start_date` to `end_date`, which need not be the `whole_year`, and is null if a period in it has none.
+    """
+    year = F.col("year")
+    ended = period_returns.where(F.col("end_date") <= settings.run_date)
+    by_year = ended.withColumn("year", F.explode(F.sequence(F.year(F.date_add("start_date", 1)), F.year("end_date"))))
+    new_year = F.make_date(year, F.lit(1), F.lit(1))
+    opening, closing = F.date_sub(new_year, 1), F.make_date(year, F.lit(12), F.lit(31))
+    start, end = F.greatest("start_date", opening), F.least("end_date", closing)
+    # A loss of more than everything has no even rate, and so cannot be split.
+    growth = F.nanvl(F.pow(1 + F.col("period_return"), F.datediff(end, start) / F.datediff("end_date", "start_date")), F.lit(None))
+    return by_year.groupBy("fund_name", "year").agg(
+        F.min(start).alias("start_date"),
+        F.max(end).alias("end_date"),
         F.count("*").alias("periods"),
-        F.when(F.count("period_return") == F.count("*"), linked).alias("time_weighted_return"),
+        F.when(F.count(growth) == F.count("*"), F.product(growth) - 1).alias("time_weighted_return"),
+        ((F.min(start) == opening) & (F.max(end) == closing)).alias("whole_year"),
     )
 
 
@@ -171,9 +183,9 @@ def run_fund_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund_period_returns(Book.open(spark, data_dir).fund_days)
 
 
-def run_fund_annual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fund_annual_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Link each fund's period returns into one return per year."""
-    return fund_annual_returns(run_fund_period_returns(spark, data_dir))
+    return fund_annual_returns(run_fund_period_returns(spark, data_dir), settings)
 
 
 def run_fund_irr(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
