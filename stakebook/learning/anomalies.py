@@ -4,9 +4,11 @@ A valuation's move is held against four witnesses: its sector in that quarter, t
 other funds that hold the company, and the return of its own fund. Each gives a deviation in standard units,
 learned from plausible moves only and never from the move in question. The score is their geometric mean, so a
 move that one witness confirms ranks far below one that all of them contradict.
+
+The only valuation of a holding makes no move. Its size is held against its sector and the other holders instead.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.dates import QUARTER, period_number
 from stakebook.functions.statistics import stable_sum
 from stakebook.models.book import Book
-from stakebook.models.valuations import HOLDING, VALUATION_KEY, real_holdings
+from stakebook.models.valuations import HOLDING, RESIDUAL_ID, VALUATION_KEY
 from stakebook.operators.joins import attach
 from stakebook.operators.timelines import timeline, whole_timeline
 from stakebook.reports.performance import fund_period_returns
@@ -25,6 +27,8 @@ from stakebook.storage.files import materialize
 JUMP = 0.5
 # Until a sector has shown otherwise, its moves are taken to spread by this much, and holders to disagree by this much.
 PRIOR_SPREAD, PRIOR_DISAGREEMENT = 0.1, 0.03
+# Holdings differ in size far more than in their moves: by about this much, as a logarithm.
+PRIOR_SIZE_SPREAD = 1.0
 # How many observations such a prior is worth.
 PRIOR_WEIGHT = 3
 SUSPECT_SCORE = 4.0
@@ -38,18 +42,29 @@ _SAME_MOVE = ["company_id", "valuation_date", "compared_date"]
 def valuation_anomaly_scores(valuations: DataFrame, companies: DataFrame, period_returns: DataFrame) -> DataFrame:
     """Each company valuation with its `move`, its deviation from each of the `WITNESSES`, and its `anomaly_score`.
 
-    Residual lines and incomplete rows are left out. The only valuation of a holding has no score.
+    Every valuation has a row. One that is incomplete, or a residual line, says so in `unscored_because`.
     """
-    move = F.col("move")
-    moves = materialize(_moves(real_holdings(valuations)))
-    fund_moves = period_returns.select(
-        "fund_name",
-        F.col("start_date").alias("compared_date"),
-        F.col("end_date").alias("valuation_date"),
-        _per_quarter(F.log1p("period_return"), "end_date", "start_date").alias("fund_move"),
-    )
+    gaps = (F.when(F.col(column).isNull(), f"no_{column}") for column in [*VALUATION_KEY, "valuation_amount"])
+    reason = F.coalesce(*gaps, F.when(F.col("company_id") == RESIDUAL_ID, "residual_line")).alias("unscored_because")
+    lines = materialize(valuations.select(*VALUATION_KEY, "valuation_amount", reason))
+    moves = materialize(_moves(lines.where("unscored_because IS NULL").drop("unscored_because")))
+    sectors = materialize(companies.select("company_id", "sector"))
+
+    judged = [
+        _move_deviations(moves.where("move IS NOT NULL"), sectors, period_returns),
+        _size_deviations(moves, sectors),
+        lines.where("unscored_because IS NOT NULL"),
+    ]
+    return _scored(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), judged))
+
+
+def _move_deviations(moves: DataFrame, companies: DataFrame, period_returns: DataFrame) -> DataFrame:
+    move, dates = F.col("move"), ("valuation_date", "compared_date")
+    period = ["fund_name", "start_date", "end_date"]
+    fund_move = _per_quarter(F.log1p("period_return"), "end_date", "start_date").alias("fund_move")
     rows = attach(moves, _norms(moves, companies), _SAME_MOVE)
-    rows = attach(rows, fund_moves, ["fund_name", "compared_date", "valuation_date"], "left")
+    rows = rows.withColumns({"start_date": F.least(*dates), "end_date": F.greatest(*dates)})
+    rows = attach(rows, period_returns.select(*period, fund_move), period, "left")
 
     excess, spread = move - F.col("sector_mean"), F.col("sector_spread")
     learned = F.when(F.abs(move) <= JUMP, 1).otherwise(0)
@@ -60,7 +75,7 @@ def valuation_anomaly_scores(valuations: DataFrame, companies: DataFrame, period
 
     quarters = in_other_quarters(F.lit(1)) + PRIOR_WEIGHT
     own_spread = F.sqrt((in_other_quarters(excess * excess) + PRIOR_WEIGHT * spread * spread) / quarters)
-    deviations = rows.select(
+    return rows.select(
         *VALUATION_KEY,
         "valuation_amount",
         "compared_date",
@@ -70,7 +85,29 @@ def valuation_anomaly_scores(valuations: DataFrame, companies: DataFrame, period
         ((move - holders_mean) / F.col("disagreement")).alias("other_holders_deviation"),
         ((move - F.col("fund_move")) / spread).alias("fund_deviation"),
     )
-    return _scored(deviations)
+
+
+def _size_deviations(moves: DataFrame, companies: DataFrame) -> DataFrame:
+    """The valuations without a move, each against the sizes of the others in its sector and quarter, and company."""
+    level = F.col("level")
+    sized = attach(moves, companies, ["company_id"], "left").withColumns(
+        {"quarter": period_number("valuation_date", QUARTER), "level": _level()}
+    )
+    lone = sized.where("move IS NULL")
+    for witness, peers in {"sector": ["sector", "quarter"], "other_holders": ["company_id", "quarter"]}.items():
+        sums = sized.groupBy(*peers).agg(
+            F.count("*").alias("count"), stable_sum(level).alias("sum"), stable_sum(level * level).alias("squares")
+        )
+        others, their_sum = F.col("count") - 1, F.col("sum") - level
+        mean = F.try_divide(their_sum, others)
+        spread = _spread(F.col("squares") - level * level - their_sum * mean, others, PRIOR_SIZE_SPREAD)
+        lone = attach(lone, sums, peers).withColumn(f"{witness}_deviation", (level - mean) / spread)
+        lone = lone.drop("count", "sum", "squares")
+    return lone.drop("sector", "quarter", "level")
+
+
+def _level() -> Column:
+    return F.signum("valuation_amount") * F.log1p(F.abs("valuation_amount"))
 
 
 def _per_quarter(change: Column, end: str, start: str) -> Column:
@@ -85,16 +122,13 @@ def _moves(valuations: DataFrame) -> DataFrame:
     A wrong amount would make its neighbour jump too. So where the next-nearest valuation shows no jump, it is
     compared with instead, and only the wrong amount stands out.
     """
-    in_order = timeline(HOLDING, "valuation_date")
-    level = F.signum("valuation_amount") * F.log1p(F.abs("valuation_amount"))
+    in_order, level = timeline(HOLDING, "valuation_date"), _level()
     point = F.struct(F.col("valuation_date").alias("date"), level.alias("level"))
     neighbours = F.array_compact(F.array(*(F.lag(point, offset).over(in_order) for offset in (1, 2, -1, -2))))
     nearest, second = F.get("neighbours", 0), F.get("neighbours", 1)
     rebound = (F.abs(level - nearest["level"]) > JUMP) & (F.abs(level - second["level"]) <= JUMP)
     return (
-        valuations.select(*VALUATION_KEY, "valuation_amount")
-        .dropna()
-        .withColumn("neighbours", neighbours)
+        valuations.withColumn("neighbours", neighbours)
         .withColumn("base", F.when(rebound, second).otherwise(nearest))
         .withColumn("compared_date", F.col("base.date"))
         .withColumn("move", _per_quarter(level - F.col("base.level"), "valuation_date", "compared_date"))
@@ -141,6 +175,7 @@ def _scored(deviations: DataFrame) -> DataFrame:
             "anomaly_score": score,
             "is_suspect": F.coalesce(score >= SUSPECT_SCORE, F.lit(False)),
             "strongest_witness": F.when(heard > 0, loudest["name"]),
+            "unscored_because": F.coalesce("unscored_because", F.when(heard == 0, "no_witness")),
         }
     )
 

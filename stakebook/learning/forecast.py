@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.dates import QUARTER, period_number, quarter_end
@@ -19,6 +19,8 @@ from stakebook.models.valuations import HOLDING, VALUATION_KEY, real_holdings
 from stakebook.operators.timelines import so_far, timeline
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.storage.files import materialize
+from stakebook.storage.targets import OPERATIONS
+from stakebook.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -57,14 +59,14 @@ def forecast_company_valuations(valuations: DataFrame, cutoff: date) -> DataFram
     return forecasts.join(actuals, HOLDING, "left")
 
 
-def forecast_errors(forecasts: DataFrame) -> Row:
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The number of `holdings` with an actual, and the median relative error of the `model` and the `last_value`."""
     actual = F.col("actual_amount").cast("double")
     errors = (
         F.percentile_approx(F.abs(F.col(estimate) - actual) / actual, 0.5).alias(name)
         for name, estimate in {"model": "forecast_amount", "last_value": "last_amount"}.items()
     )
-    return forecasts.where(actual > 0).agg(F.count("*").alias("holdings"), *errors).first()
+    return forecasts.where(actual > 0).agg(F.count("*").alias("holdings"), *errors)
 
 
 def _with_features(valuations: DataFrame) -> DataFrame:
@@ -102,9 +104,12 @@ def _fit(history: DataFrame) -> tuple[float, dict[str, float]]:
     return drift or 0.0, dict(zip(_FEATURES, weights.tolist()))
 
 
-def run_forecast_company_valuations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast the valuations for the run date's quarter, and log the error next to carrying values forward."""
-    cutoff = last_closed_quarter(settings.run_date)
+def run_forecast_company_valuations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Forecast the valuations for the run date's quarter, and publish how far off that is as `forecast_errors`."""
+    cutoff, warehouse = last_closed_quarter(settings.run_date), warehouse or Warehouse.sandbox(spark)
     forecasts = materialize(forecast_company_valuations(Book.open(spark, data_dir).valuations, cutoff))
-    logger.info("forecast on %d holdings: median error %s, against %s for the last value", *forecast_errors(forecasts))
+    errors = warehouse.publish_table(OPERATIONS, "forecast_errors", forecast_errors(forecasts))
+    logger.info("forecast on %d holdings: median error %s, against %s for the last value", *errors.first())
     return forecasts

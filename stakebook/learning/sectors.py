@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.functions.statistics import stable_sum
@@ -10,9 +10,11 @@ from stakebook.models.book import Book
 from stakebook.models.dimensions import NOT_APPLICABLE
 from stakebook.models.staging import with_matching_keys
 from stakebook.models.valuations import RESIDUAL_ID
-from stakebook.operators.joins import attach
+from stakebook.operators.joins import attach, salted_join
 from stakebook.session import side_by_side
 from stakebook.storage.files import materialize
+from stakebook.storage.targets import OPERATIONS
+from stakebook.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -40,18 +42,22 @@ def impute_company_sector(companies: DataFrame, events: DataFrame) -> DataFrame:
     # it is the only further candidate that a company needs.
     sightings = attach(clues, train, _COMPANY).groupBy("clue", "sector").count()
     vote = (F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))) * _VOTE_UNIT).cast("bigint").alias("vote")
-    votes = attach(clues, attach(sightings, priors, ["sector"]).select("clue", "sector", vote), ["clue"]).drop("clue")
+    ballots = materialize(attach(sightings, priors, ["sector"]).select("clue", "sector", vote))
+    # A common word is in many companies and speaks for many sectors, so the join is spread by their product.
+    holders, sectors = (rows.groupBy("clue").count() for rows in (clues, ballots))
+    expected = holders.join(sectors.toDF("clue", "sectors"), "clue").selectExpr("clue", "count * sectors AS output_rows")
+    votes = salted_join(clues, ballots, ["clue"], expected).drop("clue")
     fallback = labels.select("company_id", F.lit(commonest).cast("string").alias("sector"), F.lit(0).alias("vote"))
     candidates = votes.unionByName(fallback).groupBy("company_id", "sector")
     lifts = candidates.agg((F.sum("vote") / _VOTE_UNIT).alias("lift"))
     return labels.join(_most_likely(attach(lifts, priors, ["sector"])), _COMPANY, "left")
 
 
-def sector_accuracy(predictions: DataFrame) -> Row:
+def sector_accuracy(predictions: DataFrame) -> DataFrame:
     """The number of test `companies`, and the `accuracy` on them."""
     right = (F.col("predicted_sector") == F.col("known_sector")).cast("int")
     held_out = predictions.where(F.col("split") == "test")
-    return held_out.agg(F.count("*").alias("companies"), F.avg(right).alias("accuracy")).first()
+    return held_out.agg(F.count("*").alias("companies"), F.avg(right).alias("accuracy"))
 
 
 def _labels(companies: DataFrame) -> DataFrame:
@@ -83,9 +89,10 @@ def _most_likely(candidates: DataFrame) -> DataFrame:
     )
 
 
-def run_impute_company_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every company's sector, and log the accuracy on the held-out companies."""
-    book = Book.open(spark, data_dir)
+def run_impute_company_sector(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Predict every company's sector, and publish the accuracy on the held-out ones as `sector_model_accuracy`."""
+    book, warehouse = Book.open(spark, data_dir), warehouse or Warehouse.sandbox(spark)
     predictions = materialize(impute_company_sector(book.companies, book.company_events))
-    logger.info("sector model on %d test companies: accuracy %s", *sector_accuracy(predictions))
+    accuracy = warehouse.publish_table(OPERATIONS, "sector_model_accuracy", sector_accuracy(predictions))
+    logger.info("sector model on %d test companies: accuracy %s", *accuracy.first())
     return predictions

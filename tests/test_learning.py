@@ -16,6 +16,7 @@ from stakebook.learning.anomalies import valuation_anomaly_scores
 from stakebook.learning.forecast import forecast_company_valuations
 from stakebook.learning.sectors import impute_company_sector
 from stakebook.reports.performance import fund_period_returns
+from stakebook.storage.targets import OPERATIONS
 from tests.support import assert_same_rows, expected, frame, records, tuples, write_tables
 
 ALL_DATA = pytest.mark.parametrize("data", ["awkward", "ordinary", "empty"])
@@ -32,8 +33,8 @@ def without(rows, *columns):
 
 
 @ALL_DATA
-def test_every_company_gets_a_train_sector(spark, data_dirs, data):
-    rows = records(JOBS["impute_company_sector"](spark, data_dirs[data]))
+def test_every_company_gets_a_train_sector(spark, warehouse, data_dirs, data):
+    rows = records(JOBS["impute_company_sector"](spark, data_dirs[data], warehouse=warehouse))
     assert_same_rows(without(rows, "predicted_sector", "confidence"), expected("sector_splits", data_dirs[data]))
     learned = Counter(row["known_sector"] for row in rows if row["split"] == "train")
     assert all(row["predicted_sector"] in learned and 0 < row["confidence"] <= 1 for row in rows)
@@ -43,6 +44,7 @@ def test_every_company_gets_a_train_sector(spark, data_dirs, data):
         by_model = sum(row["predicted_sector"] == row["known_sector"] for row in held_out)
         by_habit = sum(learned.most_common(1)[0][0] == row["known_sector"] for row in held_out)
         assert by_model > max(2 * by_habit, 0.6 * len(held_out))
+        assert tuples(warehouse.read(OPERATIONS, "sector_model_accuracy")) == [(len(held_out), by_model / len(held_out))]
 
 
 def test_nothing_is_predicted_without_train_companies(spark, tmp_path):
@@ -62,8 +64,8 @@ def test_test_sectors_and_partitioning_do_not_sway_the_predictions(cluster, book
 
 
 @ALL_DATA
-def test_forecasts_cover_the_holdings_and_beat_the_last_value(spark, data_dirs, data):
-    rows = records(JOBS["forecast_company_valuations"](spark, data_dirs[data]))
+def test_forecasts_cover_the_holdings_and_beat_the_last_value(spark, warehouse, data_dirs, data):
+    rows = records(JOBS["forecast_company_valuations"](spark, data_dirs[data], warehouse=warehouse))
     assert_same_rows(without(rows, "forecast_amount"), expected("holdings_to_forecast", data_dirs[data]))
     assert all(0 < row["forecast_amount"] < float("inf") for row in rows)
 
@@ -74,6 +76,8 @@ def test_forecasts_cover_the_holdings_and_beat_the_last_value(spark, data_dirs,
             for estimate in ("forecast_amount", "last_amount")
         )
         assert model < 0.85 * last_value
+        published = tuple(warehouse.read(OPERATIONS, "forecast_errors").first())
+        assert published == pytest.approx((len(reported), model, last_value), rel=0.02)
 
 
 def test_later_rows_and_partitioning_do_not_sway_the_forecasts(cluster, book, data_dirs):
@@ -87,11 +91,25 @@ def test_later_rows_and_partitioning_do_not_sway_the_forecasts(cluster, book, da
 
 @ALL_DATA
 def test_peer_groups_are_settled(spark, data_dirs, data):
+    assert_settled_peer_groups(spark, data_dirs[data])
+
+
+def test_peer_groups_are_exact_with_thousands_of_sectors(spark, tmp_path):
+    holdings = [(f"F{number % 60}", number) for number in range(5000)]
+    holdings += [(f"F{fund}", number) for fund in range(60) for number in range(fund % 9 * 40, fund % 9 * 40 + fund)]
+    rows = [
+        {"fund_name": fund, "company_id": str(number), "transaction_type": "Valuation", "sector": f"Sector {number}"}
+        for fund, number in holdings
+    ]
+    assert_settled_peer_groups(spark, write_tables(tmp_path, {"company_extract": rows}))
+
+
+def assert_settled_peer_groups(spark, data_dir):
     counts = defaultdict(Counter)
-    for row in expected("fund_sector_counts", data_dirs[data]):
+    for row in expected("fund_sector_counts", data_dir):
         counts[row["fund_name"]][row["sector"]] = row["companies"]
     sectors = sorted({sector for mix in counts.values() for sector in mix})
-    rows = records(JOBS["fund_peer_groups"](spark, data_dirs[data]))
+    rows = records(JOBS["fund_peer_groups"](spark, data_dir))
     sizes = sorted((row["fund_name"], row["company_count"]) for row in rows)
     assert sizes == sorted((fund, mix.total()) for fund, mix in counts.items())
 
@@ -112,18 +130,13 @@ def test_partitioning_does_not_sway_the_peer_groups(spark, cluster, data_dirs):
 
 
 def test_a_group_without_funds_is_refilled(spark, monkeypatch):
-    rows = [(f"F{number}", 20, [number / 20, 1 - number / 20]) for number in range(21)]
-    profiles = spark.createDataFrame(rows, "fund_name string, company_count bigint, profile array<double>")
-    monkeypatch.setattr(peers, "_starting_centres", lambda *_: np.array([[0.5, 0.5], [9.0, 9.0], [8.0, 8.0]]))
+    shares = {f"F{number}": number / 20 for number in range(21)} | {"TWIN": 0.5, "TRIPLET": 0.5}
+    rows = [(fund, sector, 20, part) for fund, share in shares.items() for sector, part in zip("AB", (share, 1 - share))]
+    profiles = frame(spark, "fund_name string, sector string, company_count bigint, share double", rows)
+    monkeypatch.setattr(peers, "_seed_funds", lambda *_: {"F10": 0, "TWIN": 1, "TRIPLET": 2})
     assert set(tuples(peers.fund_peer_groups(profiles, 3), "peer_group")) == {(0,), (1,), (2,)}
 
 
-def test_profiles_stay_bounded_with_very_many_sectors(book):
-    for row in peers.sector_profiles(book.valuations, book.companies, max_sectors=4).collect():
-        assert len(row.profile) == 4
-        assert sum(row.profile) == pytest.approx(1)
-
-
 def test_planted_errors_stand_out_and_their_neighbours_do_not(spark, data_dirs):
     draw, rows, planted = random.Random(11), [], set()
     quarters = [date(year, month, 30) for year in (2021, 2022, 2023) for month in (3, 6, 9, 12)]
@@ -146,12 +159,39 @@ def test_planted_errors_stand_out_and_their_neighbours_do_not(spark, data_dirs):
     assert set(tuples(scores.where("is_suspect"), "fund_name", "company_id", "valuation_date")) == planted
 
 
+def test_the_witnesses_of_a_few_valuations(spark, tmp_path):
+    def valued(fund, company, sector, *amounts):
+        line = {"fund_name": fund, "company_id": company, "sector": sector, "transaction_type": "Valuation"}
+        dates = ("31/3/2021", "30/6/2021")
+        return [line | {"transaction_date": day, "transaction_amount": amount} for day, amount in zip(dates, amounts)]
+
+    # Sizes are logarithms of one more than the amount, so these moves are exactly those of 1.1 and of 0.8.
+    companies = [*valued("Oak", "1", "Mining", "999", "1099"), *valued("Oak", "2", "Retail", "999", "799")]
+    companies += [*valued("Elm", "1", "Mining", "999999"), *valued("Elm", "3", "Energy", "5")]
+    companies += [*valued("Oak", "0", "N/A", "7"), *valued("Oak", "4", "Retail", "pending")]
+    data_dir = write_tables(tmp_path, {"company_extract": companies, "fund_extract": valued("Oak", "", "", "100", "110")})
+    scores = defaultdict(list)
+    for row in JOBS["valuation_anomaly_scores"](spark, data_dir).collect():
+        scores[row.fund_name, row.company_id].append(row)
+
+    # Each move is the only one of its sector, whose spread is then that of three priors and one exact observation.
+    shrunk = np.sqrt(3 / 4)
+    assert [row.sector_deviation for row in scores["OAK", "1"] + scores["OAK", "2"]] == pytest.approx([0] * 4, abs=1e-4)
+    assert [row.fund_deviation for row in scores["OAK", "1"]] == pytest.approx([0, 0], abs=1e-9)
+    assert [row.fund_deviation for row in scores["OAK", "2"]] == pytest.approx([np.log(8 / 11) / 0.1 / shrunk] * 2, 1e-4)
+    (lone,) = scores["ELM", "1"]
+    assert (lone.sector_deviation, lone.other_holders_deviation) == pytest.approx([np.log(1000) / shrunk] * 2)
+    assert lone.is_suspect
+    reasons = [scores[holding][0].unscored_because for holding in [("ELM", "3"), ("OAK", "0"), ("OAK", "4")]]
+    assert reasons == ["no_witness", "residual_line", "no_valuation_amount"]
+
+
 @ALL_DATA
 def test_every_company_valuation_is_scored_once(spark, data_dirs, data):
     rows = records(JOBS["valuation_anomaly_scores"](spark, data_dirs[data]))
     valuations = without(expected("company_valuations", data_dirs[data]), "company_name")
-    wanted = [row for row in valuations if None not in row.values() and row["company_id"] != "0"]
-    assert_same_rows([dict(list(row.items())[:4]) for row in rows], wanted)
+    assert_same_rows([dict(list(row.items())[:4]) for row in rows], valuations)
+    assert all((row["anomaly_score"] is None) == bool(row["unscored_because"]) for row in rows)
     assert all(row["move"] is None or 0 <= row["anomaly_score"] < float("inf") for row in rows)
     if data == "ordinary":
         assert 0 < sum(row["is_suspect"] for row in rows) < 0.02 * len(rows)
