@@ -12,14 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stakebook.jobs import JOBS
-from stakebook.plans.build import Build, summarize
+from stakebook.plans.build import Build, build_from_lines, summarize
 from stakebook.plans.layers import GOLD_TABLES
 from stakebook.session import open_session
 from stakebook.settings import DEFAULTS, Settings
-from stakebook.sources.csv_files import LAYOUTS, read_csv_extract
+from stakebook.sources.csv_files import LAYOUTS, read_lines
 from stakebook.sources.tables import SCHEMAS, read_table
 from stakebook.storage.targets import TARGET_NAMES, Target
-from stakebook.storage.warehouse import Warehouse
+from stakebook.storage.warehouse import BUCKETS, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,15 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.csv:
-        inputs = {layout.table: read_csv_extract(spark, path, layout) for layout, path in zip(LAYOUTS, options.csv)}
-        if options.holidays:
-            inputs["holidays"] = spark.read.csv(options.holidays, SCHEMAS["holidays"], header=True)
-        source = inputs.get
-    else:
-        source = partial(read_table, spark, options.data)
-    build = Build(_warehouse(spark, options), source, _settings(DEFAULTS, options), options.build_id)
-    return summarize(build.run(options.only))
+    warehouse, settings = _warehouse(spark, options), _settings(DEFAULTS, options)
+    if not options.csv:
+        build = Build(warehouse, partial(read_table, spark, options.data), settings, options.build_id)
+        return summarize(build.run(options.only))
+    lines = DataFrame.unionByName(*(read_lines(spark, path, layout) for layout, path in zip(LAYOUTS, options.csv)))
+    holidays = spark.read.csv(options.holidays, SCHEMAS["holidays"], header=True) if options.holidays else None
+    return summarize(build_from_lines(warehouse, lines, holidays, settings, options.build_id, options.only))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -61,6 +59,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         extras["settings"] = _settings(accepted["settings"].default, options)
     if "warehouse" in accepted:
         extras["warehouse"] = _warehouse(spark, options)
+    if "folders" in accepted:
+        extras["folders"] = options.csv
     return job(spark, options.data, **extras)
 
 
@@ -71,7 +71,8 @@ def _settings(defaults: Settings, options: argparse.Namespace) -> Settings:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     target = Target(options.target, options.database, options.schema, options.ci_schema)
-    return Warehouse(spark, options.root, target) if options.root else Warehouse.sandbox(spark, target)
+    warehouse = Warehouse(spark, options.root, target) if options.root else Warehouse.sandbox(spark, target)
+    return replace(warehouse, buckets=options.buckets)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--database", help="the database of dev and prod for tables outside the three layers")
     where.add_argument("--schema", help="the schema of the ops targets")
     where.add_argument("--ci-schema", default=os.environ.get("CI_SCHEMA"), help="the schema of the ci targets")
+    where.add_argument("--buckets", type=int, default=BUCKETS, help="the partitions of tables that batches update")
     when = shared.add_argument_group("calendar")
     for name in ("--run-date", "--calendar-start", "--calendar-end"):
         when.add_argument(name, type=date.fromisoformat, metavar="YYYY-MM-DD")
@@ -95,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", parents=[shared], help="build and check the whole warehouse")
     inputs = build.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--data", help="the folder of input tables")
-    inputs.add_argument("--csv", nargs=2, metavar=("FUNDS", "COMPANIES"), help="the two extracts as CSV files")
+    inputs.add_argument("--csv", nargs=2, metavar=("FUNDS", "COMPANIES"), help="CSV files, or folders of them")
     build.add_argument("--holidays", help="with --csv: a CSV file with the column holiday_date")
     build.add_argument("--build-id", help="a name for this build; repeat it to resume after a stop")
     build.add_argument("--only", nargs="+", choices=GOLD_TABLES, default=GOLD_TABLES, metavar="TABLE")
@@ -103,5 +105,6 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--csv", nargs=2, metavar=("FUNDS", "COMPANIES"), help="the folders for load_files_by_header")
     run.add_argument("--output", help="a new folder for the result as Parquet; default: show its first rows")
     return parser

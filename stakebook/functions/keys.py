@@ -23,6 +23,11 @@ def surrogate_key(natural: str) -> Column:
     return F.md5(F.col(natural).cast("string"))
 
 
+def composite_key(*parts: str) -> Column:
+    """The MD5 of several columns' texts, joined by '-' and with '_null_' for a null. Nothing is escaped."""
+    return F.md5(F.concat_ws("-", *(F.coalesce(F.col(part).cast("string"), F.lit("_null_")) for part in parts)))
+
+
 def date_key(day: str, settings: Settings) -> Column:
     """The key that the calendar dimension holds for `day`; null outside the calendar."""
     return F.when(F.col(day).between(settings.calendar_start, settings.calendar_end), surrogate_key(day))

@@ -6,17 +6,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stakebook.learning import anomalies, forecast, peers, sectors
-from stakebook.matching import duplicates, orphans
-from stakebook.plans import build, checking, incremental, loading, publishing
+from stakebook.matching import duplicates, mastered, orphans
+from stakebook.plans import build, catalog, checking, incremental, loading, publishing, refresh, releases
 from stakebook.quality import funds, history, holdings, profiling
 from stakebook.reports import company_nav, exposure, fund_nav, master_data, performance
 from stakebook.streaming import alerts, deliveries, enrichment, inbox, nav
 
 _MODULES = (
-    *(build, loading, publishing, checking, incremental),
+    *(build, loading, publishing, checking, incremental, refresh, catalog, releases),
     *(history, profiling, funds, holdings),
     *(fund_nav, company_nav, exposure, performance, master_data),
-    *(orphans, duplicates),
+    *(orphans, duplicates, mastered),
     *(enrichment, nav, alerts, deliveries, inbox),
     *(sectors, forecast, peers, anomalies),
 )

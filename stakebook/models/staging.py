@@ -12,7 +12,7 @@ from stakebook.functions.parsing import code_sql, date_sql, number_sql, text_sql
 COMMITMENT, CALL, DISTRIBUTION, VALUATION = "COMMITMENT", "CALL", "DISTRIBUTION", "VALUATION"
 EVENT_TYPES = (COMMITMENT, CALL, DISTRIBUTION, VALUATION)
 
-# How each extract column is read. The index keeps its fraction, as 1.000021 must outrank 1.
+# How each extract column is read. The index keeps its fraction, as 1.5 must outrank 1.
 STAGED_SQL = {
     "fund_name": text_sql("fund_name"),
     "fund_size": number_sql("fund_size", WHOLE),

@@ -21,11 +21,9 @@ from stakebook.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def check(
-    warehouse: Warehouse, table: str, suite: Suite, datasets: Mapping[str, DataFrame], label: str = ""
-) -> DataFrame:
+def check(warehouse: Warehouse, table: str, suite: Suite, datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate `suite`, publish its results as `table` and report the failures."""
-    results = warehouse.publish_table(OPERATIONS, table, evaluate(suite, datasets), label)
+    results = warehouse.publish_table(OPERATIONS, table, evaluate(suite, datasets).drop("rows_checked"))
     report(results)
     return results
 

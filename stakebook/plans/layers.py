@@ -1,6 +1,6 @@
 """What the warehouse publishes: each model's place, and the query or function that fills it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from stakebook.models.calendar import dim_date
 from stakebook.models.dimensions import DIM_COMPANY, DIM_FUNDS
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import COMPANY_COLUMNS, FUND_COLUMNS
+from stakebook.storage.tables import StoredTable
 from stakebook.storage.targets import BRONZE, GOLD, SEEDS, SILVER, Area
 from stakebook.storage.warehouse import Warehouse
 
@@ -65,6 +66,49 @@ AREAS = {
 }
 
 
+class Documentation(NamedTuple):
+    """What the catalog says about a model, the input tables that it comes from, and the columns that identify a row."""
+
+    description: str
+    sources: tuple[str, ...]
+    key: tuple[str, ...] = ()
+
+
+_FUNDS, _COMPANIES = ("fund_extract",), ("company_extract",)
+
+DOCUMENTATION = {
+    "fund_extract": Documentation("Fund transactions as they were delivered, every value as text.", _FUNDS),
+    "company_extract": Documentation("Company valuations as they were delivered, every value as text.", _COMPANIES),
+    "stage_fund_events": Documentation("Fund transactions, typed and trimmed; unreadable values are null.", _FUNDS),
+    "stage_company_events": Documentation("Company rows, typed and trimmed; unreadable values are null.", _COMPANIES),
+    "duplicate_company_names": Documentation(
+        "Company ids that were delivered under more than one name.", _COMPANIES, ("company_id",)
+    ),
+    "fund_events_checked": Documentation("The fund event log, with the rules that each event breaks.", _FUNDS),
+    "company_valuations": Documentation(
+        "The one valuation that counts for each fund, company and day.", _COMPANIES, tuple(valuations.VALUATION_KEY)
+    ),
+    "fund_ownership": Documentation(
+        "The investor's share of each fund by day: commitments so far over its size.", _FUNDS, ("fund_name", "asof_date")
+    ),
+    "dim_date": Documentation("Calendar days with ISO, fiscal and business-day attributes.", ("holidays",), ("date_key",)),
+    "dim_funds": Documentation("Each fund with its greatest size, sector and home.", _FUNDS, ("fund_key",)),
+    "dim_company": Documentation("Each company id with its name, sector and home.", _COMPANIES, ("company_key",)),
+    "fact_fund_nav": Documentation(
+        "Each fund's NAV where it changes: the last valuation plus the flows since.", _FUNDS, ("fund_key", "nav_date")
+    ),
+    "fact_company_nav_owned": Documentation(
+        "Company valuations times the investor's share, once for each earlier ownership day.", EXTRACTS
+    ),
+    "fact_company_nav_scaled": Documentation(
+        "Each fund's NAV spread over its companies by their valuations.", EXTRACTS, ("fund_key", "company_key", "nav_date")
+    ),
+    "fact_company_nav_compared": Documentation(
+        "Company NAV by ownership and by scaling, side by side.", EXTRACTS, ("fund_name", "company_id", "nav_date")
+    ),
+}
+
+
 def kind_of(model: str) -> str:
     """Whether a model is published as a 'view' or a 'table'."""
     return "view" if model in VIEWS else "table"
@@ -74,4 +118,14 @@ def publish_view(warehouse: Warehouse, model: str, settings: Settings = DEFAULTS
     """Publish one of the `VIEWS` over its source, which must be published already."""
     view = VIEWS[model]
     source = warehouse.name(AREAS[view.source], view.source)
-    return warehouse.publish_view(view.area, model, view.query(source, settings))
+    return warehouse.publish_view(view.area, model, view.query(source, settings), DOCUMENTATION[model].description)
+
+
+def publish_table(warehouse: Warehouse, model: str, rows: DataFrame, label: str = "") -> DataFrame:
+    """Write and publish a seed or gold table."""
+    return warehouse.publish_table(AREAS[model], model, rows, label, DOCUMENTATION[model].description)
+
+
+def publish_stored(warehouse: Warehouse, model: str, table: StoredTable, without: Sequence[str] = ()) -> DataFrame:
+    """Point the name of a model to the present state of a table that updates keep."""
+    return warehouse.publish_stored(AREAS[model], model, table, DOCUMENTATION[model].description, without)

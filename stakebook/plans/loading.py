@@ -1,29 +1,40 @@
 """Jobs that load delivered CSV files into the seed tables, and set aside what cannot be loaded."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.plans.layers import publish_table
 from stakebook.session import side_by_side
 from stakebook.sources.csv_files import (
     COMPANY_LAYOUT,
     FUND_LAYOUT,
+    LAYOUTS,
     Layout,
     accepted_records,
     parse_lines,
+    read_lines,
     rejected_lines,
 )
-from stakebook.sources.tables import read_table
+from stakebook.sources.tables import CLASSIFICATION, TRANSACTION, read_table
 from stakebook.storage.files import cached
-from stakebook.storage.targets import OPERATIONS, SEEDS
+from stakebook.storage.targets import OPERATIONS
 from stakebook.storage.warehouse import Warehouse
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, layout: Layout) -> DataFrame:
     """Replace a seed table with the accepted records of its kind of file, and quarantine the rest."""
-    with cached(parse_lines(files.where(F.col("extract_kind") == layout.kind))) as lines:
+    return load_lines(warehouse, parse_lines(files.where(F.col("extract_kind") == layout.kind)), layout)
+
+
+def load_lines(warehouse: Warehouse, parsed: DataFrame, layout: Layout) -> DataFrame:
+    """The same for lines of one kind that are parsed already."""
+    with cached(parsed) as lines:
         seed, _ = side_by_side(
             warehouse.spark,
-            lambda: warehouse.publish_table(SEEDS, layout.table, accepted_records(lines, layout)),
+            lambda: publish_table(warehouse, layout.table, accepted_records(lines, layout)),
             lambda: warehouse.publish_table(OPERATIONS, f"rejected_{layout.kind}_lines", rejected_lines(lines)),
         )
     return seed
@@ -38,3 +49,26 @@ def run_load_company_files(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Load the delivered company files as raw text rows, without their two unnamed columns."""
     files = read_table(spark, data_dir, "extract_files")
     return load_files(warehouse or Warehouse.sandbox(spark), files, COMPANY_LAYOUT)
+
+
+def run_load_files_by_header(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """Load both kinds of file into the seed tables, binding each file's columns by the names in its header.
+
+    `folders` names a folder of fund files and one of company files. Without it, the files are those in `extract_files`.
+    """
+    warehouse = warehouse or Warehouse.sandbox(spark)
+
+    def load(layout: Layout) -> DataFrame:
+        if folders:
+            lines = read_lines(spark, folders[LAYOUTS.index(layout)], layout)
+        else:
+            files = read_table(spark, data_dir, "extract_files").where(F.col("extract_kind") == layout.kind)
+            lines = parse_lines(files, "file_name", by_name=True)
+        return load_lines(warehouse, lines, layout).withColumn("extract_kind", F.lit(layout.kind))
+
+    seeds = side_by_side(spark, *(partial(load, layout) for layout in LAYOUTS))
+    names = ("extract_kind", "fund_name", "fund_size", "company_id", "company_name", *TRANSACTION, *CLASSIFICATION)
+    both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), seeds)
+    return both.select(F.col("file_id").cast("bigint"), *names)

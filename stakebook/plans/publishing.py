@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from stakebook.models.book import Book
 from stakebook.plans.checking import warn_about_duplicate_names
-from stakebook.plans.layers import AREAS, GOLD_TABLES, VIEWS, kind_of, publish_view
+from stakebook.plans.layers import AREAS, GOLD_TABLES, VIEWS, kind_of, publish_stored, publish_table, publish_view
 from stakebook.session import side_by_side
 from stakebook.settings import DEFAULTS, Settings
-from stakebook.sources.tables import read_table, table_path
+from stakebook.sources.tables import RECEIPT, read_table, table_path
 from stakebook.storage.files import materialize
 from stakebook.storage.targets import GOLD, SEEDS, TARGET_NAMES, Target
 from stakebook.storage.warehouse import Warehouse
@@ -117,10 +117,10 @@ def run_publish_by_target(
     def deploy(target: Target) -> list[DataFrame]:
         deployment = replace(warehouse, target=target)
         published = {
-            "fund_extract": deployment.publish_table(SEEDS, "fund_extract", book.source("fund_extract")),
+            "fund_extract": publish_table(deployment, "fund_extract", book.source("fund_extract")),
             "stage_fund_events": publish_view(deployment, "stage_fund_events"),
             "fund_events_checked": publish_view(deployment, "fund_events_checked"),
-            "dim_funds": deployment.publish_table(GOLD, "dim_funds", dimension),
+            "dim_funds": publish_table(deployment, "dim_funds", dimension),
         }
         return [
             counted(
@@ -145,11 +145,14 @@ def run_publish_by_target(
 
 
 def _view(spark: SparkSession, data_dir: str, model: str, settings: Settings, warehouse: Warehouse | None) -> DataFrame:
-    """Publish a view and what it reads. The extract is linked where it lies instead of being copied."""
+    """Publish a view and what it reads. Where no seed is stored, the extract is linked where it lies, not copied."""
     warehouse = warehouse or Warehouse.sandbox(spark)
     source = VIEWS[model].source
     if source in VIEWS:
         _view(spark, data_dir, source, settings, warehouse)
+    elif (seed := warehouse.table(SEEDS, source)).exists():
+        if not spark.catalog.tableExists(warehouse.name(SEEDS, source)):
+            publish_stored(warehouse, source, seed, without=RECEIPT)
     else:
         warehouse.link_table(SEEDS, source, table_path(data_dir, source), read_table(spark, data_dir, source).dtypes)
     return publish_view(warehouse, model, settings)
@@ -159,4 +162,4 @@ def _table(
     spark: SparkSession, data_dir: str, model: str, settings: Settings, warehouse: Warehouse | None
 ) -> DataFrame:
     rows = GOLD_TABLES[model](Book.open(spark, data_dir, settings))
-    return (warehouse or Warehouse.sandbox(spark)).publish_table(GOLD, model, rows)
+    return publish_table(warehouse or Warehouse.sandbox(spark), model, rows)

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.functions.parsing import string_literal
+from stakebook.operators.joins import flag_exists
 
 logger = logging.getLogger(__name__)
 
@@ -86,33 +87,18 @@ def relationships(column: str, parent: str, parent_column: str | None = None, se
 
 
 def evaluate(suite: Suite, datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check of `suite`: `dataset`, `column_name`, `check_name`, `severity` and its `failures`.
+    """One row per check of `suite`: `dataset`, `column_name`, `check_name`, `severity`, `rows_checked`, `failures`."""
+    return reduce(DataFrame.union, (_evaluate_one(name, checks, datasets) for name, checks in suite.items()))
 
-    Each row is turned into its suspect values, tagged with the number of the check. All checks then share one
-    count by value, which shrinks repeated and hot values before the shuffle, and one anti join with the parents.
-    """
-    declared = [(dataset, check) for dataset, checks in suite.items() for check in checks]
-    numbered = {dataset: {} for dataset, _ in declared}
-    for number, (dataset, check) in enumerate(declared):
-        numbered[dataset][number] = check
-
-    suspects = reduce(DataFrame.union, (_suspects(datasets[name], checks) for name, checks in numbered.items()))
-    counts_values = F.col("number").isin([number for number, (_, check) in enumerate(declared) if check.distinct])
-    failing = suspects.groupBy("number", "value").count().where(~counts_values | (F.col("count") > 1))
-
-    parents = [
-        datasets[check.parent].selectExpr(f"{number} AS number", f"{_value_sql([check.parent_column])} AS value")
-        for number, (_, check) in enumerate(declared)
-        if check.parent
-    ]
-    if parents:
-        failing = failing.join(reduce(DataFrame.union, parents), ["number", "value"], "anti")
-
-    failures = failing.select("number", F.when(counts_values, 1).otherwise(F.col("count")).alias("failures"))
-    zeros = suspects.sparkSession.range(len(declared), numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
-    totals = failures.union(zeros).groupBy("number").agg(F.sum("failures").alias("failures"))
-    labels = ", ".join(_label_sql(dataset, check) for dataset, check in declared)
-    return totals.selectExpr(f"array({labels})[number] AS label", "failures").select("label.*", "failures")
+
+def outcome(dataset: str, check: Check, rows_checked: Column, failures: Column) -> Column:
+    """A struct with the columns of `evaluate`. The counts of a dataset without rows are zero."""
+    labels = {"dataset": dataset, "column_name": check.column_name, "check_name": check.name, "severity": check.severity}
+    counts = {"rows_checked": rows_checked, "failures": failures}
+    return F.struct(
+        *(F.lit(text).alias(name) for name, text in labels.items()),
+        *(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()),
+    )
 
 
 def evaluate_by(rows: DataFrame, checks: Sequence[Check], group: str) -> DataFrame:
@@ -143,19 +129,36 @@ def report(results: DataFrame) -> None:
         raise CheckFailed("; ".join(errors))
 
 
-def _suspects(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    tagged = ", ".join(
-        f"CASE WHEN {check.suspects} THEN"
-        f" struct({number} AS number, {_value_sql(() if check.row_by_row else check.columns)} AS value) END"
-        for number, check in checks.items()
-    )
-    return rows.selectExpr(f"explode(array({tagged})) AS suspect").where("suspect IS NOT NULL").select("suspect.*")
-
-
-def _value_sql(columns: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(f'CAST({column} AS string)' for column in columns)}) AS array<string>)"
+def _evaluate_one(dataset: str, checks: Sequence[Check], datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Group a dataset once by its grain, counting each check's suspects, and take all results from those groups.
 
-
-def _label_sql(dataset: str, check: Check) -> str:
-    label = {"dataset": dataset, "column_name": check.column_name, "check_name": check.name, "severity": check.severity}
-    return f"struct({', '.join(f'{string_literal(text)} AS {column}' for column, text in label.items())})"
+    Repeated rows collapse before the shuffle, and parents are looked up per group instead of per row.
+    """
+    referring = frozenset(column for check in checks if check.parent for column in check.columns)
+    grains = [frozenset(check.columns) for check in checks if check.distinct]
+    main = next((grain for grain in grains if referring <= grain), referring)
+    grains = list(dict.fromkeys([main, *grains]))
+    keys = sorted(frozenset().union(*grains))
+
+    def grouped_by(grain: frozenset[str]) -> str:
+        return f"_grain = {sum(1 << place for place, key in enumerate(reversed(keys)) if key not in grain)}"
+
+    flagged = datasets[dataset].selectExpr(*keys, *(f"{check.suspects} AS _{n}" for n, check in enumerate(checks)))
+    counts = [F.count("*").alias("_rows"), *(F.expr(f"count_if(_{n}) AS _{n}") for n in range(len(checks)))]
+    if len(grains) > 1:
+        groups = flagged.groupingSets(list(map(sorted, grains)), *keys).agg(F.grouping_id().alias("_grain"), *counts)
+    else:
+        groups = flagged.groupBy(*keys).agg(F.lit(0).alias("_grain"), *counts)
+
+    rows_checked, outcomes = F.expr(f"sum(_rows) FILTER (WHERE {grouped_by(main)})"), []
+    for n, check in enumerate(checks):
+        if check.distinct:
+            failures = f"count_if({grouped_by(frozenset(check.columns))} AND _{n} > 1)"
+        elif check.parent:
+            parent = datasets[check.parent].select(check.parent_column).toDF(*check.columns)
+            groups = flag_exists(groups, parent, check.columns, f"_found_{n}")
+            failures = f"sum(_{n}) FILTER (WHERE {grouped_by(main)} AND NOT _found_{n})"
+        else:
+            failures = f"sum(_{n}) FILTER (WHERE {grouped_by(main)})"
+        outcomes.append(outcome(dataset, check, rows_checked, F.expr(failures)))
+    return groups.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

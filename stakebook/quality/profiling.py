@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.dates import quarter_end
+from stakebook.functions.keys import composite_key
 from stakebook.functions.money import AMOUNT
 from stakebook.functions.parsing import string_literal, text_sql
 from stakebook.models.book import Book
-from stakebook.models.staging import STAGED_SQL
+from stakebook.models.staging import STAGED_SQL, with_matching_keys
 from stakebook.operators.joins import attach
 from stakebook.session import side_by_side
 from stakebook.sources.csv_files import content_digest, is_accepted, parse_lines
@@ -25,6 +26,9 @@ REQUIRED_COLUMNS = {
     "company_extract": [*_ALWAYS_REQUIRED, "company_id"],
 }
 
+# What identifies an event, as far as anything does. Fund events have no company.
+EVENT_KEY = ("fund_name", "company_id", "transaction_type", "transaction_date", "transaction_index")
+
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # 2^14 registers estimate a count with a standard error of 0.8%.
@@ -119,6 +123,19 @@ def valuation_distribution(valuations: DataFrame, companies: DataFrame) -> DataF
     return attach(estimates, originals, [*group, "estimate"], "left").groupBy(*group, "valuation_count").agg(*quantiles)
 
 
+def event_surrogate_keys(events: DataFrame, entity: str) -> DataFrame:
+    """One row per `EVENT_KEY` of staged events, with its hash and how many rows and different amounts share it."""
+    parts = [column for column in EVENT_KEY if column in events.columns]
+    groups = with_matching_keys(events).groupBy(*parts)
+    return groups.agg(F.count("*").alias("rows"), F.count_distinct("transaction_amount").alias("amounts")).select(
+        F.lit(entity).alias("entity"),
+        composite_key(*parts).alias("event_key"),
+        *(column if column in parts else F.lit(None).cast("string").alias(column) for column in EVENT_KEY),
+        F.col("rows").alias("row_count"),
+        F.col("amounts").alias("distinct_amounts"),
+    )
+
+
 def run_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of both raw extracts."""
     profiles = (profile_columns(read_table(spark, data_dir, table), table) for table in REQUIRED_COLUMNS)
@@ -146,3 +163,9 @@ def run_valuation_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual range of company valuations, as a basis for range checks."""
     book = Book.open(spark, data_dir)
     return valuation_distribution(book.valuations, book.companies)
+
+
+def run_event_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the events of both extracts a stable key, and show where several rows share one."""
+    book = Book.open(spark, data_dir)
+    return event_surrogate_keys(book.fund_events, "fund").union(event_surrogate_keys(book.company_events, "company"))

@@ -1,6 +1,6 @@
 """The checks declared on each layer of the warehouse. All of them warn and let the build go on."""
 
-from stakebook.models.staging import EVENT_TYPES, STAGED_SQL
+from stakebook.models.staging import EVENT_TYPES, EVENT_WARNINGS, STAGED_SQL
 from stakebook.models.valuations import VALUATION_KEY
 from stakebook.quality.checks import (
     Check,
@@ -76,3 +76,19 @@ FACT_CHECKS: Suite = {
 }
 
 ALL_CHECKS: Suite = {**RAW_CHECKS, **SILVER_CHECKS, **DIMENSION_CHECKS, **FACT_CHECKS}
+
+# What every build watches besides the declared checks. A share is compared by its parts, as a double may round to 1.
+MONITORS: Suite = {
+    "fund_extract": [parses("transaction_amount")],
+    "company_extract": [parses("transaction_amount")],
+    "fund_events_checked": [
+        expression_is_true("transaction_amount", f"NOT ({EVENT_WARNINGS['wrong_sign']})", name="in_range")
+    ],
+    "fund_ownership": [
+        expression_is_true(
+            "ownership_pct",
+            "ownership_pct IS NULL OR ownership_pct >= 0 AND ceil(abs(committed)) <= abs(fund_size)",
+            name="in_range",
+        )
+    ],
+}

@@ -1,5 +1,9 @@
 """Fund NAV as people ask for it: today, day by day, by quarter, and across the portfolio."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from stakebook.models.fund_nav import (
     NavPolicy,
     anchored,
     combine_days,
+    fact_fund_nav,
     fund_days,
     named,
     nav_periods,
@@ -22,10 +27,15 @@ from stakebook.models.staging import stage
 from stakebook.operators.timelines import expand_days, expand_period_ends, so_far, timeline
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import once_per_message
+from stakebook.storage.files import materialize
+from stakebook.storage.messages import receipt_time
 
 # The policy that the business has written down, which the published fact does not follow.
 DOCUMENTED_POLICY = NavPolicy(highest_amount_wins=True, sign_by_type=True, same_day_flows=False)
 
+# When the quarterly reports of the feeds' year went out.
+REPORT_MOMENTS = tuple(datetime(2025, month, 15, 12) for month in (2, 5, 8, 11))
+
 
 def nav_to_date(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The NAV periods of the named funds from the start of the calendar through the run date."""
@@ -142,6 +152,20 @@ def nav_restatements(days: DataFrame, late_events: DataFrame, settings: Settings
     )
 
 
+def nav_as_known_on(
+    days: DataFrame, messages: DataFrame, moments: Sequence[datetime], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The NAV change points as they stood at each of the `moments`, from `days` and the messages received by then."""
+
+    def known_on(moment: datetime) -> DataFrame:
+        received = fund_days(messages.where(F.col("received_at") <= receipt_time(moment)))
+        return fact_fund_nav(combine_days(days, received), settings).select(
+            receipt_time(moment).alias("known_on"), "fund_key", "fund_name", "nav_date", "valuation_date_anchor", "nav"
+        )
+
+    return reduce(DataFrame.union, map(known_on, sorted(set(moments))))
+
+
 def run_fund_valuation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List one valuation per fund and day, with the period for which it stands."""
     return valuation_windows(Book.open(spark, data_dir).fund_days)
@@ -183,3 +207,13 @@ def run_nav_restatements(spark: SparkSession, data_dir: str, settings: Settings
     """Show which reported quarter-end NAVs the fund feed changes."""
     book = Book.open(spark, data_dir)
     return nav_restatements(book.fund_days, stage(once_per_message(book.source("fund_feed"))), settings)
+
+
+def run_nav_as_known_on(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, moments: Sequence[datetime] = REPORT_MOMENTS
+) -> DataFrame:
+    """Reproduce fund NAV as it could be known at past moments, before later restatements."""
+    book = Book.open(spark, data_dir)
+    book.keep("fund_days")
+    messages = materialize(stage(once_per_message(book.source("fund_feed"))))
+    return nav_as_known_on(book.fund_days, messages, moments, settings)

@@ -10,6 +10,8 @@ FILES_PER_BATCH = 1000
 
 TRANSACTION = ("transaction_type", "transaction_index", "transaction_date", "transaction_amount")
 CLASSIFICATION = ("sector", "country", "region")
+# What a message has beyond the row that it delivers.
+RECEIPT = ("event_id", "received_at")
 
 # The columns of the two extracts, in the order in which they are delivered.
 FUND_COLUMNS = ("fund_name", "fund_size", *TRANSACTION, *CLASSIFICATION)
@@ -47,6 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just `path`, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader for arriving files. Left to itself, Spark would skip one that is dated a week before the others."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -55,8 +62,7 @@ def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) ->
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its files: those that are there, then those that arrive."""
     # Spark streams from a folder or a pattern. A pattern that matches just this path also serves a single file.
-    literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    pattern = table_path(literal_dir, f"{{{table}}}")
+    pattern = table_path(literal_pattern(str(data_dir)), f"{{{table}}}")
     return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(pattern)
 
 

@@ -24,13 +24,21 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def finished_writes(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders in `path` that Spark has finished writing; none if `path` does not exist."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder `path`, from one listing; none if `path` does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    folders = [entry.getPath() for entry in file_system.listStatus(location)]
-    return [folder.getName() for folder in folders if file_system.exists(folder.suffix("/_SUCCESS"))]
+    # One text crosses over from the JVM, instead of several calls for each entry.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listed = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    return [entry.rpartition("/")[2] for entry in listed.split("\0") if entry]
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing the folder `path`."""
+    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
+    return file_system.exists(marker)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,7 +88,7 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, when the block ends, the scratch folders that this thread has made within it."""
+    """Remove, when the block ends, the scratch folders that were made within it."""
     with ExitStack() as scope:
         scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
         yield

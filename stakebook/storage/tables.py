@@ -9,19 +9,20 @@ A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakebook.operators.joins import attach
-from stakebook.storage.files import finished_writes
+from stakebook.storage.files import absolute, is_finished, names_in
 
-# Reads overlay the upserts on the last full copy; after this many they are folded into a new copy.
-MAX_UPSERTS = 32
+# This many changes in a row, each made of about equally many writes, are folded into one. So a table has few folders
+# to read, and a row is rewritten only when the history has grown by this factor.
+FOLD_AT = 8
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _LABEL = re.compile(r"[\w-]*", re.ASCII)
@@ -29,113 +30,181 @@ _REMOVED = "_removed"
 
 
 class Change(NamedTuple):
-    """One finished write to a table."""
+    """One write to a table. It stands for all those numbered from `since` on."""
 
     number: int
+    since: int
     kind: str
     label: str
     path: str
 
 
+class Partitioning(NamedTuple):
+    """The whole number `value` by which each change is split into partitions, under a `name` that starts with '_'."""
+
+    name: str
+    value: Column
+
+
 class StoredTable:
-    """A table in the folder `path`. It is either appended to or, given `keys`, upserted."""
+    """A table in the folder `path`. It is either appended to or, given `keys`, upserted.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+    The `partitioning` of an upserted table must follow from its keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), partitioning: Partitioning | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._partitioning = partitioning
         self._schema: StructType | None = None
 
     def changes(self) -> list[Change]:
-        """The finished writes, oldest first."""
-        found = []
-        for name in finished_writes(self.spark, self.path):
-            number, kind, label, _ = name.split(".")
-            found.append(Change(int(number), kind, label, f"{self.path}/{name}"))
-        return sorted(found)
+        """The finished writes that make up the table now, oldest first. Superseded folders are not looked into."""
+        current = []
+        for change in self._listed():
+            if (not current or change.number < current[0].since) and is_finished(self.spark, change.path):
+                current.insert(0, change)
+        return current
+
+    def history(self, wanted: Callable[[Change], bool]) -> Iterator[Change]:
+        """The finished writes that are `wanted`, superseded or not, newest first."""
+        return (change for change in self._listed() if wanted(change) and is_finished(self.spark, change.path))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.changes())
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(label) and any(change.label == label for change in self.changes())
+        return any(self.history(bool))
 
     def replace(self, rows: DataFrame, label: str = "") -> Change:
         """Make `rows` the whole table."""
-        return self._write(rows, _FULL, label)
+        return self._write(rows, _FULL, label, 0)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add `rows`, and return them as stored. If the label is taken, return the rows stored under it."""
         if self.keys:
             raise ValueError(f"{self.path} has keys: upsert into it instead of appending")
-        return self._scan([self._write(rows, _APPEND, label)]).drop(_REMOVED)
+        written = self._write(rows, _APPEND, label)
+        self._fold_recent()
+        return self._merged([written])
 
     def upsert(self, rows: DataFrame, label: str = "", replacing: DataFrame | None = None) -> None:
         """Replace all stored rows of the keys in `rows`; null keys match each other.
 
         Keys that are in `replacing` but not in `rows` lose their rows. Only the change itself is written.
         """
-        if not self.keys:
-            raise ValueError(f"{self.path} has no keys to upsert by")
+        rows = rows.withColumn(_REMOVED, F.lit(False))
         if replacing is not None:
-            removals = replacing.select(*self.keys, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(removals, allowMissingColumns=True)
+            rows = rows.unionByName(replacing.select(*self.keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         self._write(rows, _UPSERT, label)
-        if len(self._current()) > MAX_UPSERTS:
-            self.compact()
+        self._fold_recent()
 
-    def compact(self, *order: str) -> None:
-        """Fold all changes into one full copy, sorted by `order` if readers filter on such columns."""
-        self.replace(self.read().orderBy(*order) if order else self.read())
+    def compact(self) -> None:
+        """Fold all changes into one copy."""
+        self._write(self.read(), _APPEND, "", 0)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or its rows for `only` these keys. Later changes do not show in the result.
+    def read(self, only: DataFrame | None = None, by: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now; later changes do not show in the result.
 
-        The keys are picked out before the upserts are laid over, so a small batch never shuffles the whole table.
+        Given `only`, just the partitions that those rows fall into are read, and of them the rows that match one of
+        those `by` these columns, which default to the keys.
         """
+        return self._merged(self.changes(), only, self.keys if by is None else by).drop(_REMOVED)
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else attach(rows, only.select(*self.keys), self.keys, "semi")
+    def original(self) -> DataFrame:
+        """The table as the last `replace` left it."""
+        return self._merged([next(self.history(lambda change: change.kind == _FULL))])
 
-        current = self._current()
-        if not current:
-            raise FileNotFoundError(f"no finished table in {self.path}")
-        base = [change for change in current if change.kind != _UPSERT]
-        upserts = [self._scan([c]).withColumn("_number", F.lit(c.number)) for c in current if c.kind == _UPSERT]
+    def sql(self, columns: Sequence[str]) -> str:
+        """A query for these columns of the table as it is now."""
+        listed, current = ", ".join(f"`{column}`" for column in columns), self.changes()
+
+        def files(change: Change) -> str:
+            return f"parquet.`{absolute(self.spark, change.path).replace('`', '``')}`"
+
+        plain = [f"SELECT {listed} FROM {files(change)}" for change in current if change.kind != _UPSERT]
+        upserts = [
+            f"SELECT {listed}, {_REMOVED}, {change.number} AS _number FROM {files(change)}"
+            for change in current
+            if change.kind == _UPSERT
+        ]
         if not upserts:
-            return wanted(self._scan(base)).drop(_REMOVED)
-
-        changed = wanted(reduce(DataFrame.unionByName, upserts))
-        newest = changed.groupBy(*self.keys).agg(F.max("_number").alias("_number"))
-        if len(upserts) > 1:
-            changed = attach(changed, newest, [*self.keys, "_number"], "semi")
-        rows = changed.where(F.col(_REMOVED).isNull()).drop("_number")
-        if base:
-            rows = attach(wanted(self._scan(base)), newest, self.keys, "anti").unionByName(rows)
-        return rows.drop(_REMOVED)
-
-    def _current(self) -> list[Change]:
-        changes = self.changes()
-        last_full = max((change.number for change in changes if change.kind == _FULL), default=0)
-        return [change for change in changes if change.number >= last_full]
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Change:
+            return " UNION ALL ".join(plain)
+        base = f"({' UNION ALL '.join(plain)})" if plain else None
+        overlay = self._overlay_sql(base, f"({' UNION ALL '.join(upserts)})")
+        return f"SELECT {listed} FROM ({overlay}) WHERE NOT {_REMOVED}"
+
+    def _overlay_sql(self, base: str | None, upserts: str) -> str:
+        """Each key's rows from its newest upsert, removals included, and the rows of `base` whose key has none."""
+        keys, same_key = ", ".join(self.keys), " AND ".join(f"old.{key} <=> newest.{key}" for key in self.keys)
+        newest = f"(SELECT {keys}, max(_number) AS _number FROM {upserts} GROUP BY {keys}) newest ON {same_key}"
+        changed = f"SELECT * EXCEPT (_number) FROM {upserts} old SEMI JOIN {newest} AND old._number = newest._number"
+        return f"{changed} UNION ALL SELECT *, false FROM {base} old ANTI JOIN {newest}" if base else changed
+
+    def _merged(
+        self, changes: Sequence[Change], only: DataFrame | None = None, by: Sequence[str] = (), removals: bool = False
+    ) -> DataFrame:
+        if not changes:
+            raise FileNotFoundError(f"no finished table in {self.path}")
+        self._schema = self._schema or _own_columns(self.spark.read.parquet(changes[-1].path))
+        partitions = None
+        if only is not None and self._partitioning:
+            partitions = [value for (value,) in only.select(self._partitioning.value).distinct().collect()]
+
+        def scan(change: Change) -> DataFrame:
+            rows = self.spark.read.schema(StructType(list(self._schema)).add(_REMOVED, "boolean")).parquet(change.path)
+            if partitions is not None and self._partitioning.name in rows.columns:
+                rows = rows.where(F.col(self._partitioning.name).isin(partitions))
+            marks = [_REMOVED, F.lit(change.number).alias("_number")] if change.kind == _UPSERT else []
+            return rows.select(*self._schema.names, *marks)
+
+        def wanted(upserted: bool) -> DataFrame | None:
+            scans = [scan(change) for change in changes if (change.kind == _UPSERT) == upserted]
+            rows = reduce(DataFrame.union, scans) if scans else None
+            return attach(rows, only.select(*by), by, "semi") if scans and only is not None and by else rows
+
+        base, upserts = wanted(upserted=False), wanted(upserted=True)
+        if upserts is None:
+            return base
+        overlay = self.spark.sql(self._overlay_sql(base and "{base}", "{upserts}"), base=base, upserts=upserts)
+        return overlay if removals else overlay.where(~F.col(_REMOVED))
+
+    def _fold_recent(self) -> None:
+        recent = [change for change in self.changes() if change.since][-FOLD_AT:]
+        writes = [change.number - change.since + 1 for change in recent]
+        if len(recent) == FOLD_AT and max(writes) < FOLD_AT * min(writes):
+            self._write(self._merged(recent, removals=True), recent[0].kind, "", recent[0].since)
+            self._fold_recent()
+
+    def _listed(self) -> list[Change]:
+        found = []
+        for name in names_in(self.spark, self.path):
+            numbers, kind, label, _ = name.split(".")
+            number, _, since = numbers.partition("-")
+            since = 0 if kind == _FULL else int(since or number)
+            found.append(Change(int(number), since, kind, label, f"{self.path}/{name}"))
+        return sorted(found, reverse=True)
+
+    def _write(self, rows: DataFrame, kind: str, label: str, since: int | None = None) -> Change:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
-        changes = self.changes()
-        for change in changes:
-            if label and change.label == label:
-                return change
-        number = changes[-1].number + 1 if changes else 1
-        path = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schema = rows.drop(_REMOVED).schema
-        return Change(number, kind, label, path)
-
-    def _scan(self, changes: Sequence[Change]) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(changes[-1].path).drop(_REMOVED).schema
-        schema = StructType(list(self._schema)).add(_REMOVED, "boolean")
-        return self.spark.read.schema(schema).parquet(*(change.path for change in changes))
+        if label and (taken := next(self.history(lambda change: change.label == label), None)):
+            return taken
+        number = next((change.number + 1 for change in self.history(bool)), 1)
+        since = number if since is None else since
+        path = f"{self.path}/{number:08d}-{since}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        writer = rows.write
+        if self._partitioning:
+            name, value = self._partitioning
+            # Without rows a partitioned write leaves no file, so an empty one holds the schema.
+            rows.limit(0).write.parquet(f"{path}/{name}=-1")
+            writer = rows.withColumn(name, value).hint("rebalance", F.col(name)).write.mode("append").partitionBy(name)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._schema = _own_columns(rows)
+        return Change(number, since, kind, label, path)
+
+
+def _own_columns(rows: DataFrame) -> StructType:
+    """The schema without the columns that storage adds, whose names start with '_'."""
+    return StructType([field for field in rows.schema if not field.name.startswith("_")])

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakebook.functions.parsing import string_literal
 from stakebook.storage.files import absolute, scratch_folder
-from stakebook.storage.tables import StoredTable
+from stakebook.storage.tables import Partitioning, StoredTable
 from stakebook.storage.targets import DEV, Area, Target
 
+BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -20,12 +23,14 @@ class Warehouse:
 
     Spark's catalog has one level of namespaces, so database and schema are joined: the gold tables of 'prod'
     are in `gold_prod__analytics`. A `prefix` sets a whole warehouse apart from others in the same catalog.
+    Tables that batches look things up in are split into `buckets`; take enough for a few gigabytes each.
     """
 
     spark: SparkSession
     root: str
     target: Target = DEV
     prefix: str = ""
+    buckets: int = BUCKETS
 
     @classmethod
     def sandbox(cls, spark: SparkSession, target: Target = DEV) -> Self:
@@ -40,41 +45,67 @@ class Warehouse:
         """The folder that holds a model's files."""
         return f"{self._folder(area)}/{model}"
 
-    def table(self, area: Area, model: str, keys: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, area: Area, model: str, keys: Sequence[str] = (), partitioning: Partitioning | None = None
+    ) -> StoredTable:
         """The stored table of a model, whether or not it has been written yet."""
-        return StoredTable(self.spark, self.path(area, model), keys)
+        return StoredTable(self.spark, self.path(area, model), keys, partitioning)
+
+    def by_hash(self, key: Column | str) -> Partitioning:
+        """Partitions by the hash of `key`. What was written with another number of buckets is read whole."""
+        return Partitioning(f"_bucket_of_{self.buckets}", F.pmod(F.xxhash64(key), F.lit(self.buckets)))
 
     def read(self, area: Area, model: str) -> DataFrame:
         """A published table or view, by its name in the catalog."""
         return self.spark.table(self.name(area, model))
 
-    def publish_view(self, area: Area, model: str, query: str) -> DataFrame:
+    def publish_view(self, area: Area, model: str, query: str, comment: str = "") -> DataFrame:
         """Create or replace a catalog view. It stores the query and no rows."""
-        self._create_namespace(area)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(area, model)} AS {query}")
+        name = self.name(area, model)
+        if self._published_as(area, model) == "EXTERNAL":
+            # Dropping an external table forgets its name and leaves its files.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {string_literal(comment)} AS {query}")
         return self.read(area, model)
 
-    def publish_table(self, area: Area, model: str, rows: DataFrame, label: str = "") -> DataFrame:
+    def publish_table(self, area: Area, model: str, rows: DataFrame, label: str = "", comment: str = "") -> DataFrame:
         """Write `rows` as the whole table, and move its name over to them once they are complete."""
         written = self.table(area, model).replace(rows, label)
-        return self.link_table(area, model, written.path, rows.dtypes)
+        return self.link_table(area, model, written.path, rows.dtypes, comment)
+
+    def publish_stored(
+        self, area: Area, model: str, table: StoredTable, comment: str = "", without: Sequence[str] = ()
+    ) -> DataFrame:
+        """Give a table that is appended to or upserted its name, as a view of its present state. Nothing is copied."""
+        return self.publish_view(area, model, table.sql(table.read().drop(*without).columns), comment)
 
-    def link_table(self, area: Area, model: str, path: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    def link_table(
+        self, area: Area, model: str, path: str, columns: Sequence[tuple[str, str]], comment: str = ""
+    ) -> DataFrame:
         """Publish existing Parquet files, with these column names and types, without copying them."""
-        self._create_namespace(area)
         name, location = self.name(area, model), string_literal(absolute(self.spark, path))
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and was not published by this warehouse")
-            if self.spark.table(name).dtypes == list(columns):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                return self.read(area, model)
-            # Dropping an external table forgets its name and leaves its files.
-            self.spark.sql(f"DROP TABLE {name}")
+        kind = self._published_as(area, model)
+        if kind == "EXTERNAL" and self.spark.table(name).dtypes == list(columns):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            self.spark.sql(f"COMMENT ON TABLE {name} IS {string_literal(comment)}")
+            return self.read(area, model)
+        if kind:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
         declared = ", ".join(f"`{column}` {data_type}" for column, data_type in columns)
-        self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet LOCATION {location}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({declared}) USING parquet LOCATION {location} COMMENT {string_literal(comment)}"
+        )
         return self.read(area, model)
 
+    def _published_as(self, area: Area, model: str) -> str | None:
+        """What a model's name stands for now: 'EXTERNAL', 'VIEW' or nothing. Makes sure that its namespace exists."""
+        self._create_namespace(area)
+        name = self.name(area, model)
+        kind = self.spark.catalog.getTable(name).tableType if self.spark.catalog.tableExists(name) else None
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} exists and was not published by this warehouse")
+        return kind
+
     def _address(self, area: Area) -> list[str]:
         names = self.target.database_name(area), self.target.schema_name(area)
         return [re.sub(r"\W", "_", name, flags=re.ASCII).lower() for name in names]

@@ -26,9 +26,10 @@ class OwnershipAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, history: DataFrame) -> None:
         super().__init__(warehouse)
-        self._commitments = self.message_log()
-        self._watched = self.table(OPERATIONS, "funds")
-        self._alerts = self.table(OPERATIONS, keys=FUND)
+        by_fund = warehouse.by_hash("fund_name")
+        self._commitments = self.message_log(partitioning=by_fund)
+        self._watched = self.state("funds", by_fund)
+        self._alerts = self.result(OPERATIONS, keys=FUND)
         if not self._watched.exists():
             self._watched.replace(_opening_positions(history))
 
@@ -37,8 +38,8 @@ class OwnershipAlerts(StreamJob):
         events = with_matching_keys(stage(batch)).where(F.col("transaction_type") == COMMITMENT)
         fresh = self._commitments.admit(events.select("event_id", "received_at", "fund_name", amount).dropna(), label)
 
-        touched = self._watched.read().join(fresh.select(*FUND).distinct(), FUND, "semi")
-        commitments = attach(self._commitments.read(), touched, FUND)
+        touched = self._watched.read(only=fresh, by=FUND)
+        commitments = attach(self._commitments.read(only=fresh), touched, FUND)
         replayed = running_total(commitments, FUND, ["received_at", "event_id"], "transaction_amount", "streamed")
         after = (F.col("opening") + F.col("streamed")).cast(TOTAL)
         before, size = after - amount, cents(F.col("fund_size"))

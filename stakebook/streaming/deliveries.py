@@ -10,6 +10,7 @@ from stakebook.models.staging import VALUATION, stage, with_matching_keys
 from stakebook.operators.joins import attach
 from stakebook.operators.timelines import carry_forward, timeline
 from stakebook.sources.tables import stream_table
+from stakebook.storage.messages import receipt_time
 from stakebook.storage.targets import OPERATIONS
 from stakebook.storage.warehouse import Warehouse
 from stakebook.streaming.job import MESSAGE_OF_EITHER_FEED, StreamJob, stream_both_feeds
@@ -31,7 +32,7 @@ class FeedHealth(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._messages = self.message_log(MESSAGE_OF_EITHER_FEED)
-        self._days = self.table(OPERATIONS, keys=_FEED_DAY)
+        self._days = self.result(OPERATIONS, keys=_FEED_DAY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         received_date = F.to_date("received_at").alias("received_date")
@@ -92,8 +93,9 @@ class ReportDeliveries(StreamJob):
     def __init__(self, warehouse: Warehouse, gap: timedelta = REPORT_GAP) -> None:
         super().__init__(warehouse)
         self._gap = gap
-        self._messages = self.message_log()
-        self._reports = self.table(OPERATIONS, keys=_REPORT_KEY)
+        by_fund = warehouse.by_hash("fund_name")
+        self._messages = self.message_log(partitioning=by_fund)
+        self._reports = self.result(OPERATIONS, keys=_REPORT_KEY, partitioning=by_fund)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         valuations = named(with_matching_keys(stage(batch))).where(F.col("transaction_type") == VALUATION)
@@ -105,9 +107,11 @@ class ReportDeliveries(StreamJob):
 
         touched = fresh.groupBy(*FUND).agg(F.min("received_at").alias("since"))
         within_reach = F.col("last_received") + _interval(self._gap) >= F.col("since")
-        reopened = attach(self._reports.read(), touched, FUND, "semi", within_reach)
+        reopened = attach(self._reports.read(only=fresh, by=()), touched, FUND, "semi", within_reach)
         starts = touched.union(reopened.select(*_REPORT_KEY)).groupBy(*FUND).agg(F.min("since").alias("since"))
-        replayed = attach(self._messages.read(), starts, FUND, "semi", F.col("received_at") >= F.col("since"))
+        earliest = receipt_time(starts.agg(F.min("since")).first()[0])
+        recent = self._messages.read(only=fresh).where(F.col("received_at") >= earliest)
+        replayed = attach(recent, starts, FUND, "semi", F.col("received_at") >= F.col("since"))
         self._reports.upsert(group_into_reports(replayed, self._gap), label, replacing=reopened)
 
     def read(self) -> DataFrame:

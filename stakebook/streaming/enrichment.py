@@ -11,7 +11,7 @@ from stakebook.operators.joins import attach
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import CLASSIFICATION, TRANSACTION, stream_table
 from stakebook.storage.files import materialize
-from stakebook.storage.messages import MessageLog
+from stakebook.storage.messages import MessageLog, by_receipt_month
 from stakebook.storage.targets import SILVER
 from stakebook.storage.warehouse import Warehouse
 from stakebook.streaming.job import StreamJob
@@ -54,7 +54,7 @@ class EventEnrichment(StreamJob):
         # Stored, so that the dimension is not derived again for every batch.
         self._funds = materialize(funds.select("fund_name", "fund_key"))
         self._settings = settings
-        self._events = self.table(SILVER)
+        self._events = self.result(SILVER, partitioning=by_receipt_month())
 
     def apply(self, batch: DataFrame, label: str) -> None:
         unseen = MessageLog(self._events).unseen(batch)

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from stakebook.functions.money import TOTAL
 from stakebook.models.staging import stage
 from stakebook.session import side_by_side
-from stakebook.sources.csv_files import LAYOUTS, accepted_records, content_digest, parse_lines, rejected_lines
-from stakebook.sources.tables import stream_table
+from stakebook.sources.csv_files import (
+    LAYOUTS,
+    Layout,
+    accepted_records,
+    content_digest,
+    parse_lines,
+    read_lines,
+    rejected_lines,
+)
+from stakebook.sources.tables import literal_pattern, stream_table
 from stakebook.storage.files import cached
 from stakebook.storage.targets import BRONZE, OPERATIONS
 from stakebook.storage.warehouse import Warehouse
@@ -19,28 +27,20 @@ from stakebook.streaming.job import StreamJob
 class InboxLoader(StreamJob):
     """Appends the records of each distinct file, typed, to a table for its kind, and quarantines what it rejects.
 
-    It takes a stream of deliveries, from the table `extract_files` or from `sources.csv_files.read_inbox`.
+    It takes a stream of deliveries like the table `extract_files`.
     """
 
     name = "inbox"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.events = {layout.kind: self.table(BRONZE, f"{layout.kind}_events") for layout in LAYOUTS}
-        self.rejected = self.table(OPERATIONS, "rejected_lines")
-        self._taken = self.table(OPERATIONS, "files")
+        self.events = {layout.kind: self.result(BRONZE, f"{layout.kind}_events") for layout in LAYOUTS}
+        self.rejected = self.result(OPERATIONS, "rejected_lines")
+        self._taken = self.state("files", warehouse.by_hash("digest"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        contents = batch.groupBy("extract_kind", F.coalesce(content_digest(), F.lit("")).alias("digest"))
-        firsts = contents.agg(F.min("file_id").alias("file_id"))
-        if self._taken.exists():
-            firsts = firsts.join(self._taken.read(), ["extract_kind", "digest"], "anti")
-        new_files = batch.join(self._taken.append(firsts, label), "file_id", "semi")
-
-        with cached(parse_lines(new_files)) as lines:
-            outputs = {self.events[layout.kind]: stage(accepted_records(lines, layout)) for layout in LAYOUTS}
-            outputs[self.rejected] = rejected_lines(lines)
-            side_by_side(batch.sparkSession, *(partial(table.append, rows, label) for table, rows in outputs.items()))
+        files = batch.withColumn("digest", F.coalesce(content_digest(), F.lit("")))
+        self._load(parse_lines(batch.join(self._take_new(files, label), "file_id", "semi")), label)
 
     def read(self) -> DataFrame:
         """Control totals of what is loaded: the records, dates and amounts of each kind and fund."""
@@ -57,6 +57,36 @@ class InboxLoader(StreamJob):
         )
         return reduce(DataFrame.unionByName, summaries)
 
+    def _take_new(self, files: DataFrame, label: str) -> DataFrame:
+        """Note and return the first `file_id` of each kind and `digest` that has not been loaded before."""
+        firsts = files.groupBy("extract_kind", "digest").agg(F.min("file_id").alias("file_id"))
+        if self._taken.exists():
+            firsts = firsts.join(self._taken.read(only=firsts), ["extract_kind", "digest"], "anti")
+        return self._taken.append(firsts, label)
+
+    def _load(self, parsed: DataFrame, label: str) -> None:
+        with cached(parsed) as lines:
+            outputs = {self.events[layout.kind]: stage(accepted_records(lines, layout)) for layout in LAYOUTS}
+            outputs[self.rejected] = rejected_lines(lines)
+            side_by_side(lines.sparkSession, *(partial(table.append, rows, label) for table, rows in outputs.items()))
+
+
+class FolderLoader(InboxLoader):
+    """An `InboxLoader` for the files of one kind that `sources.csv_files.watch_inbox` names, read in splits."""
+
+    def __init__(self, warehouse: Warehouse, layout: Layout) -> None:
+        self.name = f"{layout.kind}_folder"
+        super().__init__(warehouse)
+        self._layout = layout
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        # A batch names `FILES_PER_BATCH` files at most.
+        lines = read_lines(batch.sparkSession, [literal_pattern(path) for (path,) in batch.collect()], self._layout)
+        # Each line is hashed with its number, so the splits can add up a file's digest in any order.
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "record_number", "line")) for half in range(2))
+        files = lines.groupBy("file_id", "extract_kind").agg(F.format_string("%016x%016x", *halves).alias("digest"))
+        self._load(lines.join(self._take_new(files, label), "file_id", "semi"), label)
+
 
 def run_stream_load_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the delivered files into typed tables, each distinct file once, and return control totals."""

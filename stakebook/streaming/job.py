@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakebook.sources.tables import stream_table
 from stakebook.storage.files import scratch_scope
-from stakebook.storage.messages import MessageLog
-from stakebook.storage.tables import StoredTable
+from stakebook.storage.messages import MessageLog, by_receipt_month
+from stakebook.storage.tables import Partitioning, StoredTable
 from stakebook.storage.targets import OPERATIONS, Area
 from stakebook.storage.warehouse import Warehouse
 
@@ -31,6 +31,7 @@ class StreamJob(ABC):
 
     After a stop, Spark hands the unfinished batch over again under the same number. Every write carries that
     number as its label, so the writes that had finished are skipped and the others made up for.
+    A batch reads only the partitions that it touches, and afterwards the job's results can be read by their names.
     """
 
     name: str
@@ -38,6 +39,7 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self._tables: list[StoredTable] = []
+        self._results: dict[tuple[Area, str], StoredTable] = {}
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -60,29 +62,45 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that `stream` has delivered since the last stop, and return the result."""
         self.start(stream).awaitTermination()
-        try:
-            return self.read()
-        except FileNotFoundError:
+        if not all(table.exists() for table in self._results.values()):
             # Not a single file has arrived yet. An empty batch sets the tables up.
             self.apply(self.warehouse.spark.createDataFrame([], stream.schema), "empty")
-            return self.read()
+        self.publish()
+        return self.read()
+
+    def publish(self) -> None:
+        """Point the catalog names of the job's results to their present state."""
+        for (area, model), table in self._results.items():
+            self.warehouse.publish_stored(area, model, table)
 
     def compact(self) -> None:
-        """Fold the many small writes of a long run into one per table. Call it while the stream is stopped."""
+        """Fold each table into one copy, which is the quickest to read whole. Call it while the stream is stopped."""
         for table in filter(StoredTable.exists, self._tables):
-            table.compact(*(column for column in table.read().columns if column == "received_at"))
+            table.compact()
+
+    def result(
+        self, area: Area, suffix: str = "", keys: Sequence[str] = (), partitioning: Partitioning | None = None
+    ) -> StoredTable:
+        """A table that the job publishes, named after it."""
+        model = f"{self.name}_{suffix}" if suffix else self.name
+        self._results[area, model] = self.warehouse.table(area, model, keys, partitioning)
+        self._tables.append(self._results[area, model])
+        return self._tables[-1]
 
-    def table(self, area: Area, suffix: str = "", keys: Sequence[str] = ()) -> StoredTable:
-        """One of the job's own tables, named after it."""
-        self._tables.append(self.warehouse.table(area, f"{self.name}_{suffix}" if suffix else self.name, keys))
+    def state(self, suffix: str, partitioning: Partitioning) -> StoredTable:
+        """A table that the job keeps for itself."""
+        self._tables.append(self.warehouse.table(OPERATIONS, f"{self.name}_{suffix}", partitioning=partitioning))
         return self._tables[-1]
 
-    def message_log(self, identity: Sequence[str] = ("event_id",)) -> MessageLog:
+    def message_log(
+        self, identity: Sequence[str] = ("event_id",), partitioning: Partitioning | None = None
+    ) -> MessageLog:
         """The job's own record of the messages that it has taken."""
-        return MessageLog(self.table(OPERATIONS, "messages"), identity)
+        return MessageLog(self.state("messages", partitioning or by_receipt_month()), identity)
 
     def _apply_numbered(self, batch: DataFrame, number: int) -> None:
         # A stream that has lost its checkpoint counts from zero again, but under a new id.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             self.apply(batch, f"{stream_id}-{number}")
+        self.publish()

@@ -35,7 +35,7 @@ class CurrentFundNav(StreamJob):
         super().__init__(warehouse)
         self._settings = settings
         self._messages = self.message_log()
-        self._positions = self.table(GOLD, keys=FUND)
+        self._positions = self.result(GOLD, keys=FUND, partitioning=warehouse.by_hash("fund_name"))
         if not self._positions.exists():
             self._positions.replace(self._position(self._days(history)))
 
@@ -79,8 +79,9 @@ class ScaledCompanyNav(StreamJob):
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
         super().__init__(warehouse)
         self._settings = settings
-        self._messages = self.message_log(MESSAGE_OF_EITHER_FEED)
-        self._allocations = self.table(GOLD, keys=REPORT)
+        by_fund = warehouse.by_hash("fund_name")
+        self._messages = self.message_log(MESSAGE_OF_EITHER_FEED, by_fund)
+        self._allocations = self.result(GOLD, keys=REPORT, partitioning=by_fund)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         day = F.col("transaction_date")
@@ -89,7 +90,7 @@ class ScaledCompanyNav(StreamJob):
         fresh = named(self._messages.admit(events, label)).where(moves_nav())
         touched = fresh.groupBy(*FUND).agg(F.min(day).alias("since"))
 
-        log = self._messages.read()
+        log = self._messages.read(only=touched)
         fund_events = attach(log.where(F.col("feed") == "fund"), touched, FUND, "semi")
         company_events = attach(log.where(F.col("feed") == "company"), touched, FUND, "semi", day >= F.col("since"))
         fund_nav = fact_fund_nav(fund_days(fund_events), self._settings)

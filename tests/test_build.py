@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from stakebook.jobs import JOBS
 from stakebook.plans.build import CHECK_RESULTS, Build
 from stakebook.plans.layers import AREAS, GOLD_TABLES, VIEWS
 from stakebook.plans.loading import run_load_fund_files
 from stakebook.plans.publishing import run_dim_funds
 from stakebook.quality.profiling import run_unreadable_values
 from stakebook.reports.company_nav import run_company_nav_statement
+from stakebook.settings import Settings
 from stakebook.sources.tables import FUND_COLUMNS, read_table
 from stakebook.storage.targets import GOLD, OPERATIONS, Target
 from tests.support import assert_same_rows, expected, failing, records, tuples, write_tables
@@ -57,6 +59,34 @@ def test_a_new_build_replaces_the_old_one(spark, warehouse, data_dirs):
         assert_same_rows(records(warehouse.read(AREAS[model], model)), expected(model, data_dirs["awkward"]))
 
 
+def test_a_build_does_not_resume_with_other_settings_or_input(spark, warehouse, data_dirs):
+    source = partial(read_table, spark, data_dirs["awkward"])
+    Build(warehouse, source, build_id="night").run([])
+    with pytest.raises(ValueError, match="other settings"):
+        Build(warehouse, source, Settings(fiscal_start_month=4), "night")
+    with pytest.raises(ValueError, match="another company_extract"):
+        Build(warehouse, lambda table: source(table).offset(int(table == "company_extract")), build_id="night")
+
+
+def test_a_view_job_leaves_a_stored_seed_alone(spark, warehouse, data_dirs):
+    loaded = run_load_fund_files(spark, data_dirs["awkward"], warehouse).count()
+    assert JOBS["stage_fund_events"](spark, data_dirs["awkward"], warehouse).count() == loaded
+
+
+def test_files_read_in_splits_load_as_their_texts_do(cluster, data_dirs, tmp_path):
+    deliveries = records(read_table(cluster, data_dirs["ordinary"], "extract_files"))
+    for kind in ("fund", "company"):
+        (tmp_path / kind).mkdir()
+        for delivery in (each for each in deliveries if each["extract_kind"] == kind):
+            (tmp_path / kind / f"{delivery['file_id']}.csv").write_bytes((delivery["csv_text"] or "").encode())
+    cluster.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    assert any(len(delivery["csv_text"] or "") > 3 * 8192 for delivery in deliveries)
+
+    loaded = JOBS["load_files_by_header"](cluster, "", folders=[f"{tmp_path}/fund", f"{tmp_path}/company"])
+    wanted = [dict(list(row.items())[1:]) for row in expected("load_files_by_header", data_dirs["ordinary"])]
+    assert_same_rows(records(loaded.drop("file_id")), wanted)
+
+
 def test_other_targets_leave_production_alone(spark, warehouse, data_dirs):
     production = replace(warehouse, target=Target("prod"))
     wanted = tuples(run_dim_funds(spark, data_dirs["awkward"], production))

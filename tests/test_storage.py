@@ -1,11 +1,13 @@
 """Stored tables, catalog names and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stakebook.storage import tables
-from stakebook.storage.files import materialize, scratch_scope, shared_folder
+from stakebook.storage.files import is_finished, materialize, scratch_scope, shared_folder
 from stakebook.storage.tables import StoredTable
 from stakebook.storage.targets import GOLD, OPERATIONS, SEEDS, SILVER, Target
 from stakebook.storage.warehouse import Warehouse
@@ -29,15 +31,39 @@ def test_upserts_replace_whole_keys_and_can_remove_them(spark, tmp_path, rows):
     assert before.count() == 5
 
 
-def test_many_upserts_are_folded_into_one_copy(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
-    table = StoredTable(spark, str(tmp_path), keys=["k"])
-    for number, key in enumerate("aba"):
-        table.upsert(rows((key, number)), label=f"batch-{number}")
+def test_many_upserts_are_folded_and_their_removals_last(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AT", 2)
+    table = warehouse.table(GOLD, "things", ["k"], warehouse.by_hash("k"))
+    table.replace(rows(("c", 7), ("d", 8)))
+    for number, key in enumerate("abab"):
+        table.upsert(rows((key, number)), f"batch-{number}", replacing=rows(*[("c", 0)] * (number == 0)))
     table.upsert(rows(("a", 99)), label="batch-2")
 
-    assert table.changes()[-1].kind == "full"
-    assert tuples(table.read()) == [("a", 2), ("b", 1)]
+    assert [change.kind for change in table.changes()] == ["full", "upsert"]
+    assert tuples(table.read()) == tuples(warehouse.publish_stored(GOLD, "things", table)) == [("a", 2), ("b", 3), ("d", 8)]
+    table.compact()
+    assert len(table.changes()) == 1 and tuples(table.original()) == [("c", 7), ("d", 8)]
+
+
+def test_a_batch_costs_no_more_as_the_history_grows(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AT", 3)
+    table = warehouse.table(SILVER, "log", partitioning=warehouse.by_hash("k"))
+    for number in range(20):
+        table.append(rows((f"key {number}", number)), f"batch-{number}")
+    assert tuples(table.append(rows(("replayed", 0)), "batch-4")) == [("key 4", 4)]
+    assert tuples(table.read(), "v") == list(zip(range(20)))
+
+    probed = []
+    monkeypatch.setattr(tables, "is_finished", lambda spark, path: probed.append(path) or is_finished(spark, path))
+    near = table.read(only=rows(("key 7", 0))).select("v", F.input_file_name()).collect()
+    assert len(probed) == 4
+    assert 7 in dict(near) and len({Path(file).parent.name for _, file in near}) == 1
+
+
+def test_another_number_of_buckets_loses_no_row(warehouse, rows):
+    warehouse.table(SILVER, "log", partitioning=warehouse.by_hash("k")).append(rows(*((str(n), n) for n in range(9))))
+    table = warehouse.table(SILVER, "log", partitioning=replace(warehouse, buckets=5).by_hash("k"))
+    assert tuples(table.read(rows(("3", 0), ("8", 0)), by=["k"])) == [("3", 3), ("8", 8)]
 
 
 def test_a_label_is_written_once(spark, tmp_path, rows):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stakebook.jobs import JOBS
-from stakebook.sources.csv_files import FUND_LAYOUT, read_inbox
+from stakebook.sources.csv_files import FUND_LAYOUT, watch_inbox
 from stakebook.sources.tables import FUND_COLUMNS, stream_table, table_path
 from stakebook.storage.tables import StoredTable
+from stakebook.storage.targets import OPERATIONS
 from stakebook.streaming.deliveries import ReportDeliveries
-from stakebook.streaming.inbox import InboxLoader
+from stakebook.streaming.inbox import FolderLoader
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, deliver, expected, frame, records, tuples, write_tables
 
@@ -72,6 +73,7 @@ def test_a_stream_that_starts_over_loses_and_repeats_nothing(spark, warehouse, t
         job.name = f"attempt_{part}"
         reports = job.catch_up(stream_table(spark, str(tmp_path), "company_feed"))
     assert_same_rows(records(reports), expected("stream_company_reports", tmp_path))
+    assert tuples(warehouse.read(OPERATIONS, "company_report_deliveries")) == tuples(reports)
 
 
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
@@ -81,10 +83,10 @@ def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
 
 def test_csv_files_are_picked_up_as_they_land_whatever_their_date(spark, warehouse, tmp_path):
     text = ",".join(FUND_COLUMNS) + "\nOak,10,Call,1,1/1/2021,5,,,\ncut off"
-    loader = InboxLoader(warehouse)
-    query = loader.start(read_inbox(spark, str(tmp_path), FUND_LAYOUT, streaming=True), every="100 milliseconds")
+    loader = FolderLoader(warehouse, FUND_LAYOUT)
+    query = loader.start(watch_inbox(spark, str(tmp_path)), every="100 milliseconds")
     try:
-        for name, content in {"first.csv": text, "again.csv": text, "other.csv": text.replace(",5,", ",7,")}.items():
+        for name, content in {"first.csv": text, "a [2].csv": text, "other.csv": text.replace(",5,", ",7,")}.items():
             # Spark ignores hidden files, so the file appears whole.
             (tmp_path / ".landing").write_text(content)
             if name == "other.csv":

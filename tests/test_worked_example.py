@@ -14,7 +14,7 @@ from stakebook.models.valuations import HIGHEST_AMOUNT, company_valuations
 from stakebook.plans.layers import GOLD_TABLES
 from stakebook.reports.company_nav import company_nav_to_the_cent
 from stakebook.reports.fund_nav import fund_nav_on_transaction_dates
-from stakebook.sources.csv_files import LAYOUTS, read_csv_extract
+from stakebook.sources.csv_files import LAYOUTS, accepted_records, read_lines
 from tests.support import frame, tuples
 
 EXTRACTS = {
@@ -23,7 +23,7 @@ fund_name, fund_size ,transaction_type,transaction_index,transaction_date, trans
 Oak," 1,000 ",Commitment,1,30/12/2020," 100.00 ",Buyout,Arden,North
 Oak," 2,000 ",Commitment,1,31/12/2020," 100.00 ",Buyout,Arden,North
 Oak," 2,000 ",Valuation,1,31/12/2020," 120.00 ",Buyout,Arden,North
-oak ," 2,000 ",Valuation,1.000021,31/12/2020," 100.00 ",Buyout,ARD,North
+oak ," 2,000 ",Valuation,1.25,31/12/2020," 100.00 ",Buyout,ARD,North
 Oak," 2,000 ",Call,1,15/1/2021," 30.00 ",Buyout,Arden,North
 Oak," 2,000 ",Distribution,1,11/02/2021,"-30.00 ",Buyout,Arden,North
 Oak," 2,000 ",Valuation,1,31/03/2021," 140.00 ",Buyout,Arden,North
@@ -56,7 +56,8 @@ def csv_files(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def book(spark, csv_files):
-    return Book(spark, {each.table: read_csv_extract(spark, path, each) for each, path in zip(LAYOUTS, csv_files)}.get)
+    lines = {layout: read_lines(spark, path, layout) for layout, path in zip(LAYOUTS, csv_files)}
+    return Book(spark, {layout.table: accepted_records(lines[layout], layout) for layout in LAYOUTS}.get)
 
 
 def test_fund_nav_has_the_first_day_of_each_value(book):
@@ -151,6 +152,30 @@ def test_the_command_line_builds_from_csv(spark, csv_files, tmp_path, capsys):
     assert tuples(spark.table("gold_dev__cli.dim_funds"), "fund_name") == [("OAK",), ("UNKNOWN",), (YEW,)]
 
 
+def test_the_command_line_binds_columns_by_name_and_quarantines_damage(spark, csv_files, tmp_path):
+    # The damage to these files is made up for the test.
+    swapped = "Fund_Name,transaction_amount,transaction_type,transaction_index,transaction_date,fund_size"
+    files = {
+        "swapped.csv": f"{swapped},sector,country,region\nOak,5,Valuation,1,1/1/2021,1000000,,,\n"
+        'Oak,7,Call,1,2/1/2021\nOak,125,Call,1,3/1/2021,1000000,,,"Nor',
+        "misnamed.csv": f"{swapped},sector,country,country\nElm,9,Valuation,1,1/1/2021,10,,,",
+    }
+    (tmp_path / "funds").mkdir()
+    for name, text in files.items():
+        (tmp_path / "funds" / name).write_text(text)
+    where = ["--root", str(tmp_path / "warehouse"), "--target", "ci_dev", "--ci-schema", "damage"]
+    main(["build", "--csv", str(tmp_path / "funds"), csv_files[1], *where, "--only", "fact_fund_nav"])
+
+    assert tuples(spark.table("gold_dev__damage.fact_fund_nav"), "fund_name", "nav") == [("OAK", 5)]
+    rejected = tuples(spark.table("operations_dev__damage.rejected_lines"), "file_name", "record_number", "problem")
+    assert [(name.rpartition("/")[2], *rest) for name, *rest in rejected] == [
+        ("misnamed.csv", 0, "bad_header"),
+        ("misnamed.csv", 1, "bad_header"),
+        ("swapped.csv", 2, "wrong_field_count"),
+        ("swapped.csv", 3, "bad_quotes"),
+    ]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
     main(["list"])
     assert "fund_nav_daily" in capsys.readouterr().out
