@@ -74,13 +74,17 @@ def logistic(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
+def _gain(pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    return pull**2 / (weight + _RIDGE)
+
+
 def _grow(features: np.ndarray, pull: np.ndarray, weight: np.ndarray, depth: int) -> Tree:
     total_pull, total_weight = pull.sum(), weight.sum()
-    best_gain, best = total_pull**2 / (total_weight + _RIDGE) + 1e-6, None
+    best_gain, best = _gain(total_pull, total_weight) + 1e-6, None
     for feature in range(features.shape[1] if depth else 0):
         values, group = np.unique(features[:, feature], return_inverse=True)
         low_pull, low_weight = (np.cumsum(np.bincount(group, amounts))[:-1] for amounts in (pull, weight))
-        gains = low_pull**2 / (low_weight + _RIDGE) + (total_pull - low_pull) ** 2 / (total_weight - low_weight + _RIDGE)
+        gains = _gain(low_pull, low_weight) + _gain(total_pull - low_pull, total_weight - low_weight)
         if len(gains) and gains.max() > best_gain:
             best_gain, best = gains.max(), (float(values[gains.argmax() :][:2].mean()), feature)
     if best is None:

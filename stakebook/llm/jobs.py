@@ -72,10 +72,13 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
     found = Detector.fit(made_up_examples(spark)).find(read_corpus_table(spark, data_dir, "documents"))
     return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
         "doc_id",
-        *(F.expr(f"size(filter(base, span -> span.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in KINDS),
+        *map(counted, KINDS),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
@@ -101,7 +104,8 @@ def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), corpus_vocabulary())
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_repeats: int) ->
     cap = max_repeats * F.col("source_size")
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     levels = [_words_per_weight(sources, cap, Fraction(budget) * total) for budget in budgets]
-    by_budget = sources.select("*", F.explode(F.map_from_arrays(F.lit(budgets), F.lit(levels))).alias("budget", "level"))
+    level_of = F.map_from_arrays(F.lit(budgets), F.lit(levels))
+    by_budget = sources.select("*", F.explode(level_of).alias("budget", "level"))
     aimed = by_budget.select("budget", "source", "source_size", F.least(cap, F.expr("level * weight")).alias("target"))
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     return aimed.withColumns({"passes": passes, "missing": F.col("target") - passes * F.col("source_size")})

@@ -93,7 +93,7 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
 
 
 def _window_for(points: DataFrame, places: DataFrame, count: int, target_recall: float) -> tuple[int, float]:
-    """The narrowest window in which some curve holds `target_recall` of the sample's true neighbours, and its recall."""
+    """The narrowest window that finds `target_recall` of the sample's true neighbours, and its recall."""
     scan = partial(_scan_batches, _sample(points.where("stored = 0"), RECALL_SAMPLE), count)
     truth = _ranked(points.where("stored = 1").mapInArrow(scan, _FOUND), count)
     asking = places.where("stored = 0").selectExpr("vec_id AS query_id", "curve", "place AS origin")
@@ -110,10 +110,8 @@ def _window_for(points: DataFrame, places: DataFrame, count: int, target_recall:
 def _search_windows(points: DataFrame, places: DataFrame, count: int, window: int, block_size: int) -> DataFrame:
     """The best `count` of each part of a query's window that lies in one block."""
     placed = places.join(points, ["vec_id", "stored"])
-    asked = placed.where("stored = 0").withColumn(
-        "block",
-        F.expr(f"explode(sequence(greatest(place - {window}, 0) div {block_size}, (place + {window}) div {block_size}))"),
-    )
+    reached = F.expr(f"sequence(greatest(place - {window}, 0) div {block_size}, (place + {window}) div {block_size})")
+    asked = placed.where("stored = 0").withColumn("block", F.explode(reached))
     # Any number of queries may crowd around one block. They are dealt into groups, each with a copy of the block.
     loads = asked.groupBy("curve", "block").agg(F.ceil(F.count("*") / block_size).alias("groups"))
     asked = asked.join(loads, ["curve", "block"]).withColumn("group", F.pmod(F.xxhash64("vec_id"), F.col("groups")))
@@ -154,7 +152,8 @@ def _nearest(queries: pa.Table, held: pa.Table | pa.RecordBatch, count: int, all
 
     A matrix product rules out the rows that are surely farther, allowing for its rounding. The rest are measured.
     """
-    query_ids, ids, asked, rows = queries["vec_id"].to_numpy(), held["vec_id"].to_numpy(), _matrix(queries), _matrix(held)
+    query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries)
+    ids, rows = held["vec_id"].to_numpy(), _matrix(held)
     allowed = allowed & (query_ids[:, None] != ids)
     squares = np.square(asked).sum(axis=1)[:, None] + np.square(rows).sum(axis=1)
     rough, error = squares - 2 * asked @ rows.T, squares * 1e-12

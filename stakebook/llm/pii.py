@@ -1,6 +1,6 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Generators propose spans generously, boosted trees judge each by its format and context, and a calibrated threshold for
+Generators propose spans generously, boosted trees score each by its format and context, and a calibrated threshold for
 each kind selects. The trees are compiled into a column expression, so no Python runs on the executors.
 """
 
@@ -49,54 +49,65 @@ class Detector:
         margins = sum(tree.apply(values) for tree in trees)
         slope, intercept = calibrate(margins[held_out], labels[held_out])
         probabilities = logistic(slope * margins + intercept)
-        of_kind = {kind: held_out & (kinds == number) for number, kind in enumerate(KINDS, 1)}
-        thresholds = {kind: threshold_for(probabilities[rows], labels[rows], precision) for kind, rows in of_kind.items()}
-        return cls(trees, slope, intercept, thresholds)
+        of_kind = (held_out & (kinds == number) for number in range(len(KINDS)))
+        thresholds = [threshold_for(probabilities[rows], labels[rows], precision) for rows in of_kind]
+        return cls(trees, slope, intercept, dict(zip(KINDS, thresholds)))
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Every row's `DOCUMENT` and its `spans`, by kind and then start: `kind`, `start`, `end`, `base`, `probability`.
+        """Every row's `DOCUMENT` and its `spans`, by kind and start: `kind`, `start`, `end`, `base`, `probability`.
 
         Offsets are in code points, and the end is exclusive. Base spans always stay. Any other is selected if it
         reaches its threshold and does not lie within another selected span. Null and empty texts have no spans.
         Repeated rows are repeated, a null id is like any other, and other columns are ignored.
         """
-        named = features()
-        # Going through a generator makes Spark compute each feature once, and not again at every node of every tree.
-        once = F.inline(F.array(F.struct(*(feature.alias(name) for name, feature in named.items()))))
-        margin = F.expr(" + ".join(tree.sql(list(named)) for tree in self.trees))
-        probability = F.when(F.col("base"), 1.0).otherwise(1 / (1 + F.exp(-(self.slope * margin + self.intercept))))
-        scored = candidates(docs).select("*", once)
-        scored = scored.select(*ROW, "kind", "start", "end", "base", probability.alias("probability"))
-
-        threshold = F.try_element_at(F.lit([self.thresholds[kind] for kind in KINDS]), _kind_number().cast("int"))
-        judged = scored.withColumn("selected", F.col("base") | (F.col("probability") >= threshold))
-        outer_first = Window.partitionBy(*ROW).orderBy("start", F.desc("end"), F.desc("base"), F.desc("probability"), "kind")
-        covered_to = F.max(F.when(F.col("selected"), F.col("end"))).over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
-        stays = F.col("base") | F.col("selected") & (F.col("end") > F.coalesce(covered_to, F.lit(0)))
-
         span = F.struct("kind", "start", "end", "base", "probability").alias("span")
-        chosen = judged.select(*ROW, F.when(stays, F.struct(_kind_number(), span)).alias("chosen"))
-        return chosen.groupBy(*ROW).agg(F.sort_array(F.collect_list("chosen"))["span"].alias("spans")).drop("row")
+        found = self._gathered(docs, F.when(F.col("base") | F.col("extends"), F.struct(_kind_number(), span)))
+        return found.withColumn("spans", F.col("spans.span"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """Every row's `doc_id`, and its `text` with each span replaced by its kind, as in [EMAIL]. Null becomes empty."""
-        found = self.find(docs).where(F.size("spans") > 0).dropDuplicates(DOCUMENT)
-        by_start = F.expr("sort_array(transform(spans, span -> struct(span.start, span.end, span.kind)))")
-        joined = attach(keyed_texts_of(docs), found.withColumn("spans", by_start), DOCUMENT, "left")
-        return joined.select("doc_id", F.coalesce(_redacted(F.col("text"), F.col("spans")), "text").alias("text"))
+        """Every row's `doc_id`, and its `text` with each span replaced by its kind, as in [EMAIL].
 
+        Spans that overlap are replaced together, by the kind of the first. A null text becomes empty.
+        """
+        cut = F.when(F.col("extends"), F.struct("end", "start", "covered_to", "kind"))
+        found = self._gathered(docs, cut).where(F.size("spans") > 0).dropDuplicates(DOCUMENT)
+        joined = attach(keyed_texts_of(docs), found, DOCUMENT, "left")
+        # Unlike a text, an array of its characters can be cut anywhere without being read from its start.
+        spelt = joined.withColumn("characters", F.when(F.col("spans").isNotNull(), F.split("text", "")))
 
-def _kind_number() -> Column:
-    return F.array_position(F.lit(list(KINDS)), F.col("kind"))
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice("characters", start + 1, end - start), "")
 
+        def replaced(span: Column) -> Column:
+            marked = F.concat(between(span.covered_to, span.start), F.format_string("[%S]", span.kind))
+            return F.when(span.start >= span.covered_to, marked)
 
-def _redacted(text: Column, spans: Column) -> Column:
-    """Spans that overlap are replaced together, by the kind of the first."""
+        rest = between(F.array_max("spans.end"), F.size("characters"))
+        redacted = F.concat(F.array_join(F.transform("spans", replaced), ""), rest)
+        return spelt.select("doc_id", F.coalesce(redacted, "text").alias("text"))
 
-    def past(so_far: Column, span: Column) -> Column:
-        marked = F.concat(text.substr(so_far.end + 1, span.start - so_far.end), F.format_string("[%S]", span.kind))
-        written = F.concat(so_far.written, F.when(span.start >= so_far.end, marked).otherwise(""))
-        return F.struct(written.alias("written"), F.greatest(so_far.end, span.end).alias("end"))
+    def _gathered(self, docs: DataFrame, item: Column) -> DataFrame:
+        """Per row the sorted `spans`, an `item` for each candidate where that is not null.
 
-    nothing = F.struct(F.lit("").alias("written"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(spans, nothing, past, lambda done: F.concat(done.written, F.substr(text, done.end + 1)))
+        A candidate `extends` what is redacted if it is selected and ends after what those before it have `covered_to`.
+        """
+        threshold = F.get(F.lit([self.thresholds[kind] for kind in KINDS]), _kind_number())
+        selected = F.col("base") | (F.col("probability") >= threshold)
+        outer_first = Window.partitionBy(*ROW).orderBy("start", *map(F.desc, ("end", "base", "probability")), "kind")
+        reached = F.max(F.when(selected, F.col("end"))).over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
+        judged = self._scored(docs).withColumn("covered_to", F.coalesce(reached, F.lit(0)))
+        judged = judged.withColumn("extends", selected & (F.col("end") > F.col("covered_to")))
+        return judged.groupBy(*ROW).agg(F.sort_array(F.collect_list(item)).alias("spans")).drop("row")
+
+    def _scored(self, docs: DataFrame) -> DataFrame:
+        named = features()
+        # Going through a generator makes Spark compute each feature once, and not again at every node of every tree.
+        once = F.inline(F.array(F.struct(*(feature.alias(name) for name, feature in named.items()))))
+        margin = F.expr(" + ".join(tree.sql(list(named)) for tree in self.trees))
+        probability = F.when(F.col("base"), 1.0).otherwise(1 / (1 + F.exp(-(self.slope * margin + self.intercept))))
+        described = candidates(docs).select("*", once)
+        return described.select(*ROW, "kind", "start", "end", "base", probability.alias("probability"))
+
+
+def _kind_number() -> Column:
+    return (F.array_position(F.lit(list(KINDS)), F.col("kind")) - 1).cast("int")

@@ -12,21 +12,28 @@ EXAMPLES = "doc_id long, text string, spans array<struct<kind: string, start: lo
 
 # In a format, # is a digit, N a digit from 2 to 9, H a hexadecimal digit, W a word, and L the Luhn check digit.
 _PERSONAL_FORMATS = {
-    "email": ["W [at] W [dot] com", "W(at)W.org", "W.W at W dot net", "W## {at} W {dot} de", "W @ W.com", "W[at]W.W.uk"],
+    "email": ["W [at] W [dot] com", "W(at)W.org", "W.W at W dot net", "W#{at}W{dot}de", "W @ W.com", "W[at]W.W.uk"],
     "ip": ["2HHH:HHH:HHHH:HHHH:HHHH:HHHH:HHH:HHHH", "2HHH:HHH::HHHH:HH", "fe80::HHHH:HHHH:HHH:HHHH", "2HHH:HHHH:H::H"],
-    "card": ["4###.####.####.###L", "5###/####/####/###L", "37##_######_####L", "4##############L", "6011 - #### - #### - ###L"],
+    "card": [
+        *("4###.####.####.###L", "5###/####/####/###L", "37##_######_####L"),
+        *("4##############L", "6011 - #### - #### - ###L"),
+    ],
     "phone": ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N# #### ####", "0N ## ## ## ##", "0N##/#######"],
 }
 _OTHER_FORMATS = [
     *("W at W.com", "W at www.W.org", "W at W.W"),
     *("1#:##", "0#:##:##", "N:N", "HH:HH:HH:HH:HH:HH", "N##.#.####.##", "1#.#.#####.###"),
     *("20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "19##-20##", "20## 20## 20## 20##", "20##-0#-1# 1#"),
-    *("N##", "N###", "N####", "N#####", "N#.##", "N##.######", "N# ### ###", "N##.###.###", "1# 2# 3# 4# 5#", "N##-N##"),
+    *("N##", "N###", "N####", "N#####", "N#.##", "N##.######"),
+    *("N# ### ###", "N##.###.###", "1# 2# 3# 4# 5#", "N##-N##"),
     *("978-#-###-#####-#", "1#########", "1############", "N###############", "#################", "+# ###", "+#.##"),
 ]
 
 # Formats that only the words before them can settle.
-_UNCLEAR_FORMATS = {"phone": ["N#########", "N## ### ####", "N##-####", "N##-###-####"], "card": ["4### #### #### ####"]}
+_UNCLEAR_FORMATS = {
+    "card": ["4### #### #### ####"],
+    "phone": ["N#########", "N## ### ####", "N##-####", "N##-###-####"],
+}
 
 _LEAD_INS = {
     "email": ["Email:", "write to", "you can reach me on", "Contact", "send it to"],

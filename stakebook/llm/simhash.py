@@ -88,7 +88,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 
-def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+def close_fingerprints(
+    distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Links from a `fingerprint` to an `other` that connect exactly those which chains of close pairs connect.
 
     Each batch of verified pairs is reduced to a spanning forest, so a dense group does not give all its pairs.

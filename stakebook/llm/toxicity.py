@@ -59,7 +59,7 @@ def train_toxicity(
 
 
 def toxicity_score(model: SubwordModel, text: str = "text") -> Column:
-    """How likely the column `text` is toxic, from 0 to 1. Null and empty texts get the score of a text without words."""
+    """How likely the column `text` is toxic, from 0 to 1. Null, empty and wordless texts all score the same."""
 
     def score(texts: pa.Array) -> pa.Array:
         slices = in_slices([pa.record_batch({"text": texts})], _SLICE_BYTES)

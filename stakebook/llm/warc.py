@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stakebook.llm import task_files
 from stakebook.llm.batches import runs_of_size
@@ -38,7 +39,9 @@ _STORED_BYTES_PER_BATCH = 4 << 20
 _INDEXED = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri"}
 _READ = {**_INDEXED, "date": "warc-date", "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to"}
 _INDEX = pa.schema({"offset": pa.int64(), "length": pa.int64(), **dict.fromkeys(_INDEXED, pa.string())})
-_RECORD = {"file": "string", "offset": "long", **dict.fromkeys([*_READ, "http_headers"], "string"), "payload": "binary"}
+_RECORD = pa.schema(
+    {"file": "string", "offset": "int64", **dict.fromkeys([*_READ, "http_headers"], "string"), "payload": "binary"}
+)
 
 
 def write_archives(
@@ -66,9 +69,8 @@ def write_archives(
         # Stored, its size is known: few repeated payloads are broadcast, and then no page is shuffled.
         originals = materialize(ends.where("original < last").drop("last"))
         revisit = F.col("original") < F.col("page_id")
-        records = digested.join(originals, "digest", "left").withColumns(
-            {"original": F.when(revisit, F.col("original")), "payload": F.when(revisit, b"").otherwise(F.col("payload"))}
-        )
+        records = digested.join(originals, "digest", "left").withColumn("original", F.when(revisit, F.col("original")))
+        records = records.withColumn("payload", F.when(revisit, b"").otherwise(F.col("payload")))
         written = records.mapInArrow(partial(_write_archive, f"{folder}/archives", captured_at), "path string")
         return write_and_reread(written, f"{folder}/manifest")
 
@@ -94,7 +96,16 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.parquet(f"{folder}/manifest").where("sections > 0")
     sections = manifest.selectExpr("file", "explode(sequence(0, sections - 1)) AS section")
     read = partial(_read_sections, f"{absolute(spark, folder)}/archives")
-    return sections.repartition(shuffle_partitions(sections)).mapInArrow(read, ", ".join(map(" ".join, _RECORD.items())))
+    return sections.repartition(shuffle_partitions(sections)).mapInArrow(read, from_arrow_schema(_RECORD))
+
+
+def read_record(archive: pa.NativeFile, offset: int, length: int) -> dict:
+    """The one record that an index entry points to."""
+    stream = io.BytesIO(zlib.decompress(archive.read_at(length, offset), _GZIP))
+    header = read_header(stream)
+    http_headers, payload = split_block(header, stream.read(int(header.fields["content-length"])))
+    fields = {column: header.fields.get(field) for column, field in _READ.items()}
+    return {"offset": offset, **fields, "http_headers": http_headers, "payload": payload}
 
 
 def page_id_of(record_id: str) -> Column:
@@ -147,8 +158,8 @@ def _normalize(
             for entries in batched(_copy_records(stored, sink, level, errors), records_per_section):
                 index.write_table(pa.Table.from_pylist(entries, _INDEX), row_group_size=records_per_section)
                 sections.append(len(entries))
-        counts = {"records": [sum(sections)], "sections": [len(sections)]}
-        yield pa.record_batch({"source": [source], "file": [name], **counts, "error": pa.array(errors or [None], "str")})
+        outcome = {"records": [sum(sections)], "sections": [len(sections)], "error": pa.array(errors or [None], "str")}
+        yield pa.record_batch({"source": [source], "file": [name], **outcome})
 
 
 def _copy_records(stored: pa.NativeFile, sink: pa.NativeFile, level: int, errors: list[str]) -> Iterator[dict]:
@@ -170,23 +181,13 @@ def _copy_records(stored: pa.NativeFile, sink: pa.NativeFile, level: int, errors
 
 
 def _read_sections(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({column: kind.replace("long", "int64") for column, kind in _RECORD.items()})
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         path = f"{folder}/{part['file']}"
         with task_files.open_file(_sidecar(path)) as sidecar, task_files.open_file(path) as archive:
             index = pq.ParquetFile(sidecar).read_row_group(part["section"], ["offset", "length"], use_threads=False)
             for start, end in runs_of_size(index["length"].to_numpy(), _STORED_BYTES_PER_BATCH):
                 records = [{"file": part["file"], **read_record(archive, **at)} for at in index[start:end].to_pylist()]
-                yield pa.RecordBatch.from_pylist(records, schema)
-
-
-def read_record(archive: pa.NativeFile, offset: int, length: int) -> dict:
-    """The one record that an index entry points to."""
-    stream = io.BytesIO(zlib.decompress(archive.read_at(length, offset), _GZIP))
-    header = read_header(stream)
-    http_headers, payload = split_block(header, stream.read(int(header.fields["content-length"])))
-    fields = {column: header.fields.get(field) for column, field in _READ.items()}
-    return {"offset": offset, **fields, "http_headers": http_headers, "payload": payload}
+                yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
 def _sidecar(path: str) -> str:

@@ -33,7 +33,8 @@ def passes(kind, value):
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 13 <= len(digits) <= 19 and sum([*digits[::2], *(sum(divmod(2 * d, 10)) for d in digits[1::2])]) % 10 == 0
+        luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 13 <= len(digits) <= 19 and luhn % 10 == 0
     return kind == "email" or 9 <= len(digits) <= 15
 
 
@@ -91,7 +92,7 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
         "Login from 2001:db8::8a2e:7334 with 4111.1111.1111.1111": "Login from [IP] with [CARD]",
         "+12025550143@example.org": "[PHONE]",
     }
-    harmless = ["Your order 202 555 0143 has shipped.", "On 2021-03-14 at 10:45:30, 1914-1918, 3.141592 and 12 500 000."]
+    harmless = ["Your order 202 555 0143 is ready.", "On 2021-03-14 at 10:45:30, 1914-1918, 3.141592 and 12 500 000."]
     rows = list(enumerate([*redactions, *harmless, None]))
     redacted = detector.redact(documents(spark, [*rows, rows[0]]))
     wanted = list(enumerate([*redactions.values(), *harmless, ""]))

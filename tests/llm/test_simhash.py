@@ -67,7 +67,9 @@ def test_a_dense_group_is_connected_exactly_by_few_links(cluster, distance):
     draw = random.Random(0)
     centres = [draw.getrandbits(64) for _ in range(20)]
     values = {centres[0] ^ draw.getrandbits(10) << 16 for _ in range(700)}
-    values |= {centre ^ sum(1 << bit for bit in draw.sample(range(64), n % 4)) for centre in centres for n in range(1, 12)}
+    for flips in [1, 2, 3] * 3:
+        values |= {centre ^ sum(1 << bit for bit in draw.sample(range(64), flips)) for centre in centres}
+    values |= set(centres[::2])
     values = signed(list(values)).tolist()
     links = close_fingerprints(frame(cluster, "fingerprint long", zip(values)), distance, block_size=16).collect()
     assert components(values, links) == close_groups(values, distance)
@@ -100,4 +102,5 @@ def test_no_documents(spark):
 
 def test_the_job_equals_brute_force(spark, corpus_dir):
     wanted = by_brute_force(table_rows(corpus_dir, "documents", "doc_id", "text"))
-    assert bag(run_near_duplicates(spark, corpus_dir), "*") == Counter((n, f"{v:016x}", first) for n, v, first in wanted)
+    in_hex = Counter((doc_id, f"{value:016x}", first) for doc_id, value, first in wanted)
+    assert bag(run_near_duplicates(spark, corpus_dir), "*") == in_hex

@@ -66,7 +66,8 @@ def test_prefix_doubling_alone_finds_all_but_the_ends_of_a_repeat(spark, monkeyp
     no_spans = spark.createDataFrame([], "doc_id long, text_key long, start int, end int")
     monkeypatch.setattr(substring_dedup, "_edge_spans", lambda *_: no_spans)
     rows = [(n, letters(1000, n) + letters(20_000, 9) + letters(1000, 2 + n)) for n in range(2)]
-    assert all(19_600 < row.n_bytes - len(row.kept) <= 20_000 for row in remove_repeats(documents(spark, rows)).collect())
+    for row in remove_repeats(documents(spark, rows)).collect():
+        assert 19_600 < row.n_bytes - len(row.kept) <= 20_000
 
 
 def test_no_documents(spark):

@@ -104,7 +104,8 @@ def test_single_documents_are_read_and_stray_files_are_not(spark, vocabulary, en
     (tmp_path / "shards" / "000000-lost-attempt.tokens.zst").write_bytes(b"half a file")
 
     wanted = read_token_store(spark, str(tmp_path), frame(spark, "doc_id long", [(7,), (31,), (31,), (99,)]))
-    assert bag(wanted, "doc_id", "token_ids") == {(n, np.array(encode(rows[n][1]), TOKEN).tobytes()): 1 for n in (7, 31)}
+    stored = {(n, np.array(encode(rows[n][1]), TOKEN).tobytes()): 1 for n in (7, 31)}
+    assert bag(wanted, "doc_id", "token_ids") == stored
     shard = Shard(pa.OSFile(str(tmp_path / "shards" / entry.file)))
     assert shard.tokens(20).tolist() == encode(rows[20][1])
     assert shard.content.frames_read <= 2

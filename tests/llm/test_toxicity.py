@@ -28,9 +28,9 @@ def model(spark):
 def test_bags_hold_the_ngrams_of_each_word():
     texts = ["Abcde, abcde!", "", "x é😀", "..."]
     words = [["abcde", "abcde"], [], ["x", "é😀"], []]
-    counts = [Counter(f"<{w}>"[i : i + n] for w in its for n in range(3, 7) for i in range(len(w) + 3 - n)) for its in words]
     bags = bags_of(texts, np.unique(distinct_ngrams(texts)[1]).astype(np.uint32))
-    for number, wanted in enumerate(counts):
+    for number, its in enumerate(words):
+        wanted = Counter(f"<{word}>"[i : i + n] for word in its for n in range(3, 7) for i in range(len(word) + 3 - n))
         assert sorted(bags.share[bags.text == number]) == sorted(n / wanted.total() for n in wanted.values())
 
 

@@ -22,7 +22,8 @@ PAGES = [
 
 
 def test_odd_pages_equal_the_sql(cluster, tmp_path):
-    pq.write_table(with_clashing_columns(frame(cluster, PAGE, [*PAGES, PAGES[0]])).toArrow(), tmp_path / "pages.parquet")
+    pages = with_clashing_columns(frame(cluster, PAGE, [*PAGES, PAGES[0]]))
+    pq.write_table(pages.toArrow(), tmp_path / "pages.parquet")
     assert_same_rows(records(run_web_archive(cluster, str(tmp_path))), by_sql("web_archive", str(tmp_path), "pages"))
 
 
@@ -39,8 +40,8 @@ def test_payloads_come_back_byte_for_byte(spark, tmp_path):
 
 
 def test_every_record_becomes_a_member_that_the_sidecar_points_to(spark, tmp_path):
-    written = [record_bytes({"WARC-Type": "resource", "WARC-Record-ID": f"<{n}>"}, prose(n, n).encode()) for n in range(24)]
-    written.append(b"WARC/1.0\r\nwarc-type: metadata\r\nNote: folded\r\n over lines\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n")
+    written = [record_bytes({"WARC-Record-ID": f"<{n}>"}, prose(n, n).encode()) for n in range(24)]
+    written.append(b"WARC/1.0\r\nwarc-type: metadata\r\nNote: on two\r\n lines\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n")
     whole = b"".join(written)
     # The last two archives are damaged on purpose.
     inputs = {
@@ -66,7 +67,8 @@ def test_every_record_becomes_a_member_that_the_sidecar_points_to(spark, tmp_pat
         members = [archive.read_bytes()[entry["offset"] :][: entry["length"]] for entry in index]
         assert list(map(gzip.decompress, members)) == written[: row.records]
         assert b"".join(members) == archive.read_bytes()
-    assert bag(read_records(spark, f"{tmp_path}/out"), "file") == Counter({(row.file,): row.records for row in manifest})
+    listed = Counter({(row.file,): row.records for row in manifest})
+    assert bag(read_records(spark, f"{tmp_path}/out"), "file") == listed
 
 
 def test_no_pages(spark, tmp_path):
