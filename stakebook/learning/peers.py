@@ -26,7 +26,7 @@ _UNITS = 1e18
 
 
 def sector_profiles(valuations: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per fund and sector, with the fund's `company_count` of companies with a sector and that one's `share`."""
+    """One row per fund and sector, with that sector's `share` of the fund's `company_count` classified companies."""
     classified = companies.where(F.col("sector") != NOT_APPLICABLE).select("company_id", "sector")
     holdings = attach(named(valuations).select(*HOLDING).distinct(), classified, ["company_id"])
     counts = materialize(holdings.groupBy("fund_name", "sector").count())
@@ -48,7 +48,8 @@ def fund_peer_groups(profiles: DataFrame, groups: int = 8) -> DataFrame:
     while True:
         measured = materialize(_squared_distances(profiles, members, groups).join(members, FUND, "left"))
         farthest = F.max(F.struct(least, "fund_name"))["fund_name"]
-        unsettled, used, outlier = measured.agg(F.avg((own > least).cast("int")), F.collect_set(nearest), farthest).first()
+        misplaced = F.avg((own > least).cast("int"))
+        unsettled, used, outlier = measured.agg(misplaced, F.collect_set(nearest), farthest).first()
         if not seeds or regrouped and unsettled <= UNSETTLED_SHARE:
             return measured.select("fund_name", "company_count", "peer_group", F.sqrt(own / _UNITS).alias("distance"))
         # A group that has lost all its funds starts again from the fund that is served worst.

@@ -44,8 +44,8 @@ def impute_company_sector(companies: DataFrame, events: DataFrame) -> DataFrame:
     vote = (F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))) * _VOTE_UNIT).cast("bigint").alias("vote")
     ballots = materialize(attach(sightings, priors, ["sector"]).select("clue", "sector", vote))
     # A common word is in many companies and speaks for many sectors, so the join is spread by their product.
-    holders, sectors = (rows.groupBy("clue").count() for rows in (clues, ballots))
-    expected = holders.join(sectors.toDF("clue", "sectors"), "clue").selectExpr("clue", "count * sectors AS output_rows")
+    sectors = ballots.groupBy("clue").agg(F.count("*").alias("sectors"))
+    expected = clues.groupBy("clue").count().join(sectors, "clue").selectExpr("clue", "count * sectors AS output_rows")
     votes = salted_join(clues, ballots, ["clue"], expected).drop("clue")
     fallback = labels.select("company_id", F.lit(commonest).cast("string").alias("sector"), F.lit(0).alias("vote"))
     candidates = votes.unionByName(fallback).groupBy("company_id", "sector")

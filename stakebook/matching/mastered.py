@@ -29,14 +29,13 @@ def company_nav_mastered(
     mended = attach(winners, certain, FUND, "left").withColumn("fund_name", F.coalesce("suggested_name", "fund_name"))
     valuations = mended.groupBy(*VALUATION_KEY).agg(F.max("winner")["valuation_amount"].alias("valuation_amount"))
 
-    grouped = attach(scaled_holdings(valuations, fund_nav), groups.select("company_id", "group_id"), ["company_id"], "left")
-    merged = grouped.groupBy("fund_name", "group_id", "nav_date").agg(
-        F.count("*").alias("id_count"), F.sum("company_nav").cast(TOTAL).alias("company_nav")
-    )
-    placed = attach(merged, places.select(F.col("entity_id").alias("group_id"), "country", "region"), ["group_id"], "left")
+    scaled = scaled_holdings(valuations, fund_nav)
+    line = ["fund_name", "group_id", "nav_date"]
+    grouped = attach(scaled, groups.select("company_id", "group_id"), ["company_id"], "left").groupBy(*line)
+    merged = grouped.agg(F.count("*").alias("id_count"), F.sum("company_nav").cast(TOTAL).alias("company_nav"))
+    placed = attach(merged, places.selectExpr("entity_id AS group_id", "country", "region"), ["group_id"], "left")
     flagged = flag_exists(placed, winners.withColumnRenamed("valuation_date", "nav_date"), REPORT, "delivered")
-    recovered = (~F.col("delivered")).alias("recovered")
-    return flagged.select("fund_name", "group_id", "nav_date", "country", "region", "id_count", "company_nav", recovered)
+    return flagged.selectExpr(*line, "country", "region", "id_count", "company_nav", "NOT delivered AS recovered")
 
 
 def run_company_nav_mastered(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

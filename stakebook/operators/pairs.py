@@ -21,7 +21,8 @@ def shared_group_pairs(members: DataFrame, group: str, member: str, block_size:
     # Two different blocks meet only once, so their pairs are put in order instead of being filtered.
     once = (F.col("_left_block") < F.col("_right_block")) | (left < right)
     pairs = _pair_up(members.dropna(subset=member), group, member, links, triangular=True).where(once)
-    return pairs.select("left", "right", F.least(left, right).alias("left_member"), F.greatest(left, right).alias("right_member"))
+    in_order = {"left_member": F.least(left, right), "right_member": F.greatest(left, right)}
+    return pairs.withColumns(in_order).drop("_left_block", "_right_block")
 
 
 def linked_group_pairs(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakebook.plans.build import Build
 from stakebook.plans.layers import AREAS, DOCUMENTATION, kind_of
+from stakebook.plans.publishing import counted
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import read_table
 from stakebook.storage.targets import OPERATIONS
@@ -31,7 +32,7 @@ def _columns_of(warehouse: Warehouse, model: str) -> DataFrame:
     area = AREAS[model]
     published, entry = warehouse.read(area, model), warehouse.spark.catalog.getTable(warehouse.name(area, model))
     names, types = (F.lit(list(values)) for values in zip(*published.dtypes))
-    columns = published.agg(F.count("*").alias("row_count")).select("row_count", F.posexplode(names).alias("place", "name"))
+    columns = counted(published).select("row_count", F.posexplode(names).alias("place", "name"))
     return columns.select(
         F.lit(model).alias("model"),
         F.lit(area.layer).alias("layer"),

@@ -89,9 +89,9 @@ DOCUMENTATION = {
         "The one valuation that counts for each fund, company and day.", _COMPANIES, tuple(valuations.VALUATION_KEY)
     ),
     "fund_ownership": Documentation(
-        "The investor's share of each fund by day: commitments so far over its size.", _FUNDS, ("fund_name", "asof_date")
+        "The investor's share of each fund by day: commitments over its size.", _FUNDS, ("fund_name", "asof_date")
     ),
-    "dim_date": Documentation("Calendar days with ISO, fiscal and business-day attributes.", ("holidays",), ("date_key",)),
+    "dim_date": Documentation("Days with their ISO, fiscal and business calendar.", ("holidays",), ("date_key",)),
     "dim_funds": Documentation("Each fund with its greatest size, sector and home.", _FUNDS, ("fund_key",)),
     "dim_company": Documentation("Each company id with its name, sector and home.", _COMPANIES, ("company_key",)),
     "fact_fund_nav": Documentation(
@@ -101,7 +101,7 @@ DOCUMENTATION = {
         "Company valuations times the investor's share, once for each earlier ownership day.", EXTRACTS
     ),
     "fact_company_nav_scaled": Documentation(
-        "Each fund's NAV spread over its companies by their valuations.", EXTRACTS, ("fund_key", "company_key", "nav_date")
+        "Fund NAV spread over companies by their valuations.", EXTRACTS, ("fund_key", "company_key", "nav_date")
     ),
     "fact_company_nav_compared": Documentation(
         "Company NAV by ownership and by scaling, side by side.", EXTRACTS, ("fund_name", "company_id", "nav_date")

@@ -93,10 +93,10 @@ def evaluate(suite: Suite, datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def outcome(dataset: str, check: Check, rows_checked: Column, failures: Column) -> Column:
     """A struct with the columns of `evaluate`. The counts of a dataset without rows are zero."""
-    labels = {"dataset": dataset, "column_name": check.column_name, "check_name": check.name, "severity": check.severity}
+    texts = {"dataset": dataset, "column_name": check.column_name, "check_name": check.name, "severity": check.severity}
     counts = {"rows_checked": rows_checked, "failures": failures}
     return F.struct(
-        *(F.lit(text).alias(name) for name, text in labels.items()),
+        *(F.lit(text).alias(name) for name, text in texts.items()),
         *(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()),
     )
 

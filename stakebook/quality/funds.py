@@ -59,13 +59,13 @@ def competing_fund_valuations(events: DataFrame) -> DataFrame:
         F.max_by(amount, reverse_rank).alias("rival_amount"),
     )
     chosen = F.col("winner.amount")
-    verdict = {
+    finding = {
         "chosen_amount": chosen,
         "policy_gap": (F.col("highest_amount") - chosen).cast(TOTAL),
         "index_tied": (F.col("winner.copies") > 1) | ~chosen.eqNullSafe(F.col("rival_amount")),
     }
     contested = days.where(F.col("valuation_date").isNotNull() & (F.col("row_count") > 1))
-    return contested.withColumns(verdict).drop("winner", "rival_amount")
+    return contested.withColumns(finding).drop("winner", "rival_amount")
 
 
 def repeated_cash_flows(events: DataFrame) -> DataFrame:

@@ -106,8 +106,9 @@ def fund_annual_returns(period_returns: DataFrame, settings: Settings = DEFAULTS
     new_year = F.make_date(year, F.lit(1), F.lit(1))
     opening, closing = F.date_sub(new_year, 1), F.make_date(year, F.lit(12), F.lit(31))
     start, end = F.greatest("start_date", opening), F.least("end_date", closing)
+    part = F.datediff(end, start) / F.datediff("end_date", "start_date")
     # A loss of more than everything has no even rate, and so cannot be split.
-    growth = F.nanvl(F.pow(1 + F.col("period_return"), F.datediff(end, start) / F.datediff("end_date", "start_date")), F.lit(None))
+    growth = F.nanvl(F.pow(1 + F.col("period_return"), part), F.lit(None))
     return by_year.groupBy("fund_name", "year").agg(
         F.min(start).alias("start_date"),
         F.max(end).alias("end_date"),

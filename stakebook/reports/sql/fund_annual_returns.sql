@@ -6,7 +6,8 @@ WITH period_days AS (
 ),
 parts AS (
     SELECT fund_name, year(day)::int AS year, min(day) AS first_day, max(day) AS last_day,
-           CASE WHEN period_return >= -1 OR count(*) = length THEN pow(1 + period_return, count(*) / length) END AS growth
+           CASE WHEN period_return >= -1 OR count(*) = length
+                THEN pow(1 + period_return, count(*) / length) END AS growth
     FROM period_days
     GROUP BY fund_name, year, period, period_return, length
 )

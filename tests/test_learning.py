@@ -44,7 +44,8 @@ def test_every_company_gets_a_train_sector(spark, warehouse, data_dirs, data):
         by_model = sum(row["predicted_sector"] == row["known_sector"] for row in held_out)
         by_habit = sum(learned.most_common(1)[0][0] == row["known_sector"] for row in held_out)
         assert by_model > max(2 * by_habit, 0.6 * len(held_out))
-        assert tuples(warehouse.read(OPERATIONS, "sector_model_accuracy")) == [(len(held_out), by_model / len(held_out))]
+        published = tuples(warehouse.read(OPERATIONS, "sector_model_accuracy"))
+        assert published == [(len(held_out), by_model / len(held_out))]
 
 
 def test_nothing_is_predicted_without_train_companies(spark, tmp_path):
@@ -131,7 +132,7 @@ def test_partitioning_does_not_sway_the_peer_groups(spark, cluster, data_dirs):
 
 def test_a_group_without_funds_is_refilled(spark, monkeypatch):
     shares = {f"F{number}": number / 20 for number in range(21)} | {"TWIN": 0.5, "TRIPLET": 0.5}
-    rows = [(fund, sector, 20, part) for fund, share in shares.items() for sector, part in zip("AB", (share, 1 - share))]
+    rows = [row for fund, share in shares.items() for row in [(fund, "A", 20, share), (fund, "B", 20, 1 - share)]]
     profiles = frame(spark, "fund_name string, sector string, company_count bigint, share double", rows)
     monkeypatch.setattr(peers, "_seed_funds", lambda *_: {"F10": 0, "TWIN": 1, "TRIPLET": 2})
     assert set(tuples(peers.fund_peer_groups(profiles, 3), "peer_group")) == {(0,), (1,), (2,)}
@@ -169,7 +170,8 @@ def test_the_witnesses_of_a_few_valuations(spark, tmp_path):
     companies = [*valued("Oak", "1", "Mining", "999", "1099"), *valued("Oak", "2", "Retail", "999", "799")]
     companies += [*valued("Elm", "1", "Mining", "999999"), *valued("Elm", "3", "Energy", "5")]
     companies += [*valued("Oak", "0", "N/A", "7"), *valued("Oak", "4", "Retail", "pending")]
-    data_dir = write_tables(tmp_path, {"company_extract": companies, "fund_extract": valued("Oak", "", "", "100", "110")})
+    funds = valued("Oak", None, None, "100", "110")
+    data_dir = write_tables(tmp_path, {"company_extract": companies, "fund_extract": funds})
     scores = defaultdict(list)
     for row in JOBS["valuation_anomaly_scores"](spark, data_dir).collect():
         scores[row.fund_name, row.company_id].append(row)
@@ -178,7 +180,8 @@ def test_the_witnesses_of_a_few_valuations(spark, tmp_path):
     shrunk = np.sqrt(3 / 4)
     assert [row.sector_deviation for row in scores["OAK", "1"] + scores["OAK", "2"]] == pytest.approx([0] * 4, abs=1e-4)
     assert [row.fund_deviation for row in scores["OAK", "1"]] == pytest.approx([0, 0], abs=1e-9)
-    assert [row.fund_deviation for row in scores["OAK", "2"]] == pytest.approx([np.log(8 / 11) / 0.1 / shrunk] * 2, 1e-4)
+    against_the_fund = np.log(0.8 / 1.1) / (0.1 * shrunk)
+    assert [row.fund_deviation for row in scores["OAK", "2"]] == pytest.approx([against_the_fund] * 2, rel=1e-4)
     (lone,) = scores["ELM", "1"]
     assert (lone.sector_deviation, lone.other_holders_deviation) == pytest.approx([np.log(1000) / shrunk] * 2)
     assert lone.is_suspect

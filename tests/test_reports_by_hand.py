@@ -62,7 +62,8 @@ def test_the_bridge_explains_a_quarter(report):
 
 def test_a_period_return_weighs_flows_by_their_time_in_the_fund(report):
     # The gain of 20 is earned on 100 + 30 * 60/90 - 60 * 30/90.
-    assert tuples(report("fund_period_returns", "fund_name = 'OAK'")) == [("OAK", DECEMBER, MARCH, 100, 90, -30, 20, 0.2)]
+    periods = report("fund_period_returns", "fund_name = 'OAK'")
+    assert tuples(periods) == [("OAK", DECEMBER, MARCH, 100, 90, -30, 20, 0.2)]
 
 
 def test_a_two_year_period_is_shared_by_its_years_and_the_future_is_left_out(report):
@@ -108,7 +109,8 @@ def test_concentration_of_three_to_one(report):
 
 def test_a_holding_is_still_held_if_it_is_in_the_last_report_with_or_without_an_amount(report):
     # Elm's last report has only the residual line.
-    assert tuples(report("holding_lifecycles"), "fund_name", "company_id", "last_amount", "last_reported", "still_held") == [
+    holdings = report("holding_lifecycles")
+    assert tuples(holdings, "fund_name", "company_id", "last_amount", "last_reported", "still_held") == [
         ("ELM", "1", 40, DECEMBER, False),
         ("OAK", "1", 300, MARCH, True),
         ("OAK", "2", 100, DECEMBER, False),

@@ -40,7 +40,8 @@ def test_many_upserts_are_folded_and_their_removals_last(warehouse, rows, monkey
     table.upsert(rows(("a", 99)), label="batch-2")
 
     assert [change.kind for change in table.changes()] == ["full", "upsert"]
-    assert tuples(table.read()) == tuples(warehouse.publish_stored(GOLD, "things", table)) == [("a", 2), ("b", 3), ("d", 8)]
+    published = warehouse.publish_stored(GOLD, "things", table)
+    assert tuples(table.read()) == tuples(published) == [("a", 2), ("b", 3), ("d", 8)]
     table.compact()
     assert len(table.changes()) == 1 and tuples(table.original()) == [("c", 7), ("d", 8)]
 

@@ -41,7 +41,8 @@ def test_a_refresh_that_stops_and_is_repeated_equals_a_build_over_everything(
     refresh.apply(feeds)
     assert spark.read.parquet(refresh.facts[SCALED].changes()[-1].path).isEmpty()
 
-    together = with_more_rows(spark, data_dir, tmp_path, {name: records(feed.distinct()) for name, feed in feeds.items()})
+    messages = {extract: records(feed.distinct()) for extract, feed in feeds.items()}
+    together = with_more_rows(spark, data_dir, tmp_path, messages)
     for model in (*VIEWS, *GOLD_TABLES):
         wanted = expected(model, together)
         assert_same_rows(records(spark.sql(f"FROM {warehouse.name(AREAS[model], model)}")), wanted)
@@ -61,7 +62,8 @@ def test_each_build_is_monitored_once(spark, warehouse, data_dirs, tmp_path):
         rows |= {"fund_extract": rows["stage_fund_events"], "company_extract": rows["stage_company_events"]}
         failures = {tuple(row.values())[:3]: row["failures"] for spec in CHECK_SPECS for row in expected(spec, inputs)}
         for extract in loaded:
-            failures[extract, "transaction_amount", "parses"] = sum(r["transaction_amount"] is None for r in rows[extract])
+            amounts = [row["transaction_amount"] for row in rows[extract]]
+            failures[extract, "transaction_amount", "parses"] = amounts.count(None)
         failures["fund_events_checked", "transaction_amount", "in_range"] = sum(
             "wrong_sign" in (row["warnings"] or "") for row in rows["fund_events_checked"]
         )
@@ -82,7 +84,8 @@ def test_each_build_is_monitored_once(spark, warehouse, data_dirs, tmp_path):
 
 
 def test_the_impact_of_an_earlier_calendar(spark, warehouse, data_dirs):
-    report = {row.model: row for row in JOBS["release_impact_report"](spark, data_dirs["awkward"], warehouse=warehouse).collect()}
+    lines = JOBS["release_impact_report"](spark, data_dirs["awkward"], warehouse=warehouse)
+    report = {row.model: row for row in lines.collect()}
     database, prod = open_database(data_dirs["awkward"]), replace(warehouse, target=Target("prod"))
     for model in GOLD_TABLES:
         compared = [column for column, data_type in prod.read(GOLD, model).dtypes if data_type != "double"]
@@ -94,7 +97,8 @@ def test_the_impact_of_an_earlier_calendar(spark, warehouse, data_dirs):
         keys = set.intersection(*({tuple(row[place] for place in key) for row in side} for side in sides))
         counts = (released.total(), changed.total(), *(side.total() for side in sides), len(keys) if key else None)
         assert report[model][1:] == counts, model
-    assert tuples(warehouse.read(OPERATIONS, "dim_date_differences").groupBy("build", "year").count()) == [("dev", 2019, 365)]
+    added_days = warehouse.read(OPERATIONS, "dim_date_differences")
+    assert tuples(added_days.groupBy("build", "year").count()) == [("dev", 2019, 365)]
 
 
 def test_the_catalog_describes_what_is_published_also_after_a_rebuild(spark, warehouse, data_dirs):
