@@ -67,7 +67,7 @@ class Detector:
     def redact(self, docs: DataFrame) -> DataFrame:
         """Every row's `doc_id`, and its `text` with each span replaced by its kind, as in [EMAIL].
 
-        Spans that overlap are replaced together, by the kind of the first. A null text becomes empty.
+        Spans that overlap are replaced together, by the kind of the first and longest. A null text becomes empty.
         """
         cut = F.when(F.col("extends"), F.struct("end", "start", "covered_to", "kind"))
         found = self._gathered(docs, cut).where(F.size("spans") > 0).dropDuplicates(DOCUMENT)

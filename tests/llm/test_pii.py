@@ -90,7 +90,8 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
         "It was (202) 555-0143, or +1 (202) 555-0143.": "It was [PHONE], or [PHONE].",
         "From 192.0.2.17 4111111111111111 was used.": "From [IP] [CARD] was used.",
         "Login from 2001:db8::8a2e:7334 with 4111.1111.1111.1111": "Login from [IP] with [CARD]",
-        "+12025550143@example.org": "[PHONE]",
+        "+12025550143@example.org": "[EMAIL]",
+        "+1 (202) 555-0143@example.org.": "[PHONE].",
     }
     harmless = ["Your order 202 555 0143 is ready.", "On 2021-03-14 at 10:45:30, 1914-1918, 3.141592 and 12 500 000."]
     rows = list(enumerate([*redactions, *harmless, None]))
