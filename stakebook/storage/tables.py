@@ -77,6 +77,14 @@ class StoredTable:
         """Whether any write has finished."""
         return any(self.history(bool))
 
+    def schema(self) -> StructType:
+        """The table's own columns."""
+        if self._schema is None:
+            if not (latest := next(self.history(bool), None)):
+                raise FileNotFoundError(f"no finished table in {self.path}")
+            self._schema = _own_columns(self.spark.read.parquet(latest.path))
+        return self._schema
+
     def replace(self, rows: DataFrame, label: str = "") -> Change:
         """Make `rows` the whole table."""
         return self._write(rows, _FULL, label, 0)
@@ -145,19 +153,16 @@ class StoredTable:
     def _merged(
         self, changes: Sequence[Change], only: DataFrame | None = None, by: Sequence[str] = (), removals: bool = False
     ) -> DataFrame:
-        if not changes:
-            raise FileNotFoundError(f"no finished table in {self.path}")
-        self._schema = self._schema or _own_columns(self.spark.read.parquet(changes[-1].path))
-        partitions = None
+        schema, partitions = self.schema(), None
         if only is not None and self._partitioning:
             partitions = [value for (value,) in only.select(self._partitioning.value).distinct().collect()]
 
         def scan(change: Change) -> DataFrame:
-            rows = self.spark.read.schema(StructType(list(self._schema)).add(_REMOVED, "boolean")).parquet(change.path)
+            rows = self.spark.read.schema(StructType(list(schema)).add(_REMOVED, "boolean")).parquet(change.path)
             if partitions is not None and self._partitioning.name in rows.columns:
                 rows = rows.where(F.col(self._partitioning.name).isin(partitions))
             marks = [_REMOVED, F.lit(change.number).alias("_number")] if change.kind == _UPSERT else []
-            return rows.select(*self._schema.names, *marks)
+            return rows.select(*schema.names, *marks)
 
         def wanted(upserted: bool) -> DataFrame | None:
             scans = [scan(change) for change in changes if (change.kind == _UPSERT) == upserted]

@@ -77,7 +77,8 @@ class Warehouse:
         self, area: Area, model: str, table: StoredTable, comment: str = "", without: Sequence[str] = ()
     ) -> DataFrame:
         """Give a table that is appended to or upserted its name, as a view of its present state. Nothing is copied."""
-        return self.publish_view(area, model, table.sql(table.read().drop(*without).columns), comment)
+        columns = [column for column in table.schema().names if column not in without]
+        return self.publish_view(area, model, table.sql(columns), comment)
 
     def link_table(
         self, area: Area, model: str, path: str, columns: Sequence[tuple[str, str]], comment: str = ""

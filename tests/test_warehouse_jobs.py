@@ -34,6 +34,8 @@ def test_a_refresh_that_stops_and_is_repeated_equals_a_build_over_everything(
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cut off"):
         patch.setattr(WarehouseRefresh, "_revise", stop_at_the_scaled_fact)
         JOBS["warehouse_refresh"](spark, data_dir, warehouse=warehouse, batches=3)
+    # The second run finds the files, but none of the names, as in a new session.
+    warehouse = replace(warehouse, prefix=f"{warehouse.prefix}_again")
     summary = {row.model: row for row in JOBS["warehouse_refresh"](spark, data_dir, warehouse=warehouse).collect()}
 
     feeds = {extract: read_table(spark, data_dir, feed) for extract, feed in FEEDS.items()}
