@@ -1,6 +1,7 @@
 """Turning batches of texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
@@ -54,13 +55,13 @@ class Encoder:
         self._end_id = vocabulary.end_id
         self._forget_words()
 
-        ids = self._tokenizer.get_vocab()
-        self.largest_id = max(self._end_id, *ids.values())
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._ends_word = np.zeros(self.largest_id + 1, bool)
-        self._ends_word[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
-        self._ignores_case = self._each(pa.array(["AZ"])) == self._each(pa.array(["az"]))
-        self.by_word = bool(suffix) and self._from_words(pa.array([_PROBE])) == self._each(pa.array([_PROBE]))
+        self.largest_id = max(self._end_id, *self._tokenizer.get_vocab().values())
+        self.by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        if self.by_word:
+            letters = "".join(re.findall(_LETTERS, "".join(map(chr, range(ord("я") + 1)))))
+            self._spelling = str.maketrans({letter: self._as_the_model_sees(letter) for letter in letters})
+            self._ignores_case = "AZ".translate(self._spelling) == "az".translate(self._spelling)
+            self.by_word = self._from_words(pa.array([_PROBE])) == self._each(pa.array([_PROBE]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, each text closed by the end id, and the offsets of the texts in them."""
@@ -105,16 +106,21 @@ class Encoder:
         self._words = numbered.dictionary
         self._word_ids = pa.concat_arrays([self._word_ids, composed, table.take(place[known + count :])])
 
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+
     def _words_alone(self, words: pa.Array) -> pa.ListArray:
-        """Words of letters share their calls to the library, and are told apart again by the word-end marks."""
+        """A word of letters needs no splitting and is normalised letter by letter, so it goes straight to the model."""
         plain = pc.match_substring_regex(words, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
-        lines = [" ".join(some) for some in batched(words.filter(plain).to_pylist(), _TEXTS_PER_CALL)]
-        ids = self._each(pa.array(lines, pa.string())).values.to_numpy()
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != plain.sum():
-            return self._each(words)
-        plain_first = pa.concat_arrays([_lists(ids, np.append(0, ends)), self._each(words.filter(~plain))])
-        return plain_first.take(np.where(plain, np.cumsum(plain), len(ends) + np.cumsum(~plain)) - 1)
+        spelt = " ".join(words.filter(plain).to_pylist()).translate(self._spelling).split()
+        ids, ends = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelt):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        plain_first = pa.concat_arrays([_lists(ids, ends), self._each(words.filter(~plain))])
+        return plain_first.take(np.where(plain, np.cumsum(plain), len(spelt) + np.cumsum(~plain)) - 1)
 
     def _each(self, texts: pa.Array) -> pa.ListArray:
         pieces, sizes = [np.zeros(0, np.uint32)], []
