@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.llm.corpus import WHITE_SPACE, keyed_texts_of, only_documents
+from stakebook.operators.joins import shuffle_partitions
 from stakebook.storage.files import materialize, materialize_only, scratch_folder, scratch_scope, write_and_reread
 
 BUCKET_CAPACITY = 1024
@@ -47,7 +48,7 @@ class HashIndex:
         with scratch_scope():
             buckets = materialize(_split_buckets(keys, hash_bits, finest, capacity))
             write_and_reread(_directory(buckets, hash_bits), f"{path}/directory")
-        write_and_reread(_page_entries(index._addressed(keys)), f"{path}/buckets")
+        write_and_reread(_page_entries(index._owned(keys)), f"{path}/buckets")
         return index
 
     def directory(self) -> DataFrame:
@@ -68,11 +69,15 @@ class HashIndex:
         found = keys.join(chains, ["hash", "bytes"], "left")
         return found.selectExpr("doc_id", "best.doc_id AS keep_id", "coalesce(group_size, 0) AS group_size")
 
-    def _addressed(self, keys: DataFrame) -> DataFrame:
+    def _owned(self, keys: DataFrame) -> DataFrame:
+        """Send each row to the `owner` of its bucket's key range. Overflow pages go to the owners after that one."""
         directory = self.directory()
-        shape = directory.first()
+        shape, owners = directory.first(), shuffle_partitions(keys)
         slot = F.shiftright("hash", shape.hash_bits - shape.global_depth)
-        return keys.withColumn("slot", slot).join(F.broadcast(directory.select("slot", "bucket", "pages")), "slot")
+        addressed = keys.withColumn("slot", slot).join(F.broadcast(directory.select("slot", "bucket", "pages")), "slot")
+        paged = addressed.withColumn("page", F.pmod(F.xxhash64("doc_id", "text_key"), F.col("pages")))
+        owner = (F.shiftright(F.col("bucket") * owners, shape.global_depth) + F.col("page")) % owners
+        return paged.withColumn("owner", owner.cast("int")).repartitionById(owners, "owner")
 
     def _entries(self) -> DataFrame:
         """The entries, with `best` and `group_size` taken over all pages. One of each text's entries `leads`."""
@@ -146,14 +151,12 @@ def _directory(buckets: DataFrame, hash_bits: int) -> DataFrame:
     )
 
 
-def _page_entries(addressed: DataFrame) -> DataFrame:
+def _page_entries(owned: DataFrame) -> DataFrame:
     """One entry per page and distinct text, made by the page's owner. A page bounds the list of `members`."""
-    page = F.pmod(F.xxhash64("doc_id", "text_key"), F.col("pages"))
-    owned = addressed.withColumn("page", page).repartition("bucket", "page")
     preference = F.expr("struct(-code_points AS shortness, doc_id IS NULL AS unnamed, doc_id, text_key)")
-    entries = owned.groupBy("bucket", "page", "pages", "hash", "bytes").agg(
+    entries = owned.groupBy("owner", "bucket", "page", "pages", "hash", "bytes").agg(
         F.min(preference).alias("best"),
         F.count("*").alias("group_size"),
         F.collect_list(F.struct("doc_id", "text_key")).alias("members"),
     )
-    return entries.withColumn("text_sha256", F.sha2("bytes", 256))
+    return entries.withColumn("text_sha256", F.sha2("bytes", 256)).drop("owner")
