@@ -14,6 +14,18 @@ CENT = Decimal("0.01")
 _LARGEST_WHOLE = Decimal("9" * 38)
 # Well above the relative error of a handful of operations on doubles.
 _DOUBLE_ERROR = 1e-14
+# More cents than any amount has, and fewer than overflow a long.
+_BEYOND_AMOUNTS = 2e18
+
+# One step of a long division of `digits * factor` by `divisor`, and its rounding half up.
+_DIVIDEND = "try_add(try_multiply(so_far.rest, 10), try_multiply(so_far.factor, int(digit)))"
+_NEXT_DIGIT = f"""(so_far, digit) -> struct(
+    so_far.quotient * 10 + {_DIVIDEND} div so_far.divisor AS quotient,
+    {_DIVIDEND} % so_far.divisor AS rest,
+    so_far.factor,
+    so_far.divisor
+)"""
+_ROUNDED = "done -> done.quotient + bigint(done.rest >= done.divisor - done.rest)"
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -53,26 +65,18 @@ def share(amount: Column, numerator: Column, denominator: Column) -> Column:
     estimate = F.try_divide(amount.cast("double") * numerator.cast("double") * 100, denominator.cast("double"))
     beyond_doubt = F.abs(estimate - F.rint(estimate)) + F.abs(estimate) * _DOUBLE_ERROR < 0.5
     nearest_cent = (F.rint(estimate).cast("bigint").cast("decimal(15,0)") * F.lit(CENT)).cast(AMOUNT)
-    may_fit = F.abs(estimate) < 2e18
-    return F.when(beyond_doubt, nearest_cent).when(may_fit, _long_division(amount, numerator, denominator))
+    exact = (_long_division(amount, numerator, denominator) * F.signum(estimate).cast("int")).cast(AMOUNT)
+    return F.when(beyond_doubt, nearest_cent).when(F.abs(estimate) < _BEYOND_AMOUNTS, exact)
 
 
 def _long_division(amount: Column, numerator: Column, denominator: Column) -> Column:
-    """`share` digit by digit of the amount, so that the product, which may exceed 38 digits, is never formed."""
+    """The size of a `share`, digit by digit, so that the product, which may exceed 38 digits, is never formed."""
     factor, divisor = (F.try_multiply(F.abs(part), F.lit(100)).cast(WHOLE) for part in (numerator, denominator))
-
-    def with_digit(so_far: Column, digit: Column) -> Column:
-        dividend = F.try_add(F.try_multiply(so_far["rest"], F.lit(10)), F.try_multiply(factor, digit.cast("int")))
-        quotient = so_far["quotient"] * 10 + F.call_function("div", dividend, divisor)
-        return F.struct(quotient.alias("quotient"), (dividend % divisor).alias("rest"))
-
-    def rounded(result: Column) -> Column:
-        return result["quotient"] + (result["rest"] >= divisor - result["rest"]).cast("bigint")
-
+    nothing = F.expr("0L AS quotient"), F.expr(f"CAST(0 AS {WHOLE}) AS rest")
+    start = F.struct(*nothing, factor.alias("factor"), divisor.alias("divisor"))
     digits = F.regexp_extract_all(amount.cast(TOTAL).cast("string"), F.lit("[0-9]"), 0)
-    nothing = F.expr(f"struct(0L AS quotient, CAST(0 AS {WHOLE}) AS rest)")
-    sign = (F.signum(amount) * F.signum(numerator) * F.signum(denominator)).cast("int")
-    return (F.aggregate(digits, nothing, with_digit, rounded) * sign * F.lit(CENT)).try_cast(AMOUNT)
+    whole_cents = F.call_function("aggregate", digits, start, F.expr(_NEXT_DIGIT), F.expr(_ROUNDED))
+    return (whole_cents * F.lit(CENT)).try_cast(AMOUNT)
 
 
 def floored_share(amount: Column, numerator: Column, denominator: Column) -> tuple[Column, Column]:

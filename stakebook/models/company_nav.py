@@ -19,6 +19,7 @@ from stakebook.operators.allocation import allocate_pro_rata
 from stakebook.operators.joins import join_periods, salted_join
 from stakebook.operators.timelines import is_latest
 from stakebook.settings import DEFAULTS, Settings
+from stakebook.storage.files import materialize
 
 # A fund's valuations of one day are its report.
 REPORT = ["fund_name", "nav_date"]
@@ -99,9 +100,9 @@ def fact_company_nav_compared(
 
     This fact is for finding faults: ownership is not capped, and keys without a member stay null.
     """
-    # A report lies within a period whole or not at all, so only those that stay need their totals.
+    # A report lies within a period whole or not at all, so only the few that stay are stored and totalled.
     covered = join_periods(_by_nav_date(valuations), periods, FUND, F.col("nav_date"), "first_day", "last_day")
-    rows = _scale(covered, _nav_points(fund_nav), keep_unmatched=True).select(
+    rows = _scale(materialize(covered), _nav_points(fund_nav), keep_unmatched=True).select(
         *_NATURAL_KEYS,
         "ownership_pct",
         "valuation_amount",

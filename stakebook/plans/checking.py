@@ -15,6 +15,7 @@ from stakebook.quality.suites import DIMENSION_CHECKS, FACT_CHECKS, RAW_CHECKS,
 from stakebook.session import side_by_side
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import read_table
+from stakebook.storage.files import materialize
 from stakebook.storage.targets import OPERATIONS
 from stakebook.storage.warehouse import Warehouse
 
@@ -67,8 +68,14 @@ def run_checks_facts(
     """Check the grain, the required values and the foreign keys of the four facts."""
     # Date keys do not depend on holidays, so the list is not read.
     book = Book.open(spark, data_dir, replace(settings, include_holidays=False))
-    book.keep("valuations", "ownership_periods", "fund_nav")
-    datasets = _gold_tables(book, GOLD_TABLES)
+    parent_keys = {each.parent: each.parent_column for checks in FACT_CHECKS.values() for each in checks if each.parent}
+
+    def store_keys(dimension: str) -> DataFrame:
+        return materialize(GOLD_TABLES[dimension](book).select(parent_keys[dimension]))
+
+    keep = partial(book.keep, "valuations", "ownership_periods", "fund_nav")
+    _, *parents = side_by_side(spark, keep, *(partial(store_keys, dimension) for dimension in parent_keys))
+    datasets = dict(zip(parent_keys, parents)) | _gold_tables(book, FACT_CHECKS)
     return check(warehouse or Warehouse.sandbox(spark), "checks_facts", FACT_CHECKS, datasets)
 
 

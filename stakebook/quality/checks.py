@@ -3,13 +3,15 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.functions.parsing import string_literal
 from stakebook.operators.joins import flag_exists
+from stakebook.session import side_by_side
+from stakebook.storage.files import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -87,18 +89,20 @@ def relationships(column: str, parent: str, parent_column: str | None = None, se
 
 
 def evaluate(suite: Suite, datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check of `suite`: `dataset`, `column_name`, `check_name`, `severity`, `rows_checked`, `failures`."""
-    return reduce(DataFrame.union, (_evaluate_one(name, checks, datasets) for name, checks in suite.items()))
+    """One row per check of `suite`: `dataset`, `column_name`, `check_name`, `severity`, `rows_checked`, `failures`.
+
+    Each dataset is a query of its own. As one, all would be planned again whenever a stage of any of them ends.
+    """
+    spark = next(iter(datasets.values())).sparkSession
+    results = side_by_side(spark, *(partial(_evaluate_one, name, checks, datasets) for name, checks in suite.items()))
+    return reduce(DataFrame.union, results).coalesce(1)
 
 
-def outcome(dataset: str, check: Check, rows_checked: Column, failures: Column) -> Column:
-    """A struct with the columns of `evaluate`. The counts of a dataset without rows are zero."""
+def outcome_sql(dataset: str, check: Check, rows_checked: str, failures: str) -> str:
+    """A struct with the columns of `evaluate`, given two aggregates. The counts of a dataset without rows are zero."""
     texts = {"dataset": dataset, "column_name": check.column_name, "check_name": check.name, "severity": check.severity}
-    counts = {"rows_checked": rows_checked, "failures": failures}
-    return F.struct(
-        *(F.lit(text).alias(name) for name, text in texts.items()),
-        *(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()),
-    )
+    labels = ", ".join(f"{string_literal(text)} AS {name}" for name, text in texts.items())
+    return f"struct({labels}, coalesce({rows_checked}, 0) AS rows_checked, coalesce({failures}, 0) AS failures)"
 
 
 def evaluate_by(rows: DataFrame, checks: Sequence[Check], group: str) -> DataFrame:
@@ -150,7 +154,7 @@ def _evaluate_one(dataset: str, checks: Sequence[Check], datasets: Mapping[str,
     else:
         groups = flagged.groupBy(*keys).agg(F.lit(0).alias("_grain"), *counts)
 
-    rows_checked, outcomes = F.expr(f"sum(_rows) FILTER (WHERE {grouped_by(main)})"), []
+    rows_checked, outcomes = f"sum(_rows) FILTER (WHERE {grouped_by(main)})", []
     for n, check in enumerate(checks):
         if check.distinct:
             failures = f"count_if({grouped_by(frozenset(check.columns))} AND _{n} > 1)"
@@ -160,5 +164,5 @@ def _evaluate_one(dataset: str, checks: Sequence[Check], datasets: Mapping[str,
             failures = f"sum(_{n}) FILTER (WHERE {grouped_by(main)} AND NOT _found_{n})"
         else:
             failures = f"sum(_{n}) FILTER (WHERE {grouped_by(main)})"
-        outcomes.append(outcome(dataset, check, rows_checked, F.expr(failures)))
-    return groups.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+        outcomes.append(outcome_sql(dataset, check, rows_checked, failures))
+    return materialize(groups.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").select(F.inline("outcomes")))

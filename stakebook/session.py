@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     # The extracts compress about fifteen-fold and every value is parsed, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A build or a batch needs several hundred generated classes. Kept and shared, they are compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

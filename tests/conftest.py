@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny queries, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = open_session("local[*]", conf)
@@ -43,7 +46,7 @@ def data_dirs(data_root, tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark):
-    return Warehouse.sandbox(spark)
+    return replace(Warehouse.sandbox(spark), buckets=3)
 
 
 @pytest.fixture

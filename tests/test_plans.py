@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from stakebook import Book
 from stakebook.jobs import JOBS
+from stakebook.models import company_nav
 from stakebook.operators.allocation import allocate_pro_rata
 from stakebook.operators.joins import attach
 from stakebook.plans.layers import GOLD_TABLES
+from stakebook.storage.files import materialize
 from tests.support import final_plan, frame
 
 COSTLY_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|Python"
@@ -21,9 +23,9 @@ def scanned_columns(plan):
     return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
 
 
-def stages_reading(plan, column):
-    """How many different stages read `column`. One whose shuffle is reused appears once."""
-    return sum(column in columns for columns in scanned_columns(plan))
+def stages_reading(plan, *wanted):
+    """How many different stages read these columns. One whose shuffle is reused appears once."""
+    return sum(set(wanted) <= set(columns) for columns in scanned_columns(plan))
 
 
 def largest_task_share(rows):
@@ -39,10 +41,19 @@ def unpruned(cluster):
     return cluster
 
 
+@pytest.fixture
+def plans_of_fact(unpruned, data_dirs, monkeypatch):
+    """The plans of a fact and of what it stores on the way, as one text."""
+    stored = []
+    monkeypatch.setattr(company_nav, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    book = Book.open(unpruned, data_dirs["awkward"])
+    return lambda model: "\n".join(map(final_plan, [GOLD_TABLES[model](book), *stored]))
+
+
 @pytest.mark.parametrize("model", ["fact_company_nav_scaled", "fact_company_nav_owned", "fact_company_nav_compared"])
-def test_facts_parse_the_company_extract_once(unpruned, data_dirs, model):
-    plan = final_plan(GOLD_TABLES[model](Book.open(unpruned, data_dirs["awkward"])))
-    assert stages_reading(plan, "company_id") == 1
+def test_facts_parse_the_company_extract_once(plans_of_fact, model):
+    plan = plans_of_fact(model)
+    assert stages_reading(plan, "company_id", "transaction_amount") == 1
     assert not re.search(COSTLY_OPERATORS, plan)
 
 
@@ -65,6 +76,13 @@ def test_reports_parse_their_main_extract_once(unpruned, data_dirs, job, column)
     assert not re.search(COSTLY_OPERATORS, plan)
 
 
+@pytest.mark.parametrize("model, shuffles", [("fact_company_nav_scaled", 7), ("fact_company_nav_compared", 11)])
+def test_the_allocated_facts_take_few_shuffles_and_make_no_ownership_days(plans_of_fact, model, shuffles):
+    plan = plans_of_fact(model)
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == shuffles
+    assert "sequence(first_day" not in plan
+
+
 def test_fund_nav_takes_two_shuffles_and_makes_no_days(cluster, data_dirs):
     plan = final_plan(Book.open(cluster, data_dirs["awkward"]).fund_nav)
     assert plan.count("Exchange") == 2
