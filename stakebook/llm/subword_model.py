@@ -112,7 +112,7 @@ class SubwordModel:
 
         for step in range(1, steps + 1):
             error = (model._softmax(bags, len(labels)) - wanted) * weights
-            by_ngram = _sum_by(bags.slot, error[bags.text] * bags.share[:, None], len(vocabulary))
+            by_ngram = _sparse_product(bags.slot, bags.text, bags.share, error, len(vocabulary))
             gradients = [by_ngram @ model.output.T, model.embeddings.T @ by_ngram, error.sum(axis=0)]
             for parameter, gradient, (mean, square), size in zip(parameters, gradients, moments, rates):
                 mean += 0.1 * (gradient - mean)
@@ -126,11 +126,13 @@ class SubwordModel:
 
     def _softmax(self, bags: Bags, count: int) -> np.ndarray:
         # The layer is linear, so it may be applied to the vectors before they are averaged.
-        votes = (self.embeddings @ self.output)[bags.slot] * bags.share[:, None]
-        logits = _sum_by(bags.text, votes, count) + self.bias
+        logits = _sparse_product(*bags, self.embeddings @ self.output, count) + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _sum_by(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, column, count) for column in rows.T], axis=1)
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
+    """The matrix with `values` at these `rows` and `columns`, times `dense`."""
+    return np.stack([np.bincount(rows, values * column.take(columns), height) for column in dense.T], axis=1)

@@ -23,6 +23,8 @@ VOCABULARY_SIZE = 4096
 
 # An n-gram is judged by the lower end of its share of toxic texts, this many standard errors down.
 _CAUTION = 3.0
+# With less evidence an n-gram's vector would hardly move, and such n-grams are common enough to fill the bags.
+_LEAST_EVIDENCE = 0.1
 _SLICE_BYTES = 256 << 10
 
 
@@ -52,7 +54,7 @@ def train_toxicity(
             return SubwordModel(np.zeros(0, np.uint32), np.zeros((0, 1)), np.zeros((1, 2)), np.zeros(2))
         hashes, evidence = _columns(_telling_ngrams(sample, toxic.mean(), vocabulary_size))
         vocabulary = hashes.astype(np.uint32)
-        bags = sample.mapInArrow(partial(_bag_batches, vocabulary), "text_key long, slot long, share double")
+        bags = sample.mapInArrow(partial(_bag_batches, vocabulary), "text_key long, slot int, share float")
         owners, slots, shares = _columns(bags)
     trust = (evidence / evidence.max(initial=0)) ** 2
     return SubwordModel.fit(vocabulary, trust, Bags(np.searchsorted(keys, owners), slots, shares), toxic)
@@ -81,7 +83,7 @@ def _telling_ngrams(sample: DataFrame, toxic_share: float, count: int) -> DataFr
     margin = _CAUTION * F.sqrt(toxic * (texts - toxic) / texts + square / 4)
     at_least = (toxic + square / 2 - margin) / (texts + square)
     judged = totals.select("ngram", ((at_least - toxic_share) / (1 - toxic_share)).alias("evidence"))
-    return judged.where("evidence > 0").orderBy(F.desc("evidence"), "ngram").limit(count)
+    return judged.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "ngram").limit(count)
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +97,8 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _bag_batches(vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _SLICE_BYTES):
         bags = bags_of(batch["text"].to_pylist(), vocabulary)
-        yield pa.record_batch({"text_key": batch["text_key"].take(bags.text), "slot": bags.slot, "share": bags.share})
+        entries = {"slot": bags.slot.astype(np.int32), "share": bags.share.astype(np.float32)}
+        yield pa.record_batch({"text_key": batch["text_key"].take(bags.text), **entries})
 
 
 def _columns(bounded: DataFrame) -> list[np.ndarray]:
