@@ -74,6 +74,10 @@ class Encoder:
         """The `doc_id` column, ids and offsets of a task's documents, a few megabytes at a time."""
         for batch in in_slices(batches, _SLICE_BYTES):
             yield batch["doc_id"], *self.encode(batch["text"].cast(pa.string()))
+            pa.default_memory_pool().release_unused()
+        # The worker goes on to other tasks, and would hold on to all this.
+        self._forget_words()
+        pa.default_memory_pool().release_unused()
 
     def _forget_words(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), _lists([], [0])
