@@ -26,9 +26,14 @@ def assert_packs(pieces, rows, encode):
     sequence_lengths(pieces.collect(), 4096)
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, encode):
+def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, encode, tmp_path):
+    data_dir = str(tmp_path)
     docs = read_corpus_table(spark, corpus_dir, "documents")
-    civil, distinct, leaders, mixed, pieces = stage_results(spark, docs, corpus_dir)
+    near_copies = docs.where("n_chars > 15000").selectExpr("-1 - doc_id AS doc_id", "text || ' and' AS text")
+    docs = docs.unionByName(near_copies, allowMissingColumns=True)
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    read_corpus_table(spark, corpus_dir, "labels").write.parquet(f"{data_dir}/labels.parquet")
+    civil, distinct, leaders, mixed, pieces = stage_results(spark, docs, data_dir)
 
     civil_ids = {doc_id for doc_id, _ in civil}
     outcomes = Counter((toxic, n in civil_ids) for n, toxic in table_rows(corpus_dir, "labels", "doc_id", "toxic"))
@@ -37,7 +42,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, encode)
     assert sorted(n for n, _ in leaders) == sorted({first for _, _, first in by_brute_force(distinct)})
     assert len(civil) > len(distinct) > len(leaders) and set(mixed) < set(leaders) and len(mixed) > len(set(mixed))
     assert_packs(pieces, mixed, encode)
-    assert bag(corpus_pipeline.run(spark, corpus_dir), "*") == bag(pieces, "*")
+    assert bag(corpus_pipeline.run(spark, data_dir), "*") == bag(pieces, "*")
 
 
 def test_odd_documents_pass_through_every_stage(spark, tmp_path, encode):
