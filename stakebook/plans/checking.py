@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +24,7 @@ logger = logging.getLogger(__name__)
 
 def check(warehouse: Warehouse, table: str, suite: Suite, datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate `suite`, publish its results as `table` and report the failures."""
-    results = warehouse.publish_table(OPERATIONS, table, evaluate(suite, datasets).drop("rows_checked"))
-    report(results)
-    return results
+    return _publish(warehouse, table, evaluate(suite, datasets))
 
 
 def warn_about_duplicate_names(duplicates: DataFrame) -> None:
@@ -75,8 +73,18 @@ def run_checks_facts(
 
     keep = partial(book.keep, "valuations", "ownership_periods", "fund_nav")
     _, *parents = side_by_side(spark, keep, *(partial(store_keys, dimension) for dimension in parent_keys))
-    datasets = dict(zip(parent_keys, parents)) | _gold_tables(book, FACT_CHECKS)
-    return check(warehouse or Warehouse.sandbox(spark), "checks_facts", FACT_CHECKS, datasets)
+
+    def check_fact(fact: str) -> DataFrame:
+        return evaluate({fact: FACT_CHECKS[fact]}, {fact: GOLD_TABLES[fact](book), **dict(zip(parent_keys, parents))})
+
+    results = reduce(DataFrame.union, side_by_side(spark, *(partial(check_fact, fact) for fact in FACT_CHECKS)))
+    return _publish(warehouse or Warehouse.sandbox(spark), "checks_facts", results)
+
+
+def _publish(warehouse: Warehouse, table: str, results: DataFrame) -> DataFrame:
+    published = warehouse.publish_table(OPERATIONS, table, results.drop("rows_checked"))
+    report(published)
+    return published
 
 
 def _gold_tables(book: Book, models: Collection[str]) -> dict[str, DataFrame]:
