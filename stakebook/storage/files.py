@@ -4,6 +4,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 _SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, the value of that setting before each of its running writes.
+_EARLIER_VALUES: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_SETTING_LOCK = Lock()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for `path`."""
@@ -59,16 +65,25 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let queries free their shuffle files. Of blocks that overlap, the last to end restores the session's setting."""
+    with _SETTING_LOCK:
+        earlier = _EARLIER_VALUES.setdefault(spark, [])
+        earlier.append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            spark.conf.set(_RELEASE_SHUFFLES, earlier.pop())
+
+
 def write_and_reread(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write `rows` to the new Parquet folder `path`, free the shuffle files that took, and read them back."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path, compression=compression)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:

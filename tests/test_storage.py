@@ -2,10 +2,13 @@
 
 from dataclasses import replace
 from pathlib import Path
+from threading import Event
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from stakebook.session import side_by_side
 from stakebook.storage import tables
 from stakebook.storage.files import is_finished, materialize, scratch_scope, shared_folder
 from stakebook.storage.tables import StoredTable
@@ -139,3 +142,29 @@ def test_a_scope_removes_its_own_scratch_data_only(rows):
         assert on_disk(within)
     after = materialize(before)
     assert [on_disk(stored) for stored in (before, within, after)] == [True, False, True]
+
+
+def test_overlapping_writes_leave_the_settings_of_the_session_alone(cluster, monkeypatch):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    cluster.conf.set(setting, "false")
+    first_began, second_began, first_ended = Event(), Event(), Event()
+    write, seen = DataFrameWriter.parquet, []
+
+    def write_in_turn(writer, *args, **options):
+        began, awaited = (second_began, first_ended) if first_began.is_set() else (first_began, second_began)
+        began.set()
+        assert awaited.wait(60)
+        seen.append(cluster.conf.get(setting))
+        write(writer, *args, **options)
+
+    def first():
+        materialize(cluster.range(1))
+        first_ended.set()
+
+    def second():
+        assert first_began.wait(60)
+        materialize(cluster.range(1))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_in_turn)
+    side_by_side(cluster, first, second)
+    assert (seen, cluster.conf.get(setting)) == (["true", "true"], "false")
