@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = open_session("local[*]", conf)
+    # As on a cluster, a task that fails is tried again.
+    session = open_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
