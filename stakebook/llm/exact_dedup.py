@@ -4,20 +4,29 @@ The directory maps the leading bits of a text's hash to a bucket, so a bucket is
 is split by its next bit, and the directory doubles when a bucket needs more bits than it has. One task owns each
 bucket: it chains the texts that share a hash, and tells them apart by their bytes. No hash is trusted to be unique.
 
+Inserting writes a new directory and the buckets that changed. The others stay where they are, shared by both indexes.
+
 Splitting cannot relieve a bucket that is full of copies. Such a bucket gets overflow pages, which are reduced by
 tasks of their own before their few entries are merged. See Fagin et al., "Extendible Hashing" (1979).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.llm.corpus import WHITE_SPACE, keyed_texts_of, only_documents
 from stakebook.operators.joins import shuffle_partitions
-from stakebook.storage.files import materialize, materialize_only, scratch_folder, scratch_scope, write_and_reread
+from stakebook.storage.files import (
+    absolute,
+    materialize,
+    materialize_only,
+    scratch_folder,
+    scratch_scope,
+    write_and_reread,
+)
 
 BUCKET_CAPACITY = 1024
 HASH_BITS = 63
@@ -25,6 +34,9 @@ HASH_BITS = 63
 # The directory is broadcast, and has 2 ** MAX_DEPTH slots at most. Buckets at that depth grow instead of splitting.
 MAX_DEPTH = 20
 
+# Rows are only ever added, so a bucket with the same key range and as many rows as before has not changed.
+_BUCKET_STATE = ["local_depth", "prefix", "rows"]
+
 
 @dataclass(frozen=True)
 class HashIndex:
@@ -41,18 +53,30 @@ class HashIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str, capacity: int = BUCKET_CAPACITY, hash_bits: int = HASH_BITS) -> Self:
         """Index `docs` in the new folder `path`. A bucket is split once it holds more than `capacity` hashes."""
-        index = cls(docs.sparkSession, path)
+        index = cls(docs.sparkSession, absolute(docs.sparkSession, path))
         keys = _keys(docs, hash_bits)
-        # Hashes spread evenly, so no bucket needs more than a few bits beyond what the mean load needs.
-        finest = min((docs.count() // capacity).bit_length() + 2, MAX_DEPTH, hash_bits)
-        with scratch_scope():
-            buckets = materialize(_split_buckets(keys, hash_bits, finest, capacity))
-            write_and_reread(_directory(buckets, hash_bits), f"{path}/directory")
-        write_and_reread(_page_entries(index._owned(keys)), f"{path}/buckets")
+        buckets = _split_buckets(keys, hash_bits, capacity)
+        index._write(keys, buckets.withColumns({"generation": F.lit(0), "folder": F.lit(index.path)}))
+        return index
+
+    def insert(self, docs: DataFrame, path: str) -> Self:
+        """The index of these rows and `docs`, in the new folder `path`, with the groups that one build would give.
+
+        Only buckets that get a row or are split are written again. The new index points to the others, so the
+        folders of earlier ones must stay. This index is left as it is, also if the insertion fails.
+        """
+        index, directory = replace(self, path=absolute(self.spark, path)), self.directory()
+        newest = directory.orderBy(F.desc("generation")).first()
+        indexed = self._pages().select("hash", "bytes", F.inline("members"))
+        keys = indexed.unionByName(_keys(docs, newest.hash_bits))
+
+        homes = directory.where("slot = bucket").select(*_BUCKET_STATE, "generation", "folder")
+        buckets = _split_buckets(keys, newest.hash_bits, newest.capacity).join(homes, _BUCKET_STATE, "left")
+        index._write(keys, buckets.fillna({"generation": newest.generation + 1, "folder": index.path}))
         return index
 
     def directory(self) -> DataFrame:
-        """One row per `slot`, with its `bucket`, that bucket's `local_depth` and its number of `pages`."""
+        """One row per `slot`, with its `bucket` and that bucket's `local_depth`, `rows`, `pages` and `folder`."""
         return self.spark.read.parquet(f"{self.path}/directory")
 
     def groups(self) -> DataFrame:
@@ -69,19 +93,34 @@ class HashIndex:
         found = keys.join(chains, ["hash", "bytes"], "left")
         return found.selectExpr("doc_id", "best.doc_id AS keep_id", "coalesce(group_size, 0) AS group_size")
 
+    def _write(self, keys: DataFrame, buckets: DataFrame) -> None:
+        """Write the directory of all `buckets`, and the entries of those whose folder this is."""
+        with scratch_scope():
+            write_and_reread(_directory(materialize(buckets)), f"{self.path}/directory")
+        write_and_reread(_page_entries(self._owned(keys)), f"{self.path}/buckets")
+
     def _owned(self, keys: DataFrame) -> DataFrame:
-        """Send each row to the `owner` of its bucket's key range. Overflow pages go to the owners after that one."""
+        """Send the rows of this folder's buckets to the `owner` of their key range, and overflow pages to the next."""
         directory = self.directory()
         shape, owners = directory.first(), shuffle_partitions(keys)
-        slot = F.shiftright("hash", shape.hash_bits - shape.global_depth)
-        addressed = keys.withColumn("slot", slot).join(F.broadcast(directory.select("slot", "bucket", "pages")), "slot")
+        here = directory.where(F.col("folder") == self.path).select("slot", "bucket", "pages", "generation")
+        addressed = keys.withColumn("slot", _slot(shape)).join(F.broadcast(here), "slot")
         paged = addressed.withColumn("page", F.pmod(F.xxhash64("doc_id", "text_key"), F.col("pages")))
         owner = (F.shiftright(F.col("bucket") * owners, shape.global_depth) + F.col("page")) % owners
         return paged.withColumn("owner", owner.cast("int")).repartitionById(owners, "owner")
 
+    def _pages(self) -> DataFrame:
+        """The stored entries that the directory points to, without the earlier versions of rewritten buckets."""
+        directory = self.directory()
+        # One row for the build and one for each insertion, at most.
+        homes = directory.select("folder", "hash_bits", "global_depth").distinct().collect()
+        stored = self.spark.read.parquet(*(f"{home.folder}/buckets" for home in homes))
+        current = F.broadcast(directory.select("slot", "generation"))
+        return stored.withColumn("slot", _slot(homes[0])).join(current, ["slot", "generation"], "semi")
+
     def _entries(self) -> DataFrame:
         """The entries, with `best` and `group_size` taken over all pages. One of each text's entries `leads`."""
-        entries = self.spark.read.parquet(f"{self.path}/buckets")
+        entries = self._pages()
         same_text = Window.partitionBy("hash", "bytes")
         merged = {
             "best": F.min("best").over(same_text),
@@ -114,11 +153,18 @@ def _keys(docs: DataFrame, hash_bits: int) -> DataFrame:
     return rows.withColumn("hash", F.shiftrightunsigned(F.xxhash64("bytes"), 64 - hash_bits))
 
 
-def _split_buckets(keys: DataFrame, hash_bits: int, finest: int, capacity: int) -> DataFrame:
-    """The buckets that are left when every overfull one has been split, down to `finest` bits.
+def _slot(shape: Row) -> Column:
+    """The slot of a `hash`, given any row of the directory."""
+    return F.shiftright("hash", shape.hash_bits - shape.global_depth)
+
+
+def _split_buckets(keys: DataFrame, hash_bits: int, capacity: int) -> DataFrame:
+    """The buckets that are left when every overfull one has been split.
 
     The load of every prefix comes from one histogram, so all the splits are settled together and no text moves twice.
     """
+    # Hashes spread evenly, so no bucket needs more than a few bits beyond what the mean load needs.
+    finest = min((keys.count() // capacity).bit_length() + 2, MAX_DEPTH, hash_bits)
     loads = [F.sum("hashes").alias("hashes"), F.sum("rows").alias("rows")]
     hashes = keys.groupBy("hash").agg(F.lit(1).alias("hashes"), F.count("*").alias("rows"))
     used = hashes.select(F.shiftright("hash", hash_bits - finest).alias("cell"), "hashes", "rows")
@@ -132,11 +178,12 @@ def _split_buckets(keys: DataFrame, hash_bits: int, finest: int, capacity: int)
     made = (F.col("local_depth") == 0) | (before_split > capacity)
     unsplit = (F.col("local_depth") == finest) | (F.col("hashes") <= capacity)
     pages = F.greatest(F.lit(1), F.ceil(F.col("rows") / F.greatest(F.lit(capacity), 2 * F.col("hashes"))))
-    buckets = prefixes.select("local_depth", "prefix", pages.alias("pages"), (made & unsplit).alias("is_bucket"))
-    return buckets.where("is_bucket").drop("is_bucket")
+    buckets = prefixes.withColumn("is_bucket", made & unsplit).where("is_bucket")
+    shape = {"pages": pages, "hash_bits": F.lit(hash_bits), "capacity": F.lit(capacity)}
+    return buckets.withColumns(shape).select(*_BUCKET_STATE, *shape)
 
 
-def _directory(buckets: DataFrame, hash_bits: int) -> DataFrame:
+def _directory(buckets: DataFrame) -> DataFrame:
     """The directory, doubled until it has the depth of the deepest bucket. A bucket is named by its first slot."""
     global_depth = buckets.agg(F.max("local_depth")).first()[0]
     slots = F.expr(f"shiftleft(1L, {global_depth} - local_depth)")
@@ -144,19 +191,17 @@ def _directory(buckets: DataFrame, hash_bits: int) -> DataFrame:
     return buckets.select(
         F.explode(F.sequence(first, first + slots - 1)).alias("slot"),
         first.alias("bucket"),
-        "local_depth",
-        "pages",
         F.lit(global_depth).alias("global_depth"),
-        F.lit(hash_bits).alias("hash_bits"),
+        *buckets.columns,
     )
 
 
 def _page_entries(owned: DataFrame) -> DataFrame:
     """One entry per page and distinct text, made by the page's owner. A page bounds the list of `members`."""
     preference = F.expr("struct(-code_points AS shortness, doc_id IS NULL AS unnamed, doc_id, text_key)")
-    entries = owned.groupBy("owner", "bucket", "page", "pages", "hash", "bytes").agg(
+    entries = owned.groupBy("owner", "generation", "bucket", "page", "pages", "hash", "bytes").agg(
         F.min(preference).alias("best"),
         F.count("*").alias("group_size"),
-        F.collect_list(F.struct("doc_id", "text_key")).alias("members"),
+        F.collect_list(F.struct("doc_id", "text_key", "code_points")).alias("members"),
     )
     return entries.withColumn("text_sha256", F.sha2("bytes", 256)).drop("owner")

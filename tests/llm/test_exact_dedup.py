@@ -26,17 +26,43 @@ def groups_of(rows):
     return groups
 
 
-@pytest.mark.parametrize("hash_bits", [63, 3])
-def test_groups_equal_brute_force_even_if_most_hashes_collide(cluster, hash_bits):
+def assert_groups(groups, rows):
     wanted = Counter(
         (member[0], members[0][0], len(members), member == members[0], hashlib.sha256(text.encode()).hexdigest())
-        for text, members in groups_of(ROWS).items()
+        for text, members in groups_of(rows).items()
         for member in members
     )
-    groups = exact_duplicates(documents(cluster, ROWS), capacity=4, hash_bits=hash_bits)
     assert bag(groups, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == wanted
 
 
+@pytest.mark.parametrize("hash_bits", [63, 3])
+def test_groups_equal_brute_force_even_if_most_hashes_collide(cluster, hash_bits):
+    assert_groups(exact_duplicates(documents(cluster, ROWS), capacity=4, hash_bits=hash_bits), ROWS)
+
+
+def test_insertions_double_the_directory_and_give_the_groups_of_one_build(spark, tmp_path):
+    first, rest = ROWS[::10], [row for n, row in enumerate(ROWS) if n % 10]
+    empty = HashIndex.build(documents(spark, []), f"{tmp_path}/0", capacity=10)
+    small = empty.insert(documents(spark, first), f"{tmp_path}/1")
+    whole = HashIndex(spark, f"{tmp_path}/1").insert(documents(spark, rest), f"{tmp_path}/2")
+
+    depths = [index.directory().first().global_depth for index in (empty, small, whole)]
+    assert 0 == depths[0] < depths[1] < depths[2]
+    assert_groups(whole.groups(), ROWS)
+    assert_groups(small.groups(), first)
+
+
+def test_an_insertion_writes_only_the_buckets_that_change(spark, tmp_path):
+    longer_copy = 500, "  a  b  "
+    built = HashIndex.build(documents(spark, ROWS), f"{tmp_path}/0", capacity=10)
+    grown = built.insert(documents(spark, [longer_copy]), f"{tmp_path}/1")
+    same = grown.insert(documents(spark, []), f"{tmp_path}/2")
+
+    assert len(bag(spark.read.parquet(f"{grown.path}/buckets"), "bucket")) == 1
+    assert spark.read.parquet(f"{same.path}/buckets").isEmpty()
+    assert_groups(same.groups(), [*ROWS, longer_copy])
+
+
 def test_overfull_buckets_split_and_copies_overflow(spark, tmp_path):
     index = HashIndex.build(documents(spark, ROWS), str(tmp_path), capacity=10)
     slots = index.directory().collect()
