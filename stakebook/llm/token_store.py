@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from stakebook.storage.files import absolute, materialize, scratch_scope, write_
 FRAME_BYTES = 64 << 10
 
 _TOKENS_PER_BATCH = 1 << 21
+_SHARDS = "shard int, file string, first_id long, last_id long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
@@ -41,27 +43,22 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: Vocabulary, frame_
     ordered = keyed_texts_of(docs).repartitionByRange(*DOCUMENT).sortWithinPartitions(*DOCUMENT)
     write = partial(_write_shard, f"{path}/shards", vocabulary, frame_bytes)
     with scratch_scope():
-        shards = materialize(ordered.mapInArrow(write, "shard int, file string, n_docs long, n_tokens long"))
+        shards = materialize(ordered.mapInArrow(write, _SHARDS))
         counted = running_total(shards, [], ["shard"], "n_tokens", "end")
         manifest = counted.select(*shards.columns, (F.col("end") - F.col("n_tokens")).alias("start"))
         return write_and_reread(manifest, f"{path}/manifest")
 
 
 def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
-    """All documents of a store, or those whose `doc_id` is in `wanted`; other documents' frames are not touched.
+    """All documents of a store, or those whose `doc_id` is in `wanted`; other shards and frames are not touched.
 
     The columns are `doc_id`, `start` (the number of ids before the document), `n_tokens` and `token_ids`, in the
-    form of `TOKEN`. A damaged frame fails the read.
+    form of `TOKEN`. Null, unknown and repeated ids in `wanted` add nothing. A damaged frame fails the read.
     """
     folder = f"{absolute(spark, path)}/shards"
-    manifest = spark.read.parquet(f"{path}/manifest").select("file", "start")
-    shards = manifest.repartition(shuffle_partitions(manifest))
-    if wanted is not None:
-        listed = shards.mapInArrow(partial(_list_shards, folder), "file string, start long, doc_id long, row int")
-        found = listed.join(wanted.select("doc_id"), "doc_id", "semi")
-        shards = found.groupBy("file", "start").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-        shards = shards.repartition(shuffle_partitions(manifest))
-    return shards.mapInArrow(partial(_read_shards, folder), _DOCUMENTS)
+    manifest = spark.read.parquet(f"{path}/manifest")
+    shards = manifest.select("file", "start") if wanted is None else _wanted_rows(manifest, folder, wanted)
+    return shards.repartition(shuffle_partitions(shards)).mapInArrow(partial(_read_shards, folder), _DOCUMENTS)
 
 
 class Shard:
@@ -80,6 +77,26 @@ class Shard:
         return np.frombuffer(self.content.read(start, end), self._stored)
 
 
+def _wanted_rows(manifest: DataFrame, folder: str, wanted: DataFrame) -> DataFrame:
+    """The shards that hold `wanted` documents, each with their `rows`. A shard is opened only if its range fits."""
+    ids = wanted.select(F.col("doc_id").cast("long")).dropna()
+    # One row for each task that wrote the store, however many documents it holds.
+    ranges = manifest.dropna().toArrow()
+    fitting = ids.mapInArrow(partial(_fitting_shards, ranges), "file string, start long").distinct()
+    shards = fitting.repartition(shuffle_partitions(fitting))
+    listed = shards.mapInArrow(partial(_list_shards, folder), "file string, start long, doc_id long, row int")
+    found = listed.join(ids, "doc_id", "semi")
+    return found.groupBy("file", "start").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+
+
+def _fitting_shards(ranges: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first, last, fits = ranges["first_id"].to_numpy(), ranges["last_id"].to_numpy(), np.zeros(len(ranges), bool)
+    for batch in batches:
+        ids = np.sort(batch["doc_id"].to_numpy())
+        fits |= np.searchsorted(ids, first) < np.searchsorted(ids, last, side="right")
+    yield from ranges.filter(fits).select(["file", "start"]).to_batches()
+
+
 def _write_shard(
     folder: str, vocabulary: Vocabulary, frame_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -97,8 +114,9 @@ def _write_shard(
         index = pa.concat_tables(listed).replace_schema_metadata({"token": stored})
         writer.finish(_serialized(index))
     shard = pa.array([TaskContext.get().partitionId()], pa.int32())
-    tokens = index["n_tokens"].to_numpy().sum()
-    yield pa.record_batch({"shard": shard, "file": [name], "n_docs": [len(index)], "n_tokens": [tokens]})
+    ends = pa.array([pc.min(index["doc_id"]), pc.max(index["doc_id"])], pa.int64())
+    sizes = {"n_docs": [len(index)], "n_tokens": [index["n_tokens"].to_numpy().sum()]}
+    yield pa.record_batch({"shard": shard, "file": [name], "first_id": ends[:1], "last_id": ends[1:], **sizes})
 
 
 def _serialized(table: pa.Table) -> bytes:

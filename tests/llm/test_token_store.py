@@ -123,3 +123,21 @@ def test_the_job_accounts_for_every_document(spark, corpus_dir, encode):
         wanted[doc_id, start, len(ids), zlib.crc32(ids)] += 1
         start += len(ids)
     assert bag(run_token_store(spark, corpus_dir), "doc_id", "start", "n_tokens", "ids_crc32") == wanted
+
+
+def test_shards_without_a_wanted_id_are_not_opened(cluster, tmp_path, vocabulary, encode):
+    rows = [*((2 * n, prose(5, n)) for n in range(200)), *((None, prose(5, n)) for n in range(100))]
+    shards = write_token_store(documents(cluster, rows), str(tmp_path), vocabulary).orderBy("shard").collect()
+    assert shards[0].first_id is None
+    needed = shards.pop(-2)
+    # The other shards are emptied on purpose.
+    for shard in shards:
+        (tmp_path / "shards" / shard.file).write_bytes(b"")
+
+    def lengths_of(*ids):
+        wanted = frame(cluster, "doc_id long", [(n,) for n in ids])
+        return bag(read_token_store(cluster, str(tmp_path), wanted), "doc_id", "n_tokens")
+
+    ends = needed.first_id, needed.last_id
+    assert lengths_of(*ends, *ends, ends[0] + 1, None, -5) == {(n, len(encode(dict(rows)[n]))): 1 for n in ends}
+    assert not lengths_of()
