@@ -15,6 +15,7 @@ from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ _STORED_BYTES_PER_BATCH = 4 << 20
 _INDEXED = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri"}
 _READ = {**_INDEXED, "date": "warc-date", "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to"}
 _INDEX = pa.schema({"offset": pa.int64(), "length": pa.int64(), **dict.fromkeys(_INDEXED, pa.string())})
+_ENTRY = _INDEX.insert(0, pa.field("file", pa.string()))
 _RECORD = pa.schema(
     {"file": "string", "offset": "int64", **dict.fromkeys([*_READ, "http_headers"], "string"), "payload": "binary"}
 )
@@ -93,10 +95,25 @@ def normalize_archives(
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the normalised archives in `folder`. Tasks share them out by the sections of their indexes."""
-    manifest = spark.read.parquet(f"{folder}/manifest").where("sections > 0")
-    sections = manifest.selectExpr("file", "explode(sequence(0, sections - 1)) AS section")
     read = partial(_read_sections, f"{absolute(spark, folder)}/archives")
-    return sections.repartition(shuffle_partitions(sections)).mapInArrow(read, from_arrow_schema(_RECORD))
+    return _sections(spark, folder).mapInArrow(read, from_arrow_schema(_RECORD))
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record's `file`, `offset`, `length`, `record_type`, `record_id` and `target_uri`. No archive is opened."""
+    read = partial(_index_entries, f"{absolute(spark, folder)}/archives", _INDEX.names)
+    return _sections(spark, folder).mapInArrow(read, from_arrow_schema(_ENTRY))
+
+
+def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
+    """The records that some `entries` of `read_index` point to, as `read_records` gives them. No others are inflated.
+
+    A repeated entry gives its record again, and one without a place gives none. Other columns are ignored.
+    """
+    places = entries.select("file", "offset", "length").dropna()
+    in_file_order = places.repartition(shuffle_partitions(places)).sortWithinPartitions("file", "offset")
+    fetch = partial(_fetch, f"{absolute(entries.sparkSession, folder)}/archives")
+    return in_file_order.mapInArrow(fetch, from_arrow_schema(_RECORD))
 
 
 def read_record(archive: pa.NativeFile, offset: int, length: int) -> dict:
@@ -180,14 +197,31 @@ def _copy_records(stored: pa.NativeFile, sink: pa.NativeFile, level: int, errors
         errors.append(str(damage))
 
 
-def _read_sections(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in chain.from_iterable(batch.to_pylist() for batch in batches):
-        path = f"{folder}/{part['file']}"
-        with task_files.open_file(_sidecar(path)) as sidecar, task_files.open_file(path) as archive:
-            index = pq.ParquetFile(sidecar).read_row_group(part["section"], ["offset", "length"], use_threads=False)
-            for start, end in runs_of_size(index["length"].to_numpy(), _STORED_BYTES_PER_BATCH):
-                records = [{"file": part["file"], **read_record(archive, **at)} for at in index[start:end].to_pylist()]
-                yield pa.RecordBatch.from_pylist(records, _RECORD)
+def _sections(spark: SparkSession, folder: str) -> DataFrame:
+    manifest = spark.read.parquet(f"{folder}/manifest").where("sections > 0")
+    sections = manifest.selectExpr("file", "explode(sequence(0, sections - 1)) AS section")
+    return sections.repartition(shuffle_partitions(sections))
+
+
+def _read_sections(folder: str, sections: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _fetch(folder, _index_entries(folder, ["offset", "length"], sections))
+
+
+def _index_entries(folder: str, columns: list[str], sections: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in chain.from_iterable(batch.to_pylist() for batch in sections):
+        with task_files.open_file(_sidecar(f"{folder}/{part['file']}")) as sidecar:
+            index = pq.ParquetFile(sidecar).read_row_group(part["section"], columns, use_threads=False)
+        yield from index.add_column(0, "file", pa.repeat(part["file"], len(index))).to_batches()
+
+
+def _fetch(folder: str, entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in entries:
+        for file in batch["file"].unique().to_pylist():
+            places = batch.filter(pc.equal(batch["file"], file)).drop_columns("file")
+            with task_files.open_file(f"{folder}/{file}") as archive:
+                for start, end in runs_of_size(places["length"].to_numpy(), _STORED_BYTES_PER_BATCH):
+                    records = [{"file": file, **read_record(archive, **at)} for at in places[start:end].to_pylist()]
+                    yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
 def _sidecar(path: str) -> str:

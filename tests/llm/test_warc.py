@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from stakebook.llm.jobs import run_web_archive
-from stakebook.llm.warc import normalize_archives, page_id_of, read_records, write_archives
+from stakebook.llm.warc import fetch_records, normalize_archives, page_id_of, read_index, read_records, write_archives
 from stakebook.llm.warc_format import record_bytes
 from tests.llm.support import bag, by_sql, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, records
@@ -39,6 +39,24 @@ def test_payloads_come_back_byte_for_byte(spark, tmp_path):
     }
 
 
+def test_records_picked_from_the_index_are_fetched_alone(spark, tmp_path):
+    pages, folder = frame(spark, PAGE, PAGES[10:]).repartition(3), f"{tmp_path}/members"
+    archives = write_archives(pages, f"{tmp_path}/whole", "2024-01-01T00:00:00Z")
+    normalize_archives(archives, folder, records_per_section=7)
+    index, picked = read_index(spark, folder), page_id_of("record_id") % 10 == 1
+    wanted = bag(read_records(spark, folder).where(picked), "*")
+
+    # All other members are overwritten on purpose.
+    for entry in index.where(~picked).collect():
+        with open(f"{folder}/archives/{entry.file}", "r+b") as archive:
+            archive.seek(entry.offset)
+            archive.write(bytes(entry.length))
+
+    entries = index.where(picked).unionByName(frame(spark, "file string", [(None,)]), allowMissingColumns=True)
+    assert len(wanted) == 19 and bag(fetch_records(entries.union(entries), folder), "*") == wanted + wanted
+    assert fetch_records(index.limit(0), folder).isEmpty()
+
+
 def test_every_record_becomes_a_member_that_the_sidecar_points_to(spark, tmp_path):
     written = [record_bytes({"WARC-Record-ID": f"<{n}>"}, prose(n, n).encode()) for n in range(24)]
     written.append(b"WARC/1.0\r\nwarc-type: metadata\r\nNote: on two\r\n lines\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n")
