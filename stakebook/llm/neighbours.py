@@ -108,18 +108,21 @@ def _window_for(points: DataFrame, places: DataFrame, count: int, target_recall:
 
 
 def _search_windows(points: DataFrame, places: DataFrame, count: int, window: int, block_size: int) -> DataFrame:
-    """The best `count` of each part of a query's window that lies in one block."""
-    placed = places.join(points, ["vec_id", "stored"])
+    """The best `count` of each part of a query's window that lies in one block.
+
+    Blocks are made of ids alone. The vectors join last, and so are not sent to a block that no window reaches.
+    """
     reached = F.expr(f"sequence(greatest(place - {window}, 0) div {block_size}, (place + {window}) div {block_size})")
-    asked = placed.where("stored = 0").withColumn("block", F.explode(reached))
+    asked = places.where("stored = 0").withColumn("block", F.explode(reached))
     # Any number of queries may crowd around one block. They are dealt into groups, each with a copy of the block.
     loads = asked.groupBy("curve", "block").agg(F.ceil(F.count("*") / block_size).alias("groups"))
     asked = asked.join(loads, ["curve", "block"]).withColumn("group", F.pmod(F.xxhash64("vec_id"), F.col("groups")))
-    held = placed.where("stored = 1").withColumn("block", F.expr(f"place div {block_size}"))
+    held = places.where("stored = 1").withColumn("block", F.expr(f"place div {block_size}"))
     held = held.join(loads, ["curve", "block"]).withColumn("group", F.expr("explode(sequence(0L, groups - 1))"))
 
     cell = ["curve", "block", "group"]
-    both = held.unionByName(asked).select(*cell, "stored", "place", "vec_id", "embedding")
+    placed = held.unionByName(asked).select(*cell, "stored", "place", "vec_id")
+    both = placed.join(points, ["vec_id", "stored"])
     return both.groupBy(*cell).applyInArrow(lambda rows: _search_block(rows, count, window), _FOUND)
 
 
