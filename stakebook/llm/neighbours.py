@@ -8,8 +8,9 @@ How wide a window must be depends on the data: narrow for clustered embeddings,
 alike. So the width is set by measuring recall against brute force for a bounded sample of the queries.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.llm.hilbert import Curves
+from stakebook.operators.joins import attach
 from stakebook.operators.ranking import keep_first, running_total
-from stakebook.storage.files import materialize
+from stakebook.storage.files import materialize, materialize_only, scratch_folder, scratch_scope, write_and_reread
 
 CURVES = 16
 TARGET_RECALL = 0.96
@@ -31,7 +33,11 @@ FIT_SAMPLE, RECALL_SAMPLE = 4096, 256
 # A task compares a block of this many consecutive places on a curve with the queries whose windows reach it.
 BLOCK_SIZE = 4096
 
+# Each curve shuffles a copy of the vectors. This many are searched at once, and their copies are freed before the next.
+CURVES_PER_PASS = 2
+
 _QUERIES_AT_ONCE = 256
+_BLOCK = ["curve", "block"]
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -50,6 +56,7 @@ def nearest_neighbours(
     curves: int = CURVES,
     target_recall: float = TARGET_RECALL,
     block_size: int = BLOCK_SIZE,
+    curves_per_pass: int = CURVES_PER_PASS,
 ) -> Search:
     """For each query the `count` nearest `vectors` found: `query_id`, `rank` from 1, `vec_id` and Euclidean `score`.
 
@@ -61,15 +68,18 @@ def nearest_neighbours(
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("size")).count()
     if not (commonest := lengths.orderBy(F.desc("count"), "size").first()):
         return Search(_ranked(spark.createDataFrame([], _FOUND), count), 0, 1.0)
-    points = materialize(_points(vectors, commonest.size, 1).unionByName(_points(queries, commonest.size, 0)))
 
-    fitted = Curves.fit(_matrix(_sample(points.where("stored = 1"), FIT_SAMPLE)), curves)
-    keys = points.mapInArrow(partial(_key_batches, fitted), "vec_id long, stored int, curve long, key long")
-    # A query's place is the number of vectors before it. It stands before those with its key, next to the least ids.
-    places = materialize(running_total(keys, ["curve"], ["key", "stored", "vec_id"], "stored", "place").drop("key"))
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        points = materialize(_points(vectors, commonest.size, 1).unionByName(_points(queries, commonest.size, 0)))
+        places = materialize_only(spark, partial(_places, points, curves))
+        window, recall = _window_for(points, places, count, target_recall)
+        stops = materialize(_stops(places, window, block_size))
+        index = write_and_reread(points.join(stops, ["vec_id", "stored"]), f"{folder}/index")
 
-    window, recall = _window_for(points, places, count, target_recall)
-    return Search(_ranked(_search_windows(points, places, count, window, block_size), count), window, recall)
+    passes = batched(range(curves), curves_per_pass)
+    found = [materialize(_search_curves(index, some, count, window, block_size)) for some in passes]
+    return Search(_ranked(reduce(DataFrame.unionByName, found), count), window, recall)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -87,6 +97,14 @@ def _sample(points: DataFrame, most: int) -> pa.Table:
     return points.orderBy(F.xxhash64("vec_id")).limit(most).toArrow()
 
 
+def _places(points: DataFrame, curves: int) -> DataFrame:
+    """The `place` of each point on each `curve`."""
+    fitted = Curves.fit(_matrix(_sample(points.where("stored = 1"), FIT_SAMPLE)), curves)
+    keys = points.mapInArrow(partial(_key_batches, fitted), "vec_id long, stored int, curve long, key long")
+    # A query's place is the number of vectors before it. It stands before those with its key, next to the least ids.
+    return running_total(keys, ["curve"], ["key", "stored", "vec_id"], "stored", "place").drop("key")
+
+
 def _ranked(found: DataFrame, count: int) -> DataFrame:
     best = keep_first(found.distinct(), ["query_id"], ["score", "vec_id"], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -107,23 +125,38 @@ def _window_for(points: DataFrame, places: DataFrame, count: int, target_recall:
     return window, float(np.mean(needed <= window))
 
 
-def _search_windows(points: DataFrame, places: DataFrame, count: int, window: int, block_size: int) -> DataFrame:
-    """The best `count` of each part of a query's window that lies in one block.
-
-    Blocks are made of ids alone. The vectors join last, and so are not sent to a block that no window reaches.
-    """
+def _visits(places: DataFrame, window: int, block_size: int) -> DataFrame:
+    """The queries among `places`, once for each `block` that their window reaches."""
     reached = F.expr(f"sequence(greatest(place - {window}, 0) div {block_size}, (place + {window}) div {block_size})")
-    asked = places.where("stored = 0").withColumn("block", F.explode(reached))
-    # Any number of queries may crowd around one block. They are dealt into groups, each with a copy of the block.
-    loads = asked.groupBy("curve", "block").agg(F.ceil(F.count("*") / block_size).alias("groups"))
-    asked = asked.join(loads, ["curve", "block"]).withColumn("group", F.pmod(F.xxhash64("vec_id"), F.col("groups")))
-    held = places.where("stored = 1").withColumn("block", F.expr(f"place div {block_size}"))
-    held = held.join(loads, ["curve", "block"]).withColumn("group", F.expr("explode(sequence(0L, groups - 1))"))
-
-    cell = ["curve", "block", "group"]
-    placed = held.unionByName(asked).select(*cell, "stored", "place", "vec_id")
-    both = placed.join(points, ["vec_id", "stored"])
-    return both.groupBy(*cell).applyInArrow(lambda rows: _search_block(rows, count, window), _FOUND)
+    return places.where("stored = 0").withColumn("block", F.explode(reached))
+
+
+def _loads(visits: DataFrame, block_size: int) -> DataFrame:
+    """Any number of queries may crowd around one block. They are dealt into `groups`, each with a copy of the block."""
+    return visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / block_size).alias("groups"))
+
+
+def _held(places: DataFrame, block_size: int) -> DataFrame:
+    return places.where("stored = 1").withColumn("block", F.expr(f"place div {block_size}"))
+
+
+def _stops(places: DataFrame, window: int, block_size: int) -> DataFrame:
+    """Each point's `stops`, one per curve at most. A stored vector has none in a block that no window reaches."""
+    held = attach(_held(places, block_size), _loads(_visits(places, window, block_size), block_size), _BLOCK)
+    both = held.unionByName(places.where("stored = 0"), allowMissingColumns=True)
+    return both.groupBy("vec_id", "stored").agg(F.collect_list(F.struct("curve", "place", "groups")).alias("stops"))
+
+
+def _search_curves(index: DataFrame, curves: Sequence[int], count: int, window: int, block_size: int) -> DataFrame:
+    """The best `count` of each part of a query's window that lies in one block of these `curves`."""
+    on_curves = F.filter("stops", lambda stop: stop.curve.isin(*curves))
+    places = index.select("vec_id", "stored", "embedding", F.inline(on_curves))
+    held = _held(places, block_size).withColumn("group", F.expr("explode(sequence(0L, groups - 1))"))
+    visits = _visits(places.drop("groups"), window, block_size)
+    asked = attach(visits, _loads(visits, block_size), _BLOCK)
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.col("groups")))
+    cells = held.unionByName(asked).drop("groups").groupBy(*_BLOCK, "group")
+    return cells.applyInArrow(lambda rows: _search_block(rows, count, window), _FOUND)
 
 
 def _key_batches(curves: Curves, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,14 @@ def test_a_crowd_of_equal_vectors_goes_by_the_smaller_id(cluster):
     assert recall_of(search.neighbours, rows, range(0, 600, 3)) == 1
 
 
+def test_the_result_does_not_depend_on_the_number_of_passes(spark):
+    vectors = vectors_of(spark, list(enumerate(np.random.default_rng(2).normal(size=(500, 16)).tolist())))
+    queries = vectors.where("vec_id % 5 = 0")
+    at_once, in_turn = (nearest_neighbours(vectors, queries, curves=3, curves_per_pass=n) for n in (3, 2))
+    assert bag(at_once.neighbours, "*") == bag(in_turn.neighbours, "*")
+    assert in_turn.neighbours.count() == 1000
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 4.0]), (3, [0.0, -4.0]), (3, [9.0, 9.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
