@@ -1,9 +1,13 @@
 """The corpus tables, and the columns that the operators take from them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.operators.joins import attach
 from stakebook.sources.tables import table_path
+from stakebook.storage.files import materialize, materialize_only
 
 # What a word ends at: the space, and the control characters from tab to carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -37,10 +41,20 @@ def keyed_texts_of(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select("doc_id", text_key().alias("text_key"), "text")
 
 
-def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `DOCUMENT` in `chosen`."""
+def only_kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of `docs`, with all its columns, for each `DOCUMENT` that stays.
+
+    `decide` gives every row's `DOCUMENT` and whether it is `kept`. Only the exceptions are joined back: documents that
+    go, and those that stay but have several rows. They are stored first, so Spark knows their size, and moves no text
+    if they are few enough to broadcast.
+    """
+
+    def find_exceptions() -> DataFrame:
+        verdicts = decide(docs).groupBy(*DOCUMENT).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        return verdicts.where("NOT kept OR rows > 1").drop("rows")
+
+    exceptions = materialize_only(docs.sparkSession, find_exceptions)
     rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.struct("*").alias("row"))
-    marks = chosen.select(*DOCUMENT, F.lit(True).alias("chosen"))
-    both = rows.unionByName(marks, allowMissingColumns=True).groupBy(*DOCUMENT)
-    once = both.agg(F.first("row", ignorenulls=True).alias("row"), F.bool_or("chosen").alias("chosen"))
-    return once.where("chosen").select("row.*")
+    untouched = attach(rows, exceptions, DOCUMENT, "anti")
+    repeated = attach(rows, materialize(exceptions.where("kept")), DOCUMENT, "semi")
+    return untouched.union(repeated.dropDuplicates(DOCUMENT)).select("row.*")

@@ -17,7 +17,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stakebook.llm.corpus import WHITE_SPACE, keyed_texts_of, only_documents
+from stakebook.llm.corpus import WHITE_SPACE, keyed_texts_of, only_kept
 from stakebook.operators.joins import shuffle_partitions
 from stakebook.storage.files import (
     absolute,
@@ -139,7 +139,7 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY, hash_bits
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one row that stays of each text, with all its columns."""
-    return only_documents(docs, exact_duplicates(docs).where("kept"))
+    return only_kept(docs, exact_duplicates)
 
 
 def _without_white_space(text: Column) -> Column:

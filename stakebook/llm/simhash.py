@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.llm.batches import in_slices
-from stakebook.llm.corpus import DOCUMENT, keyed_texts_of, only_documents
+from stakebook.llm.corpus import DOCUMENT, keyed_texts_of, only_kept
 from stakebook.llm.golay import MAX_DISTANCE, GolayCode
 from stakebook.operators.components import connected_components
 from stakebook.operators.joins import attach
-from stakebook.storage.files import materialize, materialize_only
+from stakebook.storage.files import materialize
 
 SHINGLE_WORDS = 3
 SEED = 42
@@ -59,11 +59,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each component, with all its columns."""
-
-    def leaders() -> DataFrame:
-        return near_duplicates(docs, shingle_words, max_distance).where("kept").select(*DOCUMENT)
-
-    return only_documents(docs, materialize_only(docs.sparkSession, leaders))
+    return only_kept(docs, partial(near_duplicates, shingle_words=shingle_words, max_distance=max_distance))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
