@@ -3,6 +3,9 @@
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+# A header that has not ended by then is damage. Reading on would take the rest of the archive into memory.
+MAX_HEADER_BYTES = 16 << 20
+
 _LINE_END = b"\r\n"
 _RECORD_END = 2 * _LINE_END
 _CHUNK_BYTES = 1 << 20
@@ -34,18 +37,20 @@ def read_header(stream: BinaryIO) -> Header | None:
     if not line.startswith(b"WARC/"):
         raise DamagedArchive(f"a record starts with {line[:20]!r}")
 
-    lines, fields, name = [line], {}, ""
-    while (line := stream.readline()).strip():
+    lines, parts, name, room = [line], {}, "", MAX_HEADER_BYTES
+    while (line := stream.readline(room)).strip():
         lines.append(line)
+        room -= len(line)
         text = line.decode(errors="replace")
         if text[0] in " \t" and name:
-            fields[name] += f" {text.strip()}"
+            parts[name].append(text.strip())
         else:
             name, _, value = text.partition(":")
             name = name.strip().lower()
-            fields[name] = value.strip()
+            parts[name] = [value.strip()]
+    fields = {name: " ".join(values) for name, values in parts.items()}
     if not line or not fields.get("content-length", "").isdecimal():
-        raise DamagedArchive("a header is cut short or has no length")
+        raise DamagedArchive("a header is cut short, is too long or has no length")
     return Header(b"".join([*lines, line]), fields)
 
 
