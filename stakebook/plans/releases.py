@@ -8,22 +8,32 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.models.valuations import HOLDING
+from stakebook.operators.joins import clustered
 from stakebook.plans.build import Build
-from stakebook.plans.layers import DOCUMENTATION, GOLD_TABLES
+from stakebook.plans.layers import BASE_TABLES, COMPANY_FACTS, DOCUMENTATION
 from stakebook.session import side_by_side
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import read_table
+from stakebook.storage.files import scratch_scope
 from stakebook.storage.targets import GOLD, OPERATIONS
 from stakebook.storage.warehouse import Warehouse
 
 EARLIER_CALENDAR = replace(DEFAULTS, calendar_start=date(2019, 1, 1))
 
+# What each fact follows through time.
+_SUBJECTS = {"fact_fund_nav": ["fund_name"], **dict.fromkeys(COMPANY_FACTS, HOLDING)}
 
-def differing_rows(prod: DataFrame, dev: DataFrame) -> DataFrame:
-    """The rows of which one `build` has more than the other, and how many `copies` more. Doubles are not compared."""
+
+def differing_rows(prod: DataFrame, dev: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """The rows of which one `build` has more than the other, and how many `copies` more. Doubles are not compared.
+
+    Rows that agree in the columns `together` are compared in one task.
+    """
     compared = [column for column, data_type in prod.dtypes if data_type != "double"]
     sides = (rows.select(*compared, F.lit(sign).alias("surplus")) for rows, sign in ((prod, 1), (dev, -1)))
-    balance = reduce(DataFrame.union, sides).groupBy(*compared).agg(F.sum("surplus").alias("surplus"))
+    both = clustered(reduce(DataFrame.union, sides), together)
+    balance = both.groupBy(*compared).agg(F.sum("surplus").alias("surplus"))
     build = F.when(F.col("surplus") > 0, "prod").otherwise("dev").alias("build")
     return balance.where("surplus != 0").select(build, F.abs("surplus").alias("copies"), *compared)
 
@@ -57,11 +67,16 @@ def run_release_impact_report(
     prod, dev = (replace(warehouse, target=replace(warehouse.target, name=name)) for name in ("prod", "dev"))
     source = partial(read_table, spark, data_dir)
     builds = Build(prod, source, released), Build(dev, source, settings)
-    side_by_side(spark, *(partial(build.run, checked=False) for build in builds))
+    for build in builds:
+        with scratch_scope():
+            build.run(checked=False)
 
     def compare(model: str) -> DataFrame:
         tables = prod.read(GOLD, model), dev.read(GOLD, model)
-        differences = dev.publish_table(OPERATIONS, f"{model}_differences", differing_rows(*tables))
+        differing = differing_rows(*tables, _SUBJECTS.get(model, ()))
+        differences = dev.publish_table(OPERATIONS, f"{model}_differences", differing)
         return impact(*tables, differences, DOCUMENTATION[model].key).select(F.lit(model).alias("model"), "*")
 
-    return reduce(DataFrame.union, side_by_side(spark, *(partial(compare, model) for model in GOLD_TABLES)))
+    # The large tables take turns, so that the disk holds the shuffle files of only one of them.
+    small = side_by_side(spark, *(partial(compare, model) for model in BASE_TABLES))
+    return reduce(DataFrame.union, [*small, *map(compare, COMPANY_FACTS)])

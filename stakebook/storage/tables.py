@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakebook.operators.joins import attach
-from stakebook.storage.files import absolute, is_finished, names_in
+from stakebook.storage.files import absolute, is_finished, names_in, releasing_shuffles
 
 # This many changes in a row, each made of about equally many writes, are folded into one. So a table has few folders
 # to read, and a row is rewritten only when the history has grown by this factor.
 FOLD_AT = 8
 
+# Names and hexadecimal keys take far less room under this codec than under Spark's default.
+COMPRESSION = "zstd"
+
 # In rows to upsert: how many equal rows each one stands for.
 COPIES = "_copies"
 
@@ -226,7 +229,9 @@ class StoredTable:
             # Without rows a partitioned write leaves no file, so an empty one holds the schema.
             rows.limit(0).write.parquet(f"{path}/{name}=-1")
             writer = rows.withColumn(name, value).hint("rebalance", F.col(name)).write.mode("append").partitionBy(name)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        with releasing_shuffles(rows.sparkSession):
+            writer.parquet(path, compression=COMPRESSION)
         self._schema = _own_columns(rows)
         return Change(number, since, kind, label, path)
 

@@ -1,8 +1,17 @@
 """What keeps large runs small: how rows are stored, and what they are shuffled by."""
 
+import re
+
+from stakebook.plans.releases import differing_rows
 from stakebook.storage import tables
 from stakebook.storage.targets import GOLD
-from tests.support import frame, tuples
+from tests.support import final_plan, frame, tuples
+
+
+def shuffle_keys(rows):
+    """The columns that each shuffle of the query goes by."""
+    shuffles = re.findall(r"- Exchange hashpartitioning(.*)", final_plan(rows))
+    return [set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles]
 
 
 def test_counted_rows_are_stored_once_and_read_as_often_as_they_count(spark, warehouse, monkeypatch):
@@ -18,3 +27,11 @@ def test_counted_rows_are_stored_once_and_read_as_often_as_they_count(spark, war
     table.upsert(frame(spark, "k string, v int", [("d", 6)]))
     assert len(table.changes()) == 2
     assert tuples(table.read()) == tuples(warehouse.publish_stored(GOLD, "things", table)) == [*wanted, ("d", 6)]
+
+
+def test_builds_are_compared_in_one_shuffle_that_keeps_related_rows_together(cluster):
+    prod = frame(cluster, "k string, v int", [("a", 1)] * 3 + [(None, 2)])
+    dev = frame(cluster, "k string, v int", [("a", 1), (None, 2), (None, None)])
+    differences = differing_rows(prod, dev, ["k"])
+    assert shuffle_keys(differences) == [{"k"}]
+    assert tuples(differences) == [("dev", 1, None, None), ("prod", 2, "a", 1)]
