@@ -1,12 +1,19 @@
 """What keeps large runs small: how rows are stored, and what they are shuffled by."""
 
 import re
+from datetime import date
 
+from stakebook import Book
+from stakebook.plans.layers import GOLD_TABLES
+from stakebook.plans.refresh import _differing_keys
 from stakebook.plans.releases import differing_rows
 from stakebook.storage import tables
 from stakebook.storage.targets import GOLD
 from tests.support import final_plan, frame, tuples
 
+MARCH, JUNE = date(2021, 3, 31), date(2021, 6, 30)
+DATED = "k string, day date, v int"
+
 
 def shuffle_keys(rows):
     """The columns that each shuffle of the query goes by."""
@@ -35,3 +42,19 @@ def test_builds_are_compared_in_one_shuffle_that_keeps_related_rows_together(clu
     differences = differing_rows(prod, dev, ["k"])
     assert shuffle_keys(differences) == [{"k"}]
     assert tuples(differences) == [("dev", 1, None, None), ("prod", 2, "a", 1)]
+
+
+def test_reports_are_compared_without_shuffling_their_rows(cluster):
+    schema, shared = "k string, a int, b int", [("same", 1, 2), ("same", 2, 1), ("longer", 1, 1)]
+    one = frame(cluster, schema, [*shared, (None, 1, None), ("gone", 1, 1)])
+    other = frame(cluster, schema, [*shared, (None, None, 1), ("longer", 2, 2)])
+    differing = _differing_keys(one, other, ["k"])
+    assert shuffle_keys(differing) == [{"k"}]
+    assert tuples(differing) == [(None,), ("gone",), ("longer",)]
+
+
+def test_the_scaled_fact_shuffles_its_valuations_once(cluster, data_dirs):
+    book = Book.open(cluster, data_dirs["awkward"])
+    book.keep("valuations", "fund_nav")
+    keys = shuffle_keys(GOLD_TABLES["fact_company_nav_scaled"](book))
+    assert keys.count({"_slot"}) == 1 and not any("company_id" in each for each in keys)
