@@ -7,6 +7,7 @@ from stakebook import Book
 from stakebook.plans.layers import GOLD_TABLES
 from stakebook.plans.refresh import _differing_keys
 from stakebook.plans.releases import differing_rows
+from stakebook.quality import checks
 from stakebook.storage import tables
 from stakebook.storage.targets import GOLD
 from tests.support import final_plan, frame, tuples
@@ -58,3 +59,11 @@ def test_the_scaled_fact_shuffles_its_valuations_once(cluster, data_dirs):
     book.keep("valuations", "fund_nav")
     keys = shuffle_keys(GOLD_TABLES["fact_company_nav_scaled"](book))
     assert keys.count({"_slot"}) == 1 and not any("company_id" in each for each in keys)
+
+
+def test_a_timeline_is_checked_in_one_piece(cluster, monkeypatch):
+    monkeypatch.setattr(checks, "materialize", lambda rows: rows)
+    rows = frame(cluster, DATED, [("a", MARCH, 1), ("a", MARCH, 2), ("a", JUNE, 3), (None, None, 4), (None, None, 5)])
+    results = checks.evaluate({"rows": [checks.once_a_day("k", "day")]}, {"rows": rows})
+    assert shuffle_keys(results) == [{"k"}]
+    assert tuples(results, "check_name", "rows_checked", "failures") == [("unique_combination", 5, 2)]
