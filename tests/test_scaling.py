@@ -67,3 +67,12 @@ def test_a_timeline_is_checked_in_one_piece(cluster, monkeypatch):
     results = checks.evaluate({"rows": [checks.once_a_day("k", "day")]}, {"rows": rows})
     assert shuffle_keys(results) == [{"k"}]
     assert tuples(results, "check_name", "rows_checked", "failures") == [("unique_combination", 5, 2)]
+
+
+def test_stored_timelines_are_looked_up_in_one_piece(cluster, tmp_path):
+    table = tables.StoredTable(cluster, str(tmp_path), ["k", "day"])
+    table.replace(frame(cluster, DATED, [("a", MARCH, 1), ("a", JUNE, 2), ("a", None, 3), (None, None, 4)]))
+    table.upsert(frame(cluster, DATED, [("a", None, 5), (None, MARCH, 6)]))
+    found = table.read(only=frame(cluster, DATED, [("a", MARCH, 0), ("a", None, 0), (None, None, 0)]))
+    assert not any("_other_day" in keys for keys in shuffle_keys(found))
+    assert tuples(found) == [(None, None, 4), ("a", None, 5), ("a", MARCH, 1)]
