@@ -80,14 +80,13 @@ def counted_nav_owned(
     span = periods.groupBy(*FUND).agg((F.datediff(F.max("last_day"), F.min("first_day")) + 1).alias("days"))
     expected = rows_per_fund.count().join(span, FUND).withColumn("output_rows", F.col("count") * F.col("days"))
 
-    # A holding's latest valuation has a partner whenever an earlier one has, so it can be flagged before the join.
-    flagged = _by_nav_date(valuations).select("*", is_current_company())
-    rows = salted_join(flagged, periods, FUND, expected, F.col("first_day") <= F.col("nav_date")).select(
+    begun = F.col("first_day") <= F.col("nav_date")
+    rows = salted_join(_by_nav_date(valuations), periods, FUND, expected, begun, together=HOLDING).select(
         *_NATURAL_KEYS,
         capped_ownership().alias("ownership_pct"),
         "valuation_amount",
         owned_part(F.col("valuation_amount")).alias("company_nav"),
-        "is_current_company",
+        is_current_company(SLOT),
         (F.datediff(F.least("last_day", "nav_date"), "first_day") + 1).alias(COPIES),
     )
     return with_keys(rows, settings)

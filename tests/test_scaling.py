@@ -76,3 +76,10 @@ def test_stored_timelines_are_looked_up_in_one_piece(cluster, tmp_path):
     found = table.read(only=frame(cluster, DATED, [("a", MARCH, 0), ("a", None, 0), (None, None, 0)]))
     assert not any("_other_day" in keys for keys in shuffle_keys(found))
     assert tuples(found) == [(None, None, 4), ("a", None, 5), ("a", MARCH, 1)]
+
+
+def test_the_owned_fact_shuffles_its_valuations_once(cluster, data_dirs):
+    book = Book.open(cluster, data_dirs["awkward"])
+    book.keep("valuations", "ownership_periods")
+    keys = shuffle_keys(GOLD_TABLES["fact_company_nav_owned"](book))
+    assert {"_slot"} in keys and not any("company_id" in each for each in keys)
