@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 from stakebook import Book
+from stakebook.plans.build import Build
 from stakebook.plans.layers import GOLD_TABLES
 from stakebook.plans.refresh import _differing_keys
 from stakebook.plans.releases import differing_rows
@@ -83,3 +84,11 @@ def test_the_owned_fact_shuffles_its_valuations_once(cluster, data_dirs):
     book.keep("valuations", "ownership_periods")
     keys = shuffle_keys(GOLD_TABLES["fact_company_nav_owned"](book))
     assert {"_slot"} in keys and not any("company_id" in each for each in keys)
+
+
+def test_a_resumed_build_stores_its_tables_tightly_compressed(spark, warehouse, data_dirs):
+    source = Book.open(spark, data_dirs["awkward"]).source
+    Build(warehouse, source, build_id="night").run([])
+    published = Build(warehouse, source, build_id="night").run(["dim_funds"])
+    for model in ("fund_extract", "dim_funds"):
+        assert {file.split(".")[-2] for file in published[model].inputFiles()} == {"zstd"}
