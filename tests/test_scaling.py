@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 from stakebook import Book
+from stakebook.jobs import JOBS
 from stakebook.plans.build import Build
 from stakebook.plans.layers import GOLD_TABLES
 from stakebook.plans.refresh import _differing_keys
@@ -92,3 +93,8 @@ def test_a_resumed_build_stores_its_tables_tightly_compressed(spark, warehouse,
     published = Build(warehouse, source, build_id="night").run(["dim_funds"])
     for model in ("fund_extract", "dim_funds"):
         assert {file.split(".")[-2] for file in published[model].inputFiles()} == {"zstd"}
+
+
+def test_moves_meet_their_witnesses_without_being_shuffled_by_date(cluster, data_dirs):
+    keys = shuffle_keys(JOBS["valuation_anomaly_scores"](cluster, data_dirs["awkward"]))
+    assert keys and not any(each & {"compared_date", "end_date"} for each in keys)
