@@ -98,3 +98,13 @@ def test_a_resumed_build_stores_its_tables_tightly_compressed(spark, warehouse,
 def test_moves_meet_their_witnesses_without_being_shuffled_by_date(cluster, data_dirs):
     keys = shuffle_keys(JOBS["valuation_anomaly_scores"](cluster, data_dirs["awkward"]))
     assert keys and not any(each & {"compared_date", "end_date"} for each in keys)
+
+
+def test_parents_are_looked_up_once_per_value(cluster, monkeypatch):
+    looked_up, flag_exists = [], checks.flag_exists
+    monkeypatch.setattr(checks, "flag_exists", lambda rows, *rest: looked_up.append(rows) or flag_exists(rows, *rest))
+    pairs = cluster.range(400).selectExpr("nullif(id % 20, 0) AS a", "id div 20 AS b")
+    suite = [checks.unique_combination("a", "b"), *(checks.relationships(key, "parents", "id") for key in "ab")]
+    results = checks.evaluate({"pairs": suite}, {"pairs": pairs, "parents": cluster.range(1, 19)})
+    assert tuples(results, "column_name", "failures") == [("a", 20), ("a,b", 0), ("b", 40)]
+    assert [rows.count() for rows in looked_up] == [40, 40]
