@@ -108,3 +108,21 @@ def test_parents_are_looked_up_once_per_value(cluster, monkeypatch):
     results = checks.evaluate({"pairs": suite}, {"pairs": pairs, "parents": cluster.range(1, 19)})
     assert tuples(results, "column_name", "failures") == [("a", 20), ("a,b", 0), ("b", 40)]
     assert [rows.count() for rows in looked_up] == [40, 40]
+
+
+def test_the_published_valuations_are_shuffled_by_slices_of_funds(spark, warehouse, data_dirs):
+    keys = shuffle_keys(JOBS["company_valuations"](spark, data_dirs["awkward"], warehouse))
+    assert {"fund_name", "slice"} in keys
+
+
+def test_a_fund_in_several_slices_keeps_one_valuation_per_company(cluster):
+    raw = cluster.range(60_000).selectExpr(
+        "if(id % 7 = 0, 'oak', 'Oak') AS fund_name",
+        "concat(if(id % 11 = 0, 'c', 'C'), id % 300) AS company_id",
+        "'Acorn' AS company_name",
+        "'Valuation' AS transaction_type",
+        "string(id div 300) AS transaction_index",
+        "'31/03/2021' AS transaction_date",
+        "string(id) AS transaction_amount",
+    )
+    assert tuples(Book(cluster, lambda _: raw).valuations, "valuation_amount") == list(zip(range(300)))
