@@ -9,12 +9,13 @@ from stakebook.matching.orphans import match_orphan_funds
 from stakebook.models.book import Book
 from stakebook.models.company_nav import REPORT, scaled_holdings
 from stakebook.models.fund_nav import FUND
-from stakebook.models.valuations import LOWEST_INDEX, VALUATION_KEY, valuation_winners
-from stakebook.operators.joins import attach, flag_exists
+from stakebook.models.valuations import HOLDING, LOWEST_INDEX, VALUATION_KEY, valuation_winners
+from stakebook.operators.joins import attach, attach_dated, clustered
 from stakebook.reports.master_data import standardize_geography
 from stakebook.session import side_by_side
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.storage.files import materialize
+from stakebook.storage.tables import COMPRESSION
 
 
 def company_nav_mastered(
@@ -27,15 +28,19 @@ def company_nav_mastered(
     """
     certain = orphans.where(F.col("candidate_count") == 1).select("fund_name", "suggested_name")
     mended = attach(winners, certain, FUND, "left").withColumn("fund_name", F.coalesce("suggested_name", "fund_name"))
-    valuations = mended.groupBy(*VALUATION_KEY).agg(F.max("winner")["valuation_amount"].alias("valuation_amount"))
+    rivals = clustered(mended, HOLDING).groupBy(*VALUATION_KEY)
+    valuations = rivals.agg(F.max("winner")["valuation_amount"].alias("valuation_amount"))
 
     scaled = scaled_holdings(valuations, fund_nav)
     line = ["fund_name", "group_id", "nav_date"]
-    grouped = attach(scaled, groups.select("company_id", "group_id"), ["company_id"], "left").groupBy(*line)
+    homes = places.selectExpr("entity_id AS group_id", "country", "region")
+    members = attach(groups.select("company_id", "group_id"), homes, ["group_id"], "left")
+    placed = attach(scaled, members, ["company_id"], "left")
+    grouped = clustered(placed, ["fund_name", "group_id"]).groupBy(*line, "country", "region")
     merged = grouped.agg(F.count("*").alias("id_count"), F.sum("company_nav").cast(TOTAL).alias("company_nav"))
-    placed = attach(merged, places.selectExpr("entity_id AS group_id", "country", "region"), ["group_id"], "left")
-    flagged = flag_exists(placed, winners.withColumnRenamed("valuation_date", "nav_date"), REPORT, "delivered")
-    return flagged.selectExpr(*line, "country", "region", "id_count", "company_nav", "NOT delivered AS recovered")
+    reports = winners.selectExpr("fund_name", "valuation_date AS nav_date", "true AS delivered").distinct()
+    flagged = attach_dated(merged, reports, REPORT, "left")
+    return flagged.selectExpr(*line, "country", "region", "id_count", "company_nav", "delivered IS NULL AS recovered")
 
 
 def run_company_nav_mastered(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,7 +49,7 @@ def run_company_nav_mastered(spark: SparkSession, data_dir: str, settings: Setti
     events, funds = book.company_events, book.funds
     winners, orphans, groups = side_by_side(
         spark,
-        lambda: materialize(valuation_winners(events, winner=LOWEST_INDEX)),
+        lambda: materialize(valuation_winners(events, winner=LOWEST_INDEX), COMPRESSION),
         lambda: materialize(match_orphan_funds(events, funds)),
         lambda: company_identity_groups(events),
     )

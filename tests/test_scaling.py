@@ -126,3 +126,9 @@ def test_a_fund_in_several_slices_keeps_one_valuation_per_company(cluster):
         "string(id) AS transaction_amount",
     )
     assert tuples(Book(cluster, lambda _: raw).valuations, "valuation_amount") == list(zip(range(300)))
+
+
+def test_mastered_holdings_are_not_shuffled_by_date(cluster, data_dirs):
+    keys = shuffle_keys(JOBS["company_nav_mastered"](cluster, data_dirs["awkward"]))
+    by_company = [each for each in keys if each & {"company_id", "group_id"}]
+    assert by_company and not any(each & {"valuation_date", "nav_date"} for each in by_company)
