@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stakebook.functions.dates import quarter_end
+from stakebook.functions.dates import QUARTER, period_end, period_number, quarter_end
 from stakebook.functions.money import TOTAL, ratio
 from stakebook.models.book import Book
 from stakebook.models.company_nav import REPORT, allocated_where
@@ -19,6 +19,8 @@ from stakebook.storage.files import materialize
 # The levels of the exposure report, and the attributes that each one is broken down by.
 LEVELS = {"total": (), "region": ("region",), "country": ("region", "country"), "sector": ("sector",)}
 
+_QUARTERS_PER_ROW = 64
+
 
 def exposure_rollup(scaled_holdings: DataFrame, companies: DataFrame) -> DataFrame:
     """Exposure at each quarter end on all `LEVELS`, with the funds and companies behind it and its share."""
@@ -30,7 +32,7 @@ def exposure_rollup(scaled_holdings: DataFrame, companies: DataFrame) -> DataFra
     cells = held.groupBy("nav_date", *CLASSIFICATION).agg(
         F.sum("company_nav").alias("exposure"), F.count_distinct(F.struct("company_id")).alias("company_count")
     )
-    funds = held.select("nav_date", _lines_of_cell(), "fund_name").distinct()
+    funds = _distinct_by_quarter(held.select("nav_date", _lines_of_cell(), "fund_name"))
     parts = cells.select("nav_date", _lines_of_cell(), "exposure", "company_count")
     lines = parts.unionByName(funds, allowMissingColumns=True).groupBy(*line)
     report = lines.agg(
@@ -124,6 +126,17 @@ def holding_lifecycles(valuations: DataFrame, settings: Settings = DEFAULTS) ->
     return attach(real_holdings(holdings), last_reports, FUND).withColumn("still_held", still_held).drop("last_report")
 
 
+def _distinct_by_quarter(rows: DataFrame) -> DataFrame:
+    """The distinct rows, whose `nav_date` ends a quarter. A row crosses the shuffle with a bit for each quarter."""
+    others, quarter = rows.drop("nav_date").columns, period_number("nav_date", QUARTER)
+    place = F.pmod(quarter, F.lit(_QUARTERS_PER_ROW)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("bits")
+    spans = rows.groupBy(*others, (quarter - place).alias("first_quarter")).agg(bits)
+    places = spans.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_QUARTERS_PER_ROW - 1))))
+    nav_date = period_end(F.col("first_quarter") + F.col("place"), QUARTER).alias("nav_date")
+    return places.where(F.bit_get("bits", "place") == 1).select(nav_date, *others)
+
+
 def _lines_of_cell() -> Column:
     """Generator: the report line on each level that a row's region, country and sector count towards."""
 

@@ -10,6 +10,7 @@ from stakebook.plans.layers import GOLD_TABLES
 from stakebook.plans.refresh import _differing_keys
 from stakebook.plans.releases import differing_rows
 from stakebook.quality import checks
+from stakebook.reports import exposure
 from stakebook.storage import tables
 from stakebook.storage.targets import GOLD
 from tests.support import final_plan, frame, tuples
@@ -132,3 +133,11 @@ def test_mastered_holdings_are_not_shuffled_by_date(cluster, data_dirs):
     keys = shuffle_keys(JOBS["company_nav_mastered"](cluster, data_dirs["awkward"]))
     by_company = [each for each in keys if each & {"company_id", "group_id"}]
     assert by_company and not any(each & {"valuation_date", "nav_date"} for each in by_company)
+
+
+def test_quarters_cross_the_shuffle_as_bits_and_come_back_as_dates(cluster):
+    ends = [date(year, month, 31) for year in (1, *range(2014, 2034), 9999) for month in (3, 12)]
+    rows = [(day, k) for day in ends for k in (None, "a")]
+    distinct = exposure._distinct_by_quarter(frame(cluster, "nav_date date, k string", rows * 2))
+    assert not any("nav_date" in keys for keys in shuffle_keys(distinct))
+    assert tuples(distinct) == rows
