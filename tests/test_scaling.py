@@ -5,6 +5,7 @@ from datetime import date
 
 from stakebook import Book
 from stakebook.jobs import JOBS
+from stakebook.operators.ranking import number_rows
 from stakebook.plans.build import Build
 from stakebook.plans.layers import GOLD_TABLES
 from stakebook.plans.refresh import _differing_keys
@@ -141,3 +142,11 @@ def test_quarters_cross_the_shuffle_as_bits_and_come_back_as_dates(cluster):
     distinct = exposure._distinct_by_quarter(frame(cluster, "nav_date date, k string", rows * 2))
     assert not any("nav_date" in keys for keys in shuffle_keys(distinct))
     assert tuples(distinct) == rows
+
+
+def test_rows_in_few_groups_are_numbered_without_a_second_shuffle(cluster):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    rows = cluster.range(100_000).selectExpr("id", "id % 2 AS k")
+    numbered = number_rows(rows, ["k"], ["id"], "number")
+    assert shuffle_keys(numbered) == []
+    assert numbered.where("number = id div 2 + 1").count() == 100_000
