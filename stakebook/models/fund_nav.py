@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.keys import date_key, or_unknown, surrogate_key
 from stakebook.functions.money import TOTAL, or_zero, total
 from stakebook.models.staging import CALL, DISTRIBUTION, VALUATION
+from stakebook.operators.joins import clustered
 from stakebook.operators.timelines import carry_forward, so_far, timeline
 from stakebook.settings import DEFAULTS, Settings
 
@@ -142,7 +143,7 @@ def nav_periods(days: DataFrame, start: date, end: date) -> DataFrame:
 def fact_fund_nav(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """NAV over the calendar, reduced to change points: the first day of each value under each valuation."""
     points = (
-        nav_periods(days, settings.calendar_start, settings.calendar_end)
+        nav_periods(clustered(days, FUND), settings.calendar_start, settings.calendar_end)
         .groupBy("fund_name", "valuation_date_anchor", "nav")
         .agg(F.min("first_day").alias("nav_date"))
     )

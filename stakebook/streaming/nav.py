@@ -14,6 +14,8 @@ from stakebook.models.valuations import HOLDING, company_valuations
 from stakebook.operators.joins import attach
 from stakebook.settings import DEFAULTS, Settings
 from stakebook.sources.tables import TRANSACTION, stream_table
+from stakebook.storage.files import materialize
+from stakebook.storage.tables import COMPRESSION
 from stakebook.storage.targets import GOLD
 from stakebook.storage.warehouse import Warehouse
 from stakebook.streaming.job import MESSAGE_OF_EITHER_FEED, StreamJob, stream_both_feeds
@@ -93,7 +95,7 @@ class ScaledCompanyNav(StreamJob):
         log = self._messages.read(only=touched)
         fund_events = attach(log.where(F.col("feed") == "fund"), touched, FUND, "semi")
         company_events = attach(log.where(F.col("feed") == "company"), touched, FUND, "semi", day >= F.col("since"))
-        fund_nav = fact_fund_nav(fund_days(fund_events), self._settings)
+        fund_nav = materialize(fact_fund_nav(fund_days(fund_events), self._settings), COMPRESSION)
         revised = scaled_holdings(company_valuations(company_events), fund_nav).select(
             *HOLDING, "company_name", "nav_date", "scale_to_fund", "valuation_amount", "company_nav"
         )

@@ -150,3 +150,8 @@ def test_rows_in_few_groups_are_numbered_without_a_second_shuffle(cluster):
     numbered = number_rows(rows, ["k"], ["id"], "number")
     assert shuffle_keys(numbered) == []
     assert numbered.where("number = id div 2 + 1").count() == 100_000
+
+
+def test_fund_nav_is_spread_over_all_tasks_however_well_its_days_compress(spark, data_dirs):
+    fund_nav = Book.open(spark, data_dirs["ordinary"]).fund_nav
+    assert fund_nav.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
