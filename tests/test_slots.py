@@ -7,9 +7,11 @@ import pytest
 from stakebook import Book
 from stakebook.operators.joins import SLOT
 from stakebook.plans import build
+from stakebook.plans.checking import run_checks_facts
 from stakebook.plans.layers import COMPANY_FACTS
+from stakebook.quality import checks
 from stakebook.storage.warehouse import Warehouse
-from tests.support import write_tables
+from tests.support import final_plan, frame, tuples, write_tables
 
 
 def event(fund, kind, day, amount, **more):
@@ -69,3 +71,26 @@ def test_large_and_prolific_funds_give_the_same_facts_from_their_slots(cluster,
     plain.keep("valuations", "ownership_periods", "fund_nav")
     for fact in COMPANY_FACTS.values():
         assert build._checksum(fact(in_slots).drop(SLOT)) == build._checksum(fact(plain))
+
+
+def test_the_owned_and_the_scaled_fact_are_checked_where_they_are_made(cluster, data_dir, monkeypatch):
+    plans, materialize = [], checks.materialize
+    monkeypatch.setattr(checks, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    failed = run_checks_facts(cluster, data_dir).where("failures > 0 AND dataset != 'fact_company_nav_compared'")
+    assert tuples(failed, "dataset", "check_name", "failures") == [("fact_company_nav_owned", "unique_combination", 4)]
+    assert len(plans) == 4
+    assert not re.search(r"Exchange hashpartitioning\(fund_key#\d+, company_key#\d+, \d+\)", "".join(plans))
+
+
+def test_packed_keys_are_equal_just_when_their_texts_are(spark):
+    short = "jklmnopqrstuvwxy"
+    digest = short.encode().hex()
+    lookalikes = [short, f"{short}\0", short[:-1], digest.upper(), f"{digest}\n", f"{digest}00", ""]
+    datasets = {
+        "rows": frame(spark, "k string, n string", [(key, "01") for key in (digest, digest, None, *lookalikes)]),
+        "parents": frame(spark, "k string, n int", [(digest, 1), ("", 2)]),
+    }
+    suite = [checks.unique("k"), *(checks.relationships(column, "parents") for column in "kn")]
+    results = tuples(checks.evaluate({"rows": suite}, datasets), "check_name", "column_name", "failures")
+    assert results == [("relationships", "k", 6), ("relationships", "n", 0), ("unique", "k", 1)]
+    assert tuples(datasets["parents"].selectExpr(f"length({checks._packed_sql('k')})")) == [(0,), (16,)]
