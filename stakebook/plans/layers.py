@@ -53,7 +53,7 @@ COMPANY_FACTS: dict[str, Callable[[Book], DataFrame]] = {
         book.valuations_for_facts, book.ownership_periods, book.settings, sized_by=book.company_events
     ),
     "fact_company_nav_compared": lambda book: company_nav.fact_company_nav_compared(
-        book.valuations, book.ownership_periods, book.fund_nav, book.settings
+        book.valuations_for_facts, book.ownership_periods, book.fund_nav, book.settings
     ),
 }
 

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from stakebook import Book
+from stakebook.models import company_nav
 from stakebook.operators.joins import SLOT
 from stakebook.plans import build
+from stakebook.plans.catalog import run_warehouse_catalog
 from stakebook.plans.checking import run_checks_facts
 from stakebook.plans.layers import COMPANY_FACTS
 from stakebook.quality import checks
@@ -94,3 +96,11 @@ def test_packed_keys_are_equal_just_when_their_texts_are(spark):
     results = tuples(checks.evaluate({"rows": suite}, datasets), "check_name", "column_name", "failures")
     assert results == [("relationships", "k", 6), ("relationships", "n", 0), ("unique", "k", 1)]
     assert tuples(datasets["parents"].selectExpr(f"length({checks._packed_sql('k')})")) == [(0,), (16,)]
+
+
+def test_only_valuations_on_ownership_days_are_shuffled_for_the_compared_fact(cluster, data_dir, monkeypatch):
+    joined, join = [], company_nav.join_periods
+    monkeypatch.setattr(company_nav, "join_periods", lambda rows, *rest: joined.append(rows) or join(rows, *rest))
+    compared = run_warehouse_catalog(cluster, data_dir).where("model = 'fact_company_nav_compared'")
+    assert tuples(compared.select("row_count").distinct()) == [(6,)]
+    assert [rows.count() for rows in joined] == [6]
